@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from retailmart.datasets.rules import newest_quotes, sale_lines
 from retailmart.functions.amounts import VALUE, in_local_money, total, value_of
 from retailmart.functions.dates import day_of, moment, month_of
-from retailmart.operators.frames import materialize
 from retailmart.operators.joins import lookup
 from retailmart.operators.latest import greatest_per_key
 from retailmart.operators.timeline import as_of_join, carry_forward
@@ -69,7 +68,7 @@ def convert_currency_as_of(spark: SparkSession, source: Source) -> DataFrame:
         return total(value_of(F.col("quantity"), in_local_money("pcuss", rate)), VALUE)
 
     return (
-        as_of_join(materialize(sales), quotes, _CURRENCY, "datas", "quoted_at")
+        as_of_join(sales, quotes, _CURRENCY, "datas", "quoted_at")
         .transform(lookup, current.select(*_CURRENCY, F.col("valos").alias("rate_now")), _CURRENCY)
         .groupBy(*product, month_of("datas").alias("month_start"))
         .agg(

@@ -22,7 +22,7 @@ from retailmart.functions.text import filled
 from retailmart.operators.joins import lookup
 from retailmart.operators.latest import greatest_per_key
 from retailmart.settings import BUSINESS_DATE
-from retailmart.sources.tables import Source, open_tables
+from retailmart.sources.tables import Source, Tables, open_tables
 
 _PRODUCT = ["tenant", "cpros"]
 
@@ -32,30 +32,37 @@ def inventory_value_by_store(spark: SparkSession, source: Source) -> DataFrame:
 
     Unlike the inventory dataset, it settles repeated products and tied rates on the greatest.
     """
-    tables = open_tables(spark, source)
-    currency = ["tenant", "moecusfs"]
-    quotes = tables["fx_rates"].dropna(subset=["datas"]).withColumnRenamed("cmoes", "moecusfs")
-    details = ["custofs", "pvens", "moecusfs", "mercs"]
-
-    def valued_at(price: str) -> Column:
-        return total(value_of(F.col("balance"), in_local_money(price, "valos")), VALUE)
-
     return (
-        stock_on_hand(tables)
-        .groupBy(*_PRODUCT, "emps")
-        .agg(F.sum("sqtds").alias("balance"), F.count("*").alias("balances"))
-        .transform(lookup, greatest_per_key(tables["product_master"], _PRODUCT, details), _PRODUCT)
-        .transform(lookup, greatest_per_key(quotes, currency, ["datas", "valos"]), currency)
+        _priced_stock(open_tables(spark, source))
         .groupBy("tenant", "emps", "mercs")
         .agg(
             total("balance", QUANTITY).alias("quantity"),
-            valued_at("custofs").alias("cost_value"),
-            valued_at("pvens").alias("sale_value"),
+            _valued_at("custofs").alias("cost_value"),
+            _valued_at("pvens").alias("sale_value"),
             F.sum(F.nvl2("custofs", F.lit(0), "balances")).alias("unvalued_rows"),
         )
     )
 
 
+def currency_exposure(
+    spark: SparkSession, source: Source, today: date = BUSINESS_DATE
+) -> DataFrame:
+    """The cost of the stock in each currency or metal, and how old the rate that values it is.
+
+    A currency without a rate is valued as local money, so a forgotten quote shows up here.
+    """
+    quote = ["tenant", "moecusfs", "valos", F.col("datas").alias("quoted_at")]
+    return (
+        _priced_stock(open_tables(spark, source))
+        .dropna(subset=["custofs"])
+        .groupBy(*quote, F.datediff(F.lit(today), day_of("datas")).alias("age_days"))
+        .agg(
+            total(value_of(F.col("balance"), F.col("custofs")), VALUE).alias("cost_in_currency"),
+            _valued_at("custofs").alias("cost_value"),
+        )
+    )
+
+
 def replenishment_needs(spark: SparkSession, source: Source) -> DataFrame:
     """The active products whose stock is below their minimum, with the quantity to order."""
     tables = open_tables(spark, source)
@@ -131,6 +138,24 @@ def stock_transfers(
     )
 
 
+def _priced_stock(tables: Tables) -> DataFrame:
+    """The balance of each store and product, with one catalogue row and one current rate."""
+    currency = ["tenant", "moecusfs"]
+    quotes = tables["fx_rates"].dropna(subset=["datas"]).withColumnRenamed("cmoes", "moecusfs")
+    details = ["custofs", "pvens", "moecusfs", "mercs"]
+    return (
+        stock_on_hand(tables)
+        .groupBy(*_PRODUCT, "emps")
+        .agg(F.sum("sqtds").alias("balance"), F.count("*").alias("balances"))
+        .transform(lookup, greatest_per_key(tables["product_master"], _PRODUCT, details), _PRODUCT)
+        .transform(lookup, greatest_per_key(quotes, currency, ["datas", "valos"]), currency)
+    )
+
+
+def _valued_at(price: str) -> Column:
+    return total(value_of(F.col("balance"), in_local_money(price, "valos")), VALUE)
+
+
 def _per_store_and_product(stock: DataFrame, sales: DataFrame) -> GroupedData:
     """Balances and sale lines in one grouping, which needs no join afterwards."""
     rows = stock.withColumn("is_stock", F.lit(True)).unionByName(sales, allowMissingColumns=True)

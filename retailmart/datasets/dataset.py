@@ -24,6 +24,10 @@ from retailmart.sources.tenants import tenants_in
 from retailmart.storage import child, work_folder
 
 
+class ExtractionError(RuntimeError):
+    """No tenant could be extracted, which must not pass for an empty dataset."""
+
+
 @dataclass(frozen=True)
 class Guard:
     """Finds source rows that a dataset cannot represent. One such row fails its whole tenant."""
@@ -63,6 +67,9 @@ class Dataset:
         steps = Ledger(spark, output).record(self.refresh(tables, output))
         refreshed = [step.tenant for step in steps if step.succeeded]
         if not refreshed:
+            errors = {step.error_text for step in steps} - {self.guard and self.guard.message}
+            if errors:
+                raise ExtractionError(f"{self.name} failed for every tenant: {min(errors)}")
             return self.build(tables.only([]))
         schema = self.stored_schema(spark, output, refreshed[0])
         stored = read_snapshots(spark, self.folder(output), schema)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from retailmart.datasets.dataset import Dataset
 from retailmart.functions.dates import day_of, years_since
 from retailmart.functions.text import active_label
+from retailmart.operators.frames import materialize
 from retailmart.operators.joins import lookup, narrowed
 from retailmart.settings import BUSINESS_DATE
 from retailmart.sources.tables import Source, Tables
@@ -94,10 +95,12 @@ def build_customers(tables: Tables, today: date = BUSINESS_DATE) -> DataFrame:
 
 def build_sellers(tables: Tables) -> DataFrame:
     """Every seller seen on a movement of any type, with defaults for what is unknown."""
-    seen = tables["movements"].select("tenant", F.col("vends").alias("iclis")).distinct()
-    parties = tables["parties"].select("tenant", "iclis", "grupos", "rclis").distinct()
+    party = ["tenant", "iclis"]
+    seen = materialize(tables["movements"].select("tenant", "vends").toDF(*party).distinct())
+    known = lookup(tables["parties"].select(*party, "grupos", "rclis"), seen, party, "left_semi")
+    unknown = seen.join(known.select(*party).distinct(), party, "left_anti")
     return (
-        seen.join(parties, ["tenant", "iclis"], "left")
+        known.unionByName(unknown, allowMissingColumns=True)
         .select(
             "tenant",
             F.coalesce("grupos", F.lit("")).alias("Grupo"),

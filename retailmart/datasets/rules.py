@@ -1,4 +1,4 @@
-"""Business rules that datasets and reports share: what is a sale, what is stock, which rate holds."""
+"""Rules that datasets and reports share: what is a sale, what is stock, and which rate holds."""
 
 from __future__ import annotations
 

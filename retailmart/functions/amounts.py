@@ -42,7 +42,7 @@ def in_local_money(price: str, rate: str) -> Column:
 def value_of(quantity: Column, unit_value: Column) -> Column:
     """A quantity (3 places) times a unit value (6 places), keeping all 9 places.
 
-    Spark rounds a product of wide decimals to 6 places. Multiplying whole thousandths and
+    Spark keeps only 6 places of a product of wide decimals. Multiplying whole thousandths and
     shifting the point afterwards stays exact however large the sums behind the factors are.
     """
     thousandths = (quantity * 1000).cast(DecimalType(38, 0))

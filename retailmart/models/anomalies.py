@@ -25,6 +25,7 @@ NOTABLE_SURPRISE = 2.0
 
 _OPERATION = ["tenant", "empdopnums"]
 _PRICE_LIST = ["tenant", "currency", "month"]
+_PAID = ("least_paid", "most_paid")
 _DISCOUNT_STEP = 0.02
 _PRICE_STEP = 0.1
 
@@ -50,43 +51,54 @@ def unusual_operations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _signal_levels(tables: Tables) -> DataFrame:
-    """Each operation with a whole number per signal; a higher one is more extreme, hours aside."""
-    deepest = F.max(F.abs(ratio(F.col("valrats"), F.col("totbrts"))))
-    refunded = F.sum(F.when(F.col("qtds") < 0, F.abs("totas")).otherwise(0))
+    """Each operation with a whole number per signal; a higher one is more extreme, hours aside.
+
+    Catalogue prices are in various currencies. What a month's operations in one currency usually
+    paid per catalogue unit stands in for its exchange rate and for general price rises.
+    """
+    parts = materialize(_per_price_list(tables))
+    median = F.percentile_approx("most_paid", 0.5, 1000).alias("usual")
+    usual = materialize(parts.groupBy(*_PRICE_LIST).agg(median))
+    price_gap = F.greatest(*(F.abs(F.col(paid) - F.col("usual")) for paid in _PAID))
+    deepest = F.max("discount")
     return (
-        _with_price_gap(tables)
+        parts.join(broadcast_if_small(usual), _PRICE_LIST, "left")
         .groupBy(*_OPERATION)
         .agg(
             F.min("emps").alias("emps"),
-            F.min("datas").alias("started_at"),
-            F.count("*").alias("lines"),
-            total("totas", MONEY).alias("net"),
+            F.min("started_at").alias("started_at"),
+            F.sum("lines").alias("lines"),
+            total("net", MONEY).alias("net"),
             _level(F.when(deepest > 1, 1).otherwise(deepest), _DISCOUNT_STEP).alias("discount"),
-            _level(F.max("price_gap"), _PRICE_STEP).alias("price"),
-            _level(F.log2(refunded + 1), 1).alias("refund"),
-            F.hour(F.min("datas")).alias("hour"),
+            _level(F.max(price_gap), _PRICE_STEP).alias("price"),
+            _level(F.log2(F.sum("refunded") + 1), 1).alias("refund"),
+            F.hour(F.min("started_at")).alias("hour"),
         )
     )
 
 
-def _with_price_gap(tables: Tables) -> DataFrame:
-    """Sale lines with ``price_gap``: how far, as a logarithm, the unit price is off the catalogue.
-
-    Catalogue prices are in various currencies. What a month's lines in one currency usually paid
-    per catalogue unit stands in for its exchange rate and for general price rises.
-    """
+def _per_price_list(tables: Tables) -> DataFrame:
+    """Each operation's lines summed per currency and month, with the extremes of their prices."""
     product = ["tenant", "cpros"]
     catalogue = greatest_per_key(tables["product_master"], product, ["pvens", "moecusfs"])
-    lines = (
+    paid = F.log(share(F.abs("totbrts"), F.abs("qtds") * F.col("pvens")))
+    return (
         sale_lines(tables)
         .where(filled("empdopnums"))
         .transform(lookup, catalogue, product)
-        .withColumn("paid", F.log(share(F.abs("totbrts"), F.abs("qtds") * F.col("pvens"))))
         .withColumns({"currency": F.coalesce("moecusfs", F.lit("")), "month": month_of("datas")})
+        .groupBy(*_PRICE_LIST, "empdopnums")
+        .agg(
+            F.min("emps").alias("emps"),
+            F.min("datas").alias("started_at"),
+            F.count("*").alias("lines"),
+            F.sum("totas").alias("net"),
+            F.max(F.abs(ratio(F.col("valrats"), F.col("totbrts")))).alias("discount"),
+            F.min(paid).alias("least_paid"),
+            F.max(paid).alias("most_paid"),
+            F.sum(F.when(F.col("qtds") < 0, F.abs("totas")).otherwise(0)).alias("refunded"),
+        )
     )
-    usual = lines.groupBy(*_PRICE_LIST).agg(F.percentile_approx("paid", 0.5, 1000).alias("usual"))
-    compared = lines.join(broadcast_if_small(materialize(usual)), _PRICE_LIST, "left")
-    return compared.withColumn("price_gap", F.abs(F.col("paid") - F.col("usual")))
 
 
 def _surprises(operations: DataFrame) -> DataFrame:

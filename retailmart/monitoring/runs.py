@@ -38,7 +38,7 @@ def run_summary(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("executions"),
             F.count_if(succeeded()).alias("successful"),
             F.count_if(~succeeded()).alias("failed"),
-            F.coalesce(F.sum(F.when(succeeded(), F.col("row_count"))), F.lit(0)).alias("total_rows"),
+            _sum_of_successes("row_count").alias("total_rows"),
             F.coalesce(F.sum("elapsed"), F.lit(0.0)).alias("total_seconds"),
             F.sort_array(F.collect_list(failure))["text"].alias("errors"),
         )
@@ -52,21 +52,21 @@ def run_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def transfer_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Each run's uploads and downloads, per tenant and in total, with failures and size mismatches."""
+    """Each run's uploads and downloads, per tenant and in total, with what went wrong."""
     columns = ("run_id", "kind", "status", "tenant", "dataset", "source_bytes", "copied_bytes")
     sizes_differ = F.col("source_bytes") != F.col("copied_bytes")
-    copied = F.sum(F.when(succeeded(), F.col("copied_bytes")))
+    keys = ["run_id", "kind", "tenant"]
     failed_datasets = F.collect_set(F.when(~succeeded(), F.col("dataset")))
     return (
         log_entries(open_tables(spark, source), ["upload", "download"], *columns)
-        .groupingSets([["run_id", "kind", "tenant"], ["run_id", "kind"]], "run_id", "kind", "tenant")
+        .groupingSets([keys, keys[:2]], *keys)
         .agg(
             (F.grouping("tenant") == 1).alias("is_total"),
             F.count("*").alias("files"),
             F.count_if(succeeded()).alias("ok_files"),
             F.count_if(~succeeded()).alias("failed_files"),
             F.count_if(succeeded() & sizes_differ).alias("size_mismatches"),
-            F.coalesce(copied, F.lit(0)).alias("bytes_copied"),
+            _sum_of_successes("copied_bytes").alias("bytes_copied"),
             F.sort_array(failed_datasets).alias("failed_datasets"),
         )
     )
@@ -97,14 +97,19 @@ def run_status(spark: SparkSession, source: Source, run_id: str) -> Row:
     return state
 
 
+def _sum_of_successes(column: str) -> Column:
+    return F.coalesce(F.sum(F.when(succeeded(), F.col(column))), F.lit(0))
+
+
 def _current_states(log: DataFrame) -> DataFrame:
-    """Each run's latest job entry. Minimum and maximum do not mind entries that were logged twice."""
+    """Each run's latest job entry. Minimum and maximum do not mind entries logged twice."""
     entry = F.struct("logged_at", "entry_id", "status", "tenant", "destination", "error_text")
+    has_ended = F.col("status").isin(*FINAL_STATUSES)
     return (
         log.where(F.col("kind") == "job")
         .groupBy("run_id")
         .agg(F.min("logged_at").alias("started_at"), F.max(entry).alias("current"))
         .select("run_id", "started_at", "current.*")
-        .withColumn("completed_at", F.when(F.col("status").isin(*FINAL_STATUSES), F.col("logged_at")))
+        .withColumn("completed_at", F.when(has_ended, F.col("logged_at")))
         .drop("logged_at", "entry_id")
     )

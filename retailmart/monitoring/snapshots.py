@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.datasets.standard import standard_datasets
+from retailmart.functions.dates import month_of
 from retailmart.monitoring.runs import log_entries, succeeded
 from retailmart.operators.frames import materialize
 from retailmart.operators.joins import broadcast_if_small
@@ -18,8 +19,8 @@ _SNAPSHOT = ["tenant", "dataset"]
 def snapshot_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """When each enabled tenant's datasets were last extracted and published, and failures since."""
     tables = open_tables(spark, source)
-    names = F.lit([dataset.name for dataset in standard_datasets()])
-    expected = tables["tenants"].where("enabled").select("tenant", F.explode(names).alias("dataset"))
+    names = F.explode(F.lit([dataset.name for dataset in standard_datasets()]))
+    expected = tables["tenants"].where("enabled").select("tenant", names.alias("dataset"))
     position = F.struct("logged_at", "entry_id")
     extract = F.when(F.col("kind") == "extract", position)
     successes = (
@@ -52,6 +53,24 @@ def snapshot_freshness(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def dataset_metrics(spark: SparkSession, source: Source) -> DataFrame:
+    """Per tenant, dataset and month: how often it was extracted, how large and how slow it was."""
+    columns = (*_SNAPSHOT, "logged_at", "status", "row_count", "col_count", "elapsed")
+    latest_success = F.when(succeeded(), F.struct("logged_at", "entry_id"))
+    return (
+        log_entries(open_tables(spark, source), ["extract"], *columns)
+        .groupBy(*_SNAPSHOT, month_of("logged_at").alias("month_start"))
+        .agg(
+            F.count("*").alias("executions"),
+            F.count_if(~succeeded()).alias("failures"),
+            F.max_by("row_count", latest_success).alias("row_count"),
+            F.max_by("col_count", latest_success).alias("col_count"),
+            F.avg("elapsed").alias("mean_seconds"),
+            F.max("elapsed").alias("max_seconds"),
+        )
+    )
+
+
 def row_count_drops(spark: SparkSession, source: Source, history: int = 5) -> DataFrame:
     """Successful extractions with under half the rows of the largest of the ``history`` before."""
     columns = ("run_id", *_SNAPSHOT, "logged_at", "row_count")

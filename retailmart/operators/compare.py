@@ -35,13 +35,10 @@ def keyed_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame
 
     before, after = F.col("old"), F.col("new")
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    both = [F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new")]
     return (
         packed(old, "old")
         .join(packed(new, "new"), "key", "full")
         .where(~before.eqNullSafe(after))
-        .select(
-            "key.*",
-            kind.alias("change_kind"),
-            *(F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new")),
-        )
+        .select("key.*", kind.alias("change_kind"), *both)
     )

@@ -20,7 +20,7 @@ _intermediates: set[Scratch] = set()
 def from_records(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:
-    """A table of a few bookkeeping records. Absent fields are null, and unknown ones are ignored."""
+    """A table of a few bookkeeping records. Absent fields are null; unknown ones are ignored."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailmart.functions.dates import hour_number, month_of
+from retailmart.functions.dates import month_of
 from retailmart.operators.joins import lookup
 from retailmart.operators.ordered import RunningMax, scan
 
@@ -24,8 +24,8 @@ def as_of_join(
     """Give each row the columns of its key's latest event at or before the row's time.
 
     Rows without such an event get nulls. Of events at one time, the greatest wins. Both sides
-    are merged into one timeline and scanned hour by hour, so no row meets more than one event
-    and a key that holds most of the rows still spreads over many tasks.
+    are merged into one timeline and scanned in slices, so no row meets more than one event. A key,
+    or even one instant, that holds most of the rows still spreads over many tasks.
     """
     details = [event_time, *(name for name in events.columns if name not in (*on, event_time))]
     happenings = events.dropna(subset=[*on, event_time]).select(
@@ -36,8 +36,7 @@ def as_of_join(
     matched = scan(
         timeline,
         by=on,
-        order=[row_time, ~is_row if strictly_before else is_row],
-        slice_by=hour_number(row_time),
+        order=[row_time, ~is_row if strictly_before else is_row, F.hash(*rows.columns)],
         _match=RunningMax(F.col("_event")),
     )
     return matched.where(is_row).select(*rows.columns, "_match.*")
@@ -46,7 +45,7 @@ def as_of_join(
 def sum_over_periods(
     periods: DataFrame, daily: DataFrame, on: Sequence[str], day: str, amount: str
 ) -> DataFrame:
-    """Give each distinct period the sum of its key's ``amount`` from ``first_day`` to ``final_day``.
+    """Give each distinct period its key's total ``amount`` from ``first_day`` to ``final_day``.
 
     ``daily`` has one row per key and day. A period's sum is the difference of two running totals,
     so its cost depends neither on its length nor on overlaps, and the calendar bounds each window.

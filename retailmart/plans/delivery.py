@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from retailmart.attempts import failure_text, side_by_side
 from retailmart.datasets.dataset import Dataset
 from retailmart.datasets.standard import standard_datasets
-from retailmart.monitoring.runs import run_summary, transfer_summary
 from retailmart.operators.frames import from_records, stacked
 from retailmart.plans.runs import extract_datasets
 from retailmart.publishing.buckets import copy_to_buckets
@@ -24,7 +23,7 @@ from retailmart.sinks.ledger import Ledger, Step, verdict
 from retailmart.sinks.snapshots import snapshot_path
 from retailmart.sources.tables import Source, Tables, open_tables
 from retailmart.sources.tenants import TenantError, read_roster
-from retailmart.storage import Scratch, child, work_folder
+from retailmart.storage import Scratch, work_folder
 
 _TREE_REPORT = "tenant string, dataset string, status string, row_count bigint, remote_path string"
 _BUCKET_REPORT = (
@@ -61,14 +60,13 @@ def extract_and_publish(
     with Ledger(spark, output).job(destination="tree") as ledger:
         snapshots = _extract(tables, output, datasets, chosen, ledger)
         ledger.record(copy_to_tree(spark, snapshots, destination, kind))
-        _write_summary(tables, ledger, output)
     return _tree_report(ledger, kind).select(
         "tenant",
         "dataset",
         "status",
         "remote_path",
         "row_count",
-        F.lit(verdict(_last_steps(ledger))).alias("verdict"),
+        F.lit(verdict(ledger.last_steps())).alias("verdict"),
     )
 
 
@@ -149,7 +147,7 @@ def extract_tenant_to_bucket(
     records = [
         {**step.as_record(), "bucket": bucket}
         | ({"status": "uploaded", "object_name": step.dataset + SUFFIX} if step.succeeded else {})
-        for step in _last_steps(ledger)
+        for step in ledger.last_steps()
     ]
     return from_records(spark, records, _BUCKET_REPORT)
 
@@ -195,11 +193,6 @@ def _extract(
     return [one for found in side_by_side(tables.spark, snapshots_of, datasets) for one in found]
 
 
-def _last_steps(ledger: Ledger) -> list[Step]:
-    """How far each tenant's dataset got: its upload if it had one, else its extract."""
-    return list({(step.tenant, step.dataset): step for step in ledger.steps}.values())
-
-
 def _tree_report(ledger: Ledger, kind: str) -> DataFrame:
     def record(step: Step) -> dict:
         if not step.succeeded:
@@ -209,19 +202,4 @@ def _tree_report(ledger: Ledger, kind: str) -> DataFrame:
         path = remote_path(step.tenant, kind, step.dataset)
         return {**step.as_record(), "status": "published", "remote_path": path}
 
-    return from_records(ledger.spark, map(record, _last_steps(ledger)), _TREE_REPORT)
-
-
-def _write_summary(tables: Tables, ledger: Ledger, output: str) -> None:
-    """Store the run's extraction and transfer totals and its errors as one JSON record."""
-    own_log = tables.replacing(run_log=ledger.entries())
-    transfers = transfer_summary(tables.spark, own_log).where("is_total")
-    summary = run_summary(tables.spark, own_log).join(
-        transfers.drop("kind", "tenant", "is_total"), "run_id", "left"
-    )
-    errors = [step.error_text for step in ledger.steps if step.kind == "upload" and step.error_text]
-    overall = {
-        "transfer_errors": F.lit(errors).cast("array<string>"),
-        "verdict": F.lit(verdict(_last_steps(ledger))),
-    }
-    summary.withColumns(overall).write.json(child(output, "run_summaries", ledger.run_id))
+    return from_records(ledger.spark, map(record, ledger.last_steps()), _TREE_REPORT)

@@ -18,7 +18,7 @@ from retailmart.settings import FIRST_NON_SALE_TYPE
 from retailmart.sources.schemas import COLUMNS
 from retailmart.sources.tables import Source, Tables, open_tables
 from retailmart.sources.tenants import read_roster
-from retailmart.storage import list_folder
+from retailmart.storage import Entry, list_folder
 
 _SUFFIX = ".sql"
 _CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n]*\n)*\Z")
@@ -83,16 +83,16 @@ def query_datasets(spark: SparkSession, folder: str) -> list[Dataset]:
 
     A query is written for a single retailer's database and is run once for each tenant.
     """
-    entries = list_folder(spark, folder)
-    files = {one.name: one.path for one in entries if one.name.endswith(_SUFFIX) and not one.is_folder}
+    files = [one for one in list_folder(spark, folder) if one.name.endswith(_SUFFIX)]
     if not files:
         raise FileNotFoundError(f"No query files in {folder}")
-    stored = spark.read.format("binaryFile").load(list(files.values()))
-    contents = dict(stored.select("_metadata.file_name", "content").collect())
-    return [
-        Dataset(name.removesuffix(_SUFFIX), "tenants", partial(_per_tenant, contents.get(name, b"")))
-        for name in files
-    ]
+
+    def dataset(file: Entry) -> Dataset:
+        stored = spark.read.format("binaryFile").load(file.path).first()
+        build = partial(_per_tenant, bytes(stored.content) if stored else b"")
+        return Dataset(file.name.removesuffix(_SUFFIX), "tenants", build)
+
+    return [dataset(file) for file in files]
 
 
 def run_query_set(

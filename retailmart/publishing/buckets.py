@@ -30,7 +30,7 @@ def copy_to_buckets(
 ) -> list[Step]:
     """Upload and verify each snapshot, under its own name, in the bucket named for its tenant."""
     return copy_snapshots(
-        spark, [(one, child(buckets, names[one.tenant], one.object_name)) for one in snapshots]
+        spark, snapshots, lambda one: child(buckets, names[one.tenant], one.object_name)
     )
 
 
@@ -66,7 +66,8 @@ def publish_buckets(
             for name in names
             for entry in _objects(spark, child(buckets, names[name]))
         }
-        uploads = copy_to_buckets(spark, (one for one in found if one.tenant in names), buckets, names)
+        allowed = [one for one in found if one.tenant in names]
+        uploads = copy_to_buckets(spark, allowed, buckets, names)
         refused = [
             Step("upload", one.tenant, one.dataset, error_text=refusals[one.tenant])
             for one in found
@@ -88,28 +89,32 @@ def download_matching(
     """Fetch the objects whose names match a glob from each tenant's bucket, given by its path.
 
     They are read with the declared ``schema`` and stored as ``target/TENANT/NAME``. Returns one
-    row per object, ``loaded`` or ``failed``, with the copy's rows and its sum of the column ``net``.
+    row per object, ``loaded`` or ``failed``, with the copy's rows and its sum of column ``net``.
     """
+
+    def local_path(remote: Snapshot) -> str:
+        return child(target, remote.tenant, remote.dataset)
+
     with Ledger(spark, output or work_folder(spark, "output")).job(destination="bucket") as ledger:
-        routes = [
-            (Snapshot(tenant, entry.name, entry.path, schema), child(target, tenant, entry.name))
+        matching = [
+            Snapshot(tenant, entry.name, entry.path, schema)
             for tenant, folder in buckets.items()
             for entry in list_folder(spark, folder)
             if fnmatchcase(entry.name, pattern)
         ]
-        steps = ledger.record(copy_snapshots(spark, routes, "download"))
-    outcomes = {path: step for (_, path), step in zip(routes, steps)}
-    loaded = [path for path, step in outcomes.items() if step.succeeded]
-    totals = summarize(spark, loaded, schema, F.col(net)) if net else {}
+        steps = ledger.record(copy_snapshots(spark, matching, local_path, "download"))
+    loaded = {local_path(one): step for one, step in zip(matching, steps) if step.succeeded}
+    sums = summarize(spark, loaded, schema, F.col(net)) if net else {}
+    totals = {loaded[path]: summary.total for path, summary in sums.items()}
     records = [
         {
             "tenant": step.tenant,
             "object_name": step.dataset,
             "status": "loaded" if step.succeeded else "failed",
             "row_count": step.row_count,
-            "net": totals[path].total if path in totals else None,
+            "net": totals.get(step),
         }
-        for path, step in outcomes.items()
+        for step in steps
     ]
     return from_records(spark, records, _DOWNLOADS)
 

@@ -6,6 +6,7 @@ import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -22,17 +23,19 @@ class _Copy:
     """What is known so far about one copy."""
 
     snapshot: Snapshot
-    target: str
+    target: str | None = None
     schema: StructType | None = None
     fingerprint: Summary | None = None
-    source_bytes: int | None = None
     copied_bytes: int | None = None
     seconds: float | None = None
     error: str | None = None
 
 
 def copy_snapshots(
-    spark: SparkSession, routes: Iterable[tuple[Snapshot, str]], kind: str = "upload"
+    spark: SparkSession,
+    snapshots: Iterable[Snapshot],
+    target_of: Callable[[Snapshot], str],
+    kind: str = "upload",
 ) -> list[Step]:
     """Copy each snapshot to its target, replacing what is there, and return a step for each.
 
@@ -40,8 +43,8 @@ def copy_snapshots(
     sources are fingerprinted first, which keeps an unreadable one from replacing a good copy.
     A copy succeeds only if it reads back with the same fingerprint.
     """
-    copies = [_Copy(snapshot, target) for snapshot, target in routes]
-    _attempt_each(spark, copies, _inspect)
+    copies = [_Copy(snapshot) for snapshot in snapshots]
+    _attempt_each(spark, copies, partial(_prepare, target_of=target_of))
     for copy, found in _fingerprints(spark, copies, lambda copy: copy.snapshot.path):
         copy.fingerprint, copy.error = found, found.error
     _attempt_each(spark, copies, _write)
@@ -55,7 +58,6 @@ def copy_snapshots(
             copy.snapshot.dataset,
             row_count=None if copy.error else copy.fingerprint.row_count,
             elapsed=copy.seconds,
-            source_bytes=copy.source_bytes,
             copied_bytes=copy.copied_bytes,
             error_text=copy.error,
         )
@@ -63,12 +65,12 @@ def copy_snapshots(
     ]
 
 
-def _inspect(spark: SparkSession, copy: _Copy) -> None:
+def _prepare(spark: SparkSession, copy: _Copy, target_of: Callable[[Snapshot], str]) -> None:
+    copy.target = target_of(copy.snapshot)
     source, target = (as_uri(spark, path) + "/" for path in (copy.snapshot.path, copy.target))
     if source.startswith(target) or target.startswith(source):
         raise ValueError(f"{copy.target} overlaps its source")
-    copy.source_bytes = stored_bytes(spark, copy.snapshot.path)
-    if not copy.source_bytes:
+    if not stored_bytes(spark, copy.snapshot.path):
         raise ValueError(f"{copy.snapshot.path} holds no Parquet data")
     copy.schema = copy.snapshot.schema or spark.read.parquet(copy.snapshot.path).schema
 

@@ -32,10 +32,11 @@ def copy_to_tree(
     spark: SparkSession, snapshots: Iterable[Snapshot], destination: str, kind: str = DATA_KIND
 ) -> list[Step]:
     """Publish and verify ``snapshots``, replacing their earlier copies."""
-    return copy_snapshots(
-        spark,
-        [(one, f"{destination}/{remote_path(one.tenant, kind, one.dataset)}") for one in snapshots],
-    )
+
+    def target(snapshot: Snapshot) -> str:
+        return f"{destination}/{remote_path(snapshot.tenant, kind, snapshot.dataset)}"
+
+    return copy_snapshots(spark, snapshots, target)
 
 
 def publish_tree(
@@ -53,14 +54,19 @@ def publish_tree(
     """
     with Ledger(spark, output or work_folder(spark, "output")).job(destination="tree") as ledger:
         ledger.record(copy_to_tree(spark, find_snapshots(spark, snapshots), destination, kind))
-    records = [step.as_record() for step in ledger.steps]
-    published = [record for record in records if record["status"] == "success"]
-    for record in published:
-        record["remote_path"] = remote_path(record["tenant"], kind, record["dataset"])
+    paths = {
+        step: remote_path(step.tenant, kind, step.dataset)
+        for step in ledger.steps
+        if step.succeeded
+    }
+    totals = {}
     for dataset, column in (quantities or {}).items():
-        copies = {f"{destination}/{r['remote_path']}": r for r in published if r["dataset"] == dataset}
+        copies = {f"{destination}/{paths[step]}": step for step in paths if step.dataset == dataset}
         if copies:
-            schema = spark.read.parquet(*copies).schema
-            for path, summary in summarize(spark, copies, schema, F.col(column)).items():
-                copies[path]["quantity"] = summary.total
+            sums = summarize(spark, copies, spark.read.parquet(*copies).schema, F.col(column))
+            totals |= {step: sums[path].total for path, step in copies.items()}
+    records = [
+        {**step.as_record(), "remote_path": paths.get(step), "quantity": totals.get(step)}
+        for step in ledger.steps
+    ]
     return from_records(spark, records, _REPORT)

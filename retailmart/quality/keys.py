@@ -51,7 +51,8 @@ def orphan_codes(spark: SparkSession, source: Source) -> DataFrame:
         code = blank_as_null(column).alias("code")
         outgoing[table].append(F.struct(link, F.lit(target).alias("target"), code))
     used = stacked(
-        tables[table].select("tenant", F.inline(F.array(*links))) for table, links in outgoing.items()
+        tables[table].select("tenant", F.inline(F.array(*links)))
+        for table, links in outgoing.items()
     )
     existing = stacked(
         tables[name].select("tenant", F.lit(name).alias("target"), F.col(key).alias("code"))
@@ -91,7 +92,7 @@ def repeated_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Per month: which filter of the sales dataset drops what, and how repeated keys inflate the rest."""
+    """Per month: what each filter of the sales dataset drops, and what repeated keys inflate."""
     tables = open_tables(spark, source)
     groups = (
         tables.code_list("major_group", "ggrus")

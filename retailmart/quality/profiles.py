@@ -18,7 +18,7 @@ _TRACKED_CODES = 10_000
 
 
 def approx_source_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Per tenant and code column: nulls, blanks, lower-case spellings and estimated distinct codes."""
+    """Per tenant and code column: nulls, blanks, odd spellings and estimated distinct codes."""
     codes = [name for name, kind in COLUMNS["movements"].items() if kind == CODE]
     value, code = F.col("value"), as_code("value")
     blank_rows = F.count_if(code == "")
@@ -46,6 +46,7 @@ def approx_hot_keys(spark: SparkSession, source: Source, min_share: float = 0.01
     cut = 0.9 * min_share
     candidates = math.ceil(1 / cut)
     tracked = max(_TRACKED_CODES, 50 * candidates)
+    estimates = F.inline("frequent").alias("code", "estimated_rows")
     return (
         open_tables(spark, source)["movements"]
         .unpivot("tenant", ["iclis", "cpros", "vends"], "column_name", "code")
@@ -55,8 +56,6 @@ def approx_hot_keys(spark: SparkSession, source: Source, min_share: float = 0.01
             F.expr(f"approx_top_k(code, {candidates}, {tracked})").alias("frequent"),
             F.count("*").alias("total_rows"),
         )
-        .select(
-            "tenant", "column_name", F.inline("frequent").alias("code", "estimated_rows"), "total_rows"
-        )
+        .select("tenant", "column_name", estimates, "total_rows")
         .where(F.col("estimated_rows") > cut * F.col("total_rows"))
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from retailmart.datasets.sales import has_oversized_amount
 from retailmart.functions.amounts import CENT
-from retailmart.functions.text import blank_as_null
+from retailmart.functions.text import as_code, blank_as_null
 from retailmart.operators.joins import broadcast_if_small
 from retailmart.sources.drift import require_declared_schema
-from retailmart.sources.tables import Source, Tables, open_tables
+from retailmart.sources.tables import Source, Tables, conform, open_tables
 from retailmart.storage import child, work_folder
 
 
@@ -21,8 +21,8 @@ class LostRowsError(RuntimeError):
 def validate_movements(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split the movements into a clean and a quarantine table, and list the quarantined lines.
 
-    Both tables hold whole rows. One pass writes them, as the partitions ``verdict=clean`` and
-    ``verdict=quarantine`` of ``checked_movements`` in the output folder.
+    Both hold whole rows, as they were stored. One pass writes them, as the partitions
+    ``verdict=clean`` and ``verdict=quarantine`` of ``checked_movements`` in the output folder.
     """
     require_declared_schema(spark, source, "movements")
     tables = open_tables(spark, source)
@@ -36,18 +36,20 @@ def validate_movements(spark: SparkSession, source: Source, output: str | None =
     written, expected = stored.count(), tables.stored("movements").count()
     if written != expected:
         raise LostRowsError(f"{folder} holds {written} rows, but the input has {expected}")
-    quarantined = stored.where(F.col("verdict") == "quarantine")
+    quarantined = conform(stored.where(F.col("verdict") == "quarantine"), "movements")
     return quarantined.select("tenant", "empdopnums", "cpros", "posted_at", "totas", "reasons")
 
 
 def with_reasons(tables: Tables) -> DataFrame:
     """Every movement with ``reasons``, the names of the rules that it breaks."""
-    movements = tables["movements"]
-    groups = tables.code_list("major_group", "ggrus").select("tenant", "ggrus").distinct()
+    movements = tables.stored("movements")
+    groups = tables.code_list("major_group", "group").select("tenant", "group").distinct()
     known = broadcast_if_small(groups.withColumn("known_group", F.lit(True)))
     reasons = F.array(*(F.when(broken, name) for name, broken in _rules().items()))
-    return movements.join(known, ["tenant", "ggrus"], "left").select(
-        *movements.columns, F.array_compact(reasons).alias("reasons")
+    return (
+        movements.withColumn("group", as_code("ggrus"))
+        .join(known, ["tenant", "group"], "left")
+        .select(*movements.columns, F.array_compact(reasons).alias("reasons"))
     )
 
 
@@ -55,7 +57,7 @@ def _rules() -> dict[str, Column]:
     return {
         "no_time": F.col("datas").isNull(),
         "no_type": F.col("tipoops").isNull(),
-        "no_product": blank_as_null("cpros").isNull(),
+        "no_product": blank_as_null(as_code("cpros")).isNull(),
         "unknown_group": F.col("known_group").isNull(),
         "overflow": has_oversized_amount(),
         "unbalanced": F.abs(F.col("totbrts") - F.col("valrats") - F.col("totas")) > CENT,

@@ -6,6 +6,7 @@ reports read an output folder just as they read a source folder.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -27,6 +28,12 @@ from retailmart.sources.tables import table_path
 _STORED = StructType([field for field in schema_of("run_log") if field.name != "run_id"]).add(
     "attempt", IntegerType()
 )
+_SUMMARY = (
+    "attempt int, verdict string, kind string, steps int, rows bigint, copied_bytes bigint, "
+    "succeeded array<string>, errors array<string>"
+)
+
+_log = logging.getLogger(__name__)
 
 
 class UnknownRunError(LookupError):
@@ -43,7 +50,6 @@ class Step:
     row_count: int | None = None
     col_count: int | None = None
     elapsed: float | None = None
-    source_bytes: int | None = None
     copied_bytes: int | None = None
     error_text: str | None = None
 
@@ -74,6 +80,7 @@ class Ledger:
         self.spark = spark
         self.run_id = run_id or str(uuid4())
         self.steps: list[Step] = []
+        self._output = output
         self._folder = storage.child(table_path(output, "run_log"), f"run_id={self.run_id}")
         self._lock = Lock()
         self._destination: str | None = None
@@ -86,8 +93,7 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """All that has been stored about this run, by any attempt."""
-        stored = self.spark.read.schema(_STORED).parquet(self._folder)
-        return stored.withColumn("run_id", F.lit(self.run_id))
+        return self.spark.read.schema(_STORED).parquet(self._folder)
 
     def record(self, steps: list[Step]) -> list[Step]:
         """Append ``steps`` and return them."""
@@ -96,23 +102,34 @@ class Ledger:
             self.steps.extend(steps)
         return steps
 
+    def last_steps(self) -> list[Step]:
+        """How far each tenant's dataset got: its transfer if it had one, else its extract."""
+        return list({(step.tenant, step.dataset): step for step in self.steps}.values())
+
     @contextmanager
     def job(self, tenant: str | None = None, destination: str | None = None) -> Iterator[Ledger]:
-        """Track a job from pending to its end. It fails if it raises or if all its steps fail."""
+        """Track a job from pending to its end, and store its summary in ``run_summaries``.
+
+        The job fails if it raises, or if no dataset gets through all of its steps.
+        """
         self._destination = destination
 
         def entry(status: str, error: str | None = None) -> dict:
             return {"kind": "job", "status": status, "tenant": tenant, "error_text": error}
 
         self._append([entry("pending"), entry("running")])
+        _log.info("Run %s started, attempt %d", self.run_id, self.attempt)
         try:
             yield self
         except Exception as error:
             self._append([entry("failed", failure_text(f"Run {self.run_id}", error))])
             raise
+        outcome = verdict(self.last_steps())
         failures = sum(not step.succeeded for step in self.steps)
         note = f"{failures} of {len(self.steps)} steps failed" if failures else None
-        self._append([entry("failed" if verdict(self.steps) == "failed" else "completed", note)])
+        self._write_summary(outcome)
+        self._append([entry("failed" if outcome == "failed" else "completed", note)])
+        _log.info("Run %s ended: %s", self.run_id, note or outcome)
 
     def _append(self, records: list[dict]) -> None:
         with self._lock:
@@ -129,3 +146,24 @@ class Ledger:
             ]
             rows = from_records(self.spark, entries, _STORED)
             rows.coalesce(1).write.mode("append").parquet(self._folder)
+
+    def _write_summary(self, outcome: str) -> None:
+        """One JSON line per kind of step: its totals, what succeeded, and what failed and why."""
+
+        def totals(kind: str) -> dict:
+            steps = [step for step in self.steps if step.kind == kind]
+            names = [(f"{step.tenant}/{step.dataset}", step.error_text) for step in steps]
+            return {
+                "attempt": self.attempt,
+                "verdict": outcome,
+                "kind": kind,
+                "steps": len(steps),
+                "rows": sum(step.row_count or 0 for step in steps),
+                "copied_bytes": sum(step.copied_bytes or 0 for step in steps),
+                "succeeded": [name for name, error in names if error is None],
+                "errors": [f"{name}: {error}" for name, error in names if error is not None],
+            }
+
+        kinds = dict.fromkeys(step.kind for step in self.steps)
+        summary = from_records(self.spark, map(totals, kinds), _SUMMARY).coalesce(1)
+        summary.write.mode("append").json(storage.child(self._output, "run_summaries", self.run_id))

@@ -28,9 +28,10 @@ def open_tenant_folders(
     def read(table: str) -> DataFrame:
         schema = schema_of(table)
         paths = {tenant: table_path(child(root, tenant), table) for tenant in chosen}
+        reader = spark.read.schema(without_tenant(schema))
         parts = [
-            spark.read.schema(without_tenant(schema)).parquet(path).withColumn("tenant", F.lit(name))
-            for name, path in paths.items()
+            reader.parquet(path).withColumn("tenant", F.lit(tenant))
+            for tenant, path in paths.items()
             if exists(spark, path)
         ]
         return stacked([from_records(spark, [], schema), *parts])

@@ -32,7 +32,7 @@ class Tables:
         return self._conformed[table]
 
     def stored(self, table: str) -> DataFrame:
-        """A table with its padding and case. Its files are listed once, however often it is used."""
+        """A table with its padding and case. Its files are listed only once."""
         if table not in self._stored:
             self._stored[table] = self._read(table)
         return self._stored[table]
@@ -52,7 +52,11 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some replaced, for instance by a batch of new rows or a stream."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self.stored(name))
+
+        def read(table: str) -> DataFrame:
+            return frames[table] if table in frames else self.stored(table)
+
+        return Tables(self.spark, read)
 
     def _filtered(self, condition: Column) -> Tables:
         return Tables(self.spark, lambda name: self.stored(name).where(condition))
@@ -62,7 +66,7 @@ Source = str | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables in a folder that holds one ``NAME.parquet`` each, or ``source`` if already open."""
+    """The tables in a folder, each stored as ``NAME.parquet``, or ``source`` if already open."""
     if isinstance(source, Tables):
         return source
 

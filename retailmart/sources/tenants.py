@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from retailmart.sources.tables import Tables
+from retailmart.operators.frames import from_records
+from retailmart.sources.schemas import schema_of
+from retailmart.sources.tables import Tables, table_path
 
 
 class TenantError(ValueError):
@@ -25,7 +27,7 @@ class Roster:
         return sorted(self.buckets)
 
     def select(self, requested: Iterable[str] | None = None) -> list[str]:
-        """The requested tenants, or all. Names must match exactly, and there must be at least one."""
+        """The requested tenants, or all. Names must match exactly; an empty list is refused."""
         chosen = self.names if requested is None else sorted(set(requested))
         unknown = [name for name in chosen if name not in self.buckets]
         if unknown:
@@ -52,6 +54,13 @@ def read_roster(tables: Tables) -> Roster:
     return Roster({row.tenant: row.bucket_name or default_bucket(row.tenant) for row in enabled})
 
 
+def write_roster(spark: SparkSession, folder: str, buckets: Mapping[str, str | None]) -> None:
+    """Make these the enabled tenants of a source folder, each with its bucket or the default."""
+    records = [{"tenant": name, "enabled": True, "bucket_name": buckets[name]} for name in buckets]
+    roster = from_records(spark, records, schema_of("tenants")).coalesce(1)
+    roster.write.mode("overwrite").parquet(table_path(folder, "tenants"))
+
+
 def default_bucket(tenant: str) -> str:
     """The bucket of a tenant that names none."""
     return tenant.lower().replace("_", "-")

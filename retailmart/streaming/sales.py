@@ -9,25 +9,33 @@ from retailmart.datasets.rules import sale_lines
 from retailmart.functions.amounts import MONEY, QUANTITY, total
 from retailmart.functions.dates import day_of, hour_number
 from retailmart.functions.text import filled
+from retailmart.operators.frames import materialize
 from retailmart.operators.joins import lookup
-from retailmart.sinks.partitioned import PartitionedTable, by_hash, by_month
+from retailmart.sinks.partitioned import PartitionedTable, by_month
 from retailmart.sources.tables import Source
 from retailmart.storage import child
 from retailmart.streaming.jobs import StreamJob, appending, checkpointed, upserting, with_streams
 
 _VISITOR = ["tenant", "emps", "iclis"]
+_VISIT_GAP = "INTERVAL 1 HOUR"
 
 
 def land_sales(spark: SparkSession, source: Source, inbox: str, output: str) -> StreamJob:
     """Append each sale line once, with its store's class and its seller's name."""
     tables = with_streams(spark, source, inbox, "movements")
-    stores = tables["companies"].groupBy("tenant", F.col("cemps").alias("emps"))
-    sellers = tables["parties"].groupBy("tenant", F.col("iclis").alias("vends"))
+
+    def greatest(table: str, code: str, label: str, *names: str) -> DataFrame:
+        """A lookup, reduced once at the start instead of in every batch."""
+        labels = tables[table].groupBy("tenant", code).agg(F.max(label))
+        return materialize(labels.toDF("tenant", *names))
+
+    stores = greatest("companies", "cemps", "class", "emps", "store_class")
+    sellers = greatest("parties", "iclis", "rclis", "vends", "seller_name")
     landed = (
         sale_lines(tables)
         .select("tenant", "emps", "numes", "datas", "iclis", "vends", "cpros", "qtds", "totas")
-        .transform(lookup, stores.agg(F.max("class").alias("store_class")), ["tenant", "emps"])
-        .transform(lookup, sellers.agg(F.max("rclis").alias("seller_name")), ["tenant", "vends"])
+        .transform(lookup, stores, ["tenant", "emps"])
+        .transform(lookup, sellers, ["tenant", "vends"])
     )
     return appending(landed, output, "landed_sales")
 
@@ -75,14 +83,13 @@ def campaign_lines(
     return appending(matched, output, "campaign_lines")
 
 
-def customer_visits(
-    spark: SparkSession, source: Source, inbox: str, output: str, partitions: int = 16
-) -> StreamJob:
+def customer_visits(spark: SparkSession, source: Source, inbox: str, output: str) -> StreamJob:
     """Keep a table of store visits, which more than an hour without a line sets apart.
 
     Spark's own session windows need a watermark, which would drop late lines. Lines of one clock
     hour always belong to one visit, so the stream's state is a small total per visitor and hour.
-    Each batch upserts its hours and joins them into visits again, where it touched any.
+    A batch upserts its hours and unites them into visits, in the months that it touched only.
+    The few visits that run over the end of a month are put together on reading.
     """
     hourly = (
         sale_lines(with_streams(spark, source, inbox, "movements"))
@@ -95,32 +102,43 @@ def customer_visits(
             total("totas", MONEY).alias("net"),
         )
     )
-    partition = by_hash(_VISITOR, partitions)
-    hours = PartitionedTable(spark, child(output, "visit_hours"), hourly.schema, partition)
-    visits = PartitionedTable(spark, child(output, "visits"), hourly.drop("hour").schema, partition)
+    month = by_month("first_at")
+    hours = PartitionedTable(spark, child(output, "visit_hours"), hourly.schema, month)
+    visits = PartitionedTable(spark, child(output, "visits"), hourly.drop("hour").schema, month)
 
     def apply(changes: DataFrame, _: int) -> None:
         touched = hours.upsert(changes, [*_VISITOR, "hour"])
         if touched:
-            visits.replace_partitions(_join_hours(hours.read(touched)))
+            visits.replace_partitions(_unite(hours.read(touched), within=month))
+
+    def read() -> DataFrame:
+        stored = visits.read()
+        gap = F.expr(_VISIT_GAP)
+        at_edge = F.month(F.col("first_at") - gap) != F.month("first_at")
+        at_edge |= F.month(F.col("last_at") + gap) != F.month("last_at")
+        return stored.where(~at_edge).unionByName(_unite(stored.where(at_edge), within=F.lit(0)))
 
     writer = checkpointed(hourly, output, "visits").outputMode("update")
-    return StreamJob(writer.foreachBatch(apply), visits.read)
+    return StreamJob(writer.foreachBatch(apply), read)
+
 
+def _unite(spans: DataFrame, within: Column) -> DataFrame:
+    """Join each visitor's spans that follow closely and agree on ``within``.
 
-def _join_hours(hours: DataFrame) -> DataFrame:
-    """Unite each visitor's neighbouring hours. The calendar bounds even the busiest window."""
-    in_order = Window.partitionBy(*_VISITOR).orderBy("hour")
+    There is at most one span per hour, so the calendar bounds even the busiest visitor's window.
+    """
+    in_order = Window.partitionBy(*_VISITOR, "within").orderBy("first_at")
     pause = F.col("first_at") - F.lag("last_at").over(in_order)
     return (
-        hours.withColumn("after_pause", pause > F.expr("INTERVAL 1 HOUR"))
+        spans.withColumn("within", within)
+        .withColumn("after_pause", pause > F.expr(_VISIT_GAP))
         .withColumn("visit", F.count_if("after_pause").over(in_order))
-        .groupBy(*_VISITOR, "visit")
+        .groupBy(*_VISITOR, "within", "visit")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("lines").alias("lines"),
             total("net", MONEY).alias("net"),
         )
-        .drop("visit")
+        .drop("within", "visit")
     )

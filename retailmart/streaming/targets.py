@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailmart.datasets.rules import sale_lines, target_periods
 from retailmart.functions.amounts import MONEY, or_zero, total
 from retailmart.functions.dates import day_of, hour_number
-from retailmart.operators.frames import from_records, read_if_present, transient
+from retailmart.operators.frames import from_records, materialize, read_if_present, transient
 from retailmart.operators.joins import lookup
 from retailmart.operators.ordered import RunningSum, scan
 from retailmart.operators.timeline import join_periods
@@ -39,7 +39,7 @@ def target_alerts(spark: SparkSession, source: Source, inbox: str, output: str)
     that is replayed after a stop thus finds its input unchanged and overwrites only its own output.
     """
     tables = with_streams(spark, source, inbox, "movements", batch_bytes=None)
-    periods = target_periods(tables, "store", ["emps"]).where(F.col("target") > 0)
+    periods = materialize(target_periods(tables, "store", ["emps"]).where(F.col("target") > 0))
     lines = sale_lines(tables).select("tenant", "emps", "datas", "posted_at", "totas")
     alerts = child(output, "target_alerts")
 
