@@ -22,4 +22,10 @@ def plain_sql(name: str, *other_folders: Path) -> str:
         text = files[stem].read_text(encoding="utf-8")
         return _INCLUDE.sub(lambda match: f"(\n{text_of(match.group(1))})", text)
 
-    return f"{text_of('conformed_tables')}SELECT * FROM (\n{text_of(name)})"
+    return over_conformed_tables(text_of(name))
+
+
+def over_conformed_tables(query: str) -> str:
+    """``query`` preceded by the conformed tables and shared rules that it may use."""
+    shared = (_PACKAGE / "sources" / "conformed_tables.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"

@@ -6,9 +6,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from retailmart.definitions import over_conformed_tables
 from retailmart.sources.schemas import COLUMNS
 
 
@@ -22,10 +24,16 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query_frame(folder: str, query: str) -> pd.DataFrame:
+    """The result of a DuckDB query that may use the conformed tables and shared rules."""
+    with connect(folder) as connection:
+        return connection.sql(over_conformed_tables(query)).df()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The same columns, and the same rows equally often. Only doubles may differ, minutely."""
     with connect(folder) as connection:
-        expected = connection.execute(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     assert result.columns == expected.column_names
     got_rows, expected_rows = _sorted_rows(result.toArrow()), _sorted_rows(expected)
     for got, wanted in zip(got_rows, expected_rows):
