@@ -7,6 +7,7 @@ do not need this package installed.
 from __future__ import annotations
 
 import posixpath
+import string
 from collections.abc import Callable, Iterator, Mapping
 from urllib.parse import quote
 
@@ -41,10 +42,11 @@ def send_files(
     """
     spark = requests.sparkSession
     extras = dict(extra_fields or {})
+    locate = _locator()
 
     def send(tenant: str, uri: str) -> tuple[str, int, str | None]:
         try:
-            store, path = fs.FileSystem.from_uri(uri)
+            store, path = locate(uri)
             if store.get_file_info(path).type == fs.FileType.NotFound:
                 return "missing", 0, None
             if not path.lower().endswith(SUFFIX):
@@ -75,9 +77,10 @@ def send_files(
 
 def folder_sender(outbox: str) -> Sender:
     """A sender that stores each payload as ``outbox/tenant=TENANT/FILENAME``."""
+    locate = _locator()
 
     def store_payload(tenant: str, content: bytes, fields: dict[str, str]) -> None:
-        store, root = fs.FileSystem.from_uri(outbox)
+        store, root = locate(outbox)
         folder = f"{root}/tenant={quote(tenant, safe='')}"
         store.create_dir(folder)
         with store.open_output_stream(f"{folder}/{fields['filename']}", compression=None) as file:
@@ -118,3 +121,13 @@ def delivery_totals(outcomes: DataFrame, outbox: str) -> DataFrame:
         .join(rows.withColumnRenamed("count", "row_count"), ["tenant", "outcome"], "left")
         .fillna({"row_count": 0})
     )
+
+
+def _locator() -> Callable[[str], tuple[fs.FileSystem, str]]:
+    """Finds a path's file system. Spark leaves accents in a URI as they are; Arrow refuses them."""
+
+    def locate(path: str) -> tuple[fs.FileSystem, str]:
+        is_uri = not path.startswith("/")
+        return fs.FileSystem.from_uri(quote(path, safe=string.punctuation) if is_uri else path)
+
+    return locate

@@ -177,9 +177,10 @@ def test_descriptor_lies_beside_its_export(spark, out, name):
 
 def test_payloads_carry_exact_bytes_and_fail_alone(spark, store, root, out):
     (original,) = files_in(store("sales", [1, 2]))
-    shouted = root / "SALES.PARQUET"
+    shouted = root / "PREÇOS.PARQUET"
     shouted.write_bytes(original.read_bytes())
-    requested = [shouted.as_uri(), store("notes.txt", "text"), str(root / "absent.parquet")]
+    half_escaped = f"{root.as_uri()}/{shouted.name}"
+    requested = [half_escaped, store("notes.txt", "text"), str(root / "absent.parquet")]
     requests = [*(("A", path) for path in requested), ("DOWN", str(original))]
     outbox = str(root / "outbox")
     keep = folder_sender(outbox)
@@ -198,7 +199,7 @@ def test_payloads_carry_exact_bytes_and_fail_alone(spark, store, root, out):
         ("A", "missing", 1, 0, 0),
         ("DOWN", "failed", 1, 0, 0),
     )
-    assert Path(outbox, "tenant=A", "SALES.PARQUET").read_bytes() == original.read_bytes()
+    assert Path(outbox, "tenant=A", shouted.name).read_bytes() == original.read_bytes()
 
 
 def test_webhook_sender_posts_a_form_and_checks_the_reply(monkeypatch):
