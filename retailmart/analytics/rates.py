@@ -14,19 +14,18 @@ from retailmart.operators.joins import lookup
 from retailmart.operators.latest import greatest_per_key
 from retailmart.operators.timeline import as_of_join, carry_forward
 from retailmart.settings import BUSINESS_DATE, LOOKBACK_DAYS
+from retailmart.sources.schemas import CURRENCY, PRODUCT
 from retailmart.sources.tables import Source, open_tables
 
-_CURRENCY = ["tenant", "cmoes"]
-
 
 def latest_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each currency's rates at its newest quote time; ``tied`` marks currencies with several."""
     return newest_quotes(open_tables(spark, source)).select(
-        *_CURRENCY,
+        *CURRENCY,
         "valos",
         "datas",
         "quotes",
-        (F.count("*").over(Window.partitionBy(*_CURRENCY)) > 1).alias("tied"),
+        (F.count("*").over(Window.partitionBy(*CURRENCY)) > 1).alias("tied"),
     )
 
 
@@ -38,10 +37,10 @@ def daily_rates(
     rate_date = F.greatest(day_of("datas"), F.lit(today - timedelta(days)))
     quotes = open_tables(spark, source)["fx_rates"].dropna().where(F.col("datas") < moment(today))
     closing = greatest_per_key(
-        quotes.withColumn("rate_date", rate_date), [*_CURRENCY, "rate_date"], ["datas", "valos"]
+        quotes.withColumn("rate_date", rate_date), [*CURRENCY, "rate_date"], ["datas", "valos"]
     )
-    return carry_forward(closing, _CURRENCY, "rate_date", today - timedelta(1)).select(
-        *_CURRENCY,
+    return carry_forward(closing, CURRENCY, "rate_date", today - timedelta(1)).select(
+        *CURRENCY,
         "rate_date",
         "valos",
         F.col("datas").alias("quoted_at"),
@@ -52,25 +51,24 @@ def daily_rates(
 def convert_currency_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's monthly cost of sales, at the rate of each sale's moment and at today's."""
     tables = open_tables(spark, source)
-    product = ["tenant", "cpros"]
-    costs = greatest_per_key(tables["product_master"], product, ["pcuss", "moecusfs"])
+    costs = greatest_per_key(tables["product_master"], PRODUCT, ["pcuss", "moecusfs"])
     quotes = tables["fx_rates"].dropna().withColumnRenamed("datas", "quoted_at")
-    current = greatest_per_key(quotes, _CURRENCY, ["quoted_at", "valos"])
+    current = greatest_per_key(quotes, CURRENCY, ["quoted_at", "valos"])
     sales = (
         sale_lines(tables)
         .dropna(subset=["datas"])
-        .groupBy(*product, "datas")
+        .groupBy(*PRODUCT, "datas")
         .agg(F.sum("qtds").alias("quantity"), F.count("*").alias("lines"))
-        .transform(lookup, costs.withColumnRenamed("moecusfs", "cmoes"), product, "inner")
+        .transform(lookup, costs.withColumnRenamed("moecusfs", "cmoes"), PRODUCT, "inner")
     )
 
     def cost_at(rate: str) -> Column:
         return total(value_of(F.col("quantity"), in_local_money("pcuss", rate)), VALUE)
 
     return (
-        as_of_join(sales, quotes, _CURRENCY, "datas", "quoted_at")
-        .transform(lookup, current.select(*_CURRENCY, F.col("valos").alias("rate_now")), _CURRENCY)
-        .groupBy(*product, month_of("datas").alias("month_start"))
+        as_of_join(sales, quotes, CURRENCY, "datas", "quoted_at")
+        .transform(lookup, current.select(*CURRENCY, F.col("valos").alias("rate_now")), CURRENCY)
+        .groupBy(*PRODUCT, month_of("datas").alias("month_start"))
         .agg(
             cost_at("valos").alias("cost_then"),
             cost_at("rate_now").alias("cost_now"),

@@ -15,9 +15,9 @@ from retailmart.operators.joins import broadcast_if_small, lookup
 from retailmart.operators.latest import top_per_key
 from retailmart.operators.timeline import fill_with_zeros
 from retailmart.settings import BUSINESS_DATE, LOOKBACK_DAYS
+from retailmart.sources.schemas import OPERATION, PRODUCT, STORE
 from retailmart.sources.tables import Source, open_tables
 
-_STORE = ["tenant", "emps"]
 _TRAILING_DAYS = 28
 # 52 whole weeks, so that a day is compared with the same weekday.
 _YEAR_DAYS = 364
@@ -56,23 +56,23 @@ def store_daily_trend(
     # there, which gives their store its rows without a second pass over the movements.
     within = day_of("datas").between(history_start, last_day)
     sale_date = F.when(within, day_of("datas")).otherwise(F.lit(history_start))
-    by_day = Window.partitionBy(*_STORE).orderBy("sale_date")
+    by_day = Window.partitionBy(*STORE).orderBy("sale_date")
 
     def trailing_net(days_ago: int) -> Column:
         before = F.lag("so_far", days_ago + _TRAILING_DAYS).over(by_day)
         return (F.lag("so_far", days_ago).over(by_day) - before).cast(MONEY)
 
-    in_month = Window.partitionBy(*_STORE, month_of("sale_date")).orderBy("sale_date")
+    in_month = Window.partitionBy(*STORE, month_of("sale_date")).orderBy("sale_date")
     now, year_ago = F.col("last_28_days"), F.col("year_ago_28_days")
     return (
         sale_lines(open_tables(spark, source))
         .dropna(subset=["emps", "datas"])
-        .groupBy(*_STORE, sale_date.alias("sale_date"))
+        .groupBy(*STORE, sale_date.alias("sale_date"))
         .agg(total("totas", MONEY).alias("net"))
-        .transform(fill_with_zeros, _STORE, "sale_date", "net", (history_start, last_day))
+        .transform(fill_with_zeros, STORE, "sale_date", "net", (history_start, last_day))
         .withColumn("so_far", F.sum("net").over(by_day))
         .select(
-            *_STORE,
+            *STORE,
             "sale_date",
             "net",
             F.sum("net").over(in_month).alias("month_to_date"),
@@ -87,17 +87,16 @@ def store_daily_trend(
 def top_products_per_store(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """Each store's ``count`` best-selling products of every month, by net amount."""
     tables = open_tables(spark, source)
-    product = ["tenant", "cpros"]
-    names = tables["product_master"].groupBy(*product).agg(F.max("dpros").alias("dpros"))
+    names = tables["product_master"].groupBy(*PRODUCT).agg(F.max("dpros").alias("dpros"))
     return (
         sale_lines(tables)
         .dropna(subset=["emps", "datas"])
         .where(filled("cpros"))
-        .groupBy(*_STORE, month_of("datas").alias("month_start"), "cpros")
+        .groupBy(*STORE, month_of("datas").alias("month_start"), "cpros")
         .agg(total("totas", MONEY).alias("net"), total("qtds", QUANTITY).alias("quantity"))
-        .transform(top_per_key, [*_STORE, "month_start"], [F.desc("net"), "cpros"], count)
-        .transform(lookup, names, product)
-        .select(*_STORE, "month_start", "place", "cpros", "dpros", "net", "quantity")
+        .transform(top_per_key, [*STORE, "month_start"], [F.desc("net"), "cpros"], count)
+        .transform(lookup, names, PRODUCT)
+        .select(*STORE, "month_start", "place", "cpros", "dpros", "net", "quantity")
     )
 
 
@@ -122,7 +121,7 @@ def campaign_results(spark: SparkSession, source: Source) -> DataFrame:
     return (
         sale_lines(tables)
         .dropna(subset=["datas"])
-        .transform(lookup, operations, ["tenant", "empdopnums"])
+        .transform(lookup, operations, OPERATION)
         .groupBy("tenant", "campaign", F.year("datas").alias("sale_year"), "iclis")
         .agg(
             F.min(day_of("datas")).alias("first_day"),
@@ -143,10 +142,10 @@ def campaign_results(spark: SparkSession, source: Source) -> DataFrame:
 def discount_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each seller's monthly discounts beside their store's, and the gap to the stated discounts."""
     gap = F.col("valdescs") - F.col("valrats")
-    store = Window.partitionBy(*_STORE, "month_start")
+    store = Window.partitionBy(*STORE, "month_start")
     return (
         sale_lines(open_tables(spark, source))
-        .groupBy(*_STORE, "vends", month_of("datas").alias("month_start"))
+        .groupBy(*STORE, "vends", month_of("datas").alias("month_start"))
         .agg(
             total("totbrts", MONEY).alias("gross"),
             total("valrats", MONEY).alias("discount"),
@@ -168,9 +167,9 @@ def approx_ticket_quantiles(spark: SparkSession, source: Source, accuracy: int =
     return (
         sale_lines(open_tables(spark, source))
         .dropna(subset=["emps", "datas", "empdopnums", "totas"])
-        .groupBy(*_STORE, F.year("datas").alias("sale_year"), "empdopnums")
+        .groupBy(*STORE, F.year("datas").alias("sale_year"), "empdopnums")
         .agg(total("totas", MONEY).alias("value"))
-        .groupBy(*_STORE, "sale_year")
+        .groupBy(*STORE, "sale_year")
         .agg(
             F.count("*").alias("operations"),
             *(estimates[index].alias(name) for index, name in enumerate(quantiles)),

@@ -22,10 +22,9 @@ from retailmart.functions.text import filled
 from retailmart.operators.joins import lookup
 from retailmart.operators.latest import greatest_per_key
 from retailmart.settings import BUSINESS_DATE
+from retailmart.sources.schemas import PRODUCT
 from retailmart.sources.tables import Source, Tables, open_tables
 
-_PRODUCT = ["tenant", "cpros"]
-
 
 def inventory_value_by_store(spark: SparkSession, source: Source) -> DataFrame:
     """Stock value per store and major group, with each balance counted once.
@@ -66,12 +65,12 @@ def currency_exposure(
 def replenishment_needs(spark: SparkSession, source: Source) -> DataFrame:
     """The active products whose stock is below their minimum, with the quantity to order."""
     tables = open_tables(spark, source)
-    active = tables["product_master"].where(F.col("situas") == 1).select(*_PRODUCT).distinct()
-    stock = stock_on_hand(tables).groupBy(*_PRODUCT).agg(F.sum("sqtds").alias("on_hand"))
+    active = tables["product_master"].where(F.col("situas") == 1).select(*PRODUCT).distinct()
+    stock = stock_on_hand(tables).groupBy(*PRODUCT).agg(F.sum("sqtds").alias("on_hand"))
     return (
         stock_thresholds(tables)
-        .join(active, _PRODUCT)
-        .join(stock, _PRODUCT, "left")
+        .join(active, PRODUCT)
+        .join(stock, PRODUCT, "left")
         .withColumn("on_hand", or_zero("on_hand", QUANTITY))
         .where(F.col("on_hand") < F.col("minimum"))
         .withColumn("to_order", (F.greatest("minimum", "ideal") - F.col("on_hand")).cast(QUANTITY))
@@ -115,21 +114,21 @@ def stock_transfers(
     recent = dated_between("datas", months_before(today, months), today - timedelta(1))
     held, demand = (F.greatest(F.sum(name), F.lit(0)) for name in ("sqtds", "qtds"))
     gives, amount = F.col("surplus") > 0, F.abs("surplus")
-    in_turn = Window.partitionBy(*_PRODUCT, gives).orderBy(amount.desc(), "emps")
-    backwards = Window.partitionBy(*_PRODUCT).orderBy(F.desc("end"))
+    in_turn = Window.partitionBy(*PRODUCT, gives).orderBy(amount.desc(), "emps")
+    backwards = Window.partitionBy(*PRODUCT).orderBy(F.desc("end"))
     return (
         _per_store_and_product(stock_on_hand(tables), sale_lines(tables).where(recent))
         .agg((held - demand).alias("surplus"))
         .where(F.col("surplus") != 0)
-        .repartition(*_PRODUCT)
+        .repartition(*PRODUCT)
         .withColumn("end", F.sum(amount).over(in_turn))
-        .groupBy(*_PRODUCT, "end")
+        .groupBy(*PRODUCT, "end")
         .agg(
             F.max(F.when(gives, F.col("emps"))).alias("giver"),
             F.max(F.when(~gives, F.col("emps"))).alias("taker"),
         )
         .select(
-            *_PRODUCT,
+            *PRODUCT,
             F.last("giver", ignorenulls=True).over(backwards).alias("from_store"),
             F.last("taker", ignorenulls=True).over(backwards).alias("to_store"),
             (F.col("end") - F.lead("end", 1, 0).over(backwards)).cast(QUANTITY).alias("quantity"),
@@ -145,9 +144,9 @@ def _priced_stock(tables: Tables) -> DataFrame:
     details = ["custofs", "pvens", "moecusfs", "mercs"]
     return (
         stock_on_hand(tables)
-        .groupBy(*_PRODUCT, "emps")
+        .groupBy(*PRODUCT, "emps")
         .agg(F.sum("sqtds").alias("balance"), F.count("*").alias("balances"))
-        .transform(lookup, greatest_per_key(tables["product_master"], _PRODUCT, details), _PRODUCT)
+        .transform(lookup, greatest_per_key(tables["product_master"], PRODUCT, details), PRODUCT)
         .transform(lookup, greatest_per_key(quotes, currency, ["datas", "valos"]), currency)
     )
 

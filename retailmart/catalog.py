@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from retailmart.analytics import customers, products, rates, sales, stock, targets
+from retailmart.analytics import customers, growth, products, rates, sales, stock, targets
 from retailmart.datasets import volume
 from retailmart.datasets.products import product_sales_totals
 from retailmart.identity import accounts, duplicates, golden
@@ -17,7 +17,7 @@ from retailmart.models.recommendations import product_recommendations
 from retailmart.models.segments import customer_segments
 from retailmart.models.stock_policies import tune_stock_policies
 from retailmart.monitoring import runs, snapshots
-from retailmart.quality import keys, profiles, timing, validation
+from retailmart.quality import keys, master_data, postings, profiles, timing, validation
 from retailmart.sinks.delimited import export_contacts
 from retailmart.streaming.rates import current_rates
 from retailmart.streaming.runs import run_progress
@@ -44,10 +44,13 @@ REPORTS = _by_name(
     sales.campaign_results,
     sales.discount_audit,
     sales.approx_ticket_quantiles,
+    growth.like_for_like_sales,
+    growth.sales_bridge,
     targets.store_target_attainment,
     targets.seller_target_attainment,
     products.product_abc,
     products.collection_sell_through,
+    products.size_curves,
     products.products_bought_together,
     products.match_returns,
     stock.inventory_value_by_store,
@@ -74,6 +77,11 @@ REPORTS = _by_name(
     keys.orphan_codes,
     keys.repeated_lookup_keys,
     keys.sales_reconciliation,
+    postings.missing_operations,
+    postings.double_postings,
+    postings.barcode_conflicts,
+    master_data.suspect_quotes,
+    master_data.contact_coverage,
     timing.posting_delays,
     timing.target_period_faults,
     profiles.approx_source_profile,
@@ -81,6 +89,7 @@ REPORTS = _by_name(
     runs.run_summary,
     runs.transfer_summary,
     runs.run_history,
+    runs.overlapping_runs,
     snapshots.snapshot_freshness,
     snapshots.dataset_metrics,
     snapshots.row_count_drops,

@@ -27,7 +27,8 @@ from retailmart.publishing.buckets import publish_buckets
 from retailmart.publishing.tree import DATA_KIND, publish_tree
 from retailmart.session import build_session
 from retailmart.sinks.ledger import UnknownRunError
-from retailmart.sources.database import ORIGINS, Connection, land_tables
+from retailmart.sources.database import Connection, land_tables
+from retailmart.sources.origins import ORIGINS
 from retailmart.sources.tables import open_tables
 from retailmart.sources.tenants import TenantError, write_roster
 from retailmart.storage import child

@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,17 +81,18 @@ class Dataset:
     ) -> list[Step]:
         """Replace the snapshots of ``tenants``, or of all tenants, and return a step for each.
 
-        One plan serves all tenants. Should it fail, each tenant is tried alone to find out whose
-        rows are to blame. A tenant that fails keeps its old snapshot.
+        One plan serves all tenants. Should it fail while running, each tenant is tried alone to
+        find out whose rows are to blame. A tenant that fails keeps its old snapshot.
         """
         try:
             return self._refresh_together(tables, output, tenants)
         except JOB_ERRORS as error:
             message = failure_text(f"Dataset {self.name}", error)
+            fails_for_all = isinstance(error, AnalysisException)
         if tenants is None:
             known = stored_tenants(tables.spark, self.folder(output))
             tenants = sorted({*known, *tenants_in(tables.stored(self.base_table))})
-        if len(tenants) == 1:
+        if fails_for_all or len(tenants) == 1:
             return [Step("extract", name, self.name, error_text=message) for name in tenants]
         alone = side_by_side(tables.spark, lambda one: self.refresh(tables, output, [one]), tenants)
         return [step for steps in alone for step in steps]

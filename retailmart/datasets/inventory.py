@@ -9,6 +9,7 @@ from retailmart.datasets.dataset import Dataset
 from retailmart.datasets.rules import inventory_groups, newest_quotes, stock_on_hand
 from retailmart.functions.amounts import in_local_money, value_of
 from retailmart.operators.joins import broadcast_if_small, lookup, narrowed, weight
+from retailmart.sources.schemas import PRODUCT
 from retailmart.sources.tables import Source, Tables
 
 
@@ -37,7 +38,7 @@ def build_inventory(tables: Tables) -> DataFrame:
     quantity = F.col("balance") * weight("group_copies", "account_copies")
     return (
         balances.transform(lookup, _stock_accounts(tables), ["tenant", "estos"])
-        .transform(lookup, _unit_values(tables), ["tenant", "cpros"])
+        .transform(lookup, _unit_values(tables), PRODUCT)
         .join(broadcast_if_small(groups), ["tenant", "grupos"])
         .select(
             "tenant",

@@ -14,6 +14,7 @@ from retailmart.functions.text import active_label
 from retailmart.operators.frames import materialize
 from retailmart.operators.joins import lookup, narrowed
 from retailmart.settings import BUSINESS_DATE
+from retailmart.sources.schemas import PARTY
 from retailmart.sources.tables import Source, Tables
 
 # The name shown for a seller who is not among the parties.
@@ -95,10 +96,9 @@ def build_customers(tables: Tables, today: date = BUSINESS_DATE) -> DataFrame:
 
 def build_sellers(tables: Tables) -> DataFrame:
     """Every seller seen on a movement of any type, with defaults for what is unknown."""
-    party = ["tenant", "iclis"]
-    seen = materialize(tables["movements"].select("tenant", "vends").toDF(*party).distinct())
-    known = lookup(tables["parties"].select(*party, "grupos", "rclis"), seen, party, "left_semi")
-    unknown = seen.join(known.select(*party).distinct(), party, "left_anti")
+    seen = materialize(tables["movements"].select("tenant", "vends").toDF(*PARTY).distinct())
+    known = lookup(tables["parties"].select(*PARTY, "grupos", "rclis"), seen, PARTY, "left_semi")
+    unknown = seen.join(known.select(*PARTY).distinct(), PARTY, "left_anti")
     return (
         known.unionByName(unknown, allowMissingColumns=True)
         .select(

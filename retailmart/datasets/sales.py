@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +15,9 @@ from retailmart.datasets.rules import is_sale_type, reportable_groups, sale_line
 from retailmart.functions.amounts import overflows
 from retailmart.functions.dates import day_of
 from retailmart.functions.text import ticket_id
+from retailmart.operators.grouping import aggregate_in_order, is_crowded
 from retailmart.operators.joins import broadcast_if_small, counted, lookup, narrowed, weight
+from retailmart.sources.schemas import OPERATION, STORE
 from retailmart.sources.tables import Source, Tables
 
 # Each line's amounts are rounded to this type before they are summed.
@@ -47,23 +50,35 @@ def extract_sales(spark: SparkSession, source: Source, output: str | None = None
 
 def build_sales(tables: Tables) -> DataFrame:
     """The sales dataset, each tenant's rows newest first."""
-    return present_sales(item_totals(tables).orderBy("tenant", F.desc_nulls_last("datas")))
+    newest_first = ["tenant", F.desc_nulls_last("datas")]
+    return present_sales(item_totals(sale_items(tables), newest_first, has_crowded_items(tables)))
 
 
-def item_totals(tables: Tables) -> DataFrame:
-    """The exact ``ITEM_SUMS`` per ``ITEM_KEYS``. Totals of several batches can be added up."""
+def has_crowded_items(tables: Tables) -> bool:
+    """Whether one item may have too many lines for a task. They share their time and number."""
+    return is_crowded(tables["movements"], ["datas", "numes"])
+
+
+def item_totals(items: DataFrame, order: Sequence[Column | str], crowded: bool = True) -> DataFrame:
+    """The exact ``ITEM_SUMS`` per ``ITEM_KEYS``, sorted. Totals can be summed again like items."""
+    sums = [F.sum(name).alias(name) for name in ITEM_SUMS]
+    return aggregate_in_order(items, ITEM_KEYS, sums, order, crowded)
+
+
+def sale_items(tables: Tables) -> DataFrame:
+    """The ``ITEM_KEYS`` of every sale line, and what it adds to each of the ``ITEM_SUMS``."""
     groups = counted(reportable_groups(tables).select("tenant", "ggrus"), "group_copies")
     lines = tables["movements"].where(is_sale_type())
+    reportable = lines.join(broadcast_if_small(groups), ["tenant", "ggrus"])
     amounts = {
         "qtds": F.col("qtds"),
         **{name: F.col(name).cast(LINE_AMOUNT) for name in ROUNDED_AMOUNTS},
         "discount_gap": F.col("valdescs") - F.col("valrats"),
     }
     return (
-        with_sale_details(lines.join(broadcast_if_small(groups), ["tenant", "ggrus"]), tables)
+        with_sale_details(reportable, tables)
         .withColumn("copies", weight("group_copies", "copies"))
-        .groupBy(*ITEM_KEYS)
-        .agg(*(F.sum(amounts[name] * F.col("copies")).alias(name) for name in ITEM_SUMS))
+        .select(*ITEM_KEYS, *((amounts[name] * F.col("copies")).alias(name) for name in ITEM_SUMS))
     )
 
 
@@ -86,9 +101,9 @@ def with_sale_details(lines: DataFrame, tables: Tables) -> DataFrame:
     )
     matches = ("store_copies", "seller_copies", "header_copies", "campaign_copies")
     return (
-        lines.transform(lookup, counted(stores, "store_copies"), ["tenant", "emps"])
+        lines.transform(lookup, counted(stores, "store_copies"), STORE)
         .transform(lookup, counted(sellers, "seller_copies"), ["tenant", "vends"])
-        .transform(lookup, headers, ["tenant", "empdopnums"])
+        .transform(lookup, headers, OPERATION)
         .join(
             broadcast_if_small(counted(campaigns, "campaign_copies")),
             ["tenant", "codevents"],

@@ -17,14 +17,13 @@ from retailmart.functions.text import filled
 from retailmart.operators.ordered import GroupSum, RunningSum, scan
 from retailmart.operators.timeline import fill_with_zeros
 from retailmart.settings import BUSINESS_DATE, LOOKBACK_DAYS
+from retailmart.sources.schemas import PRODUCT
 from retailmart.sources.tables import Source, Tables, open_tables
 from retailmart.storage import child, work_folder
 
 # The folder, within an output folder, that forecasting reads from.
 FORECAST_INPUT_FOLDER = "dataset"
 
-_PRODUCT = ["tenant", "cpros"]
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -75,7 +74,7 @@ def build_sales_volume(tables: Tables) -> DataFrame:
     return (
         sale_lines(tables)
         .where(filled("cpros") & F.col("datas").isNotNull())
-        .groupBy(*_PRODUCT, day_of("datas").alias("sale_date"))
+        .groupBy(*PRODUCT, day_of("datas").alias("sale_date"))
         .agg(
             total("qtds", QUANTITY).alias("quantity"),
             total("totas", MONEY).alias("net"),
@@ -100,7 +99,7 @@ def top_products(sales: DataFrame, selection: Selection = Selection()) -> DataFr
     """Each tenant's top share, rounded up, of the eligible products, placed by volume."""
     products = (
         sales.where(filled("cpros"))
-        .groupBy(*_PRODUCT)
+        .groupBy(*PRODUCT)
         .agg(
             total("qtds", QUANTITY).alias("volume"),
             F.count_distinct(day_of("datas")).alias("points"),
@@ -127,13 +126,13 @@ def weekly_volume_series(
     """Gapless weekly demand with lags, over the last whole ``weeks``, for each eligible product."""
     first_day = monday_of(today) - timedelta(weeks=weeks)
     last_day = monday_of(today) - timedelta(1)
-    product = Window.partitionBy(*_PRODUCT)
+    product = Window.partitionBy(*PRODUCT)
     by_week = product.orderBy("week_start")
     four_weeks_before = F.sum("quantity").over(by_week.rowsBetween(-4, -1)).cast("double") / 4
     return (
         sale_lines(open_tables(spark, source))
         .where(filled("cpros") & dated_between("datas", first_day, last_day))
-        .groupBy(*_PRODUCT, week_of("datas").alias("week_start"))
+        .groupBy(*PRODUCT, week_of("datas").alias("week_start"))
         .agg(
             total("qtds", QUANTITY).alias("quantity"),
             F.bit_or(F.expr("shiftleft(1, weekday(datas))")).alias("weekdays_sold"),
@@ -145,7 +144,7 @@ def weekly_volume_series(
             }
         )
         .transform(selection.eligible)
-        .transform(fill_with_zeros, _PRODUCT, "week_start", "quantity", (first_day, last_day), 7)
+        .transform(fill_with_zeros, PRODUCT, "week_start", "quantity", (first_day, last_day), 7)
         .select(
             "*",
             F.lag("quantity").over(by_week).alias("previous_week"),

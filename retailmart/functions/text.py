@@ -34,6 +34,11 @@ def digits(value: Column | str) -> Column:
     return blank_as_null(F.regexp_replace(value, "[^0-9]", ""))
 
 
+def tax_id(value: Column | str) -> Column:
+    """The digits of a tax id; null for one digit repeated, which clerks type when they lack it."""
+    return F.when(~digits(value).rlike(r"^(.)\1*$"), digits(value))
+
+
 def email_address(value: Column | str) -> Column:
     """The trimmed, lower-case address; null for anything without an at sign."""
     return F.when(F.contains(value, F.lit("@")), F.lower(F.trim(value)))

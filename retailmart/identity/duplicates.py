@@ -9,14 +9,14 @@ from retailmart.functions.text import digits, email_address, filled
 from retailmart.operators.components import connected_components
 from retailmart.operators.frames import materialize
 from retailmart.operators.fuzzy import similar_texts
-from retailmart.operators.joins import counted, lookup, tiled_join
+from retailmart.operators.grouping import aggregate_texts
+from retailmart.operators.joins import counted, lookup, tiled_join, without_singles
+from retailmart.sources.schemas import PARTY
 from retailmart.sources.tables import Source, open_tables
 
 # A tax id, address or number held by more codes than this is a placeholder and identifies nobody.
 MAX_HOLDERS = 10
 
-_PARTY = ["tenant", "iclis"]
-
 
 def similar_party_names(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of codes in one city whose names are at most two edits apart.
@@ -60,7 +60,7 @@ def party_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     parties = open_tables(spark, source)["parties"].where(filled("iclis"))
     # Digits never hold an at sign, so the two kinds of clue cannot be taken for each other.
     clue = F.explode(F.array(digits("cpfs"), email_address("emails"))).alias("clue")
-    return clusters(parties, parties.select(*_PARTY, clue), MAX_HOLDERS)
+    return clusters(parties, parties.select(*PARTY, clue), MAX_HOLDERS)
 
 
 def clusters(parties: DataFrame, clues: DataFrame, max_holders: int | None = None) -> DataFrame:
@@ -69,21 +69,19 @@ def clusters(parties: DataFrame, clues: DataFrame, max_holders: int | None = Non
     Codes that share a ``clue`` belong together, unless more than ``max_holders`` share it. Every
     holder is tied to the clue's least holder alone, which connects the same codes as all pairs.
     """
-    holders = materialize(clues.dropna().distinct())
-    hubs = (
-        holders.groupBy("tenant", "clue")
-        .agg(F.min("iclis").alias("hub"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+    holders = materialize(without_singles(clues.dropna(), ["tenant", "clue"]).distinct())
+    hubs = aggregate_texts(
+        holders, ["tenant", "clue"], F.min("iclis").alias("hub"), F.count("*").alias("holders")
     )
     if max_holders:
         hubs = hubs.where(F.col("holders") <= max_holders)
     ties = lookup(holders, hubs, ["tenant", "clue"], "inner")
-    linked = connected_components(ties, ["tenant"], "iclis", "hub").toDF(*_PARTY, "cluster_code")
+    linked = connected_components(ties, ["tenant"], "iclis", "hub").toDF(*PARTY, "cluster_code")
     sizes = linked.groupBy("tenant", "cluster_code").agg((F.count("*") + 1).alias("members"))
     return (
-        parties.select(*_PARTY)
+        parties.select(*PARTY)
         .distinct()
-        .join(linked, _PARTY, "left")
+        .join(linked, PARTY, "left")
         .withColumn("cluster_code", F.coalesce("cluster_code", "iclis"))
         .transform(lookup, sizes, ["tenant", "cluster_code"])
         .fillna({"members": 1})

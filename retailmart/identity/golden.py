@@ -14,11 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.functions.dates import day_of
-from retailmart.functions.text import blank_as_null, digits, email_address, filled, plain_words
+from retailmart.functions.text import (
+    blank_as_null,
+    digits,
+    email_address,
+    filled,
+    plain_words,
+    tax_id,
+)
 from retailmart.identity.duplicates import MAX_HOLDERS, clusters
 from retailmart.operators.frames import materialize
 from retailmart.operators.joins import lookup
 from retailmart.settings import NO_DATE
+from retailmart.sources.schemas import PARTY
 from retailmart.sources.tables import Source, Tables, open_tables
 
 # A name counts as two traits, so that a misspelling costs only part of its weight.
@@ -60,7 +68,7 @@ def golden_party_records(spark: SparkSession, source: Source) -> DataFrame:
     registration = F.struct(F.col("dataincs").isNull(), "dataincs", "iclis", "rclis")
     contacts = ("tax_id", "birth_date", "email", "mobile", "landline")
     return (
-        lookup(traits, _people(traits), ["tenant", "iclis"])
+        lookup(traits, _people(traits), PARTY)
         .groupBy("tenant", "person_code", "members")
         .agg(
             F.min(F.when(filled("rclis"), registration))["rclis"].alias("name"),
@@ -89,7 +97,7 @@ def _traits(tables: Tables) -> DataFrame:
     """Every version of every party with its comparable traits; placeholders are null."""
     name = F.split(plain_words("rclis"), " ", 2)
     traits = {
-        "tax_id": F.when(~digits("cpfs").rlike(r"^(.)\1*$"), digits("cpfs")),
+        "tax_id": tax_id("cpfs"),
         "email": email_address("emails"),
         "mobile": digits("faxs"),
         "birth_date": F.when(day_of("nascs") > NO_DATE, day_of("nascs")),
@@ -102,7 +110,7 @@ def _traits(tables: Tables) -> DataFrame:
     versions = tables["parties"].where(filled("iclis")).withColumns(traits)
     parties = materialize(versions.select(*kept, *traits))
     placeholders = materialize(
-        parties.unpivot(["tenant", "iclis"], list(_OFTEN_FAKED), "trait", "value")
+        parties.unpivot(PARTY, list(_OFTEN_FAKED), "trait", "value")
         .dropna()
         .groupBy("tenant", "trait", "value")
         .agg(F.count_distinct("iclis").alias("holders"))

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailmart.datasets.dataset import Dataset
 from retailmart.functions.text import filled
+from retailmart.operators.grouping import aggregate_texts, is_crowded
 from retailmart.operators.latest import greatest_per_key
 from retailmart.operators.ordered import Following, Preceding, RunningSum, scan
 from retailmart.sinks.partitioned import PartitionedTable, by_hash
-from retailmart.sources.schemas import schema_of
+from retailmart.sources.schemas import PARTY, schema_of
 from retailmart.sources.tables import Source, Tables
-from retailmart.storage import exists
 
-_PARTY = ["tenant", "iclis"]
 TRACKED = ["rclis", "contavens", "endes", "inativas"]
 
 
@@ -27,9 +28,9 @@ class ContactTable:
 
     def __init__(self, spark: SparkSession, folder: str, partitions: int = 16) -> None:
         source = schema_of("parties")
-        schema = StructType([source[name] for name in (*_PARTY, *TRACKED, "dtalts")])
+        schema = StructType([source[name] for name in (*PARTY, *TRACKED, "dtalts")])
         self._table = PartitionedTable(
-            spark, folder, schema.add("action", "string"), by_hash(_PARTY, partitions)
+            spark, folder, schema.add("action", "string"), by_hash(PARTY, partitions)
         )
 
     def read(self) -> DataFrame:
@@ -38,26 +39,29 @@ class ContactTable:
 
     def load(self, parties: DataFrame) -> None:
         """Create the table."""
-        if exists(self._table.spark, self._table.path):
+        if self._table.last_commit().number:
             raise FileExistsError(f"{self._table.path} is loaded already; merge into it instead")
-        newest = greatest_per_key(parties.where(filled("iclis")), _PARTY, ["dtalts", *TRACKED])
-        self._table.replace_partitions(newest.withColumn("action", F.lit("kept")))
+        self._table.merge(_versions(parties).withColumn("action", F.lit("kept")), _newest)
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert ``changes``. An older version never replaces a newer one; nothing is deleted."""
-        changes = changes.where(filled("iclis")).select(*_PARTY, *TRACKED, "dtalts")
-        stored = self._table.read(self._table.partitions_of(changes))
-        so_far, is_changed = F.max("action"), F.bool_or(F.col("action").isNull())
-        action = F.when((so_far == "kept") & is_changed, "updated").otherwise(so_far)
-        self._table.replace_partitions(
-            stored.unionByName(changes, allowMissingColumns=True)
-            .groupBy(*_PARTY)
-            .agg(
-                F.max(F.struct("dtalts", *TRACKED)).alias("newest"),
-                F.coalesce(action, F.lit("inserted")).alias("action"),
-            )
-            .select(*_PARTY, "newest.*", "action")
-        )
+        self._table.merge(_versions(changes), _newest)
+
+
+def _versions(parties: DataFrame) -> DataFrame:
+    return parties.where(filled("iclis")).select(*PARTY, *TRACKED, "dtalts")
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    """The winner among each party's stored version, which has an ``action``, and its changes."""
+    so_far, is_changed = F.max("action"), F.bool_or(F.col("action").isNull())
+    action = F.when((so_far == "kept") & is_changed, "updated").otherwise(so_far)
+    return aggregate_texts(
+        versions,
+        PARTY,
+        F.max(F.struct("dtalts", *TRACKED)).alias("newest"),
+        F.coalesce(action, F.lit("inserted")).alias("action"),
+    ).select(*PARTY, "newest.*", "action")
 
 
 def extract_party_history(
@@ -69,19 +73,18 @@ def extract_party_history(
 
 def build_party_history(tables: Tables) -> DataFrame:
     """One row per party and change of its tracked values, valid until the next change."""
-    parties = tables["parties"].where(filled("iclis"))
-    versions = greatest_per_key(parties, [*_PARTY, "dtalts"], TRACKED)
+    parties = _versions(tables["parties"])
+    along_history = partial(scan, by=PARTY, order=["dtalts"], crowded=is_crowded(parties, PARTY))
+    versions = greatest_per_key(parties, [*PARTY, "dtalts"], TRACKED)
     values = F.struct(*TRACKED)
-    compared = scan(versions, by=_PARTY, order=["dtalts"], before=Preceding(values))
-    numbered = scan(
+    compared = along_history(versions, before=Preceding(values))
+    numbered = along_history(
         compared.where(~F.get("before", 0).eqNullSafe(values)).drop("before"),
-        by=_PARTY,
-        order=["dtalts"],
         number=RunningSum(F.lit(1)),
         valid_to=Following(F.col("dtalts")),
     )
     return numbered.select(
-        *_PARTY,
+        *PARTY,
         F.col("number").cast("int").alias("version_no"),
         *TRACKED,
         F.col("dtalts").alias("valid_from"),

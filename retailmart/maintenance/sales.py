@@ -9,41 +9,34 @@ from pyspark.sql import functions as F
 
 from retailmart.datasets.rules import sale_lines
 from retailmart.datasets.sales import (
-    ITEM_KEYS,
-    ITEM_SUMS,
     OVERSIZED_AMOUNTS,
+    has_crowded_items,
     item_totals,
     present_sales,
+    sale_items,
 )
 from retailmart.functions.amounts import MONEY, total
 from retailmart.functions.dates import day_of, moment
 from retailmart.operators.compare import keyed_diff
-from retailmart.operators.frames import from_records, read_if_present
+from retailmart.operators.joins import narrowed
 from retailmart.settings import LOOKBACK_DAYS
 from retailmart.sinks.partitioned import PartitionedTable, by_month
+from retailmart.sources.schemas import OPERATION
 from retailmart.sources.tables import Source, Tables, open_tables
-from retailmart.sources.tenants import tenants_in
-from retailmart.storage import child, exists
-
-_PROGRESS = "applied_through timestamp_ntz"
-_FAILURES = "tenant string, error_text string"
 
 
 class SalesStore:
     """The sales dataset in a folder, to which batches of movements are applied in posting order.
 
     It stores the exact sums behind each row, so that a late line joins its group and quantities
-    are truncated only on reading. A batch rewrites just the months that its lines are dated in.
-    ``source`` supplies the lookup tables.
+    are truncated only on reading. A batch rewrites just the months that its lines are dated in,
+    and commits them together with its progress. ``source`` supplies the lookup tables.
     """
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
-        self._spark = spark
         self._tables = open_tables(spark, source)
-        self._folder = folder
-        totals = item_totals(self._tables.only([])).schema.toNullable()
-        schema = totals.add("applied_through", "timestamp_ntz")
-        self._items = PartitionedTable(spark, child(folder, "items"), schema, by_month("datas"))
+        schema = item_totals(sale_items(self._tables.only([])), ["datas"]).schema
+        self._items = PartitionedTable(spark, folder, schema, by_month("datas"))
 
     def read(self) -> DataFrame:
         """The sales dataset of every tenant that has not failed."""
@@ -51,11 +44,12 @@ class SalesStore:
 
     def applied_through(self) -> datetime | None:
         """The latest ``posted_at`` that has been applied."""
-        return self._notes("progress", _PROGRESS).agg(F.max("applied_through")).first()[0]
+        noted = self._items.last_commit().notes.get("applied_through")
+        return noted and datetime.fromisoformat(noted)
 
     def failed_tenants(self) -> list[str]:
         """The tenants that have posted a line which the dataset cannot hold."""
-        return tenants_in(self._notes("failures", _FAILURES))
+        return sorted(self._errors())
 
     def apply(self, movements: DataFrame) -> None:
         """Apply the movements posted since the last batch; earlier ones are ignored.
@@ -65,36 +59,20 @@ class SalesStore:
         """
         applied = self.applied_through()
         batch = movements.where(F.col("posted_at") > moment(applied)) if applied else movements
-        newest_by_month = dict(batch.groupBy(by_month("datas")).agg(F.max("posted_at")).collect())
-        if not newest_by_month:
+        (through,) = batch.agg(F.max("posted_at")).first()
+        if through is None:
             return
-        through = max(newest_by_month.values())
-        stored = self._items.read(newest_by_month)
-        tables = self._tables.replacing(movements=_unapplied(batch, stored, applied))
-        items = item_totals(self._without_failing(tables))
-        items = items.withColumn("applied_through", moment(through))
-        if exists(self._spark, self._items.path):
-            sums = [F.sum(name).alias(name) for name in ITEM_SUMS]
-            merged = stored.unionByName(items).groupBy(*ITEM_KEYS)
-            items = merged.agg(*sums, F.max("applied_through").alias("applied_through"))
-        self._items.replace_partitions(items)
-        self._note("progress", _PROGRESS, [{"applied_through": through}])
-
-    def _without_failing(self, batch: Tables) -> Tables:
-        """Record the tenants that fail on this batch, and leave out all that ever failed."""
-        sound = batch.without(self.failed_tenants())
-        errors = OVERSIZED_AMOUNTS.failures(sound)
-        if errors:
-            records = [{"tenant": name, "error_text": text} for name, text in errors.items()]
-            self._note("failures", _FAILURES, records)
-        return sound.without(errors)
-
-    def _notes(self, name: str, schema: str) -> DataFrame:
-        return read_if_present(self._spark, child(self._folder, name), schema)
-
-    def _note(self, name: str, schema: str, records: list[dict]) -> None:
-        notes = from_records(self._spark, records, schema)
-        notes.write.mode("append").parquet(child(self._folder, name))
+        tables = self._tables.replacing(movements=batch)
+        errors = OVERSIZED_AMOUNTS.failures(tables) | self._errors()
+        tables = _with_own_headers(tables.without(errors)) if applied else tables.without(errors)
+        months = self._items.partitions_of(sale_lines(tables))
+        items = self._items.read(months).unionByName(sale_items(tables))
+        # In the order of time each task writes to few months, so no shuffle by month is needed.
+        totals = item_totals(items, ["datas"], has_crowded_items(tables))
+        self._items.replace(totals, months, applied_through=through.isoformat(), errors=errors)
+
+    def _errors(self) -> dict[str, str]:
+        return self._items.last_commit().notes.get("errors", {})
 
 
 def daily_store_sales(tables: Tables, taken_on: date, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -113,12 +91,7 @@ def restated_days(old: DataFrame, new: DataFrame) -> DataFrame:
     return keyed_diff(old, new, ["tenant", "emps", "sale_date"])
 
 
-def _unapplied(batch: DataFrame, stored: DataFrame, applied: datetime | None) -> DataFrame:
-    """``batch`` without the lines that their month holds already.
-
-    A month is ahead of the stored progress if a run stopped between writing the one and the other.
-    """
-    ahead = stored.where(F.col("applied_through") > moment(applied)) if applied else stored
-    for month, through in ahead.groupBy(by_month("datas")).agg(F.max("applied_through")).collect():
-        batch = batch.where((by_month("datas") != month) | (F.col("posted_at") > moment(through)))
-    return batch
+def _with_own_headers(batch: Tables) -> Tables:
+    """Only the headers of the batch's operations, so that the whole history's are not shuffled."""
+    headers = narrowed(batch["operation_headers"], batch["movements"], OPERATION)
+    return batch.replacing(operation_headers=headers)

@@ -14,16 +14,17 @@ from retailmart.functions.amounts import MONEY, ratio, share, total
 from retailmart.functions.dates import month_of
 from retailmart.functions.text import filled
 from retailmart.operators.frames import materialize
+from retailmart.operators.grouping import aggregate_texts
 from retailmart.operators.joins import broadcast_if_small, lookup
 from retailmart.operators.latest import greatest_per_key
 from retailmart.operators.ordered import RunningSum, scan
+from retailmart.sources.schemas import OPERATION, PRODUCT
 from retailmart.sources.tables import Source, Tables, open_tables
 
 SIGNALS = ("discount", "price", "refund", "hour")
 # A signal is named among an operation's reasons from this surprise on.
 NOTABLE_SURPRISE = 2.0
 
-_OPERATION = ["tenant", "empdopnums"]
 _PRICE_LIST = ["tenant", "currency", "month"]
 _PAID = ("least_paid", "most_paid")
 _DISCOUNT_STEP = 0.02
@@ -38,7 +39,7 @@ def unusual_operations(spark: SparkSession, source: Source) -> DataFrame:
     }
     notable = (F.when(value >= NOTABLE_SURPRISE, name) for name, value in surprises.items())
     scored = operations.join(broadcast_if_small(_surprises(operations)), "tenant", "left").select(
-        *_OPERATION,
+        *OPERATION,
         "emps",
         "started_at",
         "lines",
@@ -61,43 +62,41 @@ def _signal_levels(tables: Tables) -> DataFrame:
     usual = materialize(parts.groupBy(*_PRICE_LIST).agg(median))
     price_gap = F.greatest(*(F.abs(F.col(paid) - F.col("usual")) for paid in _PAID))
     deepest = F.max("discount")
-    return (
-        parts.join(broadcast_if_small(usual), _PRICE_LIST, "left")
-        .groupBy(*_OPERATION)
-        .agg(
-            F.min("emps").alias("emps"),
-            F.min("started_at").alias("started_at"),
-            F.sum("lines").alias("lines"),
-            total("net", MONEY).alias("net"),
-            _level(F.when(deepest > 1, 1).otherwise(deepest), _DISCOUNT_STEP).alias("discount"),
-            _level(F.max(price_gap), _PRICE_STEP).alias("price"),
-            _level(F.log2(F.sum("refunded") + 1), 1).alias("refund"),
-            F.hour(F.min("started_at")).alias("hour"),
-        )
+    return aggregate_texts(
+        parts.join(broadcast_if_small(usual), _PRICE_LIST, "left"),
+        OPERATION,
+        F.min("emps").alias("emps"),
+        F.min("started_at").alias("started_at"),
+        F.sum("lines").alias("lines"),
+        total("net", MONEY).alias("net"),
+        _level(F.when(deepest > 1, 1).otherwise(deepest), _DISCOUNT_STEP).alias("discount"),
+        _level(F.max(price_gap), _PRICE_STEP).alias("price"),
+        _level(F.log2(F.sum("refunded") + 1), 1).alias("refund"),
+        F.hour(F.min("started_at")).alias("hour"),
     )
 
 
 def _per_price_list(tables: Tables) -> DataFrame:
     """Each operation's lines summed per currency and month, with the extremes of their prices."""
-    product = ["tenant", "cpros"]
-    catalogue = greatest_per_key(tables["product_master"], product, ["pvens", "moecusfs"])
+    catalogue = greatest_per_key(tables["product_master"], PRODUCT, ["pvens", "moecusfs"])
     paid = F.log(share(F.abs("totbrts"), F.abs("qtds") * F.col("pvens")))
-    return (
+    lines = (
         sale_lines(tables)
         .where(filled("empdopnums"))
-        .transform(lookup, catalogue, product)
+        .transform(lookup, catalogue, PRODUCT)
         .withColumns({"currency": F.coalesce("moecusfs", F.lit("")), "month": month_of("datas")})
-        .groupBy(*_PRICE_LIST, "empdopnums")
-        .agg(
-            F.min("emps").alias("emps"),
-            F.min("datas").alias("started_at"),
-            F.count("*").alias("lines"),
-            F.sum("totas").alias("net"),
-            F.max(F.abs(ratio(F.col("valrats"), F.col("totbrts")))).alias("discount"),
-            F.min(paid).alias("least_paid"),
-            F.max(paid).alias("most_paid"),
-            F.sum(F.when(F.col("qtds") < 0, F.abs("totas")).otherwise(0)).alias("refunded"),
-        )
+    )
+    return aggregate_texts(
+        lines,
+        [*_PRICE_LIST, "empdopnums"],
+        F.min("emps").alias("emps"),
+        F.min("datas").alias("started_at"),
+        F.count("*").alias("lines"),
+        F.sum("totas").alias("net"),
+        F.max(F.abs(ratio(F.col("valrats"), F.col("totbrts")))).alias("discount"),
+        F.min(paid).alias("least_paid"),
+        F.max(paid).alias("most_paid"),
+        F.sum(F.when(F.col("qtds") < 0, F.abs("totas")).otherwise(0)).alias("refunded"),
     )
 
 

@@ -27,7 +27,7 @@ from retailmart.sinks.snapshots import (
     stored_tenants,
     write_snapshots,
 )
-from retailmart.sources.schemas import without_tenant
+from retailmart.sources.schemas import PRODUCT, without_tenant
 from retailmart.sources.tables import Source, open_tables
 from retailmart.storage import child, work_folder
 
@@ -59,7 +59,7 @@ def forecast_sku_volume(
     trailing = dated_between("datas", start - timedelta(LOOKBACK_DAYS), start - timedelta(1))
     chosen = top_products(sales.where(trailing)).select("tenant", "cpros")
     weekly = weekly_totals(sales, "cpros", "qtds", start)
-    wanted = lookup(weekly, chosen, ["tenant", "cpros"], "left_semi")
+    wanted = lookup(weekly, chosen, PRODUCT, "left_semi")
     forecasts = seasonal_forecast(wanted, seasons(weekly), "cpros", start)
     return _deliver(forecasts, "sku_volume_forecast", VOLUME_KIND, output, destination)
 

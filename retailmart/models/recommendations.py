@@ -16,21 +16,23 @@ from pyspark.sql import functions as F
 from retailmart.datasets.rules import sale_lines
 from retailmart.functions.dates import moment, months_before
 from retailmart.functions.text import filled
-from retailmart.operators.frames import materialize
+from retailmart.operators.frames import materialize, stacked
+from retailmart.operators.grouping import is_crowded
 from retailmart.operators.joins import counted, lookup
 from retailmart.operators.latest import top_per_key
 from retailmart.operators.ordered import GroupSum, Preceding, RunningSum, scan
 from retailmart.settings import BUSINESS_DATE, WALK_IN_CUSTOMER
+from retailmart.sources.schemas import PARTY, PRODUCT
 from retailmart.sources.tables import Source, Tables, open_tables
 
 # Purchases count up to this date unless told otherwise, which leaves half a year to check on.
 HOLD_OUT_START = months_before(BUSINESS_DATE, 6)
 
-_CUSTOMER = ["tenant", "iclis"]
-_PRODUCT = ["tenant", "cpros"]
 _TIED_PURCHASES = 3
 # Every product starts with this many buyers who bought nothing else, so one buyer proves little.
 _PRIOR_BUYERS = 5
+# Most ties occur once, by chance, and predict nothing.
+_MIN_TIES = 2
 _MIN_STRENGTH = 0.005
 _RULE_WEIGHT = 2.0
 
@@ -39,41 +41,46 @@ def product_recommendations(
     spark: SparkSession, source: Source, start: date = HOLD_OUT_START, count: int = 10
 ) -> DataFrame:
     """Each customer's ``count`` best-scoring products among those not bought before ``start``."""
-    purchases = materialize(_purchases(open_tables(spark, source), start))
+    lines = _purchase_lines(open_tables(spark, source), start)
+    crowded = is_crowded(lines, PARTY)
+    purchases = materialize(_purchases(lines, crowded))
     products = materialize(_popularity(purchases))
-    by_rule = lookup(purchases, _rules(purchases, products), _PRODUCT, "inner").select(
-        *_CUSTOMER,
+    by_rule = lookup(purchases, materialize(_rules(purchases, products)), PRODUCT, "inner").select(
+        *PARTY,
         F.col("implied").alias("cpros"),
         "share",
         (F.col("strength") / F.col("bought")).alias("affinity"),
     )
-    owned = purchases.select(*_CUSTOMER, "cpros", F.lit(True).alias("owned"))
+    owned = purchases.select(*PARTY, "cpros", F.lit(True).alias("owned"))
+    offers = stacked([by_rule, _most_popular(purchases, products, count), owned], ragged=True)
+    # With a customer's offers in one task, one shuffle serves both the scoring and the choice.
+    gathered = offers if crowded else offers.repartition(*PARTY)
     score = F.max("share") + _RULE_WEIGHT * F.coalesce(F.sum("affinity"), F.lit(0.0))
     return (
-        by_rule.unionByName(_most_popular(purchases, products, count), allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy(*_CUSTOMER, "cpros")
+        gathered.groupBy(*PARTY, "cpros")
         # Dropping the last digits keeps the order of additions from deciding between equal scores.
         .agg(F.rint(score * 1e12).alias("score"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
-        .transform(top_per_key, _CUSTOMER, [F.desc("score"), "cpros"], count)
-        .select(*_CUSTOMER, "place", "cpros")
+        .transform(top_per_key, PARTY, [F.desc("score"), "cpros"], count)
+        .select(*PARTY, "place", "cpros")
     )
 
 
-def _purchases(tables: Tables, start: date) -> DataFrame:
-    """Each customer's distinct products: their ``turn``, the ones ``before``, and their number."""
-    firsts = (
+def _purchase_lines(tables: Tables, start: date) -> DataFrame:
+    return (
         sale_lines(tables)
         .where(filled("iclis", "cpros") & (F.col("iclis") != WALK_IN_CUSTOMER))
         .where((F.col("qtds") > 0) & (F.col("datas") < moment(start)))
-        .groupBy(*_CUSTOMER, "cpros")
-        .agg(F.min("datas").alias("datas"))
     )
+
+
+def _purchases(lines: DataFrame, crowded: bool) -> DataFrame:
+    """Each customer's distinct products: their ``turn``, the ones ``before``, and their number."""
     return scan(
-        firsts,
-        by=_CUSTOMER,
+        lines.groupBy(*PARTY, "cpros").agg(F.min("datas").alias("datas")),
+        by=PARTY,
         order=["datas", "cpros"],
+        crowded=crowded,
         before=Preceding(F.col("cpros"), _TIED_PURCHASES),
         turn=RunningSum(F.lit(1)),
         bought=GroupSum(F.lit(1)),
@@ -83,7 +90,7 @@ def _purchases(tables: Tables, start: date) -> DataFrame:
 def _popularity(purchases: DataFrame) -> DataFrame:
     """Each product's ``buyers``, its ``share`` of the tenant's purchases and its ``rank``."""
     ranked = scan(
-        counted(purchases.select(*_PRODUCT), "buyers"),
+        counted(purchases.select(*PRODUCT), "buyers"),
         by=["tenant"],
         order=[-F.col("buyers"), "cpros"],
         rank=RunningSum(F.lit(1)),
@@ -98,9 +105,10 @@ def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
     both_ways = ties.union(ties.select("tenant", "implied", "cpros"))
     possible_ties = 2 * _TIED_PURCHASES * (F.col("buyers") + _PRIOR_BUYERS)
     shares = products.select("tenant", F.col("cpros").alias("implied"), "share")
+    repeated = counted(both_ways, "ties").where(F.col("ties") >= _MIN_TIES)
     return (
-        lookup(counted(both_ways, "ties"), products.select(*_PRODUCT, "buyers"), _PRODUCT)
-        .select(*_PRODUCT, "implied", (F.col("ties") / possible_ties).alias("strength"))
+        lookup(repeated, products.select(*PRODUCT, "buyers"), PRODUCT)
+        .select(*PRODUCT, "implied", (F.col("ties") / possible_ties).alias("strength"))
         .where(F.col("strength") >= _MIN_STRENGTH)
         .transform(lookup, shares, ["tenant", "implied"])
     )
@@ -114,6 +122,6 @@ def _most_popular(purchases: DataFrame, products: DataFrame, count: int) -> Data
     """
     last = F.col("turn") + count
     ranks = F.sequence(F.when(F.col("turn") == 1, 1).otherwise(last), last)
-    wanted = purchases.select(*_CUSTOMER, F.explode(ranks).alias("rank"))
+    wanted = purchases.select(*PARTY, F.explode(ranks).alias("rank"))
     ranking = products.select("tenant", "rank", "cpros", "share")
     return lookup(wanted, ranking, ["tenant", "rank"], "inner").drop("rank")

@@ -13,9 +13,9 @@ from retailmart.functions.amounts import QUANTITY, or_zero
 from retailmart.functions.dates import dated_between, day_of
 from retailmart.functions.text import filled
 from retailmart.settings import BUSINESS_DATE
+from retailmart.sources.schemas import PRODUCT
 from retailmart.sources.tables import Source, Tables, open_tables
 
-_PRODUCT = ["tenant", "cpros"]
 _HISTORY_WEEKS = 52
 # A new product's first sales are spread over at least this many weeks.
 _MIN_WEEKS = 8
@@ -41,14 +41,14 @@ def tune_stock_policies(
         needed = weeks * F.col("weekly_demand") + safety * weeks**0.5 * F.col("weekly_spread")
         return F.round(needed).cast(QUANTITY)
 
-    current = stock_thresholds(tables).toDF(*_PRODUCT, "current_minimum", "current_ideal")
-    stock = stock_on_hand(tables).groupBy(*_PRODUCT).agg(F.sum("sqtds").alias("on_hand"))
+    current = stock_thresholds(tables).toDF(*PRODUCT, "current_minimum", "current_ideal")
+    stock = stock_on_hand(tables).groupBy(*PRODUCT).agg(F.sum("sqtds").alias("on_hand"))
     shortfall = F.when(F.col("on_hand") < F.col("minimum"), F.col("ideal") - F.col("on_hand"))
     return (
         _weekly_demand(tables, today)
         .withColumns({"minimum": cover(lead_weeks), "ideal": cover(lead_weeks + cycle_weeks)})
-        .join(current, _PRODUCT, "left")
-        .join(stock, _PRODUCT, "left")
+        .join(current, PRODUCT, "left")
+        .join(stock, PRODUCT, "left")
         .withColumn("on_hand", or_zero("on_hand", QUANTITY))
         .withColumn("to_order", or_zero(shortfall, QUANTITY))
     )
@@ -63,16 +63,16 @@ def _weekly_demand(tables: Tables, today: date) -> DataFrame:
     active = (
         tables["product_master"]
         .where(filled("cpros") & (F.col("situas") == 1))
-        .groupBy(*_PRODUCT)
+        .groupBy(*PRODUCT)
         .agg(F.coalesce(F.max(weeks_ago("dtincs")), F.lit(_HISTORY_WEEKS)).alias("age"))
     )
     since = today - timedelta(weeks=_HISTORY_WEEKS)
     sums = (
         sale_lines(tables)
         .where(dated_between("datas", since, today - timedelta(1)))
-        .groupBy(*_PRODUCT, weeks_ago("datas").alias("week"))
+        .groupBy(*PRODUCT, weeks_ago("datas").alias("week"))
         .agg(F.greatest(F.sum("qtds"), F.lit(0)).cast("double").alias("demand"))
-        .groupBy(*_PRODUCT)
+        .groupBy(*PRODUCT)
         .agg(
             F.sum("demand").alias("demand"),
             F.sum(F.col("demand") ** 2).alias("squares"),
@@ -83,6 +83,6 @@ def _weekly_demand(tables: Tables, today: date) -> DataFrame:
     mean = F.coalesce("demand", F.lit(0.0)) / weeks
     # Pieces sold at random vary at least as much as their mean, however even a short history looks.
     variance = F.greatest(F.col("squares") / weeks - mean**2, mean)
-    return active.join(sums, _PRODUCT, "left").select(
-        *_PRODUCT, mean.alias("weekly_demand"), F.sqrt(variance).alias("weekly_spread")
+    return active.join(sums, PRODUCT, "left").select(
+        *PRODUCT, mean.alias("weekly_demand"), F.sqrt(variance).alias("weekly_spread")
     )

@@ -88,6 +88,34 @@ def run_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def overlapping_runs(spark: SparkSession, source: Source) -> DataFrame:
+    """The runs that took up a tenant while other runs were at it, and so may have mixed its files.
+
+    A run is at a tenant from its first entry for it through its last. Counting starts up and ends
+    down along the tenant's timeline gives the ``others``, without pairing any runs.
+    """
+    edges = F.array(
+        F.struct(F.col("first_seen").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("last_seen").alias("at"), F.lit(-1).alias("change")),
+    )
+    spans = (
+        open_tables(spark, source)["run_log"]
+        .dropna(subset=["tenant"])
+        .groupBy("tenant", "run_id")
+        .agg(F.min("logged_at").alias("first_seen"), F.max("logged_at").alias("last_seen"))
+    )
+    change = F.col("change")
+    timeline = scan(
+        spans.select("*", F.inline(edges)),
+        by=["tenant"],
+        order=["at", -change, "run_id"],
+        under_way=RunningSum(change),
+    )
+    others = F.col("under_way") - 1
+    overlapping = timeline.where((change > 0) & (others > 0))
+    return overlapping.select(*spans.columns, others.alias("others"))
+
+
 def run_status(spark: SparkSession, source: Source, run_id: str) -> Row:
     """The current state of one run."""
     entries = open_tables(spark, source)["run_log"].where(F.col("run_id") == run_id)

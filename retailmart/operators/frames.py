@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from retailmart.storage import Scratch, exists
+from retailmart.storage import Scratch, add_file, exists
 
 _intermediates: set[Scratch] = set()
 
@@ -26,6 +28,15 @@ def from_records(
     return spark.createDataFrame(table, struct)
 
 
+def append_records(
+    spark: SparkSession, folder: str, records: Iterable[Mapping[str, Any]], schema: StructType
+) -> None:
+    """Append a few bookkeeping records to a Parquet table, all or none, without a Spark job."""
+    content = io.BytesIO()
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), content)
+    add_file(spark, folder, ".parquet", content.getvalue())
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored Parquet table, which is empty as long as nothing has been written to it."""
     if not exists(spark, path):
@@ -33,9 +44,9 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables that have the same columns."""
-    return reduce(lambda rows, more: rows.unionByName(more), parts)
+def stacked(parts: Iterable[DataFrame], ragged: bool = False) -> DataFrame:
+    """The rows of one or more tables. If they are ``ragged``, absent columns are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=ragged), parts)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -32,10 +32,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     Spark broadcasts ``table`` if it is small enough. Otherwise adaptive execution splits the
     oversized partitions, but only of a join whose shuffles no aggregate before or after it shares.
-    Joining on the keys packed into one value gives the join shuffles of its own.
+    A leading hash of the keys gives the join shuffles of its own, and a number to sort by.
     """
-    keyed = table.dropna(subset=list(on)).withColumn("_key", F.struct(*on)).drop(*on)
-    return rows.join(keyed, F.struct(*on) == F.col("_key"), how).drop("_key")
+    for name in on:
+        if rows.schema[name].dataType != table.schema[name].dataType:
+            raise TypeError(f"The key {name} must have the same type on both sides")
+    keys = {name: f"_key_{name}" for name in ("_hash", *on)}
+    hashed, found = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, table))
+    equal = F.expr(" AND ".join(f"`{own}` = `{other}`" for own, other in keys.items()))
+    return hashed.join(found.withColumnsRenamed(keys), equal, how).drop("_hash", *keys.values())
 
 
 def counted(table: DataFrame, copies: str) -> DataFrame:
@@ -60,7 +65,18 @@ def narrowed(table: DataFrame, users: DataFrame, on: Sequence[str]) -> DataFrame
     """
     if is_small(table):
         return table
-    return materialize(lookup(table, users.select(*on).distinct(), on, "left_semi"))
+    used = materialize(users.select(*on).distinct())
+    return materialize(lookup(table, used, on, "left_semi"))
+
+
+def without_singles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` occur more than once, and at most a stray few of the others.
+
+    Where nearly all keys occur once, counting their hashes rules those out without moving any text.
+    """
+    hashed = rows.withColumn("_digest", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_digest").count().where(F.col("count") > 1).drop("count")
+    return hashed.join(materialize(repeated), "_digest", "left_semi").drop("_digest")
 
 
 def tiled_join(

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailmart.operators.grouping import aggregate_texts, window_per
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key: the greatest ``values``, compared in that order with null lowest."""
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_winner"))
+    winners = aggregate_texts(rows, keys, F.max(F.struct(*values)).alias("_winner"))
     return winners.select(*keys, "_winner.*")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """All rows at each key's newest time, ties included. Null keys and times are left out."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(time))
+    newest_first = window_per(*keys).orderBy(F.desc(time))
     ranked = rows.dropna(subset=[*keys, time]).withColumn("_rank", F.rank().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
@@ -25,5 +27,5 @@ def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in ``place``."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(window_per(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from retailmart.operators.frames import materialize
+from retailmart.operators.grouping import window_per
 
 _START = Window.unboundedPreceding
 _END = Window.unboundedFollowing
@@ -26,6 +27,10 @@ class Measure(ABC):
 
     value: Column
 
+    @abstractmethod
+    def over(self, rows: WindowSpec) -> Column:
+        """The plain window function."""
+
     def item(self, rows: WindowSpec) -> Column:
         """What a row hands to its slice's summary."""
         return self.value
@@ -46,6 +51,9 @@ class Measure(ABC):
 class RunningSum(Measure):
     """The sum up to and including the row; of the constant 1, its row number."""
 
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(rows.rowsBetween(_START, 0))
+
     def summary(self, item: Column, position: Column) -> Column:
         return F.sum(item)
 
@@ -53,13 +61,16 @@ class RunningSum(Measure):
         return F.sum(summary).over(slices.rowsBetween(_START, -1))
 
     def result(self, carry: Column, rows: WindowSpec) -> Column:
-        own = F.sum(self.value).over(rows.rowsBetween(_START, 0))
+        own = self.over(rows)
         return F.coalesce(carry + own, carry, own)
 
 
 class GroupSum(Measure):
     """The sum over the row's whole group."""
 
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(rows.rowsBetween(_START, _END))
+
     def summary(self, item: Column, position: Column) -> Column:
         return F.sum(item)
 
@@ -73,6 +84,9 @@ class GroupSum(Measure):
 class RunningMax(Measure):
     """The greatest value up to and including the row."""
 
+    def over(self, rows: WindowSpec) -> Column:
+        return F.max(self.value).over(rows.rowsBetween(_START, 0))
+
     def summary(self, item: Column, position: Column) -> Column:
         return F.max(item)
 
@@ -80,7 +94,7 @@ class RunningMax(Measure):
         return F.max(summary).over(slices.rowsBetween(_START, -1))
 
     def result(self, carry: Column, rows: WindowSpec) -> Column:
-        return F.greatest(carry, F.max(self.value).over(rows.rowsBetween(_START, 0)))
+        return F.greatest(carry, self.over(rows))
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,6 +103,9 @@ class Preceding(Measure):
 
     count: int = 1
 
+    def over(self, rows: WindowSpec) -> Column:
+        return F.collect_list(self.value).over(rows.rowsBetween(-self.count, -1))
+
     def item(self, rows: WindowSpec) -> Column:
         if self.count == 1:
             return F.array(self.value)
@@ -101,13 +118,16 @@ class Preceding(Measure):
         return F.flatten(F.collect_list(summary).over(slices.rowsBetween(-self.count, -1)))
 
     def result(self, carry: Column, rows: WindowSpec) -> Column:
-        values = F.concat(carry, F.collect_list(self.value).over(rows.rowsBetween(-self.count, -1)))
+        values = F.concat(carry, self.over(rows))
         return F.slice(values, F.greatest(F.size(values) - self.count + 1, F.lit(1)), self.count)
 
 
 class Following(Measure):
     """The value of the next row; null for the last row of a group."""
 
+    def over(self, rows: WindowSpec) -> Column:
+        return F.lead(self.value).over(rows)
+
     def summary(self, item: Column, position: Column) -> Column:
         return F.min_by(item, position)
 
@@ -116,7 +136,7 @@ class Following(Measure):
 
     def result(self, carry: Column, rows: WindowSpec) -> Column:
         ends_slice = F.lead(F.lit(False), 1, True).over(rows)
-        return F.when(ends_slice, carry).otherwise(F.lead(self.value).over(rows))
+        return F.when(ends_slice, carry).otherwise(self.over(rows))
 
 
 def scan(
@@ -124,6 +144,7 @@ def scan(
     by: Sequence[str],
     order: Sequence[Column | str],
     slice_by: Column | None = None,
+    crowded: bool = True,
     **measures: Measure,
 ) -> DataFrame:
     """``rows`` with one more column per measure, computed along ``order`` within each group.
@@ -132,8 +153,12 @@ def scan(
     with nulls first, so negate a number to descend by it. The slices are ranges of about equal
     size, found by sampling and then stored so that they cannot shift when a task is retried.
     ``slice_by`` saves that work where a non-null value that rises with ``order``, such as the
-    hour, already cuts the groups finely enough.
+    hour, already cuts the groups finely enough. If no group is ``crowded``, plain windows do.
     """
+    if not crowded:
+        whole = window_per(*by).orderBy(*order)
+        return rows.withColumns({name: measure.over(whole) for name, measure in measures.items()})
+
     groups = list(by) or ["_everything"]
     grouped = rows if by else rows.withColumn("_everything", F.lit(True))
     if slice_by is None:

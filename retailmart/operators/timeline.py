@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.dates import month_of
+from retailmart.operators.grouping import window_per
 from retailmart.operators.joins import lookup
 from retailmart.operators.ordered import RunningMax, scan
 
@@ -59,7 +60,7 @@ def sum_over_periods(
     timeline = periods.select("*", F.inline(edges)).unionByName(
         daily.select(*on, day, amount).dropna(subset=[*on, day]), allowMissingColumns=True
     )
-    so_far = F.coalesce(F.sum(amount).over(Window.partitionBy(*on).orderBy(day)), F.lit(0))
+    so_far = F.coalesce(F.sum(amount).over(window_per(*on).orderBy(day)), F.lit(0))
     return (
         timeline.withColumn(amount, so_far * F.col("_sign"))
         .where(F.col("_sign").isNotNull())
@@ -89,7 +90,7 @@ def carry_forward(
     ``rows`` has at most one row per key and day, none after ``last_day``. The added column
     ``observed`` is false on the repeats.
     """
-    next_day = F.lead(day).over(Window.partitionBy(*by).orderBy(day))
+    next_day = F.lead(day).over(window_per(*by).orderBy(day))
     spans = rows.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), F.lit(last_day)))
     steps = F.sequence(F.lit(0), F.datediff("_until", day), F.lit(step_days))
     return (
@@ -112,7 +113,7 @@ def fill_with_zeros(
     ``rows`` has at most one row per key and step, all within ``span``.
     """
     first_day, last_day = span
-    in_order = Window.partitionBy(*by).orderBy(day)
+    in_order = window_per(*by).orderBy(day)
     is_first = F.row_number().over(in_order) == 1
     spans = rows.withColumns(
         {

@@ -15,10 +15,11 @@ from retailmart.datasets.dataset import Dataset
 from retailmart.operators.frames import stacked
 from retailmart.plans.runs import run_all_tenants
 from retailmart.settings import FIRST_NON_SALE_TYPE
+from retailmart.sources.origins import ORIGINS
 from retailmart.sources.schemas import COLUMNS
 from retailmart.sources.tables import Source, Tables, open_tables
 from retailmart.sources.tenants import read_roster
-from retailmart.storage import Entry, list_folder
+from retailmart.storage import Entry, list_folder, read_file
 
 _SUFFIX = ".sql"
 _CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n]*\n)*\Z")
@@ -48,8 +49,7 @@ def run_sql(
     rows and no ``tenant`` column. The text runs as a subquery, so it cannot be a command, and the
     session's own views stay as they are.
     """
-    named = [name for name in COLUMNS if re.search(rf"\b{name}\b", text, re.IGNORECASE)]
-    views = {name: tables[name] for name in named}
+    views = _tables_named_in(text, tables)
     if tenant is not None:
         own_rows = F.col("tenant") == tenant
         views = {name: rows.where(own_rows).drop("tenant") for name, rows in views.items()}
@@ -83,13 +83,12 @@ def query_datasets(spark: SparkSession, folder: str) -> list[Dataset]:
 
     A query is written for a single retailer's database and is run once for each tenant.
     """
-    files = [one for one in list_folder(spark, folder) if one.name.endswith(_SUFFIX)]
+    files = [one for one in list_folder(spark, folder) if _is_query_file(one)]
     if not files:
         raise FileNotFoundError(f"No query files in {folder}")
 
     def dataset(file: Entry) -> Dataset:
-        stored = spark.read.format("binaryFile").load(file.path).first()
-        build = partial(_per_tenant, bytes(stored.content) if stored else b"")
+        build = partial(_per_tenant, read_file(spark, file.path))
         return Dataset(file.name.removesuffix(_SUFFIX), "tenants", build)
 
     return [dataset(file) for file in files]
@@ -102,6 +101,21 @@ def run_query_set(
     return run_all_tenants(spark, source, output, query_datasets(spark, folder))
 
 
+def _tables_named_in(text: str, tables: Tables) -> dict[str, DataFrame]:
+    """A query may name the stacked source tables as well as the database's own."""
+    words = set(re.findall(r"\w+", text.lower()))
+    return {name: tables[name] for name in COLUMNS if name in words} | {
+        origin.name: origin.own_rows(tables[name])
+        for name, origins in ORIGINS.items()
+        for origin in origins
+        if origin.name in words
+    }
+
+
+def _is_query_file(entry: Entry) -> bool:
+    return entry.name.endswith(_SUFFIX) and not entry.is_folder
+
+
 def _per_tenant(content: bytes, tables: Tables) -> DataFrame:
     text = content.decode("utf-8-sig")
     results = [

@@ -63,7 +63,7 @@ def summarize(
 ) -> dict[str, Summary]:
     """Count the rows and sum ``amount`` of each object, in one job that shuffles no rows.
 
-    If that job fails, each object is read alone, so that only the unreadable ones get an error.
+    If that job fails, the suspects are read alone, so that only unreadable objects get an error.
     """
     if not paths:
         return {}
@@ -72,19 +72,32 @@ def summarize(
     except JOB_ERRORS as error:
         if len(paths) == 1:
             return {path: Summary(error=failure_text(f"Reading {path}", error)) for path in paths}
-    alone = side_by_side(spark, lambda path: summarize(spark, [path], schema, amount)[path], paths)
-    return dict(zip(paths, alone))
+    suspects = _without_readable_rows(spark, paths) or set(paths)
+    groups = [set(paths) - suspects, *([path] for path in suspects)]
+    found = side_by_side(spark, lambda group: summarize(spark, group, schema, amount), groups)
+    return {path: summary for summaries in found for path, summary in summaries.items()}
+
+
+def _without_readable_rows(spark: SparkSession, paths: Collection[str]) -> set[str]:
+    """The objects that are absent, or empty once the files with a corrupt footer are left out."""
+    present = [path for path in paths if storage.exists(spark, path)]
+    sizes = _summarize_together(spark, present, StructType(), F.lit(0), skip_corrupt=True)
+    return {path for path in paths if path not in sizes or not sizes[path].row_count}
 
 
 def _summarize_together(
-    spark: SparkSession, paths: Collection[str], schema: StructType, amount: Column
+    spark: SparkSession,
+    paths: Collection[str],
+    schema: StructType,
+    amount: Column,
+    skip_corrupt: bool = False,
 ) -> dict[str, Summary]:
     uris = {storage.as_uri(spark, path): path for path in paths}
     any_object = "^(" + "|".join(rf"\Q{uri}\E" for uri in uris) + ")(/|$)"
     totals: list[Row] = (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
-        .option("ignoreCorruptFiles", "false")
+        .option("ignoreCorruptFiles", skip_corrupt)
         .parquet(*paths)
         .groupBy(F.col("_metadata.file_path").alias("file"))
         .agg(F.count("*").alias("row_count"), F.sum(amount).alias("total"))

@@ -7,14 +7,17 @@ do not need this package installed.
 from __future__ import annotations
 
 import posixpath
+import re
 import string
 from collections.abc import Callable, Iterator, Mapping
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from retailmart.operators.frames import from_records
 from retailmart.publishing.exports import FILE_TYPE
@@ -43,6 +46,7 @@ def send_files(
     spark = requests.sparkSession
     extras = dict(extra_fields or {})
     locate = _locator()
+    schema = to_arrow_schema(StructType.fromDDL(_OUTCOMES))
 
     def send(tenant: str, uri: str) -> tuple[str, int, str | None]:
         try:
@@ -63,15 +67,17 @@ def send_files(
         except Exception as error:
             return "failed", 0, f"{type(error).__name__}: {error}"
 
-    def send_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame([(*file, *send(*file)) for file in zip(batch.tenant, batch.path)])
+            outcomes = [(*file, *send(*file)) for file in zip(*batch.to_pydict().values())]
+            records = [dict(zip(schema.names, outcome)) for outcome in outcomes]
+            yield pa.RecordBatch.from_pylist(records, schema)
 
     # A request is a few bytes but stands for a whole file, so Spark must not size tasks by bytes.
     tasks = spark.sparkContext.defaultParallelism
     files = requests.select("tenant", "path").distinct().repartition(tasks, "path")
     record = child(output or work_folder(spark, "output"), "deliveries")
-    files.mapInPandas(send_batches, _OUTCOMES).write.mode("overwrite").parquet(record)
+    files.mapInArrow(send_batches, _OUTCOMES).write.mode("overwrite").parquet(record)
     return spark.read.schema(_OUTCOMES).parquet(record)
 
 
@@ -124,10 +130,11 @@ def delivery_totals(outcomes: DataFrame, outbox: str) -> DataFrame:
 
 
 def _locator() -> Callable[[str], tuple[fs.FileSystem, str]]:
-    """Finds a path's file system. Spark leaves accents in a URI as they are; Arrow refuses them."""
+    """Finds a path's file system. Unlike Spark, Arrow wants accents escaped and S3 named ``s3``."""
 
     def locate(path: str) -> tuple[fs.FileSystem, str]:
-        is_uri = not path.startswith("/")
-        return fs.FileSystem.from_uri(quote(path, safe=string.punctuation) if is_uri else path)
+        if not path.startswith("/"):
+            path = quote(re.sub("^s3a:", "s3:", path), safe=string.punctuation)
+        return fs.FileSystem.from_uri(path)
 
     return locate

@@ -13,6 +13,7 @@ from retailmart.functions.dates import month_of
 from retailmart.functions.text import blank_as_null
 from retailmart.operators.frames import stacked
 from retailmart.operators.joins import broadcast_if_small, counted, lookup, narrowed, weight
+from retailmart.sources.schemas import OPERATION, STORE
 from retailmart.sources.tables import Source, Tables, open_tables
 
 # The key by which each table is looked up.
@@ -142,7 +143,7 @@ def _with_match_counts(tables: Tables) -> DataFrame:
     )
     return (
         tables["movements"]
-        .transform(lookup, repeated(stores, "store_matches"), ["tenant", "emps"])
+        .transform(lookup, repeated(stores, "store_matches"), STORE)
         .transform(lookup, repeated(sellers, "seller_matches"), ["tenant", "vends"])
-        .transform(lookup, headers, ["tenant", "empdopnums"])
+        .transform(lookup, headers, OPERATION)
     )

@@ -6,6 +6,7 @@ reports read an output folder just as they read a source folder.
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Iterable, Iterator
@@ -21,17 +22,13 @@ from pyspark.sql.types import IntegerType, StructType
 
 from retailmart import storage
 from retailmart.attempts import failure_text
-from retailmart.operators.frames import from_records
+from retailmart.operators.frames import append_records
 from retailmart.sources.schemas import schema_of
 from retailmart.sources.tables import table_path
 
 _STORED = StructType([field for field in schema_of("run_log") if field.name != "run_id"]).add(
     "attempt", IntegerType()
 )
-_SUMMARY = (
-    "attempt int, verdict string, kind string, steps int, rows bigint, copied_bytes bigint, "
-    "succeeded array<string>, errors array<string>"
-)
 
 _log = logging.getLogger(__name__)
 
@@ -144,8 +141,7 @@ class Ledger:
                 {**shared, **record, "entry_id": number}
                 for number, record in enumerate(records, first)
             ]
-            rows = from_records(self.spark, entries, _STORED)
-            rows.coalesce(1).write.mode("append").parquet(self._folder)
+            append_records(self.spark, self._folder, entries, _STORED)
 
     def _write_summary(self, outcome: str) -> None:
         """One JSON line per kind of step: its totals, what succeeded, and what failed and why."""
@@ -165,5 +161,6 @@ class Ledger:
             }
 
         kinds = dict.fromkeys(step.kind for step in self.steps)
-        summary = from_records(self.spark, map(totals, kinds), _SUMMARY).coalesce(1)
-        summary.write.mode("append").json(storage.child(self._output, "run_summaries", self.run_id))
+        lines = "".join(json.dumps(totals(kind)) + "\n" for kind in kinds)
+        folder = storage.child(self._output, "run_summaries", self.run_id)
+        storage.add_file(self.spark, folder, ".json", lines.encode())

@@ -1,17 +1,27 @@
-"""Parquet tables that are kept current by rewriting only the partitions that a change touches."""
+"""Parquet tables that are kept current by rewriting only the partitions that a change touches.
+
+Each partition has two folders, ``part=N/side=0`` and ``side=1``. A change is written to the sides
+not in use and takes effect when a small commit file names them. Readers see the old rows until
+then, and a stop at any point leaves the old table or the new one. There is one writer at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from retailmart.operators.frames import read_if_present, transient
+from retailmart import storage
+from retailmart.operators.frames import from_records
 
-PART = "part"
+# Reduces stored rows and their changes to the new rows. It leaves no partition empty.
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def by_month(time: str) -> Column:
@@ -21,7 +31,52 @@ def by_month(time: str) -> Column:
 
 def by_hash(keys: Sequence[str], partitions: int) -> Column:
     """Partition number that spreads keys evenly. It must not change while the table exists."""
-    return F.pmod(F.hash(*keys), F.lit(partitions))
+    return F.pmod(F.xxhash64(*keys), F.lit(partitions))
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A state of a table: the side in use of each partition, and the writer's own notes."""
+
+    number: int = 0
+    sides: Mapping[int, int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, spark: SparkSession, table: str) -> Commit:
+        """The newest commit. A file that a stop left incomplete does not count."""
+        found = [cls()]
+        for path in (cls._file(table, 0), cls._file(table, 1)):
+            if storage.exists(spark, path):
+                with suppress(json.JSONDecodeError):
+                    stored = json.loads(storage.read_file(spark, path))
+                    sides = {int(part): side for part, side in stored["sides"].items()}
+                    found.append(cls(stored["number"], sides, stored["notes"]))
+        return max(found, key=lambda commit: commit.number)
+
+    def store(self, spark: SparkSession, table: str) -> None:
+        """Make this the table's state. Two files take turns, so the one before stays intact."""
+        storage.write_file(spark, self._file(table, self.number), json.dumps(asdict(self)).encode())
+
+    def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders that hold the rows of some partitions, or of all."""
+        return [
+            f"{table}/part={part}/side={side}"
+            for part, side in self.sides.items()
+            if partitions is None or part in partitions
+        ]
+
+    @staticmethod
+    def _file(table: str, number: int) -> str:
+        return f"{table}/_commit-{number % 2}.json"
+
+
+def read_committed(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a table. A plain read of its folder would include the earlier ones."""
+    folders = Commit.load(spark, table).folders(table)
+    if not folders:
+        raise FileNotFoundError(f"No rows have been committed to {table}")
+    return spark.read.parquet(*folders)
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,44 +88,46 @@ class PartitionedTable:
     schema: StructType
     partition: Column
 
+    def last_commit(self) -> Commit:
+        """The current state; its number is 0 if the table was never written."""
+        return Commit.load(self.spark, self.path)
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of some partitions or of all. A table that was never written is empty."""
-        with_part = StructType([*self.schema, StructField(PART, IntegerType())])
-        rows = read_if_present(self.spark, self.path, with_part)
-        if partitions is not None:
-            rows = rows.where(F.col(PART).isin(list(partitions)))
-        return rows.drop(PART)
+        folders = self.last_commit().folders(self.path, partitions)
+        if not folders:
+            return from_records(self.spark, [], self.schema.toNullable())
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in."""
         return [part for (part,) in rows.select(self.partition).distinct().collect()]
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they belong in.
+    def merge(self, changes: DataFrame, combine: Combine, **notes: Any) -> None:
+        """Combine ``changes``, which are read twice, with the stored rows of their partitions.
 
-        Spark writes them aside and swaps the folders when all tasks have succeeded, so ``rows``
-        may come from this very table and readers see the old rows until then. Rebalancing splits
-        a large partition among tasks and gives a small one a single file.
+        Rebalancing splits a large partition among tasks and gives a small one a single file.
         """
-        (
-            rows.select(*self.schema.names, self.partition.alias(PART))
-            .hint("rebalance", PART)
-            .write.partitionBy(PART)
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(self.path)
-        )
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[int]:
-        """Insert ``changes`` in place of the rows with their keys; a null key matches itself.
-
-        Doing so twice changes nothing. Returns the partitions that were rewritten.
+        touched = self.partitions_of(changes)
+        rows = combine(self.read(touched).unionByName(changes, allowMissingColumns=True))
+        balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        self.replace(balanced, touched, **notes)
+
+    def replace(self, rows: DataFrame, partitions: Collection[int], **notes: Any) -> None:
+        """Make ``rows`` the content of ``partitions``, and store ``notes`` in the same step.
+
+        ``partitions`` must be exactly those that ``rows`` belong in.
         """
-        with transient(changes, self.spark) as changed:
-            touched = self.partitions_of(changed)
-            if touched:
-                changed_keys = changed.select(F.struct(*keys).alias("_key"))
-                stored = self.read(touched)
-                kept = stored.join(changed_keys, F.struct(*keys) == F.col("_key"), "left_anti")
-                self.replace_partitions(kept.unionByName(changed))
-        return touched
+        before = self.last_commit()
+        sides = {part: 1 - before.sides.get(part, 1) for part in partitions}
+        if sides:
+            side = F.col("part").isin([part for part in sides if sides[part]]).cast("int")
+            (
+                rows.select(*self.schema.names, self.partition.alias("part"))
+                .withColumn("side", side)
+                .write.partitionBy("part", "side")
+                .option("partitionOverwriteMode", "dynamic")
+                .mode("overwrite")
+                .parquet(self.path)
+            )
+        Commit(before.number + 1, {**before.sides, **sides}, notes).store(self.spark, self.path)

@@ -29,6 +29,13 @@ _QUANTITY = DecimalType(10, 3)
 _AMOUNT = DecimalType(14, 4)
 _PRICE = DecimalType(12, 2)
 
+# The columns that identify each kind of thing.
+STORE = ["tenant", "emps"]
+PARTY = ["tenant", "iclis"]
+PRODUCT = ["tenant", "cpros"]
+OPERATION = ["tenant", "empdopnums"]
+CURRENCY = ["tenant", "cmoes"]
+
 # The column names are the source system's own.
 COLUMNS: dict[str, dict[str, DataType | str]] = {
     "movements": {

@@ -1,9 +1,10 @@
-"""Folder listings and scratch space, on any file system that Spark can write to."""
+"""Listings, small files and scratch space, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
 import re
 import tempfile
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -62,6 +63,31 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, such as a query or a bookkeeping record."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place. Unlike a Spark job, it does not wait for a free executor."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def add_file(spark: SparkSession, folder: str, suffix: str, content: bytes) -> None:
+    """Append a small file to a table's folder. Readers see all of it or nothing."""
+    name = f"part-{uuid4()}{suffix}"
+    hidden = f"{folder}/.{name}"
+    write_file(spark, hidden, content)
+    file_system, draft = _locate(spark, hidden)
+    _, location = _locate(spark, child(folder, name))
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not add {name} to {folder}")
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """``path`` spelt the way Spark's file metadata columns spell it."""
     file_system, location = _locate(spark, path)
@@ -105,5 +131,5 @@ def _shared_root(spark: SparkSession) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``; PySpark has no API for listings."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

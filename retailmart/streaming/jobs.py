@@ -9,9 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from retailmart.sinks.partitioned import PartitionedTable
+from retailmart.operators.frames import transient
+from retailmart.session import defaults
+from retailmart.sinks.partitioned import Combine, PartitionedTable
 from retailmart.sinks.snapshots import read_snapshots
 from retailmart.sources.schemas import schema_of
 from retailmart.sources.tables import Source, Tables, open_tables, table_path
@@ -20,21 +23,40 @@ from retailmart.storage import child
 # A backlog is worked off in batches of this size, which bounds what one batch brings to one key.
 BATCH_BYTES = 16 * 1024**3
 
+# Nothing is dropped for being late, so the state of a join or a deduplication outgrows the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+class CheckpointError(RuntimeError):
+    """A stream's checkpoint is behind its table, so going on would count rows twice."""
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and the way to read what it has stored."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def catch_up(self) -> None:
         """Process the files that arrived since the job last ran, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing files as they arrive."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        """A stream keeps the settings that it starts with."""
+        with defaults(self.spark, STATE_SETTINGS):
+            return self.writer.trigger(**trigger).start()
 
 
 def with_streams(
@@ -55,6 +77,16 @@ def with_streams(
     return open_tables(spark, source).replacing(**{table: stream(table) for table in streamed})
 
 
+def first_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in a stream, however much later the key is repeated.
+
+    A streaming deduplication reduces nothing before its shuffle, so all copies of a row would meet
+    in one task. The copies that each reading task finds are therefore dropped apart first.
+    """
+    salted = rows.withColumn("_reader", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, "_reader"]).drop("_reader").dropDuplicates(list(keys))
+
+
 def checkpointed(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
     """A writer that saves its progress beside its table, so that the two stay together."""
     return rows.writeStream.option("checkpointLocation", child(output, f"{name}.checkpoint"))
@@ -62,24 +94,36 @@ def checkpointed(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
 
 def appending(rows: DataFrame, output: str, name: str) -> StreamJob:
     """Append every row exactly once to a Parquet table with one folder per tenant."""
-    folder = child(output, name)
+    spark, folder = rows.sparkSession, child(output, name)
     writer = checkpointed(rows, output, name).format("parquet").option("path", folder)
     return StreamJob(
-        writer.partitionBy("tenant"), lambda: read_snapshots(rows.sparkSession, folder, rows.schema)
+        spark, writer.partitionBy("tenant"), lambda: read_snapshots(spark, folder, rows.schema)
     )
 
 
 def upserting(
-    totals: DataFrame, keys: Sequence[str], partition: Column, output: str, name: str
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Combine,
+    partition: Column,
+    output: str,
+    name: str,
 ) -> StreamJob:
-    """Keep a table equal to a streaming aggregate.
+    """Keep a table of totals current: ``summarize`` each batch and ``combine`` it with the table.
 
-    Each batch brings the whole new value of the keys that changed, so replaying one does no harm.
+    Totals that any late row may change can never be evicted from a state store, so the table is
+    the only state. It commits a batch's number with its rows, and a replayed batch is skipped.
     """
-    table = PartitionedTable(totals.sparkSession, child(output, name), totals.schema, partition)
-
-    def apply(changes: DataFrame, _: int) -> None:
-        table.upsert(changes, keys)
-
-    writer = checkpointed(totals, output, name).outputMode("update")
-    return StreamJob(writer.foreachBatch(apply), table.read)
+    spark = rows.sparkSession
+    table = PartitionedTable(spark, child(output, name), summarize(rows).schema, partition)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        applied = table.last_commit().notes.get("batch", -1)
+        if number < applied:
+            raise CheckpointError(f"{table.path} holds batch {applied}, but got batch {number}")
+        # Even a skipped batch is read to its end, for the sake of any state further upstream.
+        with transient(summarize(batch), spark) as changes:
+            if number > applied:
+                table.merge(changes, combine, batch=number)
+
+    return StreamJob(spark, checkpointed(rows, output, name).foreachBatch(apply), table.read)

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.sinks.partitioned import by_hash
+from retailmart.sources.schemas import CURRENCY
 from retailmart.sources.tables import Source
 from retailmart.streaming.jobs import StreamJob, upserting, with_streams
 
-_CURRENCY = ["tenant", "cmoes"]
 _PARTITIONS = 4
 
 
 def current_rates(spark: SparkSession, source: Source, inbox: str, output: str) -> StreamJob:
     """Keep each currency's newest quote time, with the least and greatest rate quoted then."""
+    rate = F.col("valos")
+    quotes = (
+        with_streams(spark, source, inbox, "fx_rates")["fx_rates"]
+        .dropna(subset=["cmoes", "datas"])
+        .select(*CURRENCY, "datas", rate.alias("low_rate"), rate.alias("high_rate"))
+    )
+    partition = by_hash(CURRENCY, _PARTITIONS)
+    return upserting(quotes, _newest, _newest, partition, output, "current_rates")
 
+
+def _newest(rates: DataFrame) -> DataFrame:
     def greatest_when_newest(value: Column) -> Column:
         return F.max(F.struct("datas", value.alias("value")))["value"]
 
-    rates = (
-        with_streams(spark, source, inbox, "fx_rates")["fx_rates"]
-        .dropna(subset=["cmoes", "datas"])
-        .groupBy(*_CURRENCY)
-        .agg(
-            F.max("datas").alias("datas"),
-            (-greatest_when_newest(-F.col("valos"))).alias("low_rate"),
-            greatest_when_newest(F.col("valos")).alias("high_rate"),
-        )
+    return rates.groupBy(*CURRENCY).agg(
+        F.max("datas").alias("datas"),
+        (-greatest_when_newest(-F.col("low_rate"))).alias("low_rate"),
+        greatest_when_newest(F.col("high_rate")).alias("high_rate"),
     )
-    return upserting(rates, _CURRENCY, by_hash(_CURRENCY, _PARTITIONS), output, "current_rates")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retailmart.monitoring.runs import FINAL_STATUSES, succeeded
 from retailmart.sinks.partitioned import by_hash
 from retailmart.sources.tables import Source
-from retailmart.streaming.jobs import StreamJob, upserting, with_streams
+from retailmart.streaming.jobs import StreamJob, first_of_each, upserting, with_streams
 
 
 def run_progress(
@@ -25,21 +25,35 @@ def run_progress(
 
     A run stalls by staying silent while others go on, so no entry of its own could update a flag.
     """
-    is_job = F.col("kind") == "job"
-    runs = (
+    entries = (
         with_streams(spark, source, inbox, "run_log")["run_log"]
         .select("entry_id", "run_id", "logged_at", "kind", "status")
-        .dropDuplicates(["entry_id"])
-        .groupBy("run_id")
-        .agg(
-            F.max_by("status", F.when(is_job, F.struct("logged_at", "entry_id"))).alias("status"),
-            F.count_if(~is_job & succeeded()).alias("steps_done"),
-            F.count_if(~is_job & ~succeeded()).alias("steps_failed"),
-            F.max("logged_at").alias("last_seen"),
-        )
+        .transform(first_of_each, ["entry_id"])
+    )
+    partition = by_hash(["run_id"], partitions)
+    job = upserting(entries, _summarize, _combine, partition, output, "run_progress")
+    return replace(job, read=lambda: _with_stalled(job.read().drop("status_at"), patience_minutes))
+
+
+def _summarize(entries: DataFrame) -> DataFrame:
+    is_job = F.col("kind") == "job"
+    own_progress = {
+        "status_at": F.when(is_job, F.struct("logged_at", "entry_id")),
+        "steps_done": (~is_job & succeeded()).cast("long"),
+        "steps_failed": (~is_job & ~succeeded()).cast("long"),
+        "last_seen": F.col("logged_at"),
+    }
+    return _combine(entries.withColumns(own_progress))
+
+
+def _combine(progress: DataFrame) -> DataFrame:
+    return progress.groupBy("run_id").agg(
+        F.max_by("status", "status_at").alias("status"),
+        F.max("status_at").alias("status_at"),
+        F.sum("steps_done").alias("steps_done"),
+        F.sum("steps_failed").alias("steps_failed"),
+        F.max("last_seen").alias("last_seen"),
     )
-    job = upserting(runs, ["run_id"], by_hash(["run_id"], partitions), output, "run_progress")
-    return replace(job, read=lambda: _with_stalled(job.read(), patience_minutes))
 
 
 def _with_stalled(runs: DataFrame, patience_minutes: int) -> DataFrame:

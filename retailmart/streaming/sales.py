@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailmart.datasets.rules import sale_lines
@@ -10,11 +13,12 @@ from retailmart.functions.amounts import MONEY, QUANTITY, total
 from retailmart.functions.dates import day_of, hour_number
 from retailmart.functions.text import filled
 from retailmart.operators.frames import materialize
+from retailmart.operators.grouping import aggregate_texts, window_per
 from retailmart.operators.joins import lookup
-from retailmart.sinks.partitioned import PartitionedTable, by_month
+from retailmart.sinks.partitioned import by_month
+from retailmart.sources.schemas import OPERATION, STORE
 from retailmart.sources.tables import Source
-from retailmart.storage import child
-from retailmart.streaming.jobs import StreamJob, appending, checkpointed, upserting, with_streams
+from retailmart.streaming.jobs import StreamJob, appending, first_of_each, upserting, with_streams
 
 _VISITOR = ["tenant", "emps", "iclis"]
 _VISIT_GAP = "INTERVAL 1 HOUR"
@@ -26,7 +30,7 @@ def land_sales(spark: SparkSession, source: Source, inbox: str, output: str) ->
 
     def greatest(table: str, code: str, label: str, *names: str) -> DataFrame:
         """A lookup, reduced once at the start instead of in every batch."""
-        labels = tables[table].groupBy("tenant", code).agg(F.max(label))
+        labels = aggregate_texts(tables[table], ["tenant", code], F.max(label))
         return materialize(labels.toDF("tenant", *names))
 
     stores = greatest("companies", "cemps", "class", "emps", "store_class")
@@ -34,7 +38,7 @@ def land_sales(spark: SparkSession, source: Source, inbox: str, output: str) ->
     landed = (
         sale_lines(tables)
         .select("tenant", "emps", "numes", "datas", "iclis", "vends", "cpros", "qtds", "totas")
-        .transform(lookup, stores, ["tenant", "emps"])
+        .transform(lookup, stores, STORE)
         .transform(lookup, sellers, ["tenant", "vends"])
     )
     return appending(landed, output, "landed_sales")
@@ -43,20 +47,31 @@ def land_sales(spark: SparkSession, source: Source, inbox: str, output: str) ->
 def daily_sales(spark: SparkSession, source: Source, inbox: str, output: str) -> StreamJob:
     """Keep each store's daily totals current, restating a day when a late line arrives."""
     is_late = day_of("posted_at") > day_of("datas")
-    totals = (
+    lines = (
         sale_lines(with_streams(spark, source, inbox, "movements"))
         .dropna(subset=["datas"])
-        .groupBy("tenant", "emps", day_of("datas").alias("sale_date"))
-        .agg(
-            F.count("*").alias("lines"),
-            total("qtds", QUANTITY).alias("quantity"),
-            total("totas", MONEY).alias("net"),
-            F.count_if(is_late).alias("late_lines"),
-            total(F.when(is_late, F.col("totas")), MONEY).alias("late_net"),
+        .select(
+            "tenant",
+            "emps",
+            day_of("datas").alias("sale_date"),
+            F.lit(1).alias("lines"),
+            F.col("qtds").alias("quantity"),
+            F.col("totas").alias("net"),
+            is_late.cast("int").alias("late_lines"),
+            F.when(is_late, F.col("totas")).alias("late_net"),
         )
     )
-    keys = ["tenant", "emps", "sale_date"]
-    return upserting(totals, keys, by_month("sale_date"), output, "daily_sales")
+    return upserting(lines, _per_day, _per_day, by_month("sale_date"), output, "daily_sales")
+
+
+def _per_day(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("tenant", "emps", "sale_date").agg(
+        F.sum("lines").alias("lines"),
+        total("quantity", QUANTITY).alias("quantity"),
+        total("net", MONEY).alias("net"),
+        F.sum("late_lines").alias("late_lines"),
+        total("late_net", MONEY).alias("late_net"),
+    )
 
 
 def campaign_lines(
@@ -68,18 +83,17 @@ def campaign_lines(
     and its header goes to each of them. That number must stay the same for a checkpoint's life.
     """
     tables = with_streams(spark, source, inbox, "movements", "operation_headers")
-    operation = ["tenant", "empdopnums"]
     details = ["datas", "cpros", "totas"]
     lines = sale_lines(tables).select(
-        *operation, *details, F.pmod(F.hash(*details, "posted_at"), F.lit(salts)).alias("salt")
+        *OPERATION, *details, F.pmod(F.hash(*details, "posted_at"), F.lit(salts)).alias("salt")
     )
     headers = (
         tables["operation_headers"]
         .where(filled("codevents"))
-        .dropDuplicates()
+        .transform(first_of_each, [*OPERATION, "codevents"])
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    matched = lines.join(headers, [*operation, "salt"]).select(*operation, "codevents", *details)
+    matched = lines.join(headers, [*OPERATION, "salt"]).select(*OPERATION, "codevents", *details)
     return appending(matched, output, "campaign_lines")
 
 
@@ -87,51 +101,43 @@ def customer_visits(spark: SparkSession, source: Source, inbox: str, output: str
     """Keep a table of store visits, which more than an hour without a line sets apart.
 
     Spark's own session windows need a watermark, which would drop late lines. Lines of one clock
-    hour always belong to one visit, so the stream's state is a small total per visitor and hour.
-    A batch upserts its hours and unites them into visits, in the months that it touched only.
-    The few visits that run over the end of a month are put together on reading.
+    hour always belong to one visit, so a batch is summed per visitor and hour, and those spans are
+    united with the stored visits of their months. The few visits that run over the end of a month
+    are put together on reading.
     """
-    hourly = (
+    lines = (
         sale_lines(with_streams(spark, source, inbox, "movements"))
         .where(filled("emps", "iclis") & F.col("datas").isNotNull())
-        .groupBy(*_VISITOR, hour_number("datas").alias("hour"))
+        .select(*_VISITOR, "datas", "totas")
+    )
+    month = by_month("first_at")
+    job = upserting(lines, _hourly_spans, partial(_unite, within=month), month, output, "visits")
+    return replace(job, read=lambda: _across_months(job.read()))
+
+
+def _hourly_spans(lines: DataFrame) -> DataFrame:
+    return (
+        lines.groupBy(*_VISITOR, hour_number("datas").alias("hour"))
         .agg(
             F.min("datas").alias("first_at"),
             F.max("datas").alias("last_at"),
             F.count("*").alias("lines"),
             total("totas", MONEY).alias("net"),
         )
+        .drop("hour")
     )
-    month = by_month("first_at")
-    hours = PartitionedTable(spark, child(output, "visit_hours"), hourly.schema, month)
-    visits = PartitionedTable(spark, child(output, "visits"), hourly.drop("hour").schema, month)
-
-    def apply(changes: DataFrame, _: int) -> None:
-        touched = hours.upsert(changes, [*_VISITOR, "hour"])
-        if touched:
-            visits.replace_partitions(_unite(hours.read(touched), within=month))
-
-    def read() -> DataFrame:
-        stored = visits.read()
-        gap = F.expr(_VISIT_GAP)
-        at_edge = F.month(F.col("first_at") - gap) != F.month("first_at")
-        at_edge |= F.month(F.col("last_at") + gap) != F.month("last_at")
-        return stored.where(~at_edge).unionByName(_unite(stored.where(at_edge), within=F.lit(0)))
-
-    writer = checkpointed(hourly, output, "visits").outputMode("update")
-    return StreamJob(writer.foreachBatch(apply), read)
 
 
 def _unite(spans: DataFrame, within: Column) -> DataFrame:
-    """Join each visitor's spans that follow closely and agree on ``within``.
+    """Join each visitor's spans that overlap or follow closely, and agree on ``within``.
 
-    There is at most one span per hour, so the calendar bounds even the busiest visitor's window.
+    At most two spans begin in any hour, so the calendar bounds even the busiest visitor's window.
     """
-    in_order = Window.partitionBy(*_VISITOR, "within").orderBy("first_at")
-    pause = F.col("first_at") - F.lag("last_at").over(in_order)
+    in_order = window_per("within", *_VISITOR).orderBy("first_at")
+    busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("within", within)
-        .withColumn("after_pause", pause > F.expr(_VISIT_GAP))
+        .withColumn("after_pause", F.col("first_at") > busy_until + F.expr(_VISIT_GAP))
         .withColumn("visit", F.count_if("after_pause").over(in_order))
         .groupBy(*_VISITOR, "within", "visit")
         .agg(
@@ -142,3 +148,10 @@ def _unite(spans: DataFrame, within: Column) -> DataFrame:
         )
         .drop("within", "visit")
     )
+
+
+def _across_months(visits: DataFrame) -> DataFrame:
+    gap = F.expr(_VISIT_GAP)
+    at_edge = F.month(F.col("first_at") - gap) != F.month("first_at")
+    at_edge |= F.month(F.col("last_at") + gap) != F.month("last_at")
+    return visits.where(~at_edge).unionByName(_unite(visits.where(at_edge), within=F.lit(0)))

@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 from retailmart.datasets.rules import sale_lines, target_periods
 from retailmart.functions.amounts import MONEY, or_zero, total
 from retailmart.functions.dates import day_of, hour_number
-from retailmart.operators.frames import from_records, materialize, read_if_present, transient
+from retailmart.operators.frames import (
+    from_records,
+    materialize,
+    read_if_present,
+    stacked,
+    transient,
+)
 from retailmart.operators.joins import lookup
 from retailmart.operators.ordered import RunningSum, scan
 from retailmart.operators.timeline import join_periods
+from retailmart.sources.schemas import STORE
 from retailmart.sources.tables import Source
 from retailmart.storage import child
-from retailmart.streaming.jobs import StreamJob, appending, checkpointed, with_streams
+from retailmart.streaming.jobs import (
+    StreamJob,
+    appending,
+    checkpointed,
+    first_of_each,
+    with_streams,
+)
 
 _PERIOD = ["tenant", "emps", "first_day", "final_day"]
 _PERIOD_COLUMNS = "tenant string, emps string, first_day date, final_day date"
@@ -26,7 +39,7 @@ def distinct_targets(spark: SparkSession, source: Source, inbox: str, output: st
     """Append each store or seller target once, however much later it is repeated."""
     quotas = with_streams(spark, source, inbox, "quotas")["quotas"]
     keys = ["tenant", "kind", "emps", "usuars", "datinis", "datfins"]
-    return appending(quotas.dropDuplicates(keys), output, "distinct_targets")
+    return appending(first_of_each(quotas, keys), output, "distinct_targets")
 
 
 def target_alerts(spark: SparkSession, source: Source, inbox: str, output: str) -> StreamJob:
@@ -58,13 +71,13 @@ def target_alerts(spark: SparkSession, source: Source, inbox: str, output: str)
             after.write.mode("overwrite").parquet(standings(batch))
 
     writer = checkpointed(lines, output, "target_alerts").foreachBatch(apply)
-    return StreamJob(writer, lambda: read_if_present(spark, alerts, _ALERTS).drop("batch"))
+    return StreamJob(spark, writer, lambda: read_if_present(spark, alerts, _ALERTS).drop("batch"))
 
 
 def _postings(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """What each moment of posting adds to each period."""
     return (
-        join_periods(lines.withColumn("day", day_of("datas")), periods, ["tenant", "emps"], "day")
+        join_periods(lines.withColumn("day", day_of("datas")), periods, STORE, "day")
         .groupBy(*_PERIOD, "target", "posted_at")
         .agg(total("totas", MONEY).alias("amount"))
     )
@@ -91,8 +104,7 @@ def _standings_after(before: DataFrame, postings: DataFrame, raised: DataFrame)
     added = postings.select(*_PERIOD, F.col("amount").alias("so_far"))
     alerted = raised.select(*_PERIOD, F.lit(True).alias("alerted"))
     return (
-        before.unionByName(added, allowMissingColumns=True)
-        .unionByName(alerted, allowMissingColumns=True)
+        stacked([before, added, alerted], ragged=True)
         .groupBy(*_PERIOD)
         .agg(total("so_far", MONEY).alias("so_far"), F.bool_or("alerted").alias("alerted"))
     )

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
@@ -82,6 +83,13 @@ def bag(*items: object) -> Counter:
     return Counter(items)
 
 
+def final_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
+    """The plan as adaptive execution ran it."""
+    result.collect()
+    result.explain()
+    return capsys.readouterr().out.partition("Initial Plan")[0]
+
+
 def files_in(folder: str | Path) -> set[Path]:
     """The data files below a folder. Their names change whenever they are rewritten."""
     return set(Path(folder).rglob("part-*"))

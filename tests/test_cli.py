@@ -7,6 +7,7 @@ import pytest
 
 from retailmart.cli import main
 from retailmart.monitoring.runs import run_history
+from retailmart.sinks.partitioned import read_committed
 from retailmart.sources.tables import table_path
 from tests.building import bag, values
 
@@ -58,6 +59,6 @@ def test_report_takes_the_date_and_parameters(spark, source, out):
 
 def test_stream_and_incremental_refresh(spark, source, out, capsys):
     assert main(["stream", source, source, out, "current_rates"]) == 0
-    assert values(spark.read.parquet(f"{out}/current_rates"), "high_rate") == bag(5)
+    assert values(read_committed(spark, f"{out}/current_rates"), "high_rate") == bag(5)
     assert main(["refresh-sales", source, out]) == 0
     assert "Applied through 2024-03-01 10:00:00" in capsys.readouterr().out

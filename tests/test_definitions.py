@@ -20,7 +20,8 @@ SAME_NAME = """
     convert_currency_as_of account_roots account_tree_sales similar_party_names
     party_identity_clusters orphan_codes repeated_lookup_keys sales_reconciliation posting_delays
     target_period_faults run_summary transfer_summary run_history snapshot_freshness
-    dataset_metrics row_count_drops
+    dataset_metrics row_count_drops overlapping_runs missing_operations double_postings
+    barcode_conflicts suspect_quotes contact_coverage like_for_like_sales sales_bridge size_curves
 """.split()
 
 JOBS = {

@@ -1,15 +1,10 @@
 """Joins under skew, and the checks behind every broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailmart.operators import joins
-from tests.building import bag, values
-
-
-def final_plan(result, capsys):
-    result.collect()
-    result.explain()
-    return capsys.readouterr().out.partition("Initial Plan")[0]
+from tests.building import bag, final_plan, values
 
 
 def test_lookup_never_matches_null_keys(spark):
@@ -20,6 +15,16 @@ def test_lookup_never_matches_null_keys(spark):
     )
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same type"):
+        joins.lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
+def test_without_singles_keeps_every_copy_even_of_a_null_key(spark):
+    rows = spark.createDataFrame(zip(["a", "a", "b", None, None], range(5)), "key string, n int")
+    assert values(joins.without_singles(rows, ["key"]), "n") == bag(0, 1, 3, 4)
+
+
 def test_hot_key_is_split_even_between_aggregates(spark, as_on_a_cluster, configure, capsys):
     configure(
         {

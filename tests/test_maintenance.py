@@ -7,6 +7,7 @@ import pytest
 from retailmart.datasets.sales import build_sales
 from retailmart.maintenance.parties import ContactTable, build_party_history
 from retailmart.maintenance.sales import SalesStore, daily_store_sales, restated_days
+from retailmart.sinks.partitioned import Commit
 from tests.building import bag, files_in, make_rows, values
 
 HISTORY = [
@@ -21,7 +22,7 @@ LATE = [{"qtds": "0.6", "posted_at": "2024-04-20"}, {"datas": None, "posted_at":
 def test_late_lines_join_their_group_and_touch_only_their_month(spark, tables, out):
     store = SalesStore(spark, tables(), out)
     store.apply(make_rows(spark, "movements", HISTORY))
-    january = files_in(f"{out}/items/part=202401")
+    january = files_in(f"{out}/part=202401")
     store.apply(make_rows(spark, "movements", LATE))
     everything = files_in(out)
     SalesStore(spark, tables(), out).apply(make_rows(spark, "movements", HISTORY + LATE))
@@ -39,7 +40,7 @@ def test_a_stop_before_progress_is_stored_counts_nothing_twice(spark, tables, ou
     store = SalesStore(spark, tables(), out)
     store.apply(make_rows(spark, "movements", HISTORY))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store, "_note", stop)
+        patch.setattr(Commit, "store", stop)
         store.apply(make_rows(spark, "movements", LATE))
     later = [*LATE, {"qtds": 5, "posted_at": "2024-04-30"}]
     store.apply(make_rows(spark, "movements", later))
@@ -75,11 +76,12 @@ def test_merge_keeps_the_newest_version_whole(spark, tables, out):
         contacts.load(changes)
 
 
-def test_history_of_one_busy_party_spans_many_tasks(tables, as_on_a_cluster):
+@pytest.mark.parametrize("copies", [2, 50])
+def test_history_of_one_busy_party(tables, as_on_a_cluster, copies):
     times = [None, *(datetime(2024, 1, 1, 0, minute) for minute in range(1, 60))]
     names = [None if turn // 10 % 2 else "Ana" for turn in range(60)]
     versions = [{"iclis": "C", "rclis": name, "dtalts": time} for name, time in zip(names, times)]
-    history = build_party_history(tables(parties=versions * 2))
+    history = build_party_history(tables(parties=versions * copies))
     starts = times[::10]
     assert values(history, "version_no", "rclis", "valid_from", "valid_to") == bag(
         *zip(range(1, 7), names[::10], starts, [*starts[1:], None])

@@ -22,8 +22,10 @@ from tests.building import bag, values
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
-@pytest.mark.parametrize("slice_width", [None, 2, 1000])
-def test_scan_equals_a_walk_through_each_group(spark, slice_width):
+@pytest.mark.parametrize(
+    ("slice_width", "crowded"), [(None, True), (2, True), (1000, True), (None, False)]
+)
+def test_scan_equals_a_walk_through_each_group(spark, slice_width, crowded):
     chance = random.Random(1)
     sizes = {"hot": 90, "small": 3, "single": 1, "medium": 20}
     amounts = {key: [chance.randint(-9, 9) for _ in range(size)] for key, size in sizes.items()}
@@ -35,6 +37,7 @@ def test_scan_equals_a_walk_through_each_group(spark, slice_width):
         by=["key"],
         order=["turn"],
         slice_by=F.floor(F.col("turn") / slice_width) if slice_width else None,
+        crowded=crowded,
         so_far=RunningSum(amount),
         whole=GroupSum(amount),
         peak=RunningMax(amount),

@@ -170,6 +170,12 @@ def test_each_query_file_sees_one_tenant_and_fails_alone(spark, source, out, tmp
     assert spark.catalog.listTables() == []
 
 
+def test_a_query_may_use_the_names_of_the_database(source):
+    text = "SELECT cemps, metasemp FROM SLJEMP JOIN sljremvc ON emps = cemps"
+    assert values(run_sql(source, text, tenant="A")) == bag(("S1", 5))
+    assert run_sql(source, "SELECT * FROM sljremvd").isEmpty()
+
+
 def test_a_folder_without_queries_is_refused(spark, source, tmp_path):
     with pytest.raises(FileNotFoundError, match="No query files"):
         run_query_set(spark, source, str(tmp_path))

@@ -5,11 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailmart import storage
 from retailmart.operators.frames import Iteration, from_records, materialize, transient
 from retailmart.sinks.delimited import read_delimited, write_delimited
-from retailmart.sinks.partitioned import PartitionedTable, by_month
+from retailmart.sinks.partitioned import PartitionedTable, by_month, read_committed
 from retailmart.sinks.snapshots import (
     read_snapshots,
     snapshot_path,
@@ -20,6 +22,26 @@ from retailmart.sinks.snapshots import (
 from tests.building import bag, files_in, values
 
 AWKWARD_TENANTS = ["007", "a b+c", "50%", "x/y=z", "[q]*"]
+JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
+
+
+@pytest.fixture
+def days(spark, out):
+    schema = StructType.fromDDL("store string, day date, net long")
+    return PartitionedTable(spark, out, schema, by_month("day"))
+
+
+@pytest.fixture
+def add(spark, days):
+    """Adds rows to the totals in ``days``."""
+
+    def sums(rows):
+        return rows.groupBy("store", "day").agg(F.sum("net").alias("net"))
+
+    def merge(*rows, **notes):
+        days.merge(spark.createDataFrame(list(rows), days.schema), sums, **notes)
+
+    return merge
 
 
 def rows_of(spark, *rows):
@@ -68,21 +90,41 @@ def test_delimited_text_reads_back_without_loss(spark, out):
     assert min(files_in(out)).read_bytes().startswith(b"first;last;day;time\n")
 
 
-def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, out):
-    def totals(*rows):
-        return spark.createDataFrame(list(rows), "store string, day date, net int")
-
-    january, february = date(2024, 1, 5), date(2024, 2, 5)
-    table = PartitionedTable(spark, out, totals().schema, by_month("day"))
-    assert table.read().isEmpty()
-    kept = [("S1", january, 1), ("S1", february, 2), ("S1", None, 3)]
-    table.upsert(totals(*kept, (None, february, 4)), ["store", "day"])
+def test_merge_rewrites_only_the_partitions_that_it_touches(days, add, out):
+    assert days.read().isEmpty()
+    kept = [("S1", JANUARY, 1), ("S1", FEBRUARY, 2), ("S1", None, 3)]
+    add(*kept, (None, FEBRUARY, 4))
     untouched = files_in(f"{out}/part=202401")
-    changes = [(None, february, 5), ("S2", february, 6)]
-    for _ in range(2):
-        assert table.upsert(totals(*changes), ["store", "day"]) == [202402]
-    assert values(table.read()) == bag(*kept, *changes)
-    assert files_in(f"{out}/part=202401") == untouched
+    for _ in range(3):
+        add((None, FEBRUARY, 5), ("S2", FEBRUARY, 6))
+    expected = bag(*kept, (None, FEBRUARY, 19), ("S2", FEBRUARY, 18))
+    assert values(days.read()) == values(read_committed(days.spark, out)) == expected
+    assert untouched and files_in(f"{out}/part=202401") == untouched
+
+
+def test_a_reader_keeps_its_rows_while_a_merge_goes_on(days, add):
+    add(("S1", JANUARY, 1))
+    opened_earlier = days.read()
+    add(("S1", JANUARY, 1))
+    assert values(opened_earlier, "net") == bag(1)
+
+
+@pytest.mark.parametrize("bytes_written", [0, 20])
+def test_a_stop_during_the_commit_leaves_the_old_table(days, add, monkeypatch, bytes_written):
+    def write_part(spark, path, content):
+        write_file(spark, path, content[:bytes_written])
+        raise KeyboardInterrupt
+
+    write_file = storage.write_file
+    for turn in (1, 2):
+        add(("S1", JANUARY, 1), turn=turn)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "write_file", write_part)
+        add(("S1", JANUARY, 100), ("S1", FEBRUARY, 100), turn=3)
+    assert values(days.read(), "net") == bag(2)
+    assert days.last_commit().notes == {"turn": 2}
+    add(("S2", FEBRUARY, 7))
+    assert values(days.read(), "net") == bag(2, 7)
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "a*", "{a,b}", "_hidden"])

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailmart.sources.database import ORIGINS, Connection, land_tables, read_table
+from retailmart.sources.database import Connection, land_tables, read_table
 from retailmart.sources.drift import SchemaError, load_drifted, require_declared_schema
 from retailmart.sources.folders import open_tenant_folders
+from retailmart.sources.origins import ORIGINS
 from retailmart.sources.tables import open_tables
 from retailmart.sources.tenants import TenantError, read_roster
 from tests.building import bag, make_rows, values

@@ -5,9 +5,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from retailmart.sinks.partitioned import PartitionedTable
+from retailmart.sinks.partitioned import Commit
 from retailmart.sources.tables import table_path
 from retailmart.streaming import rates, runs, sales, targets
+from retailmart.streaming.jobs import STATE_SETTINGS
 from tests.building import bag, files_in, make_rows, values
 
 
@@ -41,20 +42,42 @@ def test_lines_land_once_with_their_labels(tables, deliver):
     )
 
 
-def test_a_late_line_restates_its_day_once_despite_a_crash(tables, deliver, monkeypatch):
-    def write_then_crash(table, rows):
-        replace_partitions(table, rows)
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_late_line_restates_its_day_once_despite_a_crash(tables, deliver, monkeypatch, committed):
+    def crash(*arguments):
+        if committed:
+            store(*arguments)
         raise OSError("the job was killed")
 
-    replace_partitions = PartitionedTable.replace_partitions
+    store = Commit.store
     deliver(sales.daily_sales, tables(), movements=[{"emps": None}, {"datas": None}])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "replace_partitions", write_then_crash)
+        patch.setattr(Commit, "store", crash)
         deliver(sales.daily_sales, tables(), movements=[{"emps": None, "posted_at": "2030-01-01"}])
     totals = deliver(sales.daily_sales, tables())
     assert values(totals) == bag(("A", None, date(2024, 3, 1), 2, 2, 20, 1, 10))
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tables, deliver, out):
+    Commit(8, notes={"batch": 7}).store(spark, f"{out}/daily_sales")
+    with pytest.raises(StreamingQueryException, match="holds batch 7"):
+        deliver(sales.daily_sales, tables(), movements=[{}])
+
+
+def test_copies_of_one_row_are_dropped_by_several_tasks(spark, tables, tmp_path, out):
+    inbox = str(tmp_path / "inbox")
+    make_rows(spark, "quotas", [{}] * 100).repartition(2).write.parquet(table_path(inbox, "quotas"))
+    job = targets.distinct_targets(spark, tables(), inbox, out)
+    query = job.follow("0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    last_step, first_step = query.recentProgress[0].stateOperators
+    assert (first_step.numRowsUpdated, last_step.numRowsUpdated) == (2, 1)
+    assert "rocksdbPutCount" in first_step.customMetrics
+    assert job.read().count() == 1
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
 def test_lines_and_headers_match_in_either_order(tables, deliver):
     def headers(*pairs):
         return [{"empdopnums": operation, "codevents": campaign} for operation, campaign in pairs]
@@ -91,6 +114,15 @@ def test_a_late_line_unites_visits_across_a_month_end(tables, deliver, out):
     assert files_in(f"{out}/visits/part=202401") == january
 
 
+def test_a_late_line_within_a_long_visit_does_not_split_it(tables, deliver):
+    def at(*times):
+        return [{"datas": f"2024-03-05 {time}"} for time in times]
+
+    deliver(sales.customer_visits, tables(), movements=at("09:00", "10:00", "11:00", "12:00"))
+    visits = deliver(sales.customer_visits, tables(), movements=at("09:10", "12:50"))
+    assert values(visits, "lines") == bag(6)
+
+
 def test_an_older_quote_never_replaces_a_newer_one(tables, deliver):
     newest = [{"valos": 5}, {"valos": None}, {"cmoes": "EUR", "valos": None}]
     deliver(rates.current_rates, tables(), fx_rates=newest)
