@@ -17,7 +17,7 @@ from retailmart.functions.dates import day_of
 from retailmart.functions.text import ticket_id
 from retailmart.operators.grouping import aggregate_in_order, is_crowded
 from retailmart.operators.joins import broadcast_if_small, counted, lookup, narrowed, weight
-from retailmart.sources.schemas import OPERATION, STORE
+from retailmart.sources.schemas import OPERATION, PARTY, STORE
 from retailmart.sources.tables import Source, Tables
 
 # Each line's amounts are rounded to this type before they are summed.
@@ -42,6 +42,9 @@ LINE_KEYS = (
 ITEM_KEYS = (*LINE_KEYS, "store_class", "seller_name", "codevents", "campaign_name")
 ITEM_SUMS = ("qtds", *ROUNDED_AMOUNTS, "discount_gap")
 
+_SELLER = ["tenant", "vends"]
+_CAMPAIGN = ["tenant", "codevents"]
+
 
 def extract_sales(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replace every tenant's sales snapshot and return the new rows."""
@@ -60,57 +63,38 @@ def has_crowded_items(tables: Tables) -> bool:
 
 
 def item_totals(items: DataFrame, order: Sequence[Column | str], crowded: bool = True) -> DataFrame:
-    """The exact ``ITEM_SUMS`` per ``ITEM_KEYS``, sorted. Totals can be summed again like items."""
-    sums = [F.sum(name).alias(name) for name in ITEM_SUMS]
+    """The exact ``ITEM_SUMS`` per ``ITEM_KEYS``, sorted. Each row counts ``copies`` times."""
+    sums = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in ITEM_SUMS]
     return aggregate_in_order(items, ITEM_KEYS, sums, order, crowded)
 
 
 def sale_items(tables: Tables) -> DataFrame:
-    """The ``ITEM_KEYS`` of every sale line, and what it adds to each of the ``ITEM_SUMS``."""
-    groups = counted(reportable_groups(tables).select("tenant", "ggrus"), "group_copies")
-    lines = tables["movements"].where(is_sale_type())
-    reportable = lines.join(broadcast_if_small(groups), ["tenant", "ggrus"])
-    amounts = {
-        "qtds": F.col("qtds"),
-        **{name: F.col(name).cast(LINE_AMOUNT) for name in ROUNDED_AMOUNTS},
-        "discount_gap": F.col("valdescs") - F.col("valrats"),
-    }
-    return (
-        with_sale_details(reportable, tables)
-        .withColumn("copies", weight("group_copies", "copies"))
-        .select(*ITEM_KEYS, *((amounts[name] * F.col("copies")).alias(name) for name in ITEM_SUMS))
-    )
-
-
-def with_sale_details(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Add each line's store class, seller name and campaign, where they are known.
+    """The ``ITEM_KEYS`` and ``ITEM_SUMS`` of every sale line, and how often it counts.
 
     The source has no unique keys, and a line counts once for every combination of rows that it
     matches. Matches that differ give a row each; equal ones raise that row's ``copies``.
     """
-    stores = tables["companies"].select(
-        "tenant", F.col("cemps").alias("emps"), F.col("class").alias("store_class")
-    )
-    parties = tables["parties"].select(
-        "tenant", F.col("iclis").alias("vends"), F.col("rclis").alias("seller_name")
-    )
-    sellers = narrowed(parties, tables["movements"], ["tenant", "vends"])
-    headers = counted(tables["operation_headers"], "header_copies")
-    campaigns = tables.code_list("campaign", "codevents").select(
-        "tenant", "codevents", F.col("descs").alias("campaign_name")
-    )
-    matches = ("store_copies", "seller_copies", "header_copies", "campaign_copies")
+    groups = counted(reportable_groups(tables).select("tenant", "ggrus"), "groups")
+    stores = tables["companies"].select("tenant", "cemps", "class").toDF(*STORE, "store_class")
+    parties = tables["parties"].select(*PARTY, "rclis").toDF(*_SELLER, "seller_name")
+    sellers = narrowed(parties, tables["movements"], _SELLER)
+    listed = tables.code_list("campaign", "codevents")
+    campaigns = listed.select(*_CAMPAIGN, F.col("descs").alias("campaign_name"))
     return (
-        lines.transform(lookup, counted(stores, "store_copies"), STORE)
-        .transform(lookup, counted(sellers, "seller_copies"), ["tenant", "vends"])
-        .transform(lookup, headers, OPERATION)
-        .join(
-            broadcast_if_small(counted(campaigns, "campaign_copies")),
-            ["tenant", "codevents"],
-            "left",
+        tables["movements"]
+        .where(is_sale_type())
+        .join(broadcast_if_small(groups), ["tenant", "ggrus"])
+        .transform(lookup, counted(tables["operation_headers"], "headers"), OPERATION)
+        .transform(lookup, counted(stores, "stores"), STORE)
+        .transform(lookup, counted(sellers, "sellers"), _SELLER)
+        .join(broadcast_if_small(counted(campaigns, "campaigns")), _CAMPAIGN, "left")
+        .select(
+            *ITEM_KEYS,
+            "qtds",
+            *(F.col(name).cast(LINE_AMOUNT) for name in ROUNDED_AMOUNTS),
+            (F.col("valdescs") - F.col("valrats")).alias("discount_gap"),
+            weight("groups", "headers", "stores", "sellers", "campaigns").alias("copies"),
         )
-        .withColumn("copies", weight(*matches))
-        .drop(*matches)
     )
 
 

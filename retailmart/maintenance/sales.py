@@ -64,9 +64,13 @@ class SalesStore:
             return
         tables = self._tables.replacing(movements=batch)
         errors = OVERSIZED_AMOUNTS.failures(tables) | self._errors()
-        tables = _with_own_headers(tables.without(errors)) if applied else tables.without(errors)
+        tables = tables.without(errors)
         months = self._items.partitions_of(sale_lines(tables))
-        items = self._items.read(months).unionByName(sale_items(tables))
+        if applied:
+            stored = self._items.read(months).withColumn("copies", F.lit(1))
+            items = stored.unionByName(sale_items(_with_own_headers(tables)))
+        else:
+            items = sale_items(tables)
         # In the order of time each task writes to few months, so no shuffle by month is needed.
         totals = item_totals(items, ["datas"], has_crowded_items(tables))
         self._items.replace(totals, months, applied_through=through.isoformat(), errors=errors)

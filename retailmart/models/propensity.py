@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations_with_replacement
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -20,9 +21,10 @@ HORIZON_MONTHS = 6
 # Scores are as of this date unless told otherwise, which leaves one horizon to check them on.
 HOLD_OUT_START = months_before(BUSINESS_DATE, HORIZON_MONTHS)
 
-_FEATURES = ("days_silent", "days_known", "purchase_days", "recent_purchase_days", "spent")
+_FEATURES = ("days_silent", "days_known", "purchase_days")
 # Features are logarithms rounded to this step, so that like customers train as one weighted row.
 _FEATURE_STEP = 0.25
+_PENALTY = 1e-4
 
 
 def repurchase_propensity(
@@ -47,16 +49,14 @@ def _histories(tables: Tables, dates: list[date]) -> DataFrame:
     return (
         sale_lines(tables)
         .where(filled("iclis") & (F.col("qtds") > 0))
-        .groupBy("tenant", "iclis", day_of("datas").alias("day"))
-        .agg(F.sum("totas").alias("net"))
+        .select("tenant", "iclis", day_of("datas").alias("day"))
+        .distinct()
         .withColumn("as_of", F.explode(F.lit(dates)))
         .groupBy("tenant", "iclis", "as_of")
         .agg(
             F.datediff(as_of, F.max(F.when(past, day))).alias("days_silent"),
             F.datediff(as_of, F.min(day)).alias("days_known"),
             F.count_if(past).alias("purchase_days"),
-            F.count_if(past & (day >= F.add_months(as_of, -12))).alias("recent_purchase_days"),
-            F.greatest(F.sum(F.when(past, F.col("net"))), F.lit(0)).alias("spent"),
             F.bool_or(~past & (day < F.add_months(as_of, HORIZON_MONTHS))).alias("bought_again"),
         )
         .where(F.col("purchase_days") > 0)
@@ -64,15 +64,20 @@ def _histories(tables: Tables, dates: list[date]) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The learnt probability as an expression over the feature columns."""
-    features = [F.round(F.log1p(name) / _FEATURE_STEP) * _FEATURE_STEP for name in _FEATURES]
+    """The learnt probability as an expression over the feature columns.
+
+    The chance need not fall steadily with silence, so the features' products are terms as well.
+    """
+    logs = [F.round(F.log1p(name) / _FEATURE_STEP) * _FEATURE_STEP for name in _FEATURES]
+    features = [*logs, *(one * other for one, other in combinations_with_replacement(logs, 2))]
     label = F.col("bought_again").cast("double").alias("label")
-    alike = materialize(training.groupBy(F.array(*features).alias("features"), label).count())
+    cells = training.groupBy(F.array(*features).alias("features"), label).count()
+    # In a fixed order the optimizer rounds alike on every run.
+    alike = materialize(cells.orderBy("features", "label"))
     outcomes = dict(alike.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
-    model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50).fit(
-        alike.withColumn("features", array_to_vector(F.col("features")))
-    )
+    logistic = LogisticRegression(weightCol="count", regParam=_PENALTY, maxIter=50)
+    model = logistic.fit(alike.withColumn("features", array_to_vector(F.col("features"))))
     log_odds = sum(float(weight) * value for weight, value in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-log_odds - model.intercept))

@@ -35,12 +35,13 @@ def build_session(
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves unset, and unset them afterwards."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply ``settings`` for a while. They belong together, so none applies if any is set."""
+    chosen_already = any(spark.conf.get(key, None) for key in settings)
+    applied = {} if chosen_already else settings
+    for key, value in applied.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

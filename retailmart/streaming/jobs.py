@@ -5,11 +5,12 @@ An inbox is laid out like a source folder. New files appear in ``INBOX/TABLE.par
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from retailmart.operators.frames import transient
@@ -30,6 +31,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -81,10 +84,17 @@ def first_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key in a stream, however much later the key is repeated.
 
     A streaming deduplication reduces nothing before its shuffle, so all copies of a row would meet
-    in one task. The copies that each reading task finds are therefore dropped apart first.
+    in one task. Each reading task therefore drops the copies that lie close together first.
     """
-    salted = rows.withColumn("_reader", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_reader"]).drop("_reader").dropDuplicates(list(keys))
+    names = list(keys)
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(without_near_copies, rows.schema).dropDuplicates(names)
 
 
 def checkpointed(rows: DataFrame, output: str, name: str) -> DataStreamWriter:

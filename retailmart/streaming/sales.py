@@ -84,9 +84,9 @@ def campaign_lines(
     """
     tables = with_streams(spark, source, inbox, "movements", "operation_headers")
     details = ["datas", "cpros", "totas"]
-    lines = sale_lines(tables).select(
-        *OPERATION, *details, F.pmod(F.hash(*details, "posted_at"), F.lit(salts)).alias("salt")
-    )
+    # The reading task is part of the salt, so that even equal lines are dealt out.
+    salt = F.pmod(F.hash(*details).cast("long") + F.spark_partition_id(), F.lit(salts)).cast("int")
+    lines = sale_lines(tables).select(*OPERATION, *details).withColumn("salt", salt)
     headers = (
         tables["operation_headers"]
         .where(filled("codevents"))

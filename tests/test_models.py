@@ -94,7 +94,7 @@ def test_propensity_ranks_buyers_first_without_seeing_the_future(spark, sample):
     scored = propensity.repurchase_propensity(spark, sample).toPandas()
     buyers, others = scored.bought_again.sum(), (~scored.bought_again).sum()
     wins = scored.score.rank()[scored.bought_again].sum() - buyers * (buyers + 1) / 2
-    assert wins / (buyers * others) >= 0.6
+    assert wins / (buyers * others) >= 0.65
     past = known_before(spark, sample, propensity.HOLD_OUT_START)
     blind = propensity.repurchase_propensity(spark, past).toPandas()
     both = scored.merge(blind, on=["tenant", "iclis"], how="outer")
@@ -139,7 +139,7 @@ def test_recommendations_reach_as_deep_as_a_customer_has_bought(spark, tables, a
 
 def test_product_groups_are_mostly_right(spark, rough_sample):
     checked = predict_product_group(spark, rough_sample).toPandas().dropna(subset="known_group")
-    assert (checked.known_group == checked.predicted_group).mean() >= 0.8
+    assert (checked.known_group == checked.predicted_group).mean() >= 0.85
 
 
 def test_product_groups_from_odd_descriptions_or_no_training(spark, tables):

@@ -64,16 +64,16 @@ def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tables, deliv
         deliver(sales.daily_sales, tables(), movements=[{}])
 
 
-def test_copies_of_one_row_are_dropped_by_several_tasks(spark, tables, tmp_path, out):
+def test_copies_of_one_row_are_dropped_before_the_shuffle(spark, tables, tmp_path, out):
     inbox = str(tmp_path / "inbox")
     make_rows(spark, "quotas", [{}] * 100).repartition(2).write.parquet(table_path(inbox, "quotas"))
     job = targets.distinct_targets(spark, tables(), inbox, out)
     query = job.follow("0 seconds")
     query.processAllAvailable()
     query.stop()
-    last_step, first_step = query.recentProgress[0].stateOperators
-    assert (first_step.numRowsUpdated, last_step.numRowsUpdated) == (2, 1)
-    assert "rocksdbPutCount" in first_step.customMetrics
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 1)
+    assert "rocksdbPutCount" in state.customMetrics
     assert job.read().count() == 1
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
 
