@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 from retailmart.catalog import REPORTS, STREAMS
 from retailmart.datasets.dataset import Dataset
 from retailmart.datasets.standard import standard_datasets
+from retailmart.maintenance.parties import ContactTable
 from retailmart.maintenance.sales import SalesStore
 from retailmart.monitoring.runs import run_history, run_status
 from retailmart.operators.frames import discard_intermediates, from_records
 from retailmart.plans.delivery import extract_and_publish, extract_tenant_to_bucket
 from retailmart.plans.queries import query_datasets
 from retailmart.plans.runs import resume_run, run_all_tenants
-from retailmart.publishing.buckets import publish_buckets
+from retailmart.publishing.buckets import download_matching, publish_buckets
+from retailmart.publishing.manifest import list_data_files, write_manifest
+from retailmart.publishing.payloads import send_files, webhook_sender
 from retailmart.publishing.tree import DATA_KIND, publish_tree
 from retailmart.session import build_session
 from retailmart.sinks.ledger import UnknownRunError
 from retailmart.sources.database import Connection, land_tables
 from retailmart.sources.origins import ORIGINS
 from retailmart.sources.tables import open_tables
-from retailmart.sources.tenants import TenantError, write_roster
+from retailmart.sources.tenants import TenantError, read_roster, write_roster
 from retailmart.storage import child
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
@@ -65,8 +68,7 @@ def _configure(spark: SparkSession, given: argparse.Namespace) -> int:
 
 def _land(spark: SparkSession, given: argparse.Namespace) -> int:
     """Copy the tenants' databases into the source folder."""
-    options = json.loads(Path(given.options).read_text("utf-8")) if given.options else {}
-    connection = Connection(given.url, given.table_name, options)
+    connection = Connection(given.url, given.table_name, _read_json(given.options))
     tables = given.table or ORIGINS
     steps = land_tables(spark, given.source, connection, given.source, tables, given.tenant)
     columns = "tenant string, dataset string, status string, row_count bigint"
@@ -106,6 +108,41 @@ def _upload(spark: SparkSession, given: argparse.Namespace) -> int:
     return _show_outcomes(report.withColumnRenamed("action", "status"))
 
 
+def _download(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Fetch objects from the tenants' buckets to OUTPUT/downloads, checking that each loads."""
+    roster = read_roster(open_tables(spark, given.source))
+    chosen = roster.select(given.tenant)
+    buckets = {tenant: child(given.buckets, roster.buckets[tenant]) for tenant in chosen}
+    target = child(given.output, "downloads")
+    report = download_matching(spark, buckets, given.pattern, None, target, output=given.output)
+    return _show_outcomes(report.drop("net"))
+
+
+def _send(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Post the files of one dataset's snapshots to a webhook."""
+    options = _read_json(given.options)
+    login = (options["user"], options["password"]) if "user" in options else None
+    files = list_data_files(spark, child(given.output, given.dataset))
+    if given.tenant:
+        files = files.where(F.col("tenant").isin(given.tenant))
+    sent = send_files(files, webhook_sender(given.url, login), options.get("fields"), given.output)
+    return _show_outcomes(sent.groupBy("tenant", F.col("outcome").alias("status")).count())
+
+
+def _manifest(spark: SparkSession, given: argparse.Namespace) -> int:
+    """List the snapshot files in OUTPUT/manifest, and show their totals."""
+    _show(write_manifest(spark, given.output, given.output))
+    return 0
+
+
+def _merge_contacts(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Bring the table of current contacts up to date with the parties in a source folder."""
+    contacts = ContactTable(spark, child(given.output, "contacts"))
+    update = contacts.merge if contacts.is_loaded() else contacts.load
+    update(open_tables(spark, given.source)["parties"])
+    return 0
+
+
 def _refresh_sales(spark: SparkSession, given: argparse.Namespace) -> int:
     """Apply the newly posted movements to the incremental sales dataset."""
     tables = open_tables(spark, given.source)
@@ -128,7 +165,7 @@ def _status(spark: SparkSession, given: argparse.Namespace) -> int:
 def _report(spark: SparkSession, given: argparse.Namespace) -> int:
     """Run a report, check or model, and store its result as OUTPUT/reports/NAME."""
     job = REPORTS[given.name]
-    implied = {"output": given.output, "today": given.today}
+    implied = {"output": given.output, "today": given.today, "start": given.today}
     result = job(spark, given.source, **_keywords(job, implied, given.set))
     result.write.mode("overwrite").parquet(child(given.output, "reports", given.name))
     return 0
@@ -170,8 +207,17 @@ def _keywords(job: Callable, implied: dict, assignments: list[str]) -> dict:
     return keywords
 
 
-def _show_outcomes(report: DataFrame) -> int:
+def _read_json(path: str | None) -> dict:
+    """Logins come in a file, so that they show neither in the process list nor in the history."""
+    return json.loads(Path(path).read_text("utf-8")) if path else {}
+
+
+def _show(report: DataFrame) -> None:
     report.orderBy(*report.columns).show(_SHOWN_ROWS, truncate=False)
+
+
+def _show_outcomes(report: DataFrame) -> int:
+    _show(report)
     return 0 if report.where(F.col("status") == "failed").isEmpty() else 1
 
 
@@ -205,6 +251,13 @@ def _parser() -> argparse.ArgumentParser:
     publish = add(_publish, "output", "destination")
     upload = add(_upload, "source", "output", "buckets")
     upload.add_argument("--tenant", help="default: all")
+    download = add(_download, "source", "output", "buckets")
+    download.add_argument("--pattern", default="*.parquet", help="glob on the objects' names")
+    send = add(_send, "output", "dataset")
+    send.add_argument("url", help="{tenant} stands for each tenant's name")
+    send.add_argument("--options", metavar="FILE", help="JSON with user, password and fields")
+    add(_manifest, "output")
+    add(_merge_contacts, "source", "output")
     add(_refresh_sales, "source", "output")
     add(_status, "output").add_argument("run_id", nargs="?")
 
@@ -214,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="NAME", help=", ".join(STREAMS))
     stream.add_argument("--follow", metavar="INTERVAL", help="for instance '1 minute'")
 
-    for sub in (land, run):
+    for sub in (land, run, download, send):
         sub.add_argument("--tenant", action="append", help="default: all")
     for sub in (run, deliver):
         sub.add_argument("--dataset", action="append", help="default: all")

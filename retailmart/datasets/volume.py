@@ -87,12 +87,15 @@ def select_top_skus(
     spark: SparkSession,
     source: Source,
     today: date = BUSINESS_DATE,
-    selection: Selection = Selection(),
+    days: int = LOOKBACK_DAYS,
+    top_percent: int = Selection.top_percent,
+    min_volume: int = Selection.min_volume,
+    min_points: int = Selection.min_points,
 ) -> DataFrame:
-    """The products worth forecasting, judged by the sales of the trailing period."""
-    since = today - timedelta(LOOKBACK_DAYS)
+    """The products worth forecasting, judged by the sales of the last ``days``."""
     sales = sale_lines(open_tables(spark, source))
-    return top_products(sales.where(F.col("datas") >= moment(since)), selection)
+    recent = sales.where(F.col("datas") >= moment(today - timedelta(days)))
+    return top_products(recent, Selection(top_percent, min_volume, min_points))
 
 
 def top_products(sales: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -121,7 +124,8 @@ def weekly_volume_series(
     source: Source,
     today: date = BUSINESS_DATE,
     weeks: int = 104,
-    selection: Selection = Selection(),
+    min_volume: int = Selection.min_volume,
+    min_points: int = Selection.min_points,
 ) -> DataFrame:
     """Gapless weekly demand with lags, over the last whole ``weeks``, for each eligible product."""
     first_day = monday_of(today) - timedelta(weeks=weeks)
@@ -143,7 +147,7 @@ def weekly_volume_series(
                 "points": F.sum(F.bit_count("weekdays_sold")).over(product),
             }
         )
-        .transform(selection.eligible)
+        .transform(Selection(min_volume=min_volume, min_points=min_points).eligible)
         .transform(fill_with_zeros, PRODUCT, "week_start", "quantity", (first_day, last_day), 7)
         .select(
             "*",

@@ -37,9 +37,13 @@ class ContactTable:
         """One row per tenant and code."""
         return self._table.read()
 
+    def is_loaded(self) -> bool:
+        """Whether the table exists."""
+        return self._table.last_commit().number > 0
+
     def load(self, parties: DataFrame) -> None:
         """Create the table."""
-        if self._table.last_commit().number:
+        if self.is_loaded():
             raise FileExistsError(f"{self._table.path} is loaded already; merge into it instead")
         self._table.merge(_versions(parties).withColumn("action", F.lit("kept")), _newest)
 

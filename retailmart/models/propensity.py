@@ -72,7 +72,7 @@ def _fit(training: DataFrame) -> Column:
     features = [*logs, *(one * other for one, other in combinations_with_replacement(logs, 2))]
     label = F.col("bought_again").cast("double").alias("label")
     cells = training.groupBy(F.array(*features).alias("features"), label).count()
-    # In a fixed order the optimizer rounds alike on every run.
+    # In a fixed order the optimizer gives the very same weights on every run.
     alike = materialize(cells.orderBy("features", "label"))
     outcomes = dict(alike.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:

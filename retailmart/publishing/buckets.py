@@ -81,15 +81,16 @@ def download_matching(
     spark: SparkSession,
     buckets: Mapping[str, str],
     pattern: str,
-    schema: StructType,
+    schema: StructType | None,
     target: str,
     net: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Fetch the objects whose names match a glob from each tenant's bucket, given by its path.
 
-    They are read with the declared ``schema`` and stored as ``target/TENANT/NAME``. Returns one
-    row per object, ``loaded`` or ``failed``, with the copy's rows and its sum of column ``net``.
+    They are read with the declared ``schema``, or else with their own, and stored as
+    ``target/TENANT/NAME``. Returns one row per object, ``loaded`` or ``failed``, with the copy's
+    rows and its sum of column ``net``.
     """
 
     def local_path(remote: Snapshot) -> str:

@@ -15,7 +15,10 @@ from retailmart.attempts import JOB_ERRORS, failure_text, side_by_side
 from retailmart.operators.compare import row_checksum
 from retailmart.publishing.objects import Snapshot, Summary, summarize
 from retailmart.sinks.ledger import Step
-from retailmart.storage import as_uri, stored_bytes
+from retailmart.storage import as_uri, last_bytes, stored_bytes
+
+# How a Parquet file ends: with a plain footer, or with an encrypted one.
+_PARQUET_ENDINGS = (b"PAR1", b"PARE")
 
 
 @dataclass
@@ -70,11 +73,17 @@ def _prepare(spark: SparkSession, copy: _Copy, target_of: Callable[[Snapshot], s
     source, target = (as_uri(spark, path) + "/" for path in (copy.snapshot.path, copy.target))
     if source.startswith(target) or target.startswith(source):
         raise ValueError(f"{copy.target} overlaps its source")
-    if not stored_bytes(spark, copy.snapshot.path):
+    if not _looks_like_parquet(spark, copy.snapshot.path):
         raise ValueError(f"{copy.snapshot.path} holds no Parquet data")
     copy.schema = copy.snapshot.schema or spark.read.parquet(copy.snapshot.path).schema
 
 
+def _looks_like_parquet(spark: SparkSession, path: str) -> bool:
+    """Rules out an empty folder or a foreign file, without the cost of a job that fails."""
+    ending = last_bytes(spark, path, 4)
+    return stored_bytes(spark, path) > 0 if ending is None else ending in _PARQUET_ENDINGS
+
+
 def _write(spark: SparkSession, copy: _Copy) -> None:
     started = time.monotonic()
     rows = spark.read.schema(copy.schema).parquet(copy.snapshot.path)

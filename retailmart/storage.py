@@ -70,6 +70,17 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def last_bytes(spark: SparkSession, path: str, count: int) -> bytes | None:
+    """The end of a file; none for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isDirectory():
+        return None
+    with closing(file_system.open(location)) as stream:
+        stream.seek(max(status.getLen() - count, 0))
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file in place. Unlike a Spark job, it does not wait for a free executor."""
     file_system, location = _locate(spark, path)

@@ -5,8 +5,10 @@ An inbox is laid out like a source folder. New files appear in ``INBOX/TABLE.par
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from retailmart.sinks.partitioned import Combine, PartitionedTable
 from retailmart.sinks.snapshots import read_snapshots
 from retailmart.sources.schemas import schema_of
 from retailmart.sources.tables import Source, Tables, open_tables, table_path
-from retailmart.storage import child
+from retailmart.storage import child, read_file
 
 # A backlog is worked off in batches of this size, which bounds what one batch brings to one key.
 BATCH_BYTES = 16 * 1024**3
@@ -35,9 +37,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_starting = Lock()
+
 
 class CheckpointError(RuntimeError):
-    """A stream's checkpoint is behind its table, so going on would count rows twice."""
+    """A table or its checkpoint was lost, so going on would miss rows or count them twice."""
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ class StreamJob:
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         """A stream keeps the settings that it starts with."""
-        with defaults(self.spark, STATE_SETTINGS):
+        with _starting, defaults(self.spark, STATE_SETTINGS):
             return self.writer.trigger(**trigger).start()
 
 
@@ -99,7 +103,7 @@ def first_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def checkpointed(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
     """A writer that saves its progress beside its table, so that the two stay together."""
-    return rows.writeStream.option("checkpointLocation", child(output, f"{name}.checkpoint"))
+    return rows.writeStream.option("checkpointLocation", _checkpoint(output, name))
 
 
 def appending(rows: DataFrame, output: str, name: str) -> StreamJob:
@@ -128,12 +132,17 @@ def upserting(
     table = PartitionedTable(spark, child(output, name), summarize(rows).schema, partition)
 
     def apply(batch: DataFrame, number: int) -> None:
-        applied = table.last_commit().notes.get("batch", -1)
-        if number < applied:
-            raise CheckpointError(f"{table.path} holds batch {applied}, but got batch {number}")
+        stream = json.loads(read_file(spark, child(_checkpoint(output, name), "metadata")))["id"]
+        last = table.last_commit().notes or {"stream": stream, "batch": -1}
+        if last["stream"] != stream or number - last["batch"] not in (0, 1):
+            raise CheckpointError(f"{table.path} does not belong with its checkpoint")
         # Even a skipped batch is read to its end, for the sake of any state further upstream.
         with transient(summarize(batch), spark) as changes:
-            if number > applied:
-                table.merge(changes, combine, batch=number)
+            if number > last["batch"]:
+                table.merge(changes, combine, stream=stream, batch=number)
 
     return StreamJob(spark, checkpointed(rows, output, name).foreachBatch(apply), table.read)
+
+
+def _checkpoint(output: str, name: str) -> str:
+    return child(output, f"{name}.checkpoint")

@@ -1,12 +1,14 @@
 """The command line, from configuring tenants to reading a run's status."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from retailmart.cli import main
 from retailmart.monitoring.runs import run_history
+from retailmart.publishing.payloads import folder_sender
 from retailmart.sinks.partitioned import read_committed
 from retailmart.sources.tables import table_path
 from tests.building import bag, values
@@ -20,7 +22,7 @@ def source(tables, tmp_path):
         "quotas": [{"tenant": "B", "cotas": 2**31}],
         "fx_rates": [{"valos": 5}],
         "movements": [{}],
-        "parties": [],
+        "parties": [{"iclis": "C1"}],
         "operation_headers": [],
         "code_lists": [],
     }
@@ -43,6 +45,25 @@ def test_run_publish_upload_and_status(spark, source, out, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["status"] == "completed"
 
 
+def test_download_send_and_manifest(spark, source, out, tmp_path, monkeypatch):
+    buckets, outbox = str(tmp_path / "buckets"), str(tmp_path / "outbox")
+    assert main(["run", source, out, "--dataset", "stores"]) == 0
+    assert main(["upload", source, out, buckets]) == 0
+    assert main(["download", source, out, buckets, "--tenant", "A"]) == 0
+    assert values(spark.read.parquet(f"{out}/downloads/A/stores.parquet"), "Empresa") == bag("S1")
+    assert main(["manifest", out]) == 0
+    assert values(spark.read.parquet(f"{out}/manifest"), "tenant") == bag("A", "B")
+    monkeypatch.setattr("retailmart.cli.webhook_sender", lambda url, login: folder_sender(url))
+    assert main(["send", out, "stores", outbox, "--tenant", "A"]) == 0
+    assert values(spark.read.parquet(outbox), "tenant", "Empresa") == bag(("A", "S1"))
+
+
+def test_contacts_are_loaded_once_and_merged_afterwards(spark, source, out):
+    for action in ("kept", "updated"):
+        assert main(["merge-contacts", source, out]) == 0
+        assert values(read_committed(spark, f"{out}/contacts"), "action") == bag(action)
+
+
 def test_exit_codes_tell_failures_from_refusals(source, out, capsys):
     assert main(["run", source, out, "--dataset", "store_targets"]) == 1
     assert main(["run", source, out, "--tenant", "a"]) == 2
@@ -57,6 +78,12 @@ def test_report_takes_the_date_and_parameters(spark, source, out):
     assert values(spark.read.parquet(f"{out}/reports/daily_rates"), "age_days") == bag(8, 9)
 
 
+def test_a_forecast_starts_on_the_given_date(spark, source, out):
+    assert main(["report", source, out, "forecast_store_sales", "--today=2026-01-05"]) == 0
+    weeks = values(spark.read.parquet(f"{out}/reports/forecast_store_sales"), "week_start")
+    assert min(weeks) == date(2026, 1, 5)
+
+
 def test_stream_and_incremental_refresh(spark, source, out, capsys):
     assert main(["stream", source, source, out, "current_rates"]) == 0
     assert values(read_committed(spark, f"{out}/current_rates"), "high_rate") == bag(5)

@@ -116,6 +116,9 @@ def test_download_reports_every_unreadable_match(spark, store, root, out):
     store("a/sales_3.parquet", "corrupt")
     store("a/sales_4.parquet", "")
     store("a/SALES_5.parquet", [9])
+    store("a/sales_6.parquet/only.parquet", "corrupt")
+    store("a/sales_7.parquet", [7])
+    store("a/sales_7.parquet/second.parquet", "corrupt")
     wanted = ({"A": str(root / "a")}, "sales_*.parquet", AMOUNTS)
     report = download_matching(spark, *wanted, str(root / "got"), net="amount", output=out)
     assert values(report, "object_name", "status", "row_count", "net") == bag(
@@ -123,6 +126,8 @@ def test_download_reports_every_unreadable_match(spark, store, root, out):
         ("sales_2.parquet", "loaded", 1, 5),
         ("sales_3.parquet", "failed", None, None),
         ("sales_4.parquet", "failed", None, None),
+        ("sales_6.parquet", "failed", None, None),
+        ("sales_7.parquet", "failed", None, None),
     )
     assert values(spark.read.parquet(str(root / "got/A/sales_2.parquet"))) == bag(5)
 

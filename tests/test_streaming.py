@@ -58,9 +58,16 @@ def test_a_late_line_restates_its_day_once_despite_a_crash(tables, deliver, monk
     assert values(totals) == bag(("A", None, date(2024, 3, 1), 2, 2, 20, 1, 10))
 
 
-def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tables, deliver, out):
-    Commit(8, notes={"batch": 7}).store(spark, f"{out}/daily_sales")
-    with pytest.raises(StreamingQueryException, match="holds batch 7"):
+def test_a_table_from_another_checkpoint_is_refused(spark, tables, deliver, out):
+    Commit(1, notes={"stream": "an earlier one", "batch": 0}).store(spark, f"{out}/daily_sales")
+    with pytest.raises(StreamingQueryException, match="does not belong with its checkpoint"):
+        deliver(sales.daily_sales, tables(), movements=[{}])
+
+
+def test_a_table_that_lacks_a_batch_is_refused(tables, deliver, monkeypatch):
+    monkeypatch.setattr(Commit, "store", lambda *_: None)
+    deliver(sales.daily_sales, tables(), movements=[{}])
+    with pytest.raises(StreamingQueryException, match="does not belong with its checkpoint"):
         deliver(sales.daily_sales, tables(), movements=[{}])
 
 
