@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from retailmart.maintenance.sales import SalesStore
+from retailmart.sources import arrivals
 from retailmart.sources.database import Connection, land_tables, read_table
 from retailmart.sources.drift import SchemaError, load_drifted, require_declared_schema
 from retailmart.sources.folders import open_tenant_folders
@@ -125,6 +127,30 @@ def test_a_failed_read_is_a_failure_and_keeps_the_landed_rows(spark, tables, dat
     assert values(landed, "tenant", "cemps") == bag(("A", "S1"), ("B", "S1"))
 
 
+def test_landing_again_does_not_make_old_lines_new(spark, tables, database, out):
+    connection, fill = database
+    store = SalesStore(spark, tables(), f"{out}/store")
+    for day, quantities in (("monday", [1]), ("tuesday", [1, 1, 5])):
+        lines = make_rows(spark, "movements", [{"qtds": quantity} for quantity in quantities])
+        fill("007", day, lines.drop("tenant", "posted_at"))
+        land_tables(spark, tables(), Connection(connection.url, day), out, ["movements"], ["007"])
+        store.apply(open_tables(spark, out).stored("movements"))
+        assert values(store.read(), "tenant", "Qtd") == bag(("007", sum(quantities)))
+    require_declared_schema(spark, out, "movements")
+
+
+def test_the_oldest_copies_of_a_row_keep_their_arrival(spark, monkeypatch):
+    def landed(*days):
+        rows = [(code, day) for day, codes in days for code in codes]
+        return spark.createDataFrame(rows, "code string, posted_at int")
+
+    monkeypatch.setattr(arrivals, "_COPIES_AT_ONCE", 2)
+    earlier = landed((1, ["fewer", "gone", "more", None]), (2, ["fewer", "fewer"]))
+    fresh = landed((3, ["fewer", "fewer", "new", None, *["more"] * 6]))
+    expected = landed((1, ["fewer", "more", None]), (2, ["fewer"]), (3, ["new", *["more"] * 5]))
+    assert values(arrivals.keep_arrival_times(fresh, earlier)) == values(expected)
+
+
 def test_a_connection_picks_its_hash_and_hides_its_password():
     # The host and the password are made up.
     connection = Connection("jdbc:sqlserver://db.example", options={"password": "made-up"})

@@ -58,6 +58,12 @@ def test_a_late_line_restates_its_day_once_despite_a_crash(tables, deliver, monk
     assert values(totals) == bag(("A", None, date(2024, 3, 1), 2, 2, 20, 1, 10))
 
 
+def test_an_inbox_may_have_a_folder_per_tenant(spark, tables, deliver, tmp_path):
+    lines = make_rows(spark, "movements", [{"tenant": "007"}])
+    lines.write.partitionBy("tenant").parquet(table_path(str(tmp_path / "inbox"), "movements"))
+    assert values(deliver(sales.daily_sales, tables()), "tenant", "emps") == bag(("007", "S1"))
+
+
 def test_a_table_from_another_checkpoint_is_refused(spark, tables, deliver, out):
     Commit(1, notes={"stream": "an earlier one", "batch": 0}).store(spark, f"{out}/daily_sales")
     with pytest.raises(StreamingQueryException, match="does not belong with its checkpoint"):
