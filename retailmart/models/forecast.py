@@ -111,9 +111,12 @@ def seasonal_forecast(weekly: DataFrame, season: DataFrame, series: str, start:
     """The ``forecast``, ``baseline`` and ``actual`` of each series with a past sale, per week.
 
     The level is what a series sold since its first sale, over what the season would have had it
-    sell, with recent weeks weighing more. The baseline is its mean over the last 52 weeks.
+    sell, with recent weeks weighing more. The baseline is its mean over the last 52 weeks. Weeks
+    after the last sale of any series have no ``actual`` yet.
     """
     week, amount = F.col("week"), F.coalesce("amount", F.lit(0.0))
+    (last_known,) = weekly.agg(F.max(week)).first()
+    actual = F.when(week <= F.lit(last_known), F.coalesce(F.col("later")[week], F.lit(0.0)))
 
     def factor(of_week: Column) -> Column:
         return F.col("season")[_position(of_week)]
@@ -139,7 +142,7 @@ def seasonal_forecast(weekly: DataFrame, season: DataFrame, series: str, start:
             F.date_add(F.lit(start), week * 7).alias("week_start"),
             (F.col("level") * factor(week)).alias("forecast"),
             (F.col("last_year") / _YEAR_WEEKS).alias("baseline"),
-            F.coalesce(F.col("later")[week], F.lit(0.0)).alias("actual"),
+            actual.alias("actual"),
         )
     )
 
@@ -147,7 +150,7 @@ def seasonal_forecast(weekly: DataFrame, season: DataFrame, series: str, start:
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Each tenant's total squared error on the held-out weeks, beside the baseline's."""
     return forecasts.groupBy("tenant").agg(
-        F.count("*").alias("forecasts"),
+        F.count("actual").alias("forecasts"),
         F.sum((F.col("forecast") - F.col("actual")) ** 2).alias("squared_error"),
         F.sum((F.col("baseline") - F.col("actual")) ** 2).alias("baseline_squared_error"),
     )

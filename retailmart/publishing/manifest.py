@@ -24,11 +24,12 @@ def list_data_files(spark: SparkSession, store: str) -> DataFrame:
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{SUFFIX}"}
     path = F.col("_metadata.file_path").alias("path")
-    files = spark.read.format("binaryFile").options(**options).load(store).select(path, "length")
-    counts = spark.read.schema(StructType()).options(**options).parquet(store).groupBy(path).count()
+    in_snapshot = F.col("_metadata.file_path").rlike(_SNAPSHOT_FILE)
+    files = spark.read.format("binaryFile").options(**options).load(store).where(in_snapshot)
+    rows = spark.read.schema(StructType()).options(**options).parquet(store).where(in_snapshot)
     return (
-        files.where(F.col("path").rlike(_SNAPSHOT_FILE))
-        .join(counts, "path", "left")
+        files.select(path, "length")
+        .join(rows.groupBy(path).count(), "path", "left")
         .select(
             _decoded(_decoded(F.regexp_extract("path", _SNAPSHOT_FILE, 2))).alias("tenant"),
             _decoded(F.regexp_extract("path", _SNAPSHOT_FILE, 1)).alias("dataset"),

@@ -43,10 +43,11 @@ def find_snapshots(spark: SparkSession, root: str) -> list[Snapshot]:
     """List the snapshots below ``root``, which must exist.
 
     Both ``DATASET/tenant=TENANT``, as runs write it, and ``TENANT/DATASET.parquet`` are found.
+    A stream's table is left out, as its folder may hold files that were never committed.
     """
     found = []
     for folder in storage.list_folder(spark, root):
-        if not folder.is_folder:
+        if not folder.is_folder or storage.exists(spark, f"{folder.path}/_spark_metadata"):
             continue
         for tenant in stored_tenants(spark, folder.path):
             path = snapshot_path(folder.path, tenant)

@@ -51,7 +51,7 @@ def test_download_send_and_manifest(spark, source, out, tmp_path, monkeypatch):
     assert main(["upload", source, out, buckets]) == 0
     assert main(["download", source, out, buckets, "--tenant", "A"]) == 0
     assert values(spark.read.parquet(f"{out}/downloads/A/stores.parquet"), "Empresa") == bag("S1")
-    assert main(["manifest", out]) == 0
+    assert [main(["manifest", out]) for _ in range(2)] == [0, 0]
     assert values(spark.read.parquet(f"{out}/manifest"), "tenant") == bag("A", "B")
     monkeypatch.setattr("retailmart.cli.webhook_sender", lambda url, login: folder_sender(url))
     assert main(["send", out, "stores", outbox, "--tenant", "A"]) == 0
@@ -82,6 +82,8 @@ def test_a_forecast_starts_on_the_given_date(spark, source, out):
     assert main(["report", source, out, "forecast_store_sales", "--today=2026-01-05"]) == 0
     weeks = values(spark.read.parquet(f"{out}/reports/forecast_store_sales"), "week_start")
     assert min(weeks) == date(2026, 1, 5)
+    errors = spark.read.parquet(f"{out}/store_sales_forecast_errors")
+    assert values(errors, "forecasts", "squared_error") == bag((0, None))
 
 
 def test_stream_and_incremental_refresh(spark, source, out, capsys):

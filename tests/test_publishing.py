@@ -55,6 +55,8 @@ def test_tree_takes_both_layouts_and_survives_bad_snapshots(spark, store, root,
     store("local/sales/tenant=..", [6])
     store("local/C/sales.parquet", "corrupt")
     store("local/C/notes.txt", "ignored")
+    store("local/streamed/tenant=C", [8])
+    store("local/streamed/_spark_metadata/0", "v1")
     store("remote/ai/007/data/sales.parquet", [9])
     good_copy = store("remote/ai/C/data/sales.parquet", [7])
     folders = (str(root / "local"), str(root / "remote"))
