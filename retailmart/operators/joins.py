@@ -16,10 +16,15 @@ SMALL_TABLE_BYTES = 10 * 1024 * 1024
 TILE_ROWS = 500
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size of ``table``, which comes from the files behind it."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which comes from the files behind ``table``, is small."""
+    """Whether ``table`` is small enough, by its estimated size, to be sent to every executor."""
     limit = int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
