@@ -142,7 +142,7 @@ class Similarity:
     def _colliding(
         self, sketches: np.ndarray, one: np.ndarray, other: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Count collisions, and skip a pair as soon as the rest could not make up for its misses."""
+        """Count collisions, and skip a pair as soon as it has missed too many coordinates."""
         spare = np.full(len(one), sketches.shape[1] - self.min_matches)
         for start in range(0, sketches.shape[1], _COORDINATES_AT_ONCE):
             part = sketches[:, start : start + _COORDINATES_AT_ONCE]
@@ -185,7 +185,7 @@ def link_buckets(
 
 
 def paired_blocks(rows: DataFrame, partners: Column) -> DataFrame:
-    """A copy of each row for the tile of its ``block`` with each of the first ``partners`` blocks."""
+    """Each row once per tile of its ``block`` with one of the first ``partners`` blocks."""
     paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     return paired.withColumns(ends).drop("partner")

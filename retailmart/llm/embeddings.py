@@ -49,7 +49,9 @@ class Forest:
     seed: int
 
     @classmethod
-    def sized(cls, leaves: float, threshold: float, miss_rate: float, spill: float, seed: int) -> Forest:
+    def sized(
+        cls, leaves: float, threshold: float, miss_rate: float, spill: float, seed: int
+    ) -> Forest:
         """A forest that splits its vectors into ``leaves`` and still keeps linked ones together."""
         normal, slack = NormalDist(), math.sqrt(max(1 - threshold**2, 1e-12))
         depth = max(math.ceil(math.log(max(leaves, 1)) / -math.log(normal.cdf(spill))), 1)
@@ -115,10 +117,8 @@ def near_duplicate_vectors(
         )
         forest = Forest.sized(points.count() / leaf_rows, threshold, miss_rate, spill, seed)
         trees = range(forest.trees)
-        found = stacked(
-            _search(work, points, forest, trees[start : start + _TREES_PER_PASS], threshold, leaf_rows)
-            for start in trees[::_TREES_PER_PASS]
-        )
+        passes = (trees[start : start + _TREES_PER_PASS] for start in trees[::_TREES_PER_PASS])
+        found = stacked(_search(work, points, forest, few, threshold, leaf_rows) for few in passes)
         totals = found.groupBy("point").agg(F.sum("links").alias("links"))
         counted = points.drop("vector").join(totals, "point", "left")
         n_links = F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0))
@@ -145,16 +145,21 @@ def _has_direction() -> Column:
 
 
 def _search(
-    work: Workspace, points: DataFrame, forest: Forest, trees: range, threshold: float, leaf_rows: int
+    work: Workspace,
+    points: DataFrame,
+    forest: Forest,
+    trees: range,
+    threshold: float,
+    leaf_rows: int,
 ) -> DataFrame:
     """The links that are met first in these trees, summed up per ``point`` and tile."""
     carried = points.select("point", "first", "copies", "vector", F.size("vector").alias("length"))
     placed = carried.mapInArrow(
         partial(_place, forest, trees), carried.withColumn("leaf", F.lit(0).cast("long")).schema
     )
-    sizes = placed.groupBy("leaf", "length").count().where(F.col("count") > 2 * leaf_rows)
-    crowded = work.store(sizes.withColumn("blocks", F.ceil(F.col("count") / leaf_rows)).drop("count"))
-    blocks = F.coalesce("blocks", F.lit(1))
+    sizes = placed.groupBy("leaf", "length").count()
+    crowded = work.store(sizes.where(F.col("count") > 2 * leaf_rows))
+    blocks = F.coalesce(F.ceil(F.col("count") / leaf_rows), F.lit(1))
     dealt = lookup(placed, broadcast_if_small(crowded), ["leaf", "length"]).withColumn(
         "block", F.pmod(F.xxhash64("point"), blocks)
     )

@@ -47,7 +47,7 @@ def is_held_out() -> Column:
 
 
 def standard_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
-    """A classifier of the text and the magnitude of its recorded length, fitted without held-outs."""
+    """A classifier of the text and its recorded length, fitted without the held-out labels."""
     magnitude = F.floor(F.log2("n_chars"))
     return fit_quality_classifier(docs, labels.where(~is_held_out()), [magnitude])
 
@@ -56,7 +56,8 @@ def quality_scores(spark: SparkSession, source: str, min_score: float = MIN_QUAL
     """Each document's ``score``, whether it is ``predicted`` to be good, and if it was held out."""
     docs = read_table(spark, source, "documents")
     classifier = standard_classifier(docs, read_table(spark, source, "labels"))
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), classifier.score().alias("score"))
+    score = classifier.score().alias("score")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
@@ -86,7 +87,7 @@ def passage_removals(spark: SparkSession, source: str, window: int = 50) -> Data
 
 
 def standard_mixture(docs: DataFrame, size: Column) -> Mixture:
-    """As many words as the corpus has, from sources weighted 1, 2, 3 in turn, for 3 epochs at most."""
+    """As many words as the corpus has, from sources weighted 1, 2, 3 in turn; 3 epochs at most."""
     return plan_mixture(docs, size, cyclic_weights(SOURCE_WEIGHTS), max_epochs=3)
 
 

@@ -67,12 +67,7 @@ def near_duplicate_classes(
     with Workspace() as work:
         signed = work.store(texts.mapInArrow(partial(_sign, similarity), _SIGNED))
         comparable = signed.where("id IS NOT NULL AND n_shingles > 0")
-        firsts = comparable.groupBy(*_DIGEST).agg(F.min("id").alias("other"), F.count("*").alias("n"))
-        copies = work.store(
-            lookup(comparable.select("id", *_DIGEST), firsts.where("n > 1"), _DIGEST, "inner")
-            .where("id <> other")
-            .drop("n")
-        )
+        copies = work.store(_later_copies(comparable.select("id", *_DIGEST)))
         sets = comparable.join(broadcast_if_small(copies), ["id", *_DIGEST], "left_anti")
 
         shared = shared_keys(sets.select("id", "lists"), _postings, signed.count() * coordinates)
@@ -116,6 +111,13 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
         )
 
 
+def _later_copies(sets: DataFrame) -> DataFrame:
+    """The rows whose set a smaller id has too, with the least such id as ``other``."""
+    groups = sets.groupBy(*_DIGEST).agg(F.min("id").alias("other"), F.max("id").alias("last"))
+    firsts = groups.where("other < last").drop("last")
+    return lookup(sets, firsts, _DIGEST, "inner").where("id <> other")
+
+
 def _postings(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for rows in slices(batches, "lists"):
         keys = np.frombuffer(b"".join(rows["lists"].to_pylist()), np.int64)

@@ -56,7 +56,8 @@ def pack_pieces(
     together = Window.partitionBy(F.coalesce("sequence", -1 - F.col("rank")))
     so_far = together.orderBy("draw", "tie", "rank").rowsBetween(Window.unboundedPreceding, 0)
     placed = F.when(F.col("sequence").isNotNull(), length)
-    return unwrapped(dealt, sequence_id=F.col("sequence"), offset=F.sum(placed).over(so_far) - placed)
+    offset = F.sum(placed).over(so_far) - placed
+    return unwrapped(dealt, sequence_id=F.col("sequence"), offset=offset)
 
 
 def build_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

@@ -47,7 +47,7 @@ def plan_patterns(histogram: np.ndarray, depth: int) -> list[Pattern]:
 
 
 def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The x >= 0 that brings ``matrix @ x`` nearest to ``target``, by Lawson and Hanson's method."""
+    """The x >= 0 that brings ``matrix @ x`` nearest to ``target``, after Lawson and Hanson."""
     solution, active = np.zeros(matrix.shape[1]), np.zeros(0, np.int64)
     tolerance = 1e-9 * np.abs(target @ matrix).max()
     for _ in range(3 * matrix.shape[1]):

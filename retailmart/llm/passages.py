@@ -59,8 +59,8 @@ def remove_repeated_passages(
 
     A byte goes if it lies in a string of ``window`` bytes that a document with a smaller id has
     too. Strings are judged on the input, and repeats within one document do not count. The spans
-    are maximal and end before ``stop``. They may cut a character, so what is kept is binary. No task
-    sorts a bucket of more than ``bucket_suffixes``, which does not affect the result.
+    are maximal and end before ``stop``. They may cut a character, so what is kept is binary. No
+    task sorts a bucket of more than ``bucket_suffixes``, which does not affect the result.
 
     A null text is empty, and one shorter than the window stays whole. Rows with one id remove
     nothing from each other. Rows with a null id take no part and keep all their bytes. Other
@@ -92,7 +92,9 @@ def _listed(texts: DataFrame) -> DataFrame:
     return lookup(hashed, firsts, ["version", "check"]).drop("check")
 
 
-def _shared_stretches(work: Workspace, texts: DataFrame, listed: DataFrame, window: int) -> DataFrame:
+def _shared_stretches(
+    work: Workspace, texts: DataFrame, listed: DataFrame, window: int
+) -> DataFrame:
     """The stretches of first copies whose minimiser, their ``bucket``, another text has too."""
     total = listed.agg(F.sum("stop")).first()[0] or 0
     runs = 2 * total // (window - gram_bytes(window) + 2)

@@ -108,9 +108,9 @@ def fit_quality_classifier(
         .orderBy(*sample_order)
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", text_or_empty().alias("text"), _hashed(metadata).alias("metadata"))
     examples = (
-        texts.join(F.broadcast(sample), "doc_id")
+        docs.select("doc_id", text_or_empty().alias("text"), _hashed(metadata).alias("metadata"))
+        .join(F.broadcast(sample), "doc_id")
         .select(F.xxhash64("doc_id", version()).alias("key"), "quality", "text", "metadata")
         .mapInArrow(_examples, "key long, quality int, indices array<int>, values array<float>")
         .orderBy("key", "quality")
@@ -122,7 +122,8 @@ def fit_quality_classifier(
         Ragged.of_lengths(indices.flatten().to_numpy(), indices.value_lengths().to_numpy()),
         values.flatten().to_numpy(),
     )
-    machine = FactorisationMachine.fit(features, examples["quality"].to_numpy(), _PENALTIES, training)
+    qualities = examples["quality"].to_numpy()
+    machine = FactorisationMachine.fit(features, qualities, _PENALTIES, training)
     return QualityClassifier(machine, tuple(metadata))
 
 

@@ -42,10 +42,8 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFr
     without any sampling, and no task gets more than a few slices of a group.
     """
     slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = F.lit(1)
-    counted = scan(
-        rows, by, order, F.floor(F.col(order[0]) * slices), rank=RunningSum(one), total=GroupSum(one)
-    )
+    one, own_slice = F.lit(1), F.floor(F.col(order[0]) * slices)
+    counted = scan(rows, by, order, own_slice, rank=RunningSum(one), total=GroupSum(one))
     return counted.withColumn("rank", F.col("rank") - 1)
 
 

@@ -14,7 +14,7 @@ _MAX_RUN = 1024
 
 
 class Runs(NamedTuple):
-    """Consecutive windows with one minimiser: their text's ``row``, first ``start`` and ``count``."""
+    """Runs of ``count`` windows with one minimiser, from ``start`` on in the text ``row``."""
 
     minimiser: np.ndarray
     row: np.ndarray
@@ -30,7 +30,7 @@ def gram_bytes(window: int) -> int:
 def minimiser_runs(texts: Ragged, window: int) -> Runs:
     """All windows of ``texts``, in runs that share their minimiser.
 
-    A window's minimiser is the least hash of its shorter substrings, so equal windows have the same.
+    A window's minimiser is the least hash of its shorter substrings, so equal windows share it.
     """
     gram = gram_bytes(window)
     factors = multipliers(gram // 8 + 1)

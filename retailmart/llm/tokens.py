@@ -91,7 +91,8 @@ def token_pieces(
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_file(spark, tokenizer_file).decode())
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    text = F.make_valid_utf8(text_or_empty())
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     schema = StructType.fromDDL(
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
         + (", ids array<int>" if with_ids else "")
@@ -101,7 +102,8 @@ def token_pieces(
         cache = _WordCache(definition.value)
         for rows in slices(batches, "text", _SLICE_BYTES):
             ids = cache.ids_of(rows["text"])
-            ended = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+            values = np.insert(ids.values, ids.offsets[1:], end_id)
+            ended = Ragged.of_lengths(values, ids.lengths + 1)
             yield _cut(rows["doc_id"], ended, max_length).select(schema.names)
 
     return texts.coalesce(_tasks_for(docs)).mapInArrow(tokenise, schema)
