@@ -62,6 +62,8 @@ def _signal_levels(tables: Tables) -> DataFrame:
     usual = materialize(parts.groupBy(*_PRICE_LIST).agg(median))
     price_gap = F.greatest(*(F.abs(F.col(paid) - F.col("usual")) for paid in _PAID))
     deepest = F.max("discount")
+    # Beyond 100% a discount is a typing error, and its levels go by orders of magnitude.
+    discount = F.when(deepest > 1, 1 + F.log10(deepest)).otherwise(deepest)
     return aggregate_texts(
         parts.join(broadcast_if_small(usual), _PRICE_LIST, "left"),
         OPERATION,
@@ -69,7 +71,7 @@ def _signal_levels(tables: Tables) -> DataFrame:
         F.min("started_at").alias("started_at"),
         F.sum("lines").alias("lines"),
         total("net", MONEY).alias("net"),
-        _level(F.when(deepest > 1, 1).otherwise(deepest), _DISCOUNT_STEP).alias("discount"),
+        _level(discount, _DISCOUNT_STEP).alias("discount"),
         _level(F.max(price_gap), _PRICE_STEP).alias("price"),
         _level(F.log2(F.sum("refunded") + 1), 1).alias("refund"),
         F.hour(F.min("started_at")).alias("hour"),

@@ -1,26 +1,26 @@
-"""Product recommendations from what other customers bought next, and from what is popular.
+"""Product recommendations from the tastes that a tenant's customers share.
 
-Each purchase is tied to the customer's few purchases before it, which takes work in proportion
-to the purchases even for a customer who bought everything. The ties give rules "who buys A buys
-B". A product's score for a customer is the mean strength of the rules from their purchases to it,
-plus its share of the tenant's purchases.
+Every purchase is divided among a few tastes. Each pass divides it anew, by how much the customer's
+other purchases and the product's other buyers lean to each taste: a topic model fitted by collapsed
+variational inference (Asuncion et al., 2009). A pass costs work in proportion to the purchases, and
+all of them count. A product's score for a customer is its chance under their mix of tastes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.datasets.rules import sale_lines
 from retailmart.functions.dates import moment, months_before
 from retailmart.functions.text import filled
-from retailmart.operators.frames import materialize, stacked
-from retailmart.operators.grouping import is_crowded
-from retailmart.operators.joins import counted, lookup
+from retailmart.operators.frames import Iteration, materialize
+from retailmart.operators.joins import broadcast_if_small, lookup
 from retailmart.operators.latest import top_per_key
-from retailmart.operators.ordered import GroupSum, Preceding, RunningSum, scan
+from retailmart.operators.ordered import RunningSum, scan
 from retailmart.settings import BUSINESS_DATE, WALK_IN_CUSTOMER
 from retailmart.sources.schemas import PARTY, PRODUCT
 from retailmart.sources.tables import Source, Tables, open_tables
@@ -28,100 +28,106 @@ from retailmart.sources.tables import Source, Tables, open_tables
 # Purchases count up to this date unless told otherwise, which leaves half a year to check on.
 HOLD_OUT_START = months_before(BUSINESS_DATE, 6)
 
-_TIED_PURCHASES = 3
-# Every product starts with this many buyers who bought nothing else, so one buyer proves little.
-_PRIOR_BUYERS = 5
-# Most ties occur once, by chance, and predict nothing.
-_MIN_TIES = 2
-_MIN_STRENGTH = 0.005
-_RULE_WEIGHT = 2.0
+# A customer starts with this part of a purchase in every taste, so that one purchase proves little.
+_PRIOR_PURCHASES = 0.3
+# Every taste also holds this much of the products' plain popularity.
+_PRIOR_POPULARITY = 0.1
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, start: date = HOLD_OUT_START, count: int = 10
+    spark: SparkSession,
+    source: Source,
+    start: date = HOLD_OUT_START,
+    count: int = 10,
+    tastes: int = 8,
+    passes: int = 16,
 ) -> DataFrame:
-    """Each customer's ``count`` best-scoring products among those not bought before ``start``."""
-    lines = _purchase_lines(open_tables(spark, source), start)
-    crowded = is_crowded(lines, PARTY)
-    purchases = materialize(_purchases(lines, crowded))
-    products = materialize(_popularity(purchases))
-    by_rule = lookup(purchases, materialize(_rules(purchases, products)), PRODUCT, "inner").select(
-        *PARTY,
-        F.col("implied").alias("cpros"),
-        "share",
-        (F.col("strength") / F.col("bought")).alias("affinity"),
+    """Each customer's ``count`` best-scoring products among those not bought before ``start``.
+
+    The products scored are the leading ones overall and in the customer's two strongest tastes,
+    as far down each ranking as it takes to be sure of ``count`` that are new to them.
+    """
+    purchases = _fit(_purchases(open_tables(spark, source), start), tastes, passes)
+    rankings = materialize(_rankings(purchases, tastes))
+    leanings = [F.col(f"own{taste}") + _PRIOR_PURCHASES for taste in range(tastes)]
+    by_strength = F.sort_array(
+        F.array(*(F.struct(w.alias("w"), F.lit(n).alias("taste")) for n, w in enumerate(leanings))),
+        asc=False,
     )
-    owned = purchases.select(*PARTY, "cpros", F.lit(True).alias("owned"))
-    offers = stacked([by_rule, _most_popular(purchases, products, count), owned], ragged=True)
-    # With a customer's offers in one task, one shuffle serves both the scoring and the choice.
-    gathered = offers if crowded else offers.repartition(*PARTY)
-    score = F.max("share") + _RULE_WEIGHT * F.coalesce(F.sum("affinity"), F.lit(0.0))
+    consulted = F.array_append(F.slice(by_strength["taste"], 1, 2), tastes)
+    score = sum(leaning * F.col("chances")[taste] for taste, leaning in enumerate(leanings))
     return (
-        gathered.groupBy(*PARTY, "cpros")
+        _totals(purchases, PARTY, "own", tastes)
+        .withColumn("ranking", F.explode(consulted))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("own") + count)))
+        .transform(lookup, rankings, ["tenant", "ranking", "rank"], "inner")
         # Dropping the last digits keeps the order of additions from deciding between equal scores.
-        .agg(F.rint(score * 1e12).alias("score"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
+        .select(*PARTY, "cpros", score.cast("float").alias("score"))
+        .join(purchases, [*PARTY, "cpros"], "left_anti")
+        .dropDuplicates([*PARTY, "cpros"])
         .transform(top_per_key, PARTY, [F.desc("score"), "cpros"], count)
         .select(*PARTY, "place", "cpros")
     )
 
 
-def _purchase_lines(tables: Tables, start: date) -> DataFrame:
+def _purchases(tables: Tables, start: date) -> DataFrame:
     return (
         sale_lines(tables)
         .where(filled("iclis", "cpros") & (F.col("iclis") != WALK_IN_CUSTOMER))
         .where((F.col("qtds") > 0) & (F.col("datas") < moment(start)))
+        .select(*PARTY, "cpros")
+        .distinct()
     )
 
 
-def _purchases(lines: DataFrame, crowded: bool) -> DataFrame:
-    """Each customer's distinct products: their ``turn``, the ones ``before``, and their number."""
-    return scan(
-        lines.groupBy(*PARTY, "cpros").agg(F.min("datas").alias("datas")),
-        by=PARTY,
-        order=["datas", "cpros"],
-        crowded=crowded,
-        before=Preceding(F.col("cpros"), _TIED_PURCHASES),
-        turn=RunningSum(F.lit(1)),
-        bought=GroupSum(F.lit(1)),
+def _fit(purchases: DataFrame, tastes: int, passes: int) -> DataFrame:
+    """``purchases`` with their ``share`` in each taste. Customers start in tastes by chance."""
+    state, first = Iteration(), F.pmod(F.xxhash64(*PARTY), F.lit(tastes))
+    shares = {f"share{taste}": (first == taste).cast("double") for taste in range(tastes)}
+    purchases = state.advance(purchases.withColumns(shares))
+    odds = {
+        name: (F.col(f"own{taste}") - F.col(name) + _PRIOR_PURCHASES)
+        * _chance(taste, tastes, without=F.col(name))
+        for taste, name in enumerate(shares)
+    }
+    together = sum(map(F.col, shares))
+    divided = [(F.col(name) / together).alias(name) for name in shares]
+    for _ in range(passes):
+        purchases = state.advance(
+            lookup(purchases, _totals(purchases, PARTY, "own", tastes), PARTY)
+            .transform(lookup, _product_totals(purchases, tastes), PRODUCT)
+            .withColumns(odds)
+            .select(*PARTY, "cpros", *divided)
+        )
+    return purchases
+
+
+def _totals(purchases: DataFrame, keys: Sequence[str], name: str, tastes: int) -> DataFrame:
+    """Per key, its purchases as ``name``, and those in each taste as ``name0`` and so on."""
+    sums = (F.expr(f"sum(share{taste}) AS {name}{taste}") for taste in range(tastes))
+    return purchases.groupBy(*keys).agg(F.count("*").alias(name), *sums)
+
+
+def _product_totals(purchases: DataFrame, tastes: int) -> DataFrame:
+    of_tenant = broadcast_if_small(_totals(purchases, ["tenant"], "everyone", tastes))
+    return _totals(purchases, PRODUCT, "buyers", tastes).join(of_tenant, "tenant")
+
+
+def _chance(taste: int, tastes: int, without: Column | int = 0) -> Column:
+    """How likely a purchase in one taste is of the product, leaving out ``without`` of its own."""
+    prior = _PRIOR_POPULARITY / tastes
+    buyers = F.col(f"buyers{taste}") - without + prior * F.col("buyers")
+    return buyers / (F.col(f"everyone{taste}") + prior * F.col("everyone"))
+
+
+def _rankings(purchases: DataFrame, tastes: int) -> DataFrame:
+    """Each product's ``rank`` in the ``ranking`` of each taste, and last in that of popularity."""
+    popularity = F.col("buyers") / F.col("everyone")
+    chances = F.array(*(_chance(taste, tastes) for taste in range(tastes)), popularity)
+    entries = (
+        _product_totals(purchases, tastes)
+        .select(*PRODUCT, chances.cast("array<float>").alias("chances"))
+        .select("*", F.posexplode("chances").alias("ranking", "chance"))
     )
-
-
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``buyers``, its ``share`` of the tenant's purchases and its ``rank``."""
-    ranked = scan(
-        counted(purchases.select(*PRODUCT), "buyers"),
-        by=["tenant"],
-        order=[-F.col("buyers"), "cpros"],
-        rank=RunningSum(F.lit(1)),
-        everyone=GroupSum(F.col("buyers")),
-    )
-    return ranked.withColumn("share", F.col("buyers") / F.col("everyone"))
-
-
-def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """The rules from ``cpros`` to ``implied``. One product's have a total strength below 1."""
-    ties = purchases.select("tenant", "cpros", F.explode("before").alias("implied"))
-    both_ways = ties.union(ties.select("tenant", "implied", "cpros"))
-    possible_ties = 2 * _TIED_PURCHASES * (F.col("buyers") + _PRIOR_BUYERS)
-    shares = products.select("tenant", F.col("cpros").alias("implied"), "share")
-    repeated = counted(both_ways, "ties").where(F.col("ties") >= _MIN_TIES)
-    return (
-        lookup(repeated, products.select(*PRODUCT, "buyers"), PRODUCT)
-        .select(*PRODUCT, "implied", (F.col("ties") / possible_ties).alias("strength"))
-        .where(F.col("strength") >= _MIN_STRENGTH)
-        .transform(lookup, shares, ["tenant", "implied"])
-    )
-
-
-def _most_popular(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """For each customer, the top ``count`` products and one more per product that they own.
-
-    At least ``count`` of these are new to them, so no product further down can make their list on
-    popularity alone.
-    """
-    last = F.col("turn") + count
-    ranks = F.sequence(F.when(F.col("turn") == 1, 1).otherwise(last), last)
-    wanted = purchases.select(*PARTY, F.explode(ranks).alias("rank"))
-    ranking = products.select("tenant", "rank", "cpros", "share")
-    return lookup(wanted, ranking, ["tenant", "rank"], "inner").drop("rank")
+    order = [-F.col("chance"), "cpros"]
+    return scan(entries, ["tenant", "ranking"], order, rank=RunningSum(F.lit(1)))

@@ -1,8 +1,8 @@
 """Customer segments: k-means per tenant on recency, frequency and spending.
 
-Customers are first summed into the cells of a fixed grid. A tenant has at most ``GRID_STEPS ** 3``
-cells however many customers it has, so the iterations and restarts run on those, and the
-customers themselves are read only to fill the grid and to be assigned to their nearest centre.
+Customers are first summed into the cells of a grid. The measures are logarithms, so a tenant fills
+few cells however many customers it has. The iterations and restarts run on those, and the customers
+themselves are read only to fill the grid and to be assigned to their nearest centre.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from retailmart.sources.tables import Source, open_tables
 
 MEASURES = ("recency", "frequency", "net")
 
-# Cells are a quarter of a standard deviation wide, out to four deviations either side of the mean.
-GRID_STEPS = 32
+# Cells are a quarter of a standard deviation wide.
 _CELL_WIDTH = 0.25
 _RESTARTS = 10
 _MAX_PASSES = 100
@@ -38,8 +37,9 @@ def customer_segments(
     customers = materialize(customer_activity(open_tables(spark, source), today))
     points = _standardized(customers)
     point, axes = F.col("point"), range(len(MEASURES))
+    cell = F.transform(point, lambda coordinate: F.floor(coordinate / _CELL_WIDTH))
     centres = materialize(
-        points.groupBy("tenant", F.transform(point, _grid_step).alias("cell"))
+        points.groupBy("tenant", cell.alias("cell"))
         .agg(F.count("*").alias("size"), *(F.avg(point[i]).alias(MEASURES[i]) for i in axes))
         .groupBy("tenant")
         .applyInPandas(_k_means(segments), "tenant string, centres array<array<double>>")
@@ -71,11 +71,6 @@ def _standardized(customers: DataFrame) -> DataFrame:
     return customers.join(broadcast_if_small(scales), "tenant").withColumn("point", point)
 
 
-def _grid_step(coordinate: Column) -> Column:
-    step = F.floor(coordinate / _CELL_WIDTH) + GRID_STEPS // 2
-    return F.least(F.greatest(step, F.lit(0)), F.lit(GRID_STEPS - 1))
-
-
 def _k_means(segments: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Weighted k-means++ over one tenant's cells, as a closure that Spark ships whole."""
 
