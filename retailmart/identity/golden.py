@@ -2,7 +2,8 @@
 
 Two parties are one person if the traits that they agree on weigh enough together. Instead of
 scoring pairs, each party gets one key per sufficient combination of traits, and parties with
-a common key are linked. That finds exactly the pairs that would score enough.
+a common key are linked. That finds exactly the pairs that would score enough. Linked parties
+whose tax ids or birth dates conflict are then set apart again, whatever else they share.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from retailmart.functions.text import (
     plain_words,
     tax_id,
 )
-from retailmart.identity.duplicates import MAX_HOLDERS, clusters
+from retailmart.identity.duplicates import clusters
 from retailmart.operators.frames import materialize
 from retailmart.operators.joins import lookup
 from retailmart.settings import NO_DATE
@@ -46,6 +47,10 @@ MATCH_WEIGHT = 7
 _PERSONAL = {"tax_id", "birth_date", "given_name"}
 # The traits for which clerks type a placeholder when the customer gives none.
 _OFTEN_FAKED = ("tax_id", "email", "mobile", "landline", "home")
+# Such a value is a placeholder if more different people hold it than a household has. Holders are
+# different if they differ in name and do not share a birth date; their number does not matter.
+_HOUSEHOLD = 6
+_CLUSTER = ["tenant", "cluster_code"]
 _ADDRESS = ("endes", "nums", "compls", "bairs", "cidas", "estas", "ceps")
 
 
@@ -61,10 +66,6 @@ def golden_party_records(spark: SparkSession, source: Source) -> DataFrame:
     one row. The name comes from the first registration, as misspellings are what cause later ones.
     """
     traits = _traits(open_tables(spark, source))
-
-    def newest(name: str) -> Column:
-        return F.max(F.when(F.col(name).isNotNull(), F.struct("dtalts", name)))[name].alias(name)
-
     registration = F.struct(F.col("dataincs").isNull(), "dataincs", "iclis", "rclis")
     contacts = ("tax_id", "birth_date", "email", "mobile", "landline")
     return (
@@ -72,7 +73,7 @@ def golden_party_records(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("tenant", "person_code", "members")
         .agg(
             F.min(F.when(filled("rclis"), registration))["rclis"].alias("name"),
-            *map(newest, contacts),
+            *map(_newest, contacts),
             F.min("dataincs").alias("first_registered"),
             F.bool_or(F.col("inativas").eqNullSafe(0)).alias("active"),
             F.max(F.struct(filled("endes"), "dtalts", *_ADDRESS)).alias("address"),
@@ -109,12 +110,17 @@ def _traits(tables: Tables) -> DataFrame:
     kept = ("tenant", "iclis", "rclis", "dataincs", "dtalts", "inativas", *_ADDRESS)
     versions = tables["parties"].where(filled("iclis")).withColumns(traits)
     parties = materialize(versions.select(*kept, *traits))
+    # A name alone, without a birth date or tax id, does not show that two codes are one person.
+    unconfirmed = F.when(F.col("birth_date").isNull() & F.col("tax_id").isNull(), F.col("iclis"))
     placeholders = materialize(
-        parties.unpivot(PARTY, list(_OFTEN_FAKED), "trait", "value")
-        .dropna()
+        parties.withColumn("name", F.concat_ws(" ", "given_name", "surnames", unconfirmed))
+        .unpivot([*PARTY, "name", "birth_date"], list(_OFTEN_FAKED), "trait", "value")
+        .dropna(subset=["value"])
+        .groupBy("tenant", "trait", "value", "name")
+        .agg(F.min("birth_date").cast("string").alias("born"))
         .groupBy("tenant", "trait", "value")
-        .agg(F.count_distinct("iclis").alias("holders"))
-        .where(F.col("holders") > MAX_HOLDERS)
+        .agg(F.count_distinct(F.coalesce("born", "name")).alias("holders"))
+        .where(F.col("holders") > _HOUSEHOLD)
     )
     for trait in _OFTEN_FAKED:
         faked = placeholders.where(F.col("trait") == trait).withColumnRenamed("value", trait)
@@ -134,5 +140,42 @@ def _people(traits: DataFrame) -> DataFrame:
 
     rules = enumerate(sufficient_combinations(TRAIT_WEIGHTS, MATCH_WEIGHT))
     keys = F.explode(F.array(*(match_key(number, names) for number, names in rules)))
-    people = clusters(traits, traits.select("tenant", "iclis", keys.alias("clue")))
-    return people.withColumnRenamed("cluster_code", "person_code")
+    linked = materialize(clusters(traits, traits.select("tenant", "iclis", keys.alias("clue"))))
+    alone = F.col("members") == 1
+    compared = (
+        lookup(traits, linked.where(~alone), PARTY, "inner")
+        .groupBy(*_CLUSTER, "iclis")
+        .agg(_newest("tax_id"), _newest("birth_date"))
+    )
+    singles = linked.where(alone).withColumnRenamed("cluster_code", "person_code")
+    return singles.unionByName(_set_apart(materialize(compared)))
+
+
+def _newest(name: str) -> Column:
+    return F.max(F.when(F.col(name).isNotNull(), F.struct("dtalts", name)))[name].alias(name)
+
+
+def _set_apart(codes: DataFrame) -> DataFrame:
+    """Divide each cluster into the people that its tax ids and birth dates show.
+
+    A code that lacks one of the two takes it from the codes that share its other, or from the whole
+    cluster, if those agree. A code that could be either of two people joins neither.
+    """
+
+    def completed(rows: DataFrame, trait: str, keys: list[str]) -> DataFrame:
+        agreed = F.when(F.min(trait) == F.max(trait), F.min(trait)).alias("agreed")
+        filled_in = lookup(rows, codes.groupBy(*keys).agg(agreed), keys)
+        return filled_in.withColumn(trait, F.coalesce(trait, "agreed")).drop("agreed")
+
+    person = F.to_json(F.struct("cluster_code", "tax_id", "birth_date")).alias("person")
+    people = materialize(
+        codes.transform(completed, "tax_id", [*_CLUSTER, "birth_date"])
+        .transform(completed, "birth_date", [*_CLUSTER, "tax_id"])
+        .transform(completed, "tax_id", _CLUSTER)
+        .transform(completed, "birth_date", _CLUSTER)
+        .select(*PARTY, person)
+    )
+    names = people.groupBy("tenant", "person").agg(
+        F.min("iclis").alias("person_code"), F.count("*").alias("members")
+    )
+    return lookup(people, names, ["tenant", "person"]).drop("person")

@@ -1,8 +1,6 @@
 """Who counts as one person. All names, tax ids, numbers and addresses here are made up."""
 
-import random
 from datetime import date
-from itertools import combinations
 
 from retailmart.identity import golden
 from retailmart.identity.duplicates import party_identity_clusters, similar_party_names
@@ -70,30 +68,47 @@ def test_placeholders_are_no_evidence(spark, tables):
     assert groups(golden.party_crosswalk(spark, tables(parties=parties)), "person_code") == []
 
 
-def test_people_are_those_that_scoring_every_pair_would_give(spark, tables):
-    chance = random.Random(10)
-    traits = [{name: chance.randrange(10, 45) for name in golden.TRAIT_WEIGHTS} for _ in range(90)]
+def test_hand_labelled_people(spark, tables):
+    names = ("rclis", "cpfs", "nascs", "faxs", "emails", "ceps")
+    people = {
+        "mother": [
+            ("Ana Lima", "901.1", "1950-01-01", None, None, "10"),
+            ("ANA LIMA", None, "1950-01-01", "555-1", None, "10"),
+            ("Aan Lima", "9011", None, None, None, None),
+        ],
+        "daughter": [
+            ("Ana Lima", "902.2", "1985-06-06", None, None, "10"),
+            ("Ana Lima Prado", "9022", None, "555-2", None, "20"),
+        ],
+        "either": [("Ana Lima", None, None, None, None, "10")],
+        "mover": [
+            ("Rui Reis", None, "1970-02-02", "555-3", "rui@mail.example", "30"),
+            ("Ruy Reis", None, "1970-02-02", None, "RUI@mail.example", "40"),
+            ("Rui Ries", "903.3", None, "5553", None, "50"),
+        ],
+        "namesake": [("Rui Reis", None, None, None, None, "60")],
+        "twin": [("Eva Dias", "904.4", "2000-03-03", "555-4", None, "70")],
+        "other twin": [("Lia Dias", "905.5", "2000-03-03", "555-4", None, "70")],
+        "on her tax id": [("Leo Dias", "904.4", "1998-04-04", None, None, "70")],
+    }
+    codes = {who: [f"{who} {n}".upper() for n in range(len(rows))] for who, rows in people.items()}
     parties = [
-        {
-            "iclis": f"{number:02}",
-            "cpfs": f"9.{own['tax_id']}",
-            "emails": f"{own['email']}@mail.example",
-            "faxs": str(own["mobile"]),
-            "nascs": f"19{own['birth_date']}-02-03",
-            "rclis": f"G{own['given_name']} S{own['surnames']}",
-            "tel1s": str(own["landline"]),
-            "ceps": "1",
-            "nums": str(own["home"]),
-        }
-        for number, own in enumerate(traits)
+        dict(zip(names, row), iclis=code, nums="1")
+        for who in people
+        for code, row in zip(codes[who], people[who])
     ]
-    people = {number: {f"{number:02}"} for number in range(len(traits))}
-    for one, other in combinations(range(len(traits)), 2):
-        agreed = {name for name in traits[one] if traits[one][name] == traits[other][name]}
-        weight = sum(golden.TRAIT_WEIGHTS[name] for name in agreed)
-        if weight >= golden.MATCH_WEIGHT and agreed & {"tax_id", "birth_date", "given_name"}:
-            merged = people[one] | people[other]
-            people |= {int(code): merged for code in merged}
-    expected = sorted(map(list, {tuple(sorted(one)) for one in people.values() if len(one) > 1}))
-    assert len(expected) > 5
-    assert groups(golden.party_crosswalk(spark, tables(parties=parties)), "person_code") == expected
+    found = groups(golden.party_crosswalk(spark, tables(parties=parties)), "person_code")
+    assert found == sorted(own for own in codes.values() if len(own) > 1)
+
+
+def test_any_number_of_registrations_gives_one_full_record(spark, tables):
+    person = {"cpfs": "12", "emails": "ana@mail.example", "nascs": "1980-05-06"}
+    parties = [
+        {"tenant": tenant, "iclis": str(code), "rclis": "Ana Lima" + "a" * (code % 20), **person}
+        for tenant, registrations in {"A": 11, "B": 1000}.items()
+        for code in range(registrations)
+    ]
+    records = golden.golden_party_records(spark, tables(parties=parties))
+    assert values(records, "members", "tax_id", "email") == bag(
+        (11, "12", "ana@mail.example"), (1000, "12", "ana@mail.example")
+    )
