@@ -12,7 +12,7 @@ from retailmart.functions.amounts import VALUE, in_local_money, total, value_of
 from retailmart.functions.dates import day_of, moment, month_of
 from retailmart.operators.joins import lookup
 from retailmart.operators.latest import greatest_per_key
-from retailmart.operators.timeline import as_of_join, carry_forward
+from retailmart.operators.timeline import carry_forward, join_in_force
 from retailmart.settings import BUSINESS_DATE, LOOKBACK_DAYS
 from retailmart.sources.schemas import CURRENCY, PRODUCT
 from retailmart.sources.tables import Source, open_tables
@@ -57,21 +57,20 @@ def convert_currency_as_of(spark: SparkSession, source: Source) -> DataFrame:
     sales = (
         sale_lines(tables)
         .dropna(subset=["datas"])
-        .groupBy(*PRODUCT, "datas")
-        .agg(F.sum("qtds").alias("quantity"), F.count("*").alias("lines"))
+        .select(*PRODUCT, "datas", "qtds")
         .transform(lookup, costs.withColumnRenamed("moecusfs", "cmoes"), PRODUCT, "inner")
     )
 
     def cost_at(rate: str) -> Column:
-        return total(value_of(F.col("quantity"), in_local_money("pcuss", rate)), VALUE)
+        return total(value_of(F.col("qtds"), in_local_money("pcuss", rate)), VALUE)
 
     return (
-        as_of_join(sales, quotes, CURRENCY, "datas", "quoted_at")
+        join_in_force(sales, quotes, CURRENCY, "datas", "quoted_at")
         .transform(lookup, current.select(*CURRENCY, F.col("valos").alias("rate_now")), CURRENCY)
         .groupBy(*PRODUCT, month_of("datas").alias("month_start"))
         .agg(
             cost_at("valos").alias("cost_then"),
             cost_at("rate_now").alias("cost_now"),
-            F.sum(F.nvl2("valos", F.lit(0), "lines")).alias("unquoted_lines"),
+            F.count_if(F.col("valos").isNull()).alias("unquoted_lines"),
         )
     )

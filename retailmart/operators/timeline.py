@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.functions.dates import month_of
+from retailmart.functions.dates import moment, month_of
+from retailmart.operators.frames import materialize
 from retailmart.operators.grouping import window_per
 from retailmart.operators.joins import lookup
-from retailmart.operators.ordered import RunningMax, scan
+from retailmart.operators.latest import greatest_per_key
+from retailmart.operators.ordered import Following, RunningMax, scan
 
 
 def as_of_join(
@@ -43,6 +45,49 @@ def as_of_join(
     return matched.where(is_row).select(*rows.columns, "_match.*")
 
 
+def join_in_force(
+    rows: DataFrame, events: DataFrame, on: Sequence[str], row_time: str, event_time: str
+) -> DataFrame:
+    """Like ``as_of_join``, for events that are far fewer than the rows, which are never sorted.
+
+    Each event holds until its key's next one. Time is cut into buckets as long as the key's average
+    gap, and the bucket is part of the join key, so a row is compared only with the events around it
+    and a busy key spreads over many tasks.
+    """
+    details = [name for name in events.columns if name not in (*on, event_time)]
+    start, end = F.col("_start"), F.col("_end")
+
+    def micros(time: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", moment(date(1970, 1, 1)), F.col(time))
+
+    def bucket(time: Column) -> Column:
+        """All times after a key's last event share that event's bucket."""
+        return F.floor((F.least(time, F.col("_last")) - F.col("_first")) / F.col("_width"))
+
+    winners = greatest_per_key(events.dropna(subset=[*on, event_time]), [*on, event_time], details)
+    timed = winners.withColumn("_start", micros(event_time))
+    spans = scan(timed, on, ["_start"], _end=Following(start))
+    scales = materialize(
+        timed.groupBy(*on).agg(
+            F.min(start).alias("_first"),
+            F.max(start).alias("_last"),
+            ((F.max(start) - F.min(start)) / F.count("*") + 1).alias("_width"),
+        )
+    )
+    buckets = F.explode(F.sequence(bucket(start), bucket(end))).alias("_bucket")
+    in_force = materialize(lookup(spans, scales, on).select(*spans.columns, buckets))
+    keys = {name: f"_own{name}" for name in (*on, "_bucket")}
+    time = micros(row_time)
+    matches = [F.col(name) == F.col(own) for name, own in keys.items()]
+    holds = (start <= time) & (end.isNull() | (time < end))
+    return (
+        lookup(rows, scales, on)
+        .withColumn("_bucket", bucket(time))
+        .join(in_force.withColumnsRenamed(keys), [*matches, holds], "left")
+        .select(*rows.columns, event_time, *details)
+    )
+
+
 def sum_over_periods(
     periods: DataFrame, daily: DataFrame, on: Sequence[str], day: str, amount: str
 ) -> DataFrame:
