@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from retailmart.datasets.dataset import Dataset, Guard
-from retailmart.datasets.rules import is_sale_type, reportable_groups, sale_lines
+from retailmart.datasets.rules import is_sale_type, reportable_groups
 from retailmart.functions.amounts import overflows
 from retailmart.functions.dates import day_of
 from retailmart.functions.text import ticket_id
-from retailmart.operators.grouping import aggregate_in_order, is_crowded
-from retailmart.operators.joins import broadcast_if_small, counted, lookup, narrowed, weight
+from retailmart.operators.frames import materialize
+from retailmart.operators.grouping import SAMPLE_SHARE, aggregate_in_order, has_hot_key
+from retailmart.operators.joins import broadcast_if_small, counted, is_small, lookup, weight
 from retailmart.sources.schemas import OPERATION, PARTY, STORE
 from retailmart.sources.tables import Source, Tables
 
@@ -59,7 +60,7 @@ def build_sales(tables: Tables) -> DataFrame:
 
 def has_crowded_items(tables: Tables) -> bool:
     """Whether one item may have too many lines for a task. They share their time and number."""
-    return is_crowded(tables["movements"], ["datas", "numes"])
+    return has_hot_key(tables.summary(_probe).where(F.col("sampled_item").isNotNull()))
 
 
 def item_totals(items: DataFrame, order: Sequence[Column | str], crowded: bool = True) -> DataFrame:
@@ -77,7 +78,7 @@ def sale_items(tables: Tables) -> DataFrame:
     groups = counted(reportable_groups(tables).select("tenant", "ggrus"), "groups")
     stores = tables["companies"].select("tenant", "cemps", "class").toDF(*STORE, "store_class")
     parties = tables["parties"].select(*PARTY, "rclis").toDF(*_SELLER, "seller_name")
-    sellers = narrowed(parties, tables["movements"], _SELLER)
+    sellers = parties if is_small(parties) else _only_sellers(parties, tables)
     listed = tables.code_list("campaign", "codevents")
     campaigns = listed.select(*_CAMPAIGN, F.col("descs").alias("campaign_name"))
     return (
@@ -133,8 +134,29 @@ def has_oversized_amount() -> Column:
     return reduce(or_, (overflows(name, LINE_AMOUNT) for name in ROUNDED_AMOUNTS))
 
 
-OVERSIZED_AMOUNTS = Guard(
-    lambda tables: sale_lines(tables).where(has_oversized_amount()),
-    "A sale line holds an amount of 10,000,000 or more",
-)
+def _probe(tables: Tables) -> DataFrame:
+    """All that must be known about the movements before they are summed, from a single pass.
+
+    It counts each seller's lines, with those of a sample apart by item, and those that hold an
+    oversized amount apart by major group.
+    """
+    sampled_item = F.when(F.rand(seed=0) < SAMPLE_SHARE, F.xxhash64("datas", "numes"))
+    oversized_in = F.when(is_sale_type() & has_oversized_amount(), F.col("ggrus"))
+    marks = {"sampled_item": sampled_item, "oversized_in": oversized_in}
+    return tables["movements"].withColumns(marks).groupBy(*_SELLER, *marks).count()
+
+
+def _only_sellers(parties: DataFrame, tables: Tables) -> DataFrame:
+    """The few parties that sell. Stored, they have a true size by which they are broadcast."""
+    seen = tables.summary(_probe).select(*_SELLER)
+    used = seen if is_small(seen) else materialize(seen.distinct())
+    return materialize(lookup(parties, broadcast_if_small(used), _SELLER, "left_semi"))
+
+
+def _oversized_sales(tables: Tables) -> DataFrame:
+    groups = broadcast_if_small(reportable_groups(tables, "oversized_in"))
+    return tables.summary(_probe).join(groups, ["tenant", "oversized_in"], "left_semi")
+
+
+OVERSIZED_AMOUNTS = Guard(_oversized_sales, "A sale line holds an amount of 10,000,000 or more")
 SALES = Dataset("sales", "movements", build_sales, OVERSIZED_AMOUNTS)

@@ -18,8 +18,12 @@ def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
 
     It reads only the key columns. Use it to choose between plans that give the same result.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    return has_hot_key(rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count())
+
+
+def has_hot_key(sizes: DataFrame) -> bool:
+    """``is_crowded``, from the ``count`` of each key in ``SAMPLE_SHARE`` of the rows."""
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest, sampled = sizes.agg(F.max("count"), F.sum("count")).first()
     return bool(sampled) and largest > max(_MIN_SAMPLED, sampled * min(1 / tasks, _MAX_SHARE))
 

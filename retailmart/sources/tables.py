@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailmart.operators.frames import materialize
 from retailmart.sources.schemas import CODE, COLUMNS, TEXT, schema_of
 from retailmart.storage import child
 
@@ -25,6 +26,7 @@ class Tables:
         self._read = read
         self._stored: dict[str, DataFrame] = {}
         self._conformed: dict[str, DataFrame] = {}
+        self._summaries: dict[Callable[[Tables], DataFrame], DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._conformed:
@@ -37,6 +39,12 @@ class Tables:
             self._stored[table] = self._read(table)
         return self._stored[table]
 
+    def summary(self, compute: Callable[[Tables], DataFrame]) -> DataFrame:
+        """Facts per tenant, stored once as an intermediate for these tables and parts of them."""
+        if compute not in self._summaries:
+            self._summaries[compute] = materialize(compute(self))
+        return self._summaries[compute]
+
     def code_list(self, kind: str, key: str) -> DataFrame:
         """The code list of one kind, with its code column named ``key``."""
         codes = self["code_lists"].where(F.col("kind") == kind)
@@ -59,7 +67,9 @@ class Tables:
         return Tables(self.spark, read)
 
     def _filtered(self, condition: Column) -> Tables:
-        return Tables(self.spark, lambda name: self.stored(name).where(condition))
+        part = Tables(self.spark, lambda name: self.stored(name).where(condition))
+        part._summaries = {key: rows.where(condition) for key, rows in [*self._summaries.items()]}
+        return part
 
 
 Source = str | Tables
