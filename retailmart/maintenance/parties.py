@@ -13,7 +13,7 @@ from retailmart.functions.text import filled
 from retailmart.operators.grouping import aggregate_texts, is_crowded
 from retailmart.operators.latest import greatest_per_key
 from retailmart.operators.ordered import Following, Preceding, RunningSum, scan
-from retailmart.sinks.partitioned import PartitionedTable, by_hash
+from retailmart.sinks.partitioned import PartitionedTable, by_hash, within_tenant
 from retailmart.sources.schemas import PARTY, schema_of
 from retailmart.sources.tables import Source, Tables
 
@@ -23,15 +23,15 @@ TRACKED = ["rclis", "contavens", "endes", "inativas"]
 class ContactTable:
     """A stored table with the newest version of each party, fed with conformed ``parties`` rows.
 
-    ``action`` tells a row's fate since the first load: ``kept``, ``updated`` or ``inserted``.
+    ``action`` tells a row's fate since the first load: ``kept``, ``updated`` or ``inserted``. Each
+    tenant's codes are hashed into ``partitions`` of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partitions: int = 16) -> None:
         source = schema_of("parties")
         schema = StructType([source[name] for name in (*PARTY, *TRACKED, "dtalts")])
-        self._table = PartitionedTable(
-            spark, folder, schema.add("action", "string"), by_hash(PARTY, partitions)
-        )
+        partition = within_tenant(by_hash(["iclis"], partitions))
+        self._table = PartitionedTable(spark, folder, schema.add("action", "string"), partition)
 
     def read(self) -> DataFrame:
         """One row per tenant and code."""
@@ -45,11 +45,11 @@ class ContactTable:
         """Create the table."""
         if self.is_loaded():
             raise FileExistsError(f"{self._table.path} is loaded already; merge into it instead")
-        self._table.merge(_versions(parties).withColumn("action", F.lit("kept")), _newest)
+        self._table.merge(_versions(parties).withColumn("action", F.lit("kept")), PARTY, _newest)
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert ``changes``. An older version never replaces a newer one; nothing is deleted."""
-        self._table.merge(_versions(changes), _newest)
+        self._table.merge(_versions(changes), PARTY, _newest)
 
 
 def _versions(parties: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from retailmart.functions.dates import day_of, moment
 from retailmart.operators.compare import keyed_diff
 from retailmart.operators.joins import narrowed
 from retailmart.settings import LOOKBACK_DAYS
-from retailmart.sinks.partitioned import PartitionedTable, by_month
+from retailmart.sinks.partitioned import PartitionedTable, by_month, within_tenant
 from retailmart.sources.schemas import OPERATION
 from retailmart.sources.tables import Source, Tables, open_tables
 
@@ -29,38 +31,42 @@ class SalesStore:
     """The sales dataset in a folder, to which batches of movements are applied in posting order.
 
     It stores the exact sums behind each row, so that a late line joins its group and quantities
-    are truncated only on reading. A batch rewrites just the months that its lines are dated in,
-    and commits them together with its progress. ``source`` supplies the lookup tables.
+    are truncated only on reading. A batch rewrites just the tenants' months that its lines are
+    dated in, and commits them together with its progress. ``source`` supplies the lookup tables.
     """
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         self._tables = open_tables(spark, source)
         schema = item_totals(sale_items(self._tables.only([])), ["datas"]).schema
-        self._items = PartitionedTable(spark, folder, schema, by_month("datas"))
+        self._items = PartitionedTable(spark, folder, schema, within_tenant(by_month("datas")))
 
     def read(self) -> DataFrame:
         """The sales dataset of every tenant that has not failed."""
         return present_sales(self._items.read().where(~F.col("tenant").isin(self.failed_tenants())))
 
-    def applied_through(self) -> datetime | None:
-        """The latest ``posted_at`` that has been applied."""
-        noted = self._items.last_commit().notes.get("applied_through")
-        return noted and datetime.fromisoformat(noted)
+    def applied_through(self) -> dict[str, datetime]:
+        """The latest ``posted_at`` that has been applied for each tenant."""
+        marks = self._items.last_commit().notes.get("applied_through", {})
+        return {tenant: datetime.fromisoformat(mark) for tenant, mark in marks.items()}
 
     def failed_tenants(self) -> list[str]:
         """The tenants that have posted a line which the dataset cannot hold."""
         return sorted(self._errors())
 
     def apply(self, movements: DataFrame) -> None:
-        """Apply the movements posted since the last batch; earlier ones are ignored.
+        """Apply each tenant's movements posted since its last batch; earlier ones are ignored.
 
-        So repeating a batch changes nothing, and passing the whole table catches up with it. Lines
-        with the same ``posted_at`` must come in the same batch.
+        So repeating a batch changes nothing, and passing the whole table catches up with it, also
+        for a tenant that lands later than the others. A tenant's lines with the same ``posted_at``
+        must come in the same batch.
         """
         applied = self.applied_through()
-        batch = movements.where(F.col("posted_at") > moment(applied)) if applied else movements
-        (through,) = batch.agg(F.max("posted_at")).first()
-        if through is None:
+        tenant, posted_at = F.col("tenant"), F.col("posted_at")
+        # Plain comparisons, by which the scan skips the files that were applied already.
+        since_mark = ((tenant == name) & (posted_at > moment(applied[name])) for name in applied)
+        batch = movements.where(reduce(or_, since_mark, ~tenant.isin(list(applied))))
+        through = dict(batch.groupBy(tenant).agg(F.max(posted_at)).collect())
+        if not through:
             return
         tables = self._tables.replacing(movements=batch)
         errors = OVERSIZED_AMOUNTS.failures(tables) | self._errors()
@@ -71,9 +77,10 @@ class SalesStore:
             items = stored.unionByName(sale_items(_with_own_headers(tables)))
         else:
             items = sale_items(tables)
-        # In the order of time each task writes to few months, so no shuffle by month is needed.
-        totals = item_totals(items, ["datas"], has_crowded_items(tables))
-        self._items.replace(totals, months, applied_through=through.isoformat(), errors=errors)
+        # In this order each task writes to few partitions, so no shuffle by partition is needed.
+        totals = item_totals(items, ["tenant", "datas"], has_crowded_items(tables))
+        marks = {name: mark.isoformat() for name, mark in (applied | through).items()}
+        self._items.replace(totals, months, applied_through=marks, errors=errors)
 
     def _errors(self) -> dict[str, str]:
         return self._items.last_commit().notes.get("errors", {})

@@ -1,6 +1,6 @@
 """Parquet tables that are kept current by rewriting only the partitions that a change touches.
 
-Each partition has two folders, ``part=N/side=0`` and ``side=1``. A change is written to the sides
+Each partition has two folders, ``part=P/side=0`` and ``side=1``. A change is written to the sides
 not in use and takes effect when a small commit file names them. Readers see the old rows until
 then, and a stop at any point leaves the old table or the new one. There is one writer at a time.
 """
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from retailmart import storage
 from retailmart.operators.frames import from_records
+from retailmart.operators.joins import broadcast_if_small
+from retailmart.sinks.snapshots import partition_path
 
 # Reduces stored rows and their changes to the new rows. It leaves no partition empty.
 Combine = Callable[[DataFrame], DataFrame]
@@ -34,12 +36,17 @@ def by_hash(keys: Sequence[str], partitions: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(partitions))
 
 
+def within_tenant(partition: Column) -> Column:
+    """``partition`` for each tenant apart, so that one's change rewrites no other's files."""
+    return F.concat_ws("-", "tenant", partition)
+
+
 @dataclass(frozen=True)
 class Commit:
     """A state of a table: the side in use of each partition, and the writer's own notes."""
 
     number: int = 0
-    sides: Mapping[int, int] = field(default_factory=dict)
+    sides: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
@@ -49,19 +56,17 @@ class Commit:
         for path in (cls._file(table, 0), cls._file(table, 1)):
             if storage.exists(spark, path):
                 with suppress(json.JSONDecodeError):
-                    stored = json.loads(storage.read_file(spark, path))
-                    sides = {int(part): side for part, side in stored["sides"].items()}
-                    found.append(cls(stored["number"], sides, stored["notes"]))
+                    found.append(cls(**json.loads(storage.read_file(spark, path))))
         return max(found, key=lambda commit: commit.number)
 
     def store(self, spark: SparkSession, table: str) -> None:
         """Make this the table's state. Two files take turns, so the one before stays intact."""
         storage.write_file(spark, self._file(table, self.number), json.dumps(asdict(self)).encode())
 
-    def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
+    def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the rows of some partitions, or of all."""
         return [
-            f"{table}/part={part}/side={side}"
+            partition_path(table, part=part, side=str(side))
             for part, side in self.sides.items()
             if partitions is None or part in partitions
         ]
@@ -81,7 +86,7 @@ def read_committed(spark: SparkSession, table: str) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """A stored table whose rows lie in the partition that the integer ``partition`` names."""
+    """A stored table whose rows lie in the partition that ``partition`` names."""
 
     spark: SparkSession
     path: str
@@ -92,28 +97,38 @@ class PartitionedTable:
         """The current state; its number is 0 if the table was never written."""
         return Commit.load(self.spark, self.path)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions or of all. A table that was never written is empty."""
         folders = self.last_commit().folders(self.path, partitions)
         if not folders:
             return from_records(self.spark, [], self.schema.toNullable())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        return [part for (part,) in rows.select(self.partition).distinct().collect()]
+        return [str(part) for (part,) in rows.select(self.partition).distinct().collect()]
 
-    def merge(self, changes: DataFrame, combine: Combine, **notes: Any) -> None:
-        """Combine ``changes``, which are read twice, with the stored rows of their partitions.
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Combine, **notes: Any
+    ) -> None:
+        """Combine ``changes``, which are read repeatedly, with the stored rows of their ``keys``.
 
-        Rebalancing splits a large partition among tasks and gives a small one a single file.
+        The other rows of the partitions that they touch are passed through without regrouping.
+        Rebalancing splits a large partition's changes among tasks and gives a small one's one file.
         """
         touched = self.partitions_of(changes)
-        rows = combine(self.read(touched).unionByName(changes, allowMissingColumns=True))
+        stored = self.read(touched)
+        # Hashes match null keys too, and a stray match only sends a row the longer way.
+        changed = broadcast_if_small(changes.select(F.xxhash64(*keys).alias("_changed")).distinct())
+        affected, others = (
+            stored.join(changed, F.xxhash64(*keys) == F.col("_changed"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        rows = combine(affected.unionByName(changes, allowMissingColumns=True))
         balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        self.replace(balanced, touched, **notes)
+        self.replace(others.unionByName(balanced.select(*others.columns)), touched, **notes)
 
-    def replace(self, rows: DataFrame, partitions: Collection[int], **notes: Any) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
         """Make ``rows`` the content of ``partitions``, and store ``notes`` in the same step.
 
         ``partitions`` must be exactly those that ``rows`` belong in.
@@ -123,7 +138,7 @@ class PartitionedTable:
         if sides:
             side = F.col("part").isin([part for part in sides if sides[part]]).cast("int")
             (
-                rows.select(*self.schema.names, self.partition.alias("part"))
+                rows.select(*self.schema.names, self.partition.cast("string").alias("part"))
                 .withColumn("side", side)
                 .write.partitionBy("part", "side")
                 .option("partitionOverwriteMode", "dynamic")

@@ -118,12 +118,13 @@ def appending(rows: DataFrame, output: str, name: str) -> StreamJob:
 def upserting(
     rows: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
     combine: Combine,
     partition: Column,
     output: str,
     name: str,
 ) -> StreamJob:
-    """Keep a table of totals current: ``summarize`` each batch and ``combine`` it with the table.
+    """Keep a table of totals current: ``summarize`` each batch and ``combine`` it by its ``keys``.
 
     Totals that any late row may change can never be evicted from a state store, so the table is
     the only state. It commits a batch's number with its rows, and a replayed batch is skipped.
@@ -139,7 +140,7 @@ def upserting(
         # Even a skipped batch is read to its end, for the sake of any state further upstream.
         with transient(summarize(batch), spark) as changes:
             if number > last["batch"]:
-                table.merge(changes, combine, stream=stream, batch=number)
+                table.merge(changes, keys, combine, stream=stream, batch=number)
 
     return StreamJob(spark, checkpointed(rows, output, name).foreachBatch(apply), table.read)
 

@@ -22,7 +22,7 @@ def current_rates(spark: SparkSession, source: Source, inbox: str, output: str)
         .select(*CURRENCY, "datas", rate.alias("low_rate"), rate.alias("high_rate"))
     )
     partition = by_hash(CURRENCY, _PARTITIONS)
-    return upserting(quotes, _newest, _newest, partition, output, "current_rates")
+    return upserting(quotes, _newest, CURRENCY, _newest, partition, output, "current_rates")
 
 
 def _newest(rates: DataFrame) -> DataFrame:

@@ -4,35 +4,35 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.monitoring.runs import FINAL_STATUSES, succeeded
-from retailmart.sinks.partitioned import by_hash
+from retailmart.sinks.partitioned import by_month
 from retailmart.sources.tables import Source
 from retailmart.streaming.jobs import StreamJob, first_of_each, upserting, with_streams
 
 
 def run_progress(
-    spark: SparkSession,
-    source: Source,
-    inbox: str,
-    output: str,
-    patience_minutes: int = 60,
-    partitions: int = 16,
+    spark: SparkSession, source: Source, inbox: str, output: str, patience_minutes: int = 60
 ) -> StreamJob:
     """Keep each run's status and step counts. Reading the table also tells which runs stalled.
 
     A run stalls by staying silent while others go on, so no entry of its own could update a flag.
+    Progress is stored by month, so new runs leave old ones alone, and is added up on reading.
     """
     entries = (
         with_streams(spark, source, inbox, "run_log")["run_log"]
         .select("entry_id", "run_id", "logged_at", "kind", "status")
         .transform(first_of_each, ["entry_id"])
     )
-    partition = by_hash(["run_id"], partitions)
-    job = upserting(entries, _summarize, _combine, partition, output, "run_progress")
-    return replace(job, read=lambda: _with_stalled(job.read().drop("status_at"), patience_minutes))
+    month = by_month("last_seen")
+    job = upserting(entries, _summarize, ["run_id"], _per_month, month, output, "run_progress")
+
+    def read() -> DataFrame:
+        return _with_stalled(_combine(job.read()).drop("status_at"), patience_minutes)
+
+    return replace(job, read=read)
 
 
 def _summarize(entries: DataFrame) -> DataFrame:
@@ -43,11 +43,15 @@ def _summarize(entries: DataFrame) -> DataFrame:
         "steps_failed": (~is_job & ~succeeded()).cast("long"),
         "last_seen": F.col("logged_at"),
     }
-    return _combine(entries.withColumns(own_progress))
+    return _per_month(entries.withColumns(own_progress))
+
+
+def _per_month(progress: DataFrame) -> DataFrame:
+    return _combine(progress, by_month("last_seen").alias("month")).drop("month")
 
 
-def _combine(progress: DataFrame) -> DataFrame:
-    return progress.groupBy("run_id").agg(
+def _combine(progress: DataFrame, *within: Column) -> DataFrame:
+    return progress.groupBy("run_id", *within).agg(
         F.max_by("status", "status_at").alias("status"),
         F.max("status_at").alias("status_at"),
         F.sum("steps_done").alias("steps_done"),

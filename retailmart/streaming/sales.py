@@ -15,11 +15,12 @@ from retailmart.functions.text import filled
 from retailmart.operators.frames import materialize
 from retailmart.operators.grouping import aggregate_texts, window_per
 from retailmart.operators.joins import lookup
-from retailmart.sinks.partitioned import by_month
+from retailmart.sinks.partitioned import by_month, within_tenant
 from retailmart.sources.schemas import OPERATION, STORE
 from retailmart.sources.tables import Source
 from retailmart.streaming.jobs import StreamJob, appending, first_of_each, upserting, with_streams
 
+_STORE_DAY = [*STORE, "sale_date"]
 _VISITOR = ["tenant", "emps", "iclis"]
 _VISIT_GAP = "INTERVAL 1 HOUR"
 
@@ -61,11 +62,12 @@ def daily_sales(spark: SparkSession, source: Source, inbox: str, output: str) ->
             F.when(is_late, F.col("totas")).alias("late_net"),
         )
     )
-    return upserting(lines, _per_day, _per_day, by_month("sale_date"), output, "daily_sales")
+    month = by_month("sale_date")
+    return upserting(lines, _per_day, _STORE_DAY, _per_day, month, output, "daily_sales")
 
 
 def _per_day(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("tenant", "emps", "sale_date").agg(
+    return totals.groupBy(*_STORE_DAY).agg(
         F.sum("lines").alias("lines"),
         total("quantity", QUANTITY).alias("quantity"),
         total("net", MONEY).alias("net"),
@@ -102,8 +104,8 @@ def customer_visits(spark: SparkSession, source: Source, inbox: str, output: str
 
     Spark's own session windows need a watermark, which would drop late lines. Lines of one clock
     hour always belong to one visit, so a batch is summed per visitor and hour, and those spans are
-    united with the stored visits of their months. The few visits that run over the end of a month
-    are put together on reading.
+    united with those visitors' stored visits of the month. The few visits that run over the end of
+    a month are put together on reading.
     """
     lines = (
         sale_lines(with_streams(spark, source, inbox, "movements"))
@@ -111,7 +113,8 @@ def customer_visits(spark: SparkSession, source: Source, inbox: str, output: str
         .select(*_VISITOR, "datas", "totas")
     )
     month = by_month("first_at")
-    job = upserting(lines, _hourly_spans, partial(_unite, within=month), month, output, "visits")
+    unite = partial(_unite, within=month)
+    job = upserting(lines, _hourly_spans, _VISITOR, unite, within_tenant(month), output, "visits")
     return replace(job, read=lambda: _across_months(job.read()))
 
 

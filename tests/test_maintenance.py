@@ -22,17 +22,28 @@ LATE = [{"qtds": "0.6", "posted_at": "2024-04-20"}, {"datas": None, "posted_at":
 def test_late_lines_join_their_group_and_touch_only_their_month(spark, tables, out):
     store = SalesStore(spark, tables(), out)
     store.apply(make_rows(spark, "movements", HISTORY))
-    january = files_in(f"{out}/part=202401")
+    january = files_in(f"{out}/part=A-202401")
     store.apply(make_rows(spark, "movements", LATE))
     everything = files_in(out)
     SalesStore(spark, tables(), out).apply(make_rows(spark, "movements", HISTORY + LATE))
 
     assert files_in(out) == everything
     assert january and january <= everything
-    assert store.applied_through() == datetime(2024, 4, 21)
+    assert store.applied_through() == {"A": datetime(2024, 4, 21), "B": datetime(2024, 3, 1)}
     assert values(store.read()) == values(build_sales(tables(movements=HISTORY + LATE)))
 
 
+def test_a_tenant_that_lands_late_loses_no_line_and_rewrites_no_other(spark, tables, out):
+    early, slow = [{"posted_at": "2024-03-02 08:00:01"}], {"tenant": "B"}
+    store = SalesStore(spark, tables(), out)
+    store.apply(make_rows(spark, "movements", [*early, {**slow, "posted_at": "2024-03-01"}]))
+    others = files_in(f"{out}/part=A-202403")
+    late = [{**slow, "posted_at": "2024-03-02 08:00"}, {"tenant": "007", "posted_at": "2024-03-01"}]
+    store.apply(make_rows(spark, "movements", early + late))
+    assert values(store.read(), "tenant", "Qtd") == bag(("A", 1), ("B", 2), ("007", 1))
+    assert others and files_in(f"{out}/part=A-202403") == others
+
+
 def test_a_stop_before_progress_is_stored_counts_nothing_twice(spark, tables, out, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
@@ -76,6 +87,19 @@ def test_merge_keeps_the_newest_version_whole(spark, tables, out):
         contacts.load(changes)
 
 
+def test_one_tenants_contacts_are_merged_without_the_others(spark, tables, out):
+    def parties(*tenants):
+        rows = [{"tenant": tenant, "iclis": str(code)} for tenant in tenants for code in range(30)]
+        return tables(parties=rows)["parties"]
+
+    contacts = ContactTable(spark, out, partitions=2)
+    contacts.load(parties("A", "50% a/b"))
+    loaded = files_in(out)
+    contacts.merge(parties("A").where("iclis = '7'"))
+    assert {file.parts[-3][:7] for file in files_in(out) - loaded} == {"part=A-"}
+    assert values(contacts.read(), "action") == bag("updated", *["kept"] * 59)
+
+
 @pytest.mark.parametrize("copies", [2, 50])
 def test_history_of_one_busy_party(tables, as_on_a_cluster, copies):
     times = [None, *(datetime(2024, 1, 1, 0, minute) for minute in range(1, 60))]

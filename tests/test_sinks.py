@@ -39,7 +39,7 @@ def add(spark, days):
         return rows.groupBy("store", "day").agg(F.sum("net").alias("net"))
 
     def merge(*rows, **notes):
-        days.merge(spark.createDataFrame(list(rows), days.schema), sums, **notes)
+        days.merge(spark.createDataFrame(list(rows), days.schema), ["store", "day"], sums, **notes)
 
     return merge
 

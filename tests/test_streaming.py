@@ -122,9 +122,11 @@ def test_a_late_line_unites_visits_across_a_month_end(tables, deliver, out):
     just_too_late = datetime(2024, 3, 1, 1, 30, 0, 1)
     apart = (alone, evening, night, just_too_late)
     assert visits(*apart) == bag(*((time, 1) for time in apart))
-    january = files_in(f"{out}/visits/part=202401")
+    january = files_in(f"{out}/visits/part=A-202401")
     assert visits("2024-02-29 23:30") == bag((alone, 1), (evening, 3), (just_too_late, 1))
-    assert files_in(f"{out}/visits/part=202401") == january
+    assert january and files_in(f"{out}/visits/part=A-202401") == january
+    deliver(sales.customer_visits, tables(), movements=[{"tenant": "B", "datas": alone}])
+    assert files_in(f"{out}/visits/part=A-202401") == january
 
 
 def test_a_late_line_within_a_long_visit_does_not_split_it(tables, deliver):
@@ -181,3 +183,19 @@ def test_a_silent_run_is_stalled_once_others_move_on(tables, deliver):
     assert log(*jobs, step) == bag(("slow", "running", 1, 0, False), finished)
     then = log(step, (3, "ok", "09:00", "job", "running"), (5, "new", "11:01", "upload", "failed"))
     assert then == bag(("slow", "running", 1, 0, True), finished, ("new", None, 0, 1, False))
+
+
+def test_new_runs_do_not_rewrite_old_ones(tables, deliver, out):
+    def log(*entries):
+        names = ("entry_id", "run_id", "logged_at", "kind", "status")
+        rows = [dict(zip(names, entry)) for entry in entries]
+        stored = deliver(runs.run_progress, tables(), run_log=rows)
+        return values(stored, "run_id", "status", "steps_done")
+
+    log((1, "old", "2024-01-31", "job", "running"), (2, "old", "2024-01-31", "extract", "success"))
+    january = files_in(f"{out}/run_progress/part=202401")
+    later = log(
+        (3, "old", "2024-02-01", "job", "completed"), (4, "new", "2024-02-02", "job", "failed")
+    )
+    assert later == bag(("old", "completed", 1), ("new", "failed", 0))
+    assert january and files_in(f"{out}/run_progress/part=202401") == january
