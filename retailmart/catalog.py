@@ -89,6 +89,7 @@ REPORTS = _by_name(
     runs.run_summary,
     runs.transfer_summary,
     runs.run_history,
+    runs.run_results,
     runs.overlapping_runs,
     snapshots.snapshot_freshness,
     snapshots.dataset_metrics,

@@ -8,7 +8,9 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,20 +23,26 @@ from retailmart.maintenance.parties import ContactTable
 from retailmart.maintenance.sales import SalesStore
 from retailmart.monitoring.runs import run_history, run_status
 from retailmart.operators.frames import discard_intermediates, from_records
+from retailmart.operators.latest import greatest_per_key
+from retailmart.plans.backfill import backfill, periods_between
 from retailmart.plans.delivery import extract_and_publish, extract_tenant_to_bucket
 from retailmart.plans.queries import query_datasets
-from retailmart.plans.runs import resume_run, run_all_tenants
+from retailmart.plans.resume import resume_run
+from retailmart.plans.runs import run_all_tenants
+from retailmart.plans.sending import extract_and_send, send_again
 from retailmart.publishing.buckets import download_matching, publish_buckets
-from retailmart.publishing.manifest import list_data_files, write_manifest
-from retailmart.publishing.payloads import send_files, webhook_sender
+from retailmart.publishing.manifest import write_manifest
+from retailmart.publishing.objects import Layout
+from retailmart.publishing.payloads import webhook_sender
+from retailmart.publishing.transfer import PublishingError
 from retailmart.publishing.tree import DATA_KIND, publish_tree
 from retailmart.session import build_session
-from retailmart.sinks.ledger import UnknownRunError
+from retailmart.sinks.ledger import ScopeError, UnknownRunError
 from retailmart.sources.database import Connection, land_tables
 from retailmart.sources.origins import ORIGINS
 from retailmart.sources.tables import open_tables
 from retailmart.sources.tenants import TenantError, read_roster, write_roster
-from retailmart.storage import child
+from retailmart.storage import child, report_path
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -52,9 +60,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("retailmart").setLevel(logging.INFO)
     try:
         return given.command(SparkSession.getActiveSession() or build_session(), given)
-    except (UsageError, TenantError, UnknownRunError, FileNotFoundError) as refusal:
+    except (UsageError, TenantError, UnknownRunError, ScopeError, FileNotFoundError) as refusal:
         print(f"retailmart: {refusal}", file=sys.stderr)
         return 2
+    except PublishingError as failure:
+        print(f"retailmart: {failure}", file=sys.stderr)
+        return 1
     finally:
         discard_intermediates()
 
@@ -77,10 +88,12 @@ def _land(spark: SparkSession, given: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> int:
     """Refresh the datasets of all or some tenants, and publish them if asked."""
-    scope = {"datasets": _datasets(spark, given), "tenants": given.tenant}
     folders = (given.source, given.output)
     if given.resume:
-        return _show_outcomes(resume_run(spark, *folders, given.resume, **scope))
+        if given.tenant or given.dataset or given.queries or given.param:
+            raise UsageError("A resumed run keeps the tenants and datasets that it started with")
+        return _show_outcomes(resume_run(spark, *folders, given.resume))
+    scope = {"datasets": _datasets(spark, given), "tenants": given.tenant}
     if given.publish_to:
         target = (given.publish_to, given.kind)
         return _show_outcomes(extract_and_publish(spark, *folders, *target, **scope))
@@ -97,14 +110,15 @@ def _deliver(spark: SparkSession, given: argparse.Namespace) -> int:
 
 def _publish(spark: SparkSession, given: argparse.Namespace) -> int:
     """Publish existing snapshots to the folder tree."""
-    report = publish_tree(spark, given.output, given.destination, given.kind, given.output)
+    target = (given.destination, given.kind)
+    report = publish_tree(spark, given.output, *target, given.output, layout=given.layout)
     return _show_outcomes(report.drop("quantity"))
 
 
 def _upload(spark: SparkSession, given: argparse.Namespace) -> int:
     """Upload existing snapshots to the tenants' buckets."""
     target = (given.buckets, given.tenant, given.bucket)
-    report = publish_buckets(spark, given.source, given.output, *target, given.output)
+    report = publish_buckets(spark, given.source, given.output, *target, given.output, given.layout)
     return _show_outcomes(report.withColumnRenamed("action", "status"))
 
 
@@ -119,18 +133,30 @@ def _download(spark: SparkSession, given: argparse.Namespace) -> int:
 
 
 def _send(spark: SparkSession, given: argparse.Namespace) -> int:
-    """Post the files of one dataset's snapshots to a webhook."""
+    """Refresh datasets and post each to a webhook, under its own name and with its descriptor."""
     options = _read_json(given.options)
     login = (options["user"], options["password"]) if "user" in options else None
-    files = list_data_files(spark, child(given.output, given.dataset))
-    if given.tenant:
-        files = files.where(F.col("tenant").isin(given.tenant))
-    sent = send_files(files, webhook_sender(given.url, login), options.get("fields"), given.output)
-    return _show_outcomes(sent.groupBy("tenant", F.col("outcome").alias("status")).count())
+    sender = webhook_sender(given.url, login)
+    if given.again:
+        report = send_again(spark, given.output, given.again, sender)
+    else:
+        scope = (_datasets(spark, given), given.tenant, options.get("fields"))
+        report = extract_and_send(spark, given.source, sender, given.output, *scope)
+    facts = ["attempt", "status", "rows_count", "file_size"]
+    return _show_outcomes(greatest_per_key(report, ["run_id", "tenant", "filename"], facts))
+
+
+def _backfill(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Run query files period by period, with :first_day and :last_day bound to each period."""
+    if given.months < 1 or given.first_day > given.last_day:
+        raise UsageError("The days and months give no period")
+    periods = periods_between(given.first_day, given.last_day, given.months)
+    scope = (periods, given.output, _parameters(given.param), given.tenant)
+    return _show_outcomes(backfill(spark, given.source, given.queries, *scope))
 
 
 def _manifest(spark: SparkSession, given: argparse.Namespace) -> int:
-    """List the snapshot files in OUTPUT/manifest, and show their totals."""
+    """List the snapshot files in OUTPUT/reports/manifest, and show their totals."""
     _show(write_manifest(spark, given.output, given.output))
     return 0
 
@@ -149,12 +175,14 @@ def _refresh_sales(spark: SparkSession, given: argparse.Namespace) -> int:
     store = SalesStore(spark, tables, child(given.output, "incremental_sales"))
     store.apply(tables.stored("movements"))
     failed = store.failed_tenants()
-    print(f"Applied through {store.applied_through()}. Failed: {', '.join(failed) or 'none'}")
+    for tenant, mark in sorted(store.applied_through().items()):
+        print(f"Applied through {mark} for {tenant}")
+    print(f"Failed: {', '.join(failed) or 'none'}")
     return 1 if failed else 0
 
 
 def _status(spark: SparkSession, given: argparse.Namespace) -> int:
-    """Show the newest runs, or one run."""
+    """Show the newest runs, or one run with its totals and failed steps."""
     if given.run_id:
         print(json.dumps(run_status(spark, given.output, given.run_id).asDict(), default=str))
     else:
@@ -167,7 +195,7 @@ def _report(spark: SparkSession, given: argparse.Namespace) -> int:
     job = REPORTS[given.name]
     implied = {"output": given.output, "today": given.today, "start": given.today}
     result = job(spark, given.source, **_keywords(job, implied, given.set))
-    result.write.mode("overwrite").parquet(child(given.output, "reports", given.name))
+    result.write.mode("overwrite").parquet(report_path(given.output, given.name))
     return 0
 
 
@@ -184,7 +212,7 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> int:
 
 def _datasets(spark: SparkSession, given: argparse.Namespace) -> list[Dataset]:
     """The standard datasets and those of the query files; a file replaces its namesake."""
-    extra = query_datasets(spark, given.queries) if given.queries else []
+    extra = query_datasets(spark, given.queries, _parameters(given.param)) if given.queries else []
     available = {dataset.name: dataset for dataset in standard_datasets(given.today) + extra}
     unknown = sorted(set(given.dataset or ()) - set(available))
     if unknown:
@@ -192,6 +220,19 @@ def _datasets(spark: SparkSession, given: argparse.Namespace) -> list[Dataset]:
     return [available[name] for name in dict.fromkeys(given.dataset or available)]
 
 
+def _parameters(assignments: list[str]) -> dict:
+    """Each NAME=VALUE as a date or a JSON value if it is one, and as text otherwise."""
+
+    def typed(text: str) -> object:
+        with suppress(ValueError):
+            return json.loads(text, parse_float=Decimal)
+        with suppress(ValueError):
+            return date.fromisoformat(text)
+        return text
+
+    return {name: typed(text) for name, _, text in (one.partition("=") for one in assignments)}
+
+
 def _keywords(job: Callable, implied: dict, assignments: list[str]) -> dict:
     """The ``implied`` values that ``job`` takes, and each NAME=VALUE typed like its default."""
     parameters = inspect.signature(job).parameters.values()
@@ -218,7 +259,7 @@ def _show(report: DataFrame) -> None:
 
 def _show_outcomes(report: DataFrame) -> int:
     _show(report)
-    return 0 if report.where(F.col("status") == "failed").isEmpty() else 1
+    return 0 if report.where(F.col("status").isin("failed", "not_built")).isEmpty() else 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -253,9 +294,14 @@ def _parser() -> argparse.ArgumentParser:
     upload.add_argument("--tenant", help="default: all")
     download = add(_download, "source", "output", "buckets")
     download.add_argument("--pattern", default="*.parquet", help="glob on the objects' names")
-    send = add(_send, "output", "dataset")
+    send = add(_send, "source", "output")
     send.add_argument("url", help="{tenant} stands for each tenant's name")
     send.add_argument("--options", metavar="FILE", help="JSON with user, password and fields")
+    send.add_argument("--again", metavar="RUN_ID", help="resend what a run did not get through")
+    history = add(_backfill, "source", "output", "queries")
+    for day in ("first_day", "last_day"):
+        history.add_argument(day, type=date.fromisoformat)
+    history.add_argument("--months", type=int, default=1, help="length of a period")
     add(_manifest, "output")
     add(_merge_contacts, "source", "output")
     add(_refresh_sales, "source", "output")
@@ -267,12 +313,23 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="NAME", help=", ".join(STREAMS))
     stream.add_argument("--follow", metavar="INTERVAL", help="for instance '1 minute'")
 
-    for sub in (land, run, download, send):
+    for sub in (land, run, download, send, history):
         sub.add_argument("--tenant", action="append", help="default: all")
-    for sub in (run, deliver):
+    for sub in (run, deliver, send):
         sub.add_argument("--dataset", action="append", help="default: all")
         sub.add_argument("--queries", metavar="FOLDER", help="each .sql file adds a dataset")
-    for sub in (run, deliver, report):
+    for sub in (run, deliver, send, history):
+        sub.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    for sub in (publish, upload):
+        sub.add_argument(
+            "--by-tenant",
+            dest="layout",
+            action="store_const",
+            const=Layout.BY_TENANT,
+            default=Layout.BY_DATASET,
+            help="the snapshots lie as TENANT/DATASET.parquet, not as a run writes them",
+        )
+    for sub in (run, deliver, send, report):
         sub.add_argument("--today", type=date.fromisoformat, default=date.today())
     for sub in (run, publish):
         sub.add_argument("--kind", default=DATA_KIND, help="folder within each tenant's tree")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import time
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
+from datetime import date
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from retailmart.attempts import JOB_ERRORS, failure_text, side_by_side
 from retailmart.sinks.ledger import Ledger, Step
@@ -24,11 +27,23 @@ from retailmart.sources.tables import Source, Tables, open_tables
 from retailmart.sources.tenants import tenants_in
 from retailmart.storage import child, work_folder
 
+_BLAMED_TENANT = re.compile(r"\[tenant (.*)\] (\w+ does not fit its column)")
+
 
 class ExtractionError(RuntimeError):
     """No tenant could be extracted, which must not pass for an empty dataset."""
 
 
+def fitted(value: Column, target: DataType | str, name: str) -> Column:
+    """``value`` as the column ``name``. If it is too large, the error names the row's tenant.
+
+    This guards a computed value at no cost to a run in which all values fit.
+    """
+    blame = F.format_string(f"[tenant %s] {name} does not fit its column", "tenant")
+    refusal = F.when(value.isNotNull(), F.raise_error(blame))
+    return F.coalesce(value.try_cast(target), refusal).alias(name)
+
+
 @dataclass(frozen=True)
 class Guard:
     """Finds source rows that a dataset cannot represent. One such row fails its whole tenant."""
@@ -41,18 +56,31 @@ class Guard:
         return dict.fromkeys(tenants_in(self.offending_rows(tables)), self.message)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dataset:
-    """A named table built from the sources; ``base_table`` is the one that gives it its rows."""
+    """A named table built from the sources; ``base_table`` is the one that gives it its rows.
+
+    ``recipe`` holds the arguments that it was made with, which a run stores so that it can be
+    resumed. ``read_per_tenant`` names the tables that it reads with one plan for each tenant.
+    With a ``period``, it is the part of a longer history that begins on that day.
+    """
 
     name: str
     base_table: str
     build: Callable[[Tables], DataFrame]
     guard: Guard | None = None
+    recipe: Mapping[str, Any] = field(default_factory=dict)
+    read_per_tenant: Collection[str] = ()
+    period: date | None = None
+
+    @property
+    def label(self) -> str:
+        """The dataset's name in the ledger, which is also its path in an output folder."""
+        return f"{self.name}/period={self.period}" if self.period else self.name
 
     def folder(self, output: str) -> str:
         """Where an output folder keeps this dataset's snapshots."""
-        return child(output, self.name)
+        return child(output, *self.label.split("/"))
 
     def stored_schema(self, spark: SparkSession, output: str, tenant: str) -> StructType:
         """The columns of one tenant's snapshot."""
@@ -81,19 +109,24 @@ class Dataset:
     ) -> list[Step]:
         """Replace the snapshots of ``tenants``, or of all tenants, and return a step for each.
 
-        One plan serves all tenants. Should it fail while running, each tenant is tried alone to
-        find out whose rows are to blame. A tenant that fails keeps its old snapshot.
+        One plan serves all tenants. Should it fail while running, it runs again without the tenant
+        that the error names; only if it names none is each tenant tried alone. A tenant that fails
+        keeps its old snapshot.
         """
         try:
             return self._refresh_together(tables, output, tenants)
         except JOB_ERRORS as error:
-            message = failure_text(f"Dataset {self.name}", error)
+            message = failure_text(f"Dataset {self.label}", error)
             fails_for_all = isinstance(error, AnalysisException)
         if tenants is None:
             known = stored_tenants(tables.spark, self.folder(output))
             tenants = sorted({*known, *tenants_in(tables.stored(self.base_table))})
+        if (blamed := _BLAMED_TENANT.search(message)) and blamed[1] in tenants:
+            others = [name for name in tenants if name != blamed[1]]
+            failure = Step("extract", blamed[1], self.label, error_text=blamed[2])
+            return [failure, *(self.refresh(tables, output, others) if others else ())]
         if fails_for_all or len(tenants) == 1:
-            return [Step("extract", name, self.name, error_text=message) for name in tenants]
+            return [Step("extract", name, self.label, error_text=message) for name in tenants]
         alone = side_by_side(tables.spark, lambda one: self.refresh(tables, output, [one]), tenants)
         return [step for steps in alone for step in steps]
 
@@ -102,7 +135,7 @@ class Dataset:
     ) -> list[Step]:
         started = time.monotonic()
         folder = self.folder(output)
-        scope = tables if tenants is None else tables.only(tenants)
+        scope = tables.replacing() if tenants is None else tables.only(tenants)
         errors = self.guard.failures(scope) if self.guard else {}
         rows = self.build(scope.without(errors))
         write_snapshots(rows, folder, tenants, keep=errors)
@@ -113,9 +146,9 @@ class Dataset:
 
         def step(tenant: str) -> Step:
             if tenant in errors:
-                return Step("extract", tenant, self.name, error_text=errors[tenant])
+                return Step("extract", tenant, self.label, error_text=errors[tenant])
             # The tenants shared one job; equal parts keep the ledger's totals right.
-            elapsed = seconds / len(sizes)
-            return Step("extract", tenant, self.name, sizes[tenant], len(rows.columns) - 1, elapsed)
+            elapsed, columns = seconds / len(sizes), len(rows.columns) - 1
+            return Step("extract", tenant, self.label, sizes[tenant], columns, elapsed)
 
         return [step(tenant) for tenant in sorted(tenants)]

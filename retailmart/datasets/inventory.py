@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.datasets.dataset import Dataset
+from retailmart.datasets.dataset import Dataset, fitted
 from retailmart.datasets.rules import inventory_groups, newest_quotes, stock_on_hand
 from retailmart.functions.amounts import in_local_money, value_of
 from retailmart.operators.joins import broadcast_if_small, lookup, narrowed, weight
@@ -52,7 +52,7 @@ def build_inventory(tables: Tables) -> DataFrame:
             F.col("cpros").alias("Cod_Prod"),
             F.col("pcuss").cast("string").alias("Custo_Produto"),
             F.col("pvens").cast("string").alias("Preco_Venda"),
-            (quantity * weight("valuations")).cast("int").alias("Qtd"),
+            fitted(quantity * weight("valuations"), "int", "Qtd"),
             value_of(quantity, F.col("unit_cost")).alias("Custo_Real"),
             value_of(quantity, F.col("unit_price")).alias("Pr_Venda_Real"),
         )

@@ -123,7 +123,8 @@ def build_stores(tables: Tables) -> DataFrame:
 
 def customers_dataset(today: date) -> Dataset:
     """The customer dataset as of ``today``."""
-    return Dataset("customers", "parties", partial(build_customers, today=today))
+    recipe = {"today": today}
+    return Dataset("customers", "parties", partial(build_customers, **recipe), recipe=recipe)
 
 
 SELLERS = Dataset("sellers", "movements", build_sellers)

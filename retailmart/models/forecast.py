@@ -18,6 +18,7 @@ from retailmart.functions.text import filled
 from retailmart.operators.frames import materialize
 from retailmart.operators.joins import broadcast_if_small, lookup
 from retailmart.publishing.objects import Snapshot
+from retailmart.publishing.transfer import PublishingError
 from retailmart.publishing.tree import copy_to_tree
 from retailmart.settings import BUSINESS_DATE, LOOKBACK_DAYS
 from retailmart.sinks.ledger import Ledger
@@ -29,7 +30,7 @@ from retailmart.sinks.snapshots import (
 )
 from retailmart.sources.schemas import PRODUCT, without_tenant
 from retailmart.sources.tables import Source, open_tables
-from retailmart.storage import child, work_folder
+from retailmart.storage import child, report_path, work_folder
 
 HORIZON_WEEKS = 13
 # Forecasts start here unless told otherwise, which leaves one horizon of sales to score them on.
@@ -173,7 +174,8 @@ def _deliver(
     folder = child(output, name)
     with Ledger(spark, output).job(destination="tree") as ledger:
         scored = materialize(forecasts)
-        forecast_errors(scored).write.mode("overwrite").parquet(child(output, f"{name}_errors"))
+        errors = report_path(output, f"{name}_errors")
+        forecast_errors(scored).write.mode("overwrite").parquet(errors)
         rows = scored.drop("baseline", "actual")
         write_snapshots(rows, folder)
         snapshots = [
@@ -181,4 +183,6 @@ def _deliver(
             for tenant in stored_tenants(spark, folder)
         ]
         ledger.record(copy_to_tree(spark, snapshots, destination or output, kind))
+    if unpublished := [step.tenant for step in ledger.steps if not step.succeeded]:
+        raise PublishingError(f"{folder} could not be published for {', '.join(unpublished)}")
     return read_snapshots(spark, folder, rows.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.functions.dates import moment
+from retailmart.operators.latest import greatest_per_key
 from retailmart.operators.ordered import RunningSum, scan
 from retailmart.sinks.ledger import UnknownRunError
 from retailmart.sources.tables import Source, Tables, open_tables
@@ -116,10 +117,49 @@ def overlapping_runs(spark: SparkSession, source: Source) -> DataFrame:
     return overlapping.select(*spans.columns, others.alias("others"))
 
 
+def run_results(spark: SparkSession, source: Source) -> DataFrame:
+    """Each run's status with its totals, and the steps that are still failed after all attempts.
+
+    A step is an extract, upload or download of one tenant's dataset, and only its latest entry
+    counts. ``failed_steps`` lists them as ``KIND:TENANT/DATASET``.
+    """
+    kind = F.col("kind")
+    is_job, is_extract = kind == "job", kind == "extract"
+    is_transfer = kind.isin("upload", "download")
+    is_step = is_extract | is_transfer
+    entries = open_tables(spark, source)["run_log"].withColumns(
+        {name: F.when(is_step, F.col(name)) for name in ("tenant", "dataset")}
+    )
+    facts = ["logged_at", "entry_id", "status", "error_text", "row_count", "copied_bytes"]
+    label = F.concat_ws("", kind, F.lit(":"), "tenant", F.lit("/"), "dataset")
+
+    def total(condition: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition & succeeded(), F.col(name))), F.lit(0))
+
+    return (
+        greatest_per_key(entries, ["run_id", "kind", "tenant", "dataset"], facts)
+        .groupBy("run_id")
+        .agg(
+            F.max(F.when(is_job, F.col("status"))).alias("status"),
+            F.max(F.when(is_job, F.col("error_text"))).alias("error_text"),
+            F.count_if(is_extract & succeeded()).alias("extracts_ok"),
+            F.count_if(is_extract & ~succeeded()).alias("extracts_failed"),
+            total(is_extract, "row_count").alias("total_rows"),
+            F.count_if(is_transfer & succeeded()).alias("transfers_ok"),
+            F.count_if(is_transfer & ~succeeded()).alias("transfers_failed"),
+            total(is_transfer, "copied_bytes").alias("bytes_copied"),
+            F.collect_list(F.when(is_step & ~succeeded(), label)).alias("failed_steps"),
+        )
+        .withColumn("failed_steps", F.sort_array("failed_steps"))
+    )
+
+
 def run_status(spark: SparkSession, source: Source, run_id: str) -> Row:
-    """The current state of one run."""
-    entries = open_tables(spark, source)["run_log"].where(F.col("run_id") == run_id)
-    state = _current_states(entries).first()
+    """The current state of one run, with its results."""
+    tables = open_tables(spark, source)
+    own = tables.replacing(run_log=tables.stored("run_log").where(F.col("run_id") == run_id))
+    states = _current_states(own["run_log"]).drop("status", "error_text")
+    state = states.join(run_results(spark, own), "run_id", "right").first()
     if state is None:
         raise UnknownRunError(f"No run has the id {run_id}")
     return state

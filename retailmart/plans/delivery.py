@@ -15,13 +15,12 @@ from retailmart.attempts import failure_text, side_by_side
 from retailmart.datasets.dataset import Dataset
 from retailmart.datasets.standard import standard_datasets
 from retailmart.operators.frames import from_records, stacked
-from retailmart.plans.runs import extract_datasets
+from retailmart.plans.runs import extract_datasets, scope_of, undelivered
 from retailmart.publishing.buckets import copy_to_buckets
-from retailmart.publishing.objects import SUFFIX, Snapshot
+from retailmart.publishing.objects import SUFFIX
 from retailmart.publishing.tree import DATA_KIND, copy_to_tree, remote_path
 from retailmart.sinks.ledger import Ledger, Step, verdict
-from retailmart.sinks.snapshots import snapshot_path
-from retailmart.sources.tables import Source, Tables, open_tables
+from retailmart.sources.tables import Source, open_tables
 from retailmart.sources.tenants import TenantError, read_roster
 from retailmart.storage import Scratch, work_folder
 
@@ -56,10 +55,11 @@ def extract_and_publish(
     tables = open_tables(spark, source)
     output = output or work_folder(spark, "output")
     destination = destination or work_folder(spark, "published")
-    chosen = read_roster(tables).select(tenants)
-    with Ledger(spark, output).job(destination="tree") as ledger:
-        snapshots = _extract(tables, output, datasets, chosen, ledger)
-        ledger.record(copy_to_tree(spark, snapshots, destination, kind))
+    datasets, chosen = datasets or standard_datasets(), read_roster(tables).select(tenants)
+    scope = scope_of(datasets, chosen, tree={"destination": destination, "kind": kind})
+    with Ledger(spark, output).job(destination="tree", scope=scope) as ledger:
+        extract_datasets(tables, output, dict.fromkeys(datasets, chosen), ledger)
+        ledger.record(copy_to_tree(spark, undelivered(ledger, output), destination, kind))
     return _tree_report(ledger, kind).select(
         "tenant",
         "dataset",
@@ -87,11 +87,13 @@ def extract_tenant_to_tree(
     if publish and not destination:
         raise ValueError("Publishing needs a destination")
     tables = open_tables(spark, source)
-    chosen = read_roster(tables).select([tenant])
-    with Ledger(spark, output).job(tenant, "tree" if publish else None) as ledger:
-        snapshots = _extract(tables, output, datasets, chosen, ledger)
+    datasets, chosen = datasets or standard_datasets(), read_roster(tables).select([tenant])
+    tree = {"tree": {"destination": destination, "kind": kind}} if publish else {}
+    scope = scope_of(datasets, chosen, **tree)
+    with Ledger(spark, output).job(tenant, "tree" if publish else None, scope) as ledger:
+        extract_datasets(tables, output, dict.fromkeys(datasets, chosen), ledger)
         if publish:
-            ledger.record(copy_to_tree(spark, snapshots, destination, kind))
+            ledger.record(copy_to_tree(spark, undelivered(ledger, output), destination, kind))
     return _tree_report(ledger, kind)
 
 
@@ -132,15 +134,15 @@ def extract_tenant_to_bucket(
 
     The datasets are staged in a folder of this run's own. It is discarded once every upload is
     verified, and kept for inspection otherwise. ``output`` receives only the ledger. Returns one
-    row per dataset: ``uploaded`` or ``failed``.
+    row per dataset: ``uploaded`` or ``failed``. A bucket that is another tenant's is refused.
     """
     tables = open_tables(spark, source)
-    roster = read_roster(tables)
-    chosen = roster.select([tenant])
-    bucket = bucket or roster.buckets[tenant]
+    bucket = read_roster(tables).own_bucket(tenant, bucket)
+    work = dict.fromkeys(datasets or standard_datasets(), [tenant])
     staging = Scratch(spark, "staging")
     with Ledger(spark, output or work_folder(spark, "output")).job(tenant, "bucket") as ledger:
-        snapshots = _extract(tables, staging.path, datasets, chosen, ledger)
+        extract_datasets(tables, staging.path, work, ledger)
+        snapshots = undelivered(ledger, staging.path)
         uploads = ledger.record(copy_to_buckets(spark, snapshots, buckets, {tenant: bucket}))
         if verdict(uploads) == "success":
             staging.discard()
@@ -159,7 +161,7 @@ def serve_bucket_requests(
     buckets: str,
     output: str | None = None,
 ) -> DataFrame:
-    """Run the bucket job for each name, side by side. One that is not configured gives no rows."""
+    """Run the bucket job for each name, side by side. One that is refused gives no rows."""
     tables = open_tables(spark, source)
     nothing = from_records(spark, [], _BUCKET_REPORT)
 
@@ -173,26 +175,6 @@ def serve_bucket_requests(
     return stacked([nothing, *side_by_side(spark, serve, dict.fromkeys(tenants))])
 
 
-def _extract(
-    tables: Tables,
-    output: str,
-    datasets: Sequence[Dataset] | None,
-    tenants: list[str],
-    ledger: Ledger,
-) -> list[Snapshot]:
-    """Refresh the datasets and return the snapshots that succeeded."""
-    datasets = datasets or standard_datasets()
-    steps = extract_datasets(tables, output, dict.fromkeys(datasets, tenants), ledger)
-
-    def snapshots_of(dataset: Dataset) -> list[Snapshot]:
-        fresh = [step.tenant for step in steps if step.dataset == dataset.name and step.succeeded]
-        schema = dataset.stored_schema(tables.spark, output, fresh[0]) if fresh else None
-        folder = dataset.folder(output)
-        return [Snapshot(name, dataset.name, snapshot_path(folder, name), schema) for name in fresh]
-
-    return [one for found in side_by_side(tables.spark, snapshots_of, datasets) for one in found]
-
-
 def _tree_report(ledger: Ledger, kind: str) -> DataFrame:
     def record(step: Step) -> dict:
         if not step.succeeded:

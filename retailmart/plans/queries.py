@@ -15,7 +15,7 @@ from retailmart.datasets.dataset import Dataset
 from retailmart.operators.frames import stacked
 from retailmart.plans.runs import run_all_tenants
 from retailmart.settings import FIRST_NON_SALE_TYPE
-from retailmart.sources.origins import ORIGINS
+from retailmart.sources.origins import ORIGINS, Origin
 from retailmart.sources.schemas import COLUMNS
 from retailmart.sources.tables import Source, Tables, open_tables
 from retailmart.sources.tenants import read_roster
@@ -23,6 +23,7 @@ from retailmart.storage import Entry, list_folder, read_file
 
 _SUFFIX = ".sql"
 _CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n]*\n)*\Z")
+_LONE_SURROGATE = re.compile(r"[\udc80-\udcff]")
 
 OPERATION_TOTALS = """
 SELECT tenant, emps, dopes,
@@ -78,37 +79,65 @@ def operation_totals(
     return run_sql(open_tables(spark, source), OPERATION_TOTALS, parameters)
 
 
-def query_datasets(spark: SparkSession, folder: str) -> list[Dataset]:
-    """One dataset per UTF-8 ``.sql`` file in ``folder``, named after the file.
+def read_query_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The text of each UTF-8 ``.sql`` file in ``folder``, by the file's name without the suffix.
 
-    A query is written for a single retailer's database and is run once for each tenant.
+    Bytes that are not UTF-8 are kept as lone surrogates, and fail that one query when it runs.
     """
     files = [one for one in list_folder(spark, folder) if _is_query_file(one)]
     if not files:
         raise FileNotFoundError(f"No query files in {folder}")
+    contents = {file.name.removesuffix(_SUFFIX): read_file(spark, file.path) for file in files}
+    return {name: contents[name].decode("utf-8-sig", "surrogateescape") for name in contents}
 
-    def dataset(file: Entry) -> Dataset:
-        build = partial(_per_tenant, read_file(spark, file.path))
-        return Dataset(file.name.removesuffix(_SUFFIX), "tenants", build)
 
-    return [dataset(file) for file in files]
+def query_dataset(name: str, text: str, parameters: Mapping[str, Any] | None = None) -> Dataset:
+    """The dataset of a query that is written for a single retailer's database."""
+    recipe = {"text": text, "parameters": dict(parameters or {})}
+    words = _words_of(text)
+    used = [table for table in COLUMNS if words & {table, *_origins_of(table)}]
+    build = partial(_per_tenant, **recipe)
+    return Dataset(name, "tenants", build, recipe=recipe, read_per_tenant=used)
+
+
+def query_datasets(
+    spark: SparkSession, folder: str, parameters: Mapping[str, Any] | None = None
+) -> list[Dataset]:
+    """One dataset per query file in ``folder``, with ``parameters`` for its ``:name`` markers."""
+    texts = read_query_files(spark, folder)
+    return [query_dataset(name, text, parameters) for name, text in texts.items()]
 
 
 def run_query_set(
-    spark: SparkSession, source: Source, folder: str, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    folder: str,
+    output: str | None = None,
+    parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Save every query file's result as a snapshot of every enabled tenant; one row for each."""
-    return run_all_tenants(spark, source, output, query_datasets(spark, folder))
+    """Save every query file's result as a snapshot of every enabled tenant; one row for each.
+
+    However many files and tenants there are, each source table that they name is read once.
+    """
+    return run_all_tenants(spark, source, output, query_datasets(spark, folder, parameters))
+
+
+def _words_of(text: str) -> set[str]:
+    return set(re.findall(r"\w+", text.lower()))
+
+
+def _origins_of(table: str) -> dict[str, Origin]:
+    return {origin.name: origin for origin in ORIGINS.get(table, ())}
 
 
 def _tables_named_in(text: str, tables: Tables) -> dict[str, DataFrame]:
     """A query may name the stacked source tables as well as the database's own."""
-    words = set(re.findall(r"\w+", text.lower()))
-    return {name: tables[name] for name in COLUMNS if name in words} | {
-        origin.name: origin.own_rows(tables[name])
-        for name, origins in ORIGINS.items()
-        for origin in origins
-        if origin.name in words
+    words = _words_of(text)
+    return {table: tables[table] for table in COLUMNS if table in words} | {
+        name: origin.own_rows(tables[table])
+        for table in COLUMNS
+        for name, origin in _origins_of(table).items()
+        if name in words
     }
 
 
@@ -116,10 +145,11 @@ def _is_query_file(entry: Entry) -> bool:
     return entry.name.endswith(_SUFFIX) and not entry.is_folder
 
 
-def _per_tenant(content: bytes, tables: Tables) -> DataFrame:
-    text = content.decode("utf-8-sig")
+def _per_tenant(tables: Tables, text: str, parameters: Mapping[str, Any]) -> DataFrame:
+    if _LONE_SURROGATE.search(text):
+        raise ValueError("The query file is not UTF-8")
     results = [
-        run_sql(tables, text, tenant=tenant).select(F.lit(tenant).alias("tenant"), "*")
+        run_sql(tables, text, parameters, tenant).select(F.lit(tenant).alias("tenant"), "*")
         for tenant in read_roster(tables).select()
     ]
     return stacked(results)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from retailmart.attempts import side_by_side
 from retailmart.datasets.dataset import Dataset
 from retailmart.datasets.standard import standard_datasets
-from retailmart.operators.latest import greatest_per_key
+from retailmart.publishing.objects import Snapshot
 from retailmart.sinks.ledger import Ledger, Step
+from retailmart.sinks.snapshots import snapshot_path
+from retailmart.sources.staging import split_by_tenant
 from retailmart.sources.tables import Source, Tables, open_tables
 from retailmart.sources.tenants import read_roster
-from retailmart.storage import work_folder
+from retailmart.storage import child, work_folder
 
 
 def run_all_tenants(
@@ -31,51 +34,37 @@ def run_all_tenants(
     """
     tables = open_tables(spark, source)
     output = output or work_folder(spark, "output")
-    work = dict.fromkeys(datasets or standard_datasets(), read_roster(tables).select(tenants))
-    with Ledger(spark, output).job() as ledger:
-        extract_datasets(tables, output, work, ledger)
-    return _extracts(ledger).select("tenant", "dataset", "status", "row_count", "col_count")
+    datasets, chosen = datasets or standard_datasets(), read_roster(tables).select(tenants)
+    with Ledger(spark, output).job(scope=scope_of(datasets, chosen)) as ledger:
+        extract_datasets(tables, output, dict.fromkeys(datasets, chosen), ledger)
+    extracts = ledger.entries().where(F.col("kind") == "extract")
+    return extracts.select("tenant", "dataset", "status", "row_count", "col_count")
 
 
-def resume_run(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    run_id: str,
-    datasets: Sequence[Dataset] | None = None,
-    tenants: Iterable[str] | None = None,
-) -> DataFrame:
-    """Finish a run that stopped: build every snapshot that its ledger does not list as a success.
-
-    Only the ledger decides what is finished, so files that were written but never recorded are
-    replaced. Returns the final record of each tenant and dataset, with the attempt that made it.
-    """
-    tables = open_tables(spark, source)
-    ledger = Ledger(spark, output, run_id)
-    successes = _extracts(ledger).where(F.col("status") == "success")
-    finished = {tuple(row) for row in successes.select("tenant", "dataset").distinct().collect()}
-    chosen = read_roster(tables).select(tenants)
-    work = {
-        dataset: [tenant for tenant in chosen if (tenant, dataset.name) not in finished]
-        for dataset in datasets or standard_datasets()
-    }
-    with ledger.job():
-        extract_datasets(tables, output, work, ledger)
-    outcome = ["entry_id", "attempt", "status", "row_count"]
-    return greatest_per_key(_extracts(ledger), ["tenant", "dataset"], outcome).drop("entry_id")
+def scope_of(datasets: Iterable[Dataset], tenants: list[str], **delivery: Any) -> dict[str, Any]:
+    """What a run must store about itself to be resumed."""
+    return {"tenants": tenants, "datasets": {one.name: one.recipe for one in datasets}, **delivery}
 
 
 def extract_datasets(
     tables: Tables, output: str, work: Mapping[Dataset, Collection[str]], ledger: Ledger
 ) -> list[Step]:
     """Refresh each dataset for its tenants, recording it as soon as its snapshots are in place."""
+    datasets = [dataset for dataset in work if work[dataset]]
+    tenants = {tenant for one in datasets if one.read_per_tenant for tenant in work[one]}
+    names = {name for dataset in datasets for name in dataset.read_per_tenant}
+    with split_by_tenant(tables, names, tenants) as sources:
 
-    def extract(dataset: Dataset) -> list[Step]:
-        return ledger.record(dataset.refresh(tables, output, work[dataset]))
+        def extract(dataset: Dataset) -> list[Step]:
+            return ledger.record(dataset.refresh(sources, output, work[dataset]))
 
-    results = side_by_side(tables.spark, extract, [dataset for dataset in work if work[dataset]])
-    return [step for steps in results for step in steps]
+        return [step for steps in side_by_side(tables.spark, extract, datasets) for step in steps]
 
 
-def _extracts(ledger: Ledger) -> DataFrame:
-    return ledger.entries().where(F.col("kind") == "extract")
+def undelivered(ledger: Ledger, output: str) -> list[Snapshot]:
+    """The snapshots in ``output`` that the run has built and not yet transferred successfully."""
+    return [
+        Snapshot(step.tenant, step.dataset, snapshot_path(child(output, step.dataset), step.tenant))
+        for step in ledger.last_steps()
+        if (step.succeeded if step.kind == "extract" else not step.succeeded)
+    ]

@@ -5,16 +5,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailmart.attempts import failure_text
+from retailmart.attempts import JOB_ERRORS, failure_text
+from retailmart.operators.compare import row_checksum
 from retailmart.operators.frames import from_records
-from retailmart.publishing.objects import SUFFIX, Snapshot, find_snapshots, summarize
+from retailmart.publishing.objects import SUFFIX, Layout, Snapshot, find_snapshots, summarize
 from retailmart.publishing.transfer import copy_snapshots
 from retailmart.sinks.ledger import Ledger, Step
 from retailmart.sources.tables import Source, open_tables
@@ -42,6 +44,7 @@ def publish_buckets(
     tenant: str | None = None,
     bucket: str | None = None,
     output: str | None = None,
+    layout: Layout = Layout.ANY,
 ) -> DataFrame:
     """Upload the snapshots in a folder for one tenant, or for all enabled ones.
 
@@ -60,7 +63,7 @@ def publish_buckets(
             refusals[name] = failure_text(f"Publishing {name}", error)
 
     with Ledger(spark, output or work_folder(spark, "output")).job(tenant, "bucket") as ledger:
-        found = find_snapshots(spark, snapshots)
+        found = find_snapshots(spark, snapshots, layout)
         before = {
             (name, entry.name): entry.path
             for name in names
@@ -88,38 +91,59 @@ def download_matching(
 ) -> DataFrame:
     """Fetch the objects whose names match a glob from each tenant's bucket, given by its path.
 
-    They are read with the declared ``schema``, or else with their own, and stored as
-    ``target/TENANT/NAME``. Returns one row per object, ``loaded`` or ``failed``, with the copy's
-    rows and its sum of column ``net``.
+    They are copied byte for byte to ``target/TENANT/NAME``, and then read with the declared
+    ``schema`` if there is one. Returns one row per object, ``loaded`` or ``failed``, with the
+    copy's rows and its sum of column ``net``. A bucket that cannot be listed gives one failed row,
+    named after the pattern.
     """
 
-    def local_path(remote: Snapshot) -> str:
+    def local_path(remote: Snapshot | Step) -> str:
         return child(target, remote.tenant, remote.dataset)
 
     with Ledger(spark, output or work_folder(spark, "output")).job(destination="bucket") as ledger:
-        matching = [
-            Snapshot(tenant, entry.name, entry.path, schema)
-            for tenant, folder in buckets.items()
-            for entry in list_folder(spark, folder)
-            if fnmatchcase(entry.name, pattern)
-        ]
-        steps = ledger.record(copy_snapshots(spark, matching, local_path, "download"))
-    loaded = {local_path(one): step for one, step in zip(matching, steps) if step.succeeded}
+        matching, steps = [], []
+        for tenant, folder in buckets.items():
+            try:
+                matching += [
+                    Snapshot(tenant, entry.name, entry.path, schema)
+                    for entry in list_folder(spark, folder)
+                    if fnmatchcase(entry.name, pattern)
+                ]
+            except JOB_ERRORS as error:
+                text = failure_text(f"Listing {folder}", error)
+                steps.append(Step("download", tenant, pattern, error_text=text))
+        steps += copy_snapshots(spark, matching, local_path, "download")
+        if schema:
+            steps = _loaded(spark, steps, local_path, schema)
+        ledger.record(steps)
+    loaded = [local_path(step) for step in steps if step.succeeded]
     sums = summarize(spark, loaded, schema, F.col(net)) if net else {}
-    totals = {loaded[path]: summary.total for path, summary in sums.items()}
     records = [
         {
             "tenant": step.tenant,
             "object_name": step.dataset,
             "status": "loaded" if step.succeeded else "failed",
             "row_count": step.row_count,
-            "net": totals.get(step),
+            "net": sums[local_path(step)].total if net and step.succeeded else None,
         }
         for step in steps
     ]
     return from_records(spark, records, _DOWNLOADS)
 
 
+def _loaded(
+    spark: SparkSession, steps: list[Step], path_of: Callable[[Step], str], schema: StructType
+) -> list[Step]:
+    """The same steps, but failed where not every column of a copy reads as ``schema`` declares."""
+    copies = {step: path_of(step) for step in steps if step.succeeded}
+    reads = summarize(spark, copies.values(), schema, row_checksum(schema))
+    errors = {step: reads[path].error for step, path in copies.items() if reads[path].error}
+    return [
+        replace(step, row_count=None, error_text=errors[step]) if step in errors else step
+        for step in steps
+    ]
+
+
 def _objects(spark: SparkSession, bucket: str) -> list[Entry]:
     return list_folder(spark, bucket) if exists(spark, bucket) else []
 

@@ -21,6 +21,11 @@ _DESCRIPTOR = (
 _BUILT_IN = ("filename", "file_size", "file_type", "rows_count", "columns_count")
 
 
+def with_suffix(name: str) -> str:
+    """The file name under which a table called ``name`` is exported."""
+    return name if name.endswith(SUFFIX) else name + SUFFIX
+
+
 def export_path(outbox: str, tenant: str, filename: str) -> str:
     """The folder of an export. Its descriptor is the export named like it plus ``.json``."""
     return partition_path(outbox, tenant=tenant, export=filename)
@@ -34,7 +39,7 @@ def export_with_descriptor(
     Sizes and counts are taken from the written files. Extra fields cannot replace built-in ones.
     """
     spark = rows.sparkSession
-    filename = name if name.endswith(SUFFIX) else name + SUFFIX
+    filename = with_suffix(name)
     extras = {key: value for key, value in (extra_fields or {}).items() if key not in _BUILT_IN}
     _per_tenant(rows, filename).parquet(outbox)
 

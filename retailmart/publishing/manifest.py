@@ -11,7 +11,7 @@ from retailmart.operators.frames import from_records
 from retailmart.publishing.objects import SUFFIX, Summary, summarize
 from retailmart.sinks.snapshots import snapshot_path, stored_tenants
 from retailmart.sources.schemas import without_tenant
-from retailmart.storage import child, work_folder
+from retailmart.storage import report_path, work_folder
 
 _SNAPSHOT_FILE = r"/([^/]+)/tenant=([^/]+)/[^/]+$"
 _VERIFICATION = "tenant string, source_rows bigint, copy_rows bigint, status string"
@@ -43,7 +43,7 @@ def list_data_files(spark: SparkSession, store: str) -> DataFrame:
 def write_manifest(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Write the manifest of a store's data files, and return its totals per tenant and dataset."""
     files = list_data_files(spark, store)
-    manifest = child(output or work_folder(spark, "output"), "manifest")
+    manifest = report_path(output or work_folder(spark, "output"), "manifest")
     files.write.mode("overwrite").parquet(manifest)
     return (
         spark.read.schema(files.schema)
@@ -78,7 +78,7 @@ def verify_publication(
         for tenant in sorted({*originals, *published})
     ]
     report = from_records(spark, records, _VERIFICATION)
-    folder = child(output or work_folder(spark, "output"), "verification")
+    folder = report_path(output or work_folder(spark, "output"), "verification")
     report.write.mode("overwrite").parquet(folder)
     return report
 

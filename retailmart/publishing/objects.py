@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from enum import Flag, auto
 
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,17 @@ from retailmart.sinks.snapshots import snapshot_path, stored_tenants
 SUFFIX = ".parquet"
 
 
+class Layout(Flag):
+    """Either ``DATASET/tenant=TENANT``, as runs write snapshots, or ``TENANT/NAME.parquet``."""
+
+    BY_DATASET = auto()
+    BY_TENANT = auto()
+    ANY = BY_DATASET | BY_TENANT
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """Where one tenant's dataset is stored. Without a ``schema``, the files' own is used."""
+    """Where one tenant's dataset is stored, and perhaps the ``schema`` that it must fit."""
 
     tenant: str
     dataset: str
@@ -39,21 +48,21 @@ class Summary:
     error: str | None = None
 
 
-def find_snapshots(spark: SparkSession, root: str) -> list[Snapshot]:
-    """List the snapshots below ``root``, which must exist.
+def find_snapshots(spark: SparkSession, root: str, layout: Layout = Layout.ANY) -> list[Snapshot]:
+    """List the snapshots that lie in ``layout`` below ``root``, which must exist.
 
-    Both ``DATASET/tenant=TENANT``, as runs write it, and ``TENANT/DATASET.parquet`` are found.
-    A stream's table is left out, as its folder may hold files that were never committed.
+    Reports and other tables of all tenants are left out. So is a stream's table, as its folder may
+    hold files that were never committed.
     """
     found = []
     for folder in storage.list_folder(spark, root):
-        if not folder.is_folder or storage.exists(spark, f"{folder.path}/_spark_metadata"):
+        if not folder.is_folder or not _may_hold_snapshots(spark, folder):
             continue
-        for tenant in stored_tenants(spark, folder.path):
+        for tenant in stored_tenants(spark, folder.path) if Layout.BY_DATASET in layout else ():
             path = snapshot_path(folder.path, tenant)
             if storage.first_match(spark, f"{path}/*{SUFFIX}"):
                 found.append(Snapshot(tenant, folder.name.removesuffix(SUFFIX), path))
-        for entry in storage.list_folder(spark, folder.path):
+        for entry in storage.list_folder(spark, folder.path) if Layout.BY_TENANT in layout else ():
             if entry.name.endswith(SUFFIX):
                 found.append(Snapshot(folder.name, entry.name.removesuffix(SUFFIX), entry.path))
     return found
@@ -79,6 +88,11 @@ def summarize(
     return {path: summary for summaries in found for path, summary in summaries.items()}
 
 
+def _may_hold_snapshots(spark: SparkSession, folder: storage.Entry) -> bool:
+    is_table = storage.first_match(spark, f"{folder.path}/{{part-[0-9]*,_spark_metadata}}")
+    return not is_table and folder.name != storage.REPORTS_FOLDER
+
+
 def _without_readable_rows(spark: SparkSession, paths: Collection[str]) -> set[str]:
     """The objects that are absent, or empty once the files with a corrupt footer are left out."""
     present = [path for path in paths if storage.exists(spark, path)]

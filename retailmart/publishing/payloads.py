@@ -1,34 +1,39 @@
 """Handing stored Parquet files, as bytes and metadata, to a receiver such as a webhook.
 
-Senders run in the executors' tasks. They are closures, which Spark ships whole, so the executors
-do not need this package installed.
+Senders run in the executors' tasks and get one whole file at a time; ``write_snapshots`` bounds the
+files' size. A task that is retried sends again, so a receiver should treat a file's name and piece
+as an id.
 """
 
 from __future__ import annotations
 
 import posixpath
-import re
-import string
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from retailmart.operators.frames import from_records
 from retailmart.publishing.exports import FILE_TYPE
-from retailmart.publishing.objects import SUFFIX
-from retailmart.sinks.snapshots import read_snapshots
-from retailmart.storage import child, exists, work_folder
+from retailmart.publishing.files import (
+    Record,
+    data_files,
+    for_each,
+    locate,
+    read_chunks,
+    read_footer,
+    write_chunks,
+)
+from retailmart.publishing.objects import SUFFIX, Snapshot
+from retailmart.sinks.ledger import Ledger, Step
+from retailmart.storage import as_uri, exists, report_path, work_folder
 
 # Called with the tenant, the file's bytes and its fields. It raises if the delivery fails.
 Sender = Callable[[str, bytes, dict[str, str]], None]
 
-_OUTCOMES = "tenant string, path string, outcome string, payload_bytes bigint, error_text string"
+# The ledger's name for the destination of a send.
+RECEIVER = "receiver"
 
 
 def send_files(
@@ -40,57 +45,113 @@ def send_files(
     """Send each requested ``path``, an absolute path or a URI, on behalf of its ``tenant``.
 
     Returns each file's ``outcome``: ``sent``, ``missing``, ``refused`` if it is not named as
-    Parquet, or ``failed``. The outcomes are stored first, so reading them sends nothing again.
-    A task that is retried does send again; the receiver should treat a file name as an id.
+    Parquet, or ``failed``. The outcomes are stored under the run's id, so reading them sends
+    nothing again, and the ledger gets each tenant's totals.
+    """
+    spark, extras = requests.sparkSession, dict(extra_fields or {})
+    output = output or work_folder(spark, "output")
+
+    def send(request: Record) -> list[Record]:
+        path = request["path"]
+        if not data_files(path):
+            return [{"outcome": "missing"}]
+        if not path.lower().endswith(SUFFIX):
+            return [{"outcome": "refused"}]
+        content = b"".join(read_chunks(path))
+        filename = posixpath.basename(locate(path)[1])
+        built_in = {"filename": filename, "file_size": str(len(content)), "file_type": FILE_TYPE}
+        sender(request["tenant"], content, extras | built_in)
+        return [{"outcome": "sent", "payload_bytes": len(content)}]
+
+    outcomes = (
+        requests.select("tenant", "path")
+        .distinct()
+        .transform(for_each, send, "outcome string, payload_bytes bigint")
+        .fillna({"outcome": "failed", "payload_bytes": 0})
+        .withColumnRenamed("error", "error_text")
+    )
+    with Ledger(spark, output).job(destination=RECEIVER) as ledger:
+        record = f"{report_path(output, 'deliveries')}/run_id={ledger.run_id}"
+        outcomes.write.parquet(record)
+        outcomes = spark.read.schema(outcomes.schema).parquet(record)
+        unsent = F.when(F.col("outcome") != "sent", F.concat_ws(": ", "outcome", "path"))
+        totals = outcomes.groupBy("tenant").agg(F.sum("payload_bytes"), F.min(unsent)).collect()
+        ledger.record(
+            [
+                Step("upload", tenant, "files", copied_bytes=sent_bytes, error_text=error)
+                for tenant, sent_bytes, error in totals
+            ]
+        )
+    return outcomes
+
+
+def send_tables(
+    spark: SparkSession,
+    snapshots: list[Snapshot],
+    filenames: Mapping[str, str],
+    sender: Sender,
+    extra_fields: Mapping[str, str] | None = None,
+) -> list[Step]:
+    """Send each snapshot under its dataset's file name, in one job, and return a step for each.
+
+    A table travels in as many ``pieces`` as it has files. Each ``piece``, numbered from 1, carries
+    the whole table's ``filename``, ``file_size``, ``file_type``, ``rows_count`` and
+    ``columns_count``, which extra fields cannot replace. A table fails if any of its pieces does.
     """
-    spark = requests.sparkSession
     extras = dict(extra_fields or {})
-    locate = _locator()
-    schema = to_arrow_schema(StructType.fromDDL(_OUTCOMES))
-
-    def send(tenant: str, uri: str) -> tuple[str, int, str | None]:
-        try:
-            store, path = locate(uri)
-            if store.get_file_info(path).type == fs.FileType.NotFound:
-                return "missing", 0, None
-            if not path.lower().endswith(SUFFIX):
-                return "refused", 0, None
-            with store.open_input_file(path) as file:
-                content = file.read()
-            built_in = {
-                "filename": posixpath.basename(path),
-                "file_size": str(len(content)),
-                "file_type": FILE_TYPE,
-            }
-            sender(tenant, content, {**extras, **built_in})
-            return "sent", len(content), None
-        except Exception as error:
-            return "failed", 0, f"{type(error).__name__}: {error}"
-
-    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = [(*file, *send(*file)) for file in zip(*batch.to_pydict().values())]
-            records = [dict(zip(schema.names, outcome)) for outcome in outcomes]
-            yield pa.RecordBatch.from_pylist(records, schema)
-
-    # A request is a few bytes but stands for a whole file, so Spark must not size tasks by bytes.
-    tasks = spark.sparkContext.defaultParallelism
-    files = requests.select("tenant", "path").distinct().repartition(tasks, "path")
-    record = child(output or work_folder(spark, "output"), "deliveries")
-    files.mapInArrow(send_batches, _OUTCOMES).write.mode("overwrite").parquet(record)
-    return spark.read.schema(_OUTCOMES).parquet(record)
+
+    def describe(table: Record) -> list[Record]:
+        sizes = data_files(table["source"])
+        if not sizes:
+            raise FileNotFoundError(f"{table['source']} holds no data")
+        rows, columns = zip(*(read_footer(table["source"], name) for name in sizes))
+        descriptor = {
+            "filename": table["filename"],
+            "file_size": str(sum(sizes.values())),
+            "file_type": FILE_TYPE,
+            "rows_count": str(sum(rows)),
+            "columns_count": str(len(columns[0])),
+            "pieces": str(len(sizes)),
+        }
+        return [
+            {"name": name, "fields": extras | descriptor | {"piece": str(piece)}}
+            for piece, name in enumerate(sizes, 1)
+        ]
+
+    def send(piece: Record) -> list[Record]:
+        content = b"".join(read_chunks(piece["source"], piece["name"]))
+        sender(piece["tenant"], content, dict(piece["fields"]))
+        return [{"sent_bytes": len(content)}]
+
+    tables = [
+        {**vars(one), "source": as_uri(spark, one.path), "filename": filenames[one.dataset]}
+        for one in snapshots
+    ]
+    logged = {"row_count": "rows_count", "col_count": "columns_count", "source_bytes": "file_size"}
+    outcomes = (
+        from_records(spark, tables, "tenant string, dataset string, source string, filename string")
+        .transform(for_each, describe, "name string, fields map<string, string>")
+        .transform(for_each, send, "sent_bytes long")
+        .groupBy("tenant", "dataset")
+        .agg(
+            *(F.max(F.col("fields")[key].cast("long")).alias(n) for n, key in logged.items()),
+            F.sum("sent_bytes").alias("copied_bytes"),
+            F.min("error").alias("error_text"),
+        )
+    )
+    return [Step("upload", **row.asDict()) for row in outcomes.collect()]
 
 
 def folder_sender(outbox: str) -> Sender:
-    """A sender that stores each payload as ``outbox/tenant=TENANT/FILENAME``."""
-    locate = _locator()
+    """A sender that stores each payload as ``outbox/tenant=TENANT/FILENAME``.
+
+    Where a table has several pieces, their numbers go in front, as in ``00002.sales.parquet``.
+    """
 
     def store_payload(tenant: str, content: bytes, fields: dict[str, str]) -> None:
-        store, root = locate(outbox)
-        folder = f"{root}/tenant={quote(tenant, safe='')}"
-        store.create_dir(folder)
-        with store.open_output_stream(f"{folder}/{fields['filename']}", compression=None) as file:
-            file.write(content)
+        piece = "" if fields.get("pieces", "1") == "1" else fields["piece"].zfill(5) + "."
+        name = f"/tenant={quote(tenant, safe='')}/{piece}{fields['filename']}"
+        write_chunks(outbox, name, [content])
 
     return store_payload
 
@@ -114,27 +175,25 @@ def webhook_sender(
     return post_payload
 
 
+def received_rows(spark: SparkSession, outbox: str) -> DataFrame:
+    """The ``row_count`` that a ``folder_sender`` has stored per ``tenant`` and ``filename``."""
+    if not exists(spark, outbox):
+        return from_records(spark, [], "tenant string, filename string, row_count bigint")
+    filename = F.regexp_replace("_metadata.file_name", r"^\d{5,}\.", "").alias("filename")
+    stored = spark.read.schema("tenant string").parquet(outbox)
+    return stored.groupBy("tenant", filename).agg(F.count("*").alias("row_count"))
+
+
 def delivery_totals(outcomes: DataFrame, outbox: str) -> DataFrame:
     """Files and bytes per tenant and outcome, with the rows that a ``folder_sender`` received."""
-    spark = outcomes.sparkSession
-    received = from_records(spark, [], "tenant string")
-    if exists(spark, outbox):
-        received = read_snapshots(spark, outbox, received.schema)
-    rows = received.groupBy("tenant", F.lit("sent").alias("outcome")).count()
+    rows = (
+        received_rows(outcomes.sparkSession, outbox)
+        .groupBy("tenant", F.lit("sent").alias("outcome"))
+        .agg(F.sum("row_count").alias("row_count"))
+    )
     return (
         outcomes.groupBy("tenant", "outcome")
         .agg(F.count("*").alias("files"), F.sum("payload_bytes").alias("payload_bytes"))
-        .join(rows.withColumnRenamed("count", "row_count"), ["tenant", "outcome"], "left")
+        .join(rows, ["tenant", "outcome"], "left")
         .fillna({"row_count": 0})
     )
-
-
-def _locator() -> Callable[[str], tuple[fs.FileSystem, str]]:
-    """Finds a path's file system. Unlike Spark, Arrow wants accents escaped and S3 named ``s3``."""
-
-    def locate(path: str) -> tuple[fs.FileSystem, str]:
-        if not path.startswith("/"):
-            path = quote(re.sub("^s3a:", "s3:", path), safe=string.punctuation)
-        return fs.FileSystem.from_uri(path)
-
-    return locate

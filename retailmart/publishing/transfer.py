@@ -1,37 +1,47 @@
-"""Verified copies of snapshots. One that fails stops none of the others."""
+"""Verified byte-for-byte copies of snapshots. One that fails stops none of the others.
+
+A single job lists all snapshots' files, copies them beside their targets, and reads each copy back
+to compare its size and digest. Only a snapshot whose files all arrived intact is then moved into
+place, so the older copy stays readable until then and survives every failure.
+"""
 
 from __future__ import annotations
 
 import time
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from retailmart.attempts import JOB_ERRORS, failure_text, side_by_side
-from retailmart.operators.compare import row_checksum
-from retailmart.publishing.objects import Snapshot, Summary, summarize
+from retailmart.operators.frames import from_records
+from retailmart.publishing.files import (
+    Channel,
+    Record,
+    copy_file,
+    data_files,
+    for_each,
+    measure,
+    read_footer,
+)
+from retailmart.publishing.objects import Snapshot
 from retailmart.sinks.ledger import Step
-from retailmart.storage import as_uri, last_bytes, stored_bytes
+from retailmart.storage import Replacement, as_uri
+
+_ORDERS = "number int, source string, staged string, target string, columns array<string>"
 
-# How a Parquet file ends: with a plain footer, or with an encrypted one.
-_PARQUET_ENDINGS = (b"PAR1", b"PARE")
 
+class PublishingError(RuntimeError):
+    """A job stored its result, but could not deliver all of it."""
 
-@dataclass
-class _Copy:
-    """What is known so far about one copy."""
 
-    snapshot: Snapshot
-    target: str | None = None
-    schema: StructType | None = None
-    fingerprint: Summary | None = None
-    copied_bytes: int | None = None
-    seconds: float | None = None
-    error: str | None = None
+@dataclass(frozen=True)
+class Transfer(Step):
+    """One copy: ``verified``, ``size_mismatch``, ``content_mismatch`` or ``failed``."""
+
+    finding: str = "failed"
 
 
 def copy_snapshots(
@@ -39,83 +49,107 @@ def copy_snapshots(
     snapshots: Iterable[Snapshot],
     target_of: Callable[[Snapshot], str],
     kind: str = "upload",
-) -> list[Step]:
+    channel: Channel | None = None,
+) -> list[Transfer]:
     """Copy each snapshot to its target, replacing what is there, and return a step for each.
 
-    Executors do the copying, so the target may be on any file system that Spark writes to. The
-    sources are fingerprinted first, which keeps an unreadable one from replacing a good copy.
-    A copy succeeds only if it reads back with the same fingerprint.
+    The files keep their names, and with them their order. A snapshot fails if one of its files is
+    not Parquet or lacks a column of its declared schema. A target that is equal already is left.
     """
-    copies = [_Copy(snapshot) for snapshot in snapshots]
-    _attempt_each(spark, copies, partial(_prepare, target_of=target_of))
-    for copy, found in _fingerprints(spark, copies, lambda copy: copy.snapshot.path):
-        copy.fingerprint, copy.error = found, found.error
-    _attempt_each(spark, copies, _write)
-    for copy, found in _fingerprints(spark, copies, lambda copy: copy.target):
-        if found != copy.fingerprint:
-            copy.error = found.error or f"{copy.target} differs from its source"
-    return [
-        Step(
-            kind,
-            copy.snapshot.tenant,
-            copy.snapshot.dataset,
-            row_count=None if copy.error else copy.fingerprint.row_count,
-            elapsed=copy.seconds,
-            copied_bytes=copy.copied_bytes,
-            error_text=copy.error,
-        )
-        for copy in copies
-    ]
-
-
-def _prepare(spark: SparkSession, copy: _Copy, target_of: Callable[[Snapshot], str]) -> None:
-    copy.target = target_of(copy.snapshot)
-    source, target = (as_uri(spark, path) + "/" for path in (copy.snapshot.path, copy.target))
-    if source.startswith(target) or target.startswith(source):
-        raise ValueError(f"{copy.target} overlaps its source")
-    if not _looks_like_parquet(spark, copy.snapshot.path):
-        raise ValueError(f"{copy.snapshot.path} holds no Parquet data")
-    copy.schema = copy.snapshot.schema or spark.read.parquet(copy.snapshot.path).schema
-
+    sources = list(snapshots)
 
-def _looks_like_parquet(spark: SparkSession, path: str) -> bool:
-    """Rules out an empty folder or a foreign file, without the cost of a job that fails."""
-    ending = last_bytes(spark, path, 4)
-    return stored_bytes(spark, path) > 0 if ending is None else ending in _PARQUET_ENDINGS
+    def outcome(number: int, **facts: object) -> Transfer:
+        return Transfer(kind, sources[number].tenant, sources[number].dataset, **facts)
 
+    def failure(number: int, error: BaseException, **facts: object) -> Transfer:
+        text = failure_text(f"Copying {sources[number].path}", error)
+        return outcome(number, error_text=text, **facts)
 
-def _write(spark: SparkSession, copy: _Copy) -> None:
-    started = time.monotonic()
-    rows = spark.read.schema(copy.schema).parquet(copy.snapshot.path)
-    rows.write.mode("overwrite").parquet(copy.target)
-    copy.seconds = time.monotonic() - started
-    copy.copied_bytes = stored_bytes(spark, copy.target)
-
-
-def _attempt_each(
-    spark: SparkSession, copies: list[_Copy], action: Callable[[SparkSession, _Copy], None]
-) -> None:
-    def attempt(copy: _Copy) -> None:
+    transfers, replacements, orders = {}, {}, []
+    for number, snapshot in enumerate(sources):
         try:
-            action(spark, copy)
+            replacements[number] = Replacement(spark, target_of(snapshot))
+            orders.append({"number": number, **_order(spark, snapshot, replacements[number])})
         except JOB_ERRORS as error:
-            copy.error = failure_text(f"Copying {copy.snapshot.path}", error)
-
-    side_by_side(spark, attempt, [copy for copy in copies if not copy.error])
-
+            transfers[number] = failure(number, error)
 
-def _fingerprints(
-    spark: SparkSession, copies: list[_Copy], path_of: Callable[[_Copy], str]
-) -> list[tuple[_Copy, Summary]]:
-    """Fingerprint one side of the copies that are still sound, with one job per schema."""
-    alike: dict[str, list[_Copy]] = defaultdict(list)
-    for copy in copies:
-        if not copy.error:
-            alike[copy.schema.json()].append(copy)
+    def settle(arrival: Row) -> Transfer:
+        replacement, finding = replacements[arrival.number], _finding(arrival)
+        facts = {"source_bytes": arrival.source_bytes, "elapsed": arrival.seconds}
+        try:
+            if finding == "failed":
+                raise OSError(arrival.error)
+            facts["copied_bytes"] = arrival.copied_bytes
+            if finding != "verified":
+                facts["finding"] = finding
+                raise OSError(f"The copy for {replacement.target} differs from its source")
+            if not arrival.in_place:
+                replacement.commit()
+            return outcome(arrival.number, row_count=arrival.rows, finding=finding, **facts)
+        except JOB_ERRORS as error:
+            return failure(arrival.number, error, **facts)
+        finally:
+            with suppress(*JOB_ERRORS):
+                replacement.discard()
+
+    arrivals = _carry(spark, orders, channel) if orders else []
+    transfers |= zip((one.number for one in arrivals), side_by_side(spark, settle, arrivals))
+    return [transfers[number] for number in range(len(sources))]
+
+
+def _order(spark: SparkSession, snapshot: Snapshot, replacement: Replacement) -> Record:
+    source, target = as_uri(spark, snapshot.path), as_uri(spark, replacement.target)
+    if f"{source}/".startswith(f"{target}/") or target.startswith(f"{source}/"):
+        raise ValueError(f"{replacement.target} overlaps its source")
+    columns = snapshot.schema.names if snapshot.schema else []
+    staged = as_uri(spark, replacement.path)
+    return {"source": source, "staged": staged, "target": target, "columns": columns}
+
+
+def _carry(spark: SparkSession, orders: Sequence[Record], channel: Channel | None) -> list[Row]:
+    """Copy all files to their staging places, and return what arrived of each snapshot."""
+
+    def list_files(order: Record) -> list[Record]:
+        sizes = data_files(order["source"])
+        if not sizes:
+            raise FileNotFoundError(f"{order['source']} holds no data")
+        alike = sizes == data_files(order["target"])
+        return [{"name": name, "size": size, "alike": alike} for name, size in sizes.items()]
+
+    def carry_file(file: Record) -> list[Record]:
+        started, name = time.monotonic(), file["name"]
+        rows, columns = read_footer(file["source"], name)
+        if missing := {*map(str.lower, file["columns"])} - {*map(str.lower, columns)}:
+            raise ValueError(f"{file['source']}{name} lacks {', '.join(sorted(missing))}")
+        sent = copy_file(file["source"], file["staged"], name, channel)
+        size, received = measure(file["staged"], name)
+        in_place = file["alike"] and measure(file["target"], name)[1] == sent
+        checks = {"copied": size, "intact": received == sent, "in_place": in_place}
+        return [{"rows": rows, **checks, "seconds": time.monotonic() - started}]
+
+    checked = "rows long, copied long, intact boolean, in_place boolean, seconds double"
+    return (
+        from_records(spark, orders, _ORDERS)
+        .transform(for_each, list_files, "name string, size long, alike boolean")
+        .transform(for_each, carry_file, checked)
+        .groupBy("number")
+        .agg(
+            F.sum("size").alias("source_bytes"),
+            F.sum("copied").alias("copied_bytes"),
+            F.sum("rows").alias("rows"),
+            F.sum("seconds").alias("seconds"),
+            F.bool_and(F.col("size") == F.col("copied")).alias("whole"),
+            F.bool_and("intact").alias("intact"),
+            F.bool_and("in_place").alias("in_place"),
+            F.min("error").alias("error"),
+        )
+        .collect()
+    )
 
-    def fingerprint(group: list[_Copy]) -> list[tuple[_Copy, Summary]]:
-        schema = group[0].schema
-        found = summarize(spark, {path_of(copy) for copy in group}, schema, row_checksum(schema))
-        return [(copy, found[path_of(copy)]) for copy in group]
 
-    return [pair for pairs in side_by_side(spark, fingerprint, alike.values()) for pair in pairs]
+def _finding(arrival: Row) -> str:
+    if arrival.error:
+        return "failed"
+    if not arrival.whole:
+        return "size_mismatch"
+    return "verified" if arrival.intact else "content_mismatch"

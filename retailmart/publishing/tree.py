@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.operators.frames import from_records
-from retailmart.publishing.objects import SUFFIX, Snapshot, find_snapshots, summarize
-from retailmart.publishing.transfer import copy_snapshots
+from retailmart.publishing.files import Channel
+from retailmart.publishing.objects import (
+    SUFFIX,
+    Layout,
+    Snapshot,
+    Summary,
+    find_snapshots,
+    summarize,
+)
+from retailmart.publishing.transfer import Transfer, copy_snapshots
 from retailmart.sinks.ledger import Ledger, Step
 from retailmart.storage import child, work_folder
 
@@ -19,7 +27,8 @@ DATA_KIND = "data"
 
 _REPORT = (
     "tenant string, dataset string, status string, remote_path string, row_count bigint, "
-    "quantity decimal(38,3), error_text string"
+    "quantity decimal(38,3), finding string, source_bytes bigint, copied_bytes bigint, "
+    "error_text string"
 )
 
 
@@ -29,14 +38,18 @@ def remote_path(tenant: str, kind: str, dataset: str) -> str:
 
 
 def copy_to_tree(
-    spark: SparkSession, snapshots: Iterable[Snapshot], destination: str, kind: str = DATA_KIND
-) -> list[Step]:
+    spark: SparkSession,
+    snapshots: Iterable[Snapshot],
+    destination: str,
+    kind: str = DATA_KIND,
+    channel: Channel | None = None,
+) -> list[Transfer]:
     """Publish and verify ``snapshots``, replacing their earlier copies."""
 
     def target(snapshot: Snapshot) -> str:
         return f"{destination}/{remote_path(snapshot.tenant, kind, snapshot.dataset)}"
 
-    return copy_snapshots(spark, snapshots, target)
+    return copy_snapshots(spark, snapshots, target, channel=channel)
 
 
 def publish_tree(
@@ -46,27 +59,45 @@ def publish_tree(
     kind: str = DATA_KIND,
     output: str | None = None,
     quantities: Mapping[str, str] | None = None,
+    layout: Layout = Layout.ANY,
+    channel: Channel | None = None,
 ) -> DataFrame:
     """Publish every snapshot found in a folder, without extracting again; one row for each.
 
-    ``quantities`` names a column per dataset. Its sum is read back from the destination, as a
-    control total that the receiver can check.
+    ``finding`` says how a copy compared with its source; see ``Transfer``. ``quantities`` names a
+    column per dataset. Its sum is read back from the destination, as a control total that the
+    receiver can check.
     """
     with Ledger(spark, output or work_folder(spark, "output")).job(destination="tree") as ledger:
-        ledger.record(copy_to_tree(spark, find_snapshots(spark, snapshots), destination, kind))
-    paths = {
-        step: remote_path(step.tenant, kind, step.dataset)
-        for step in ledger.steps
-        if step.succeeded
-    }
+        found = find_snapshots(spark, snapshots, layout)
+        ledger.record(copy_to_tree(spark, found, destination, kind, channel))
     totals = {}
     for dataset, column in (quantities or {}).items():
-        copies = {f"{destination}/{paths[step]}": step for step in paths if step.dataset == dataset}
-        if copies:
-            sums = summarize(spark, copies, spark.read.parquet(*copies).schema, F.col(column))
-            totals |= {step: sums[path].total for path, step in copies.items()}
-    records = [
-        {**step.as_record(), "remote_path": paths.get(step), "quantity": totals.get(step)}
-        for step in ledger.steps
-    ]
-    return from_records(spark, records, _REPORT)
+        tenants = [one.tenant for one in ledger.steps if one.succeeded and one.dataset == dataset]
+        totals[dataset] = published_totals(spark, destination, kind, dataset, tenants, column)
+
+    def record(step: Step) -> dict:
+        if not step.succeeded:
+            return step.as_record()
+        quantity = totals[step.dataset][step.tenant].total if step.dataset in totals else None
+        path = remote_path(step.tenant, kind, step.dataset)
+        return step.as_record() | {"remote_path": path, "quantity": quantity}
+
+    return from_records(spark, map(record, ledger.steps), _REPORT)
+
+
+def published_totals(
+    spark: SparkSession,
+    destination: str,
+    kind: str,
+    dataset: str,
+    tenants: Iterable[str],
+    column: str,
+) -> dict[str, Summary]:
+    """The rows and the sum of ``column`` that consumers now find in each tenant's copy."""
+    paths = {tenant: f"{destination}/{remote_path(tenant, kind, dataset)}" for tenant in tenants}
+    if not paths:
+        return {}
+    schema = spark.read.parquet(*paths.values()).schema
+    sums = summarize(spark, paths.values(), schema, F.col(column))
+    return {tenant: sums[path] for tenant, path in paths.items()}

@@ -9,15 +9,16 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from datetime import datetime, timezone
+from dataclasses import asdict, dataclass, fields
+from datetime import date, datetime, timezone
+from decimal import Decimal
 from threading import Lock
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from retailmart import storage
@@ -30,6 +31,9 @@ _STORED = StructType([field for field in schema_of("run_log") if field.name != "
     "attempt", IntegerType()
 )
 
+# The values of a run's scope that JSON lacks, with how each is read from its text.
+_TYPED = {"date": date.fromisoformat, "datetime": datetime.fromisoformat, "Decimal": Decimal}
+
 _log = logging.getLogger(__name__)
 
 
@@ -37,6 +41,10 @@ class UnknownRunError(LookupError):
     """The ledger holds no run with the given id."""
 
 
+class ScopeError(ValueError):
+    """A run did not store what it would take to continue it in the way asked for."""
+
+
 @dataclass(frozen=True)
 class Step:
     """The outcome of one extract, upload or download."""
@@ -47,6 +55,7 @@ class Step:
     row_count: int | None = None
     col_count: int | None = None
     elapsed: float | None = None
+    source_bytes: int | None = None
     copied_bytes: int | None = None
     error_text: str | None = None
 
@@ -70,14 +79,15 @@ def verdict(steps: Iterable[Step]) -> str:
 class Ledger:
     """Appends the entries of one run. Each run has its own partition, so runs may overlap.
 
-    Given the id of an earlier run, it continues that run as a further attempt.
+    Given the id of an earlier run, it continues that run as a further attempt, and ``steps``
+    begins with those of the earlier attempts.
     """
 
     def __init__(self, spark: SparkSession, output: str, run_id: str | None = None) -> None:
         self.spark = spark
         self.run_id = run_id or str(uuid4())
         self.steps: list[Step] = []
-        self._output = output
+        self._summary = storage.child(output, "run_summaries", self.run_id)
         self._folder = storage.child(table_path(output, "run_log"), f"run_id={self.run_id}")
         self._lock = Lock()
         self._destination: str | None = None
@@ -85,13 +95,19 @@ class Ledger:
         if run_id:
             if not storage.exists(spark, self._folder):
                 raise UnknownRunError(f"No run has the id {run_id}")
-            last_entry, attempts = self.entries().agg(F.max("entry_id"), F.max("attempt")).first()
-            self._last_entry, self.attempt = last_entry or 0, (attempts or 0) + 1
+            self._load_earlier_attempts()
 
     def entries(self) -> DataFrame:
         """All that has been stored about this run, by any attempt."""
         return self.spark.read.schema(_STORED).parquet(self._folder)
 
+    def scope(self) -> dict[str, Any]:
+        """What the run set out to do, with its ``tenant`` and ``destination``."""
+        path = f"{self._summary}/_scope.json"
+        if not storage.exists(self.spark, path):
+            raise ScopeError(f"Run {self.run_id} cannot be continued; start it anew instead")
+        return json.loads(storage.read_file(self.spark, path), object_hook=_from_json)
+
     def record(self, steps: list[Step]) -> list[Step]:
         """Append ``steps`` and return them."""
         if steps:
@@ -104,12 +120,22 @@ class Ledger:
         return list({(step.tenant, step.dataset): step for step in self.steps}.values())
 
     @contextmanager
-    def job(self, tenant: str | None = None, destination: str | None = None) -> Iterator[Ledger]:
+    def job(
+        self,
+        tenant: str | None = None,
+        destination: str | None = None,
+        scope: Mapping[str, Any] | None = None,
+    ) -> Iterator[Ledger]:
         """Track a job from pending to its end, and store its summary in ``run_summaries``.
 
-        The job fails if it raises, or if no dataset gets through all of its steps.
+        The job fails if it raises, or if no dataset gets through all of its steps. A step that was
+        tried again counts by its last attempt. ``scope`` is stored first, for a later attempt.
         """
         self._destination = destination
+        if scope is not None:
+            whole = {**scope, "tenant": tenant, "destination": destination}
+            content = json.dumps(whole, default=_to_json).encode()
+            storage.write_file(self.spark, f"{self._summary}/_scope.json", content)
 
         def entry(status: str, error: str | None = None) -> dict:
             return {"kind": "job", "status": status, "tenant": tenant, "error_text": error}
@@ -122,12 +148,20 @@ class Ledger:
             self._append([entry("failed", failure_text(f"Run {self.run_id}", error))])
             raise
         outcome = verdict(self.last_steps())
-        failures = sum(not step.succeeded for step in self.steps)
-        note = f"{failures} of {len(self.steps)} steps failed" if failures else None
-        self._write_summary(outcome)
+        final = list({(step.kind, step.tenant, step.dataset): step for step in self.steps}.values())
+        failures = sum(not step.succeeded for step in final)
+        note = f"{failures} of {len(final)} steps failed" if failures else None
+        self._write_summary(final, outcome)
         self._append([entry("failed" if outcome == "failed" else "completed", note)])
         _log.info("Run %s ended: %s", self.run_id, note or outcome)
 
+    def _load_earlier_attempts(self) -> None:
+        """A run has a few entries for each tenant and dataset, however large those are."""
+        for entry in sorted(self.entries().collect(), key=lambda entry: entry.entry_id):
+            self._last_entry, self.attempt = entry.entry_id, entry.attempt + 1
+            if entry.kind != "job":
+                self.steps.append(Step(*(entry[field.name] for field in fields(Step))))
+
     def _append(self, records: list[dict]) -> None:
         with self._lock:
             first = max(time.time_ns(), self._last_entry + 1)
@@ -143,24 +177,33 @@ class Ledger:
             ]
             append_records(self.spark, self._folder, entries, _STORED)
 
-    def _write_summary(self, outcome: str) -> None:
+    def _write_summary(self, final: list[Step], outcome: str) -> None:
         """One JSON line per kind of step: its totals, what succeeded, and what failed and why."""
 
         def totals(kind: str) -> dict:
-            steps = [step for step in self.steps if step.kind == kind]
+            steps = [step for step in final if step.kind == kind]
             names = [(f"{step.tenant}/{step.dataset}", step.error_text) for step in steps]
             return {
                 "attempt": self.attempt,
                 "verdict": outcome,
                 "kind": kind,
                 "steps": len(steps),
-                "rows": sum(step.row_count or 0 for step in steps),
-                "copied_bytes": sum(step.copied_bytes or 0 for step in steps),
+                "rows": sum(step.row_count or 0 for step in steps if step.succeeded),
+                "copied_bytes": sum(step.copied_bytes or 0 for step in steps if step.succeeded),
                 "succeeded": [name for name, error in names if error is None],
                 "errors": [f"{name}: {error}" for name, error in names if error is not None],
             }
 
-        kinds = dict.fromkeys(step.kind for step in self.steps)
+        kinds = dict.fromkeys(step.kind for step in final)
         lines = "".join(json.dumps(totals(kind)) + "\n" for kind in kinds)
-        folder = storage.child(self._output, "run_summaries", self.run_id)
-        storage.add_file(self.spark, folder, ".json", lines.encode())
+        storage.write_file(self.spark, f"{self._summary}/summary.json", lines.encode())
+
+
+def _to_json(value: object) -> dict[str, str]:
+    if type(value).__name__ not in _TYPED:
+        raise TypeError(f"A run cannot store {value!r}")
+    return {"$type": type(value).__name__, "text": str(value)}
+
+
+def _from_json(entries: dict[str, Any]) -> object:
+    return _TYPED[entries["$type"]](entries["text"]) if "$type" in entries else entries

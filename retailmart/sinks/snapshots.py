@@ -15,6 +15,9 @@ from retailmart.attempts import side_by_side
 from retailmart.operators.frames import from_records
 from retailmart.sources.schemas import without_tenant
 
+# A file is the unit that one task copies or sends, so none may grow with its table.
+MAX_ROWS_PER_FILE = 1_000_000
+
 _PREFIX = "tenant="
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""["#%'*/:=?\[\\\]^{\x01-\x1f\x7f]""")
@@ -57,7 +60,8 @@ def write_snapshots(
     spark = rows.sparkSession
 
     def writer(frame: DataFrame) -> DataFrameWriter:
-        return frame.write.format(file_format).options(**(options or {})).mode("overwrite")
+        bounded = frame.write.format(file_format).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        return bounded.options(**(options or {})).mode("overwrite")
 
     def version(tenant: str) -> str | None:
         """Every write names its files differently, so one name tells two writes apart."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 from contextlib import closing
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +16,9 @@ from pyspark.sql import SparkSession
 # Separators, glob characters and the prefixes that make Spark skip an entry.
 _UNSAFE_NAME = re.compile(r"^$|^[._]|[/\\:*?\[\]{}\x00-\x1f]")
 
+# The part of an output folder for tables that cover all tenants, and so are never published.
+REPORTS_FOLDER = "reports"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -31,6 +37,11 @@ def child(folder: str, *names: str) -> str:
     return f"{folder.removesuffix('/')}/{'/'.join(names)}"
 
 
+def report_path(output: str, name: str) -> str:
+    """Where an output folder keeps a report."""
+    return child(output, REPORTS_FOLDER, name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -57,12 +68,6 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[0].getPath().getName() if matches else None
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as a query or a bookkeeping record."""
     file_system, location = _locate(spark, path)
@@ -70,17 +75,6 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def last_bytes(spark: SparkSession, path: str, count: int) -> bytes | None:
-    """The end of a file; none for a folder."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    if status.isDirectory():
-        return None
-    with closing(file_system.open(location)) as stream:
-        stream.seek(max(status.getLen() - count, 0))
-        return bytes(stream.readAllBytes())
-
-
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file in place. Unlike a Spark job, it does not wait for a free executor."""
     file_system, location = _locate(spark, path)
@@ -112,32 +106,68 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/retailmart-{application}/{purpose}-{uuid4().hex}"
 
 
-class Scratch:
-    """A work folder that can be discarded. It picks its own path, so it removes nothing else."""
+class _OwnPath:
+    """A path that this run made up, so that discarding it can remove nothing else."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
-        self._path = work_folder(spark, purpose)
+    _spark: SparkSession
+    _path: str
 
     @property
     def path(self) -> str:
         return self._path
 
     def discard(self) -> None:
-        """Remove the folder and all that was written to it."""
+        """Remove all that was written to the path."""
         file_system, location = _locate(self._spark, self._path)
         file_system.delete(location, True)
 
 
+class Scratch(_OwnPath):
+    """A work folder that can be discarded."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._path = work_folder(spark, purpose)
+
+
+class Replacement(_OwnPath):
+    """A hidden place beside ``target`` in which its next version is put together."""
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self._spark, self.target = spark, target
+        self._path = posixpath.join(posixpath.dirname(target), f"_incoming-{uuid4().hex}")
+
+    def commit(self) -> None:
+        """Move the new version into place. The old one is kept in ``_superseded`` beside it."""
+        file_system, target = _locate(self._spark, self.target)
+        moves = [(_locate(self._spark, self._path)[1], target)]
+        if file_system.exists(target):
+            folder, name = posixpath.split(self.target)
+            stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+            _, kept = _locate(self._spark, posixpath.join(folder, "_superseded", name, stamp))
+            file_system.mkdirs(kept.getParent())
+            moves.insert(0, (target, kept))
+        for done, move in enumerate(moves):
+            try:
+                if not file_system.rename(*move):
+                    raise OSError(f"Could not replace {self.target}")
+            except BaseException:
+                for old, new in moves[:done]:
+                    file_system.rename(new, old)
+                raise
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="retailmart-"))
-        root = context.getCheckpointDir()
-    return root.removesuffix("/")
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return (root or _single_process_root()).removesuffix("/")
+
+
+@cache
+def _single_process_root() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="retailmart-")
 
 
 def _locate(spark: SparkSession, path: str):

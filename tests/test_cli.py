@@ -52,10 +52,21 @@ def test_download_send_and_manifest(spark, source, out, tmp_path, monkeypatch):
     assert main(["download", source, out, buckets, "--tenant", "A"]) == 0
     assert values(spark.read.parquet(f"{out}/downloads/A/stores.parquet"), "Empresa") == bag("S1")
     assert [main(["manifest", out]) for _ in range(2)] == [0, 0]
-    assert values(spark.read.parquet(f"{out}/manifest"), "tenant") == bag("A", "B")
+    assert values(spark.read.parquet(f"{out}/reports/manifest"), "tenant") == bag("A", "B")
     monkeypatch.setattr("retailmart.cli.webhook_sender", lambda url, login: folder_sender(url))
-    assert main(["send", out, "stores", outbox, "--tenant", "A"]) == 0
+    assert main(["send", source, out, outbox, "--dataset", "stores", "--tenant", "A"]) == 0
     assert values(spark.read.parquet(outbox), "tenant", "Empresa") == bag(("A", "S1"))
+    assert Path(outbox, "tenant=A", "stores.parquet").is_file()
+
+
+def test_query_files_take_parameters_and_periods(spark, source, out, tmp_path):
+    query = "SELECT date_add(:first_day, :more) AS day, :note AS note"
+    Path(tmp_path, "days.sql").write_text(query)
+    given = ["--tenant=A", "--param=more=2", "--param=note=007"]
+    assert main(["backfill", source, out, str(tmp_path), "2024-01-01", "2024-02-01", *given]) == 0
+    assert values(spark.read.parquet(f"{out}/days"), "day", "note") == bag(
+        (date(2024, 1, 3), "007"), (date(2024, 2, 3), "007")
+    )
 
 
 def test_contacts_are_loaded_once_and_merged_afterwards(spark, source, out):
@@ -82,8 +93,11 @@ def test_a_forecast_starts_on_the_given_date(spark, source, out):
     assert main(["report", source, out, "forecast_store_sales", "--today=2026-01-05"]) == 0
     weeks = values(spark.read.parquet(f"{out}/reports/forecast_store_sales"), "week_start")
     assert min(weeks) == date(2026, 1, 5)
-    errors = spark.read.parquet(f"{out}/store_sales_forecast_errors")
+    errors = spark.read.parquet(f"{out}/reports/store_sales_forecast_errors")
     assert values(errors, "forecasts", "squared_error") == bag((0, None))
+    Path(out, "blocked").write_text("a file where the destination should be")
+    blocked = f"--set=destination={out}/blocked"
+    assert main(["report", source, out, "forecast_store_sales", blocked]) == 1
 
 
 def test_stream_and_incremental_refresh(spark, source, out, capsys):

@@ -46,7 +46,7 @@ def test_forecasts_beat_last_years_mean(spark, large_sample, out, job, name, ser
     error = ((history[:, 52:] - predicted.to_numpy()) ** 2).sum()
     baseline = ((history[:, 52:] - history[:, :52].mean(axis=1, keepdims=True)) ** 2).sum()
     assert error <= 0.97 * baseline
-    reported = spark.read.parquet(f"{out}/{name}_errors").toPandas()
+    reported = spark.read.parquet(f"{out}/reports/{name}_errors").toPandas()
     assert reported.squared_error.sum() == pytest.approx(error)
     assert reported.baseline_squared_error.sum() == pytest.approx(baseline)
 
@@ -172,6 +172,14 @@ def test_planted_oddities_come_first_with_their_reasons(spark, tables):
     assert not any(row.reasons for row in scored[4:])
 
 
+def test_a_mistyped_discount_is_odder_than_a_gift(spark, tables):
+    discounts = {"GIFT": 500, "TYPO": 25_000, **{str(number): 25 for number in range(50)}}
+    lines = [{"empdopnums": name, "totbrts": 500, "valrats": discounts[name]} for name in discounts]
+    scored = unusual_operations(spark, tables(movements=lines)).orderBy("place").take(2)
+    assert [row.empdopnums for row in scored] == ["TYPO", "GIFT"]
+    assert scored[0].score > scored[1].score
+
+
 def test_tuned_minimums_cover_the_demand_that_follows(spark, tables):
     chance, today = random.Random(11), date(2025, 1, 1)
     rates = {f"P{number}": chance.uniform(0.02, 0.6) for number in range(150)}

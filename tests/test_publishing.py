@@ -5,6 +5,8 @@ import sys
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -21,7 +23,9 @@ from retailmart.publishing.payloads import (
     webhook_sender,
 )
 from retailmart.publishing.tree import publish_tree
+from retailmart.sinks import snapshots
 from retailmart.sinks.snapshots import write_snapshots
+from retailmart.sources.tables import open_tables
 from tests.building import bag, files_in, values
 
 AMOUNTS = StructType().add("amount", "integer")
@@ -78,11 +82,61 @@ def test_missing_snapshot_folder_is_an_error(spark, root, out):
     assert values(run_history(spark, out), "status") == bag("failed")
 
 
-def test_a_copy_that_differs_is_a_failure(spark, store, root, monkeypatch):
-    snapshot = Snapshot("A", "sales", store("sales", [1, 2]))
-    monkeypatch.setattr(transfer, "_write", lambda spark, copy: store("copy", [1, 3]))
-    (step,) = transfer.copy_snapshots(spark, [snapshot], lambda _: str(root / "copy"))
-    assert "differs from its source" in step.error_text
+def contents(folder):
+    return {file.name: file.read_bytes() for file in Path(folder).glob("[!._]*")}
+
+
+def test_a_copy_has_the_same_files_in_the_same_order(spark, root, out, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_ROWS_PER_FILE", 10)
+    days = spark.range(50).selectExpr("'A' AS tenant", "id AS day").orderBy("day", ascending=False)
+    write_snapshots(days, str(root / "local/sales"))
+    source, copy = root / "local/sales/tenant=A", root / "remote/ai/A/data/sales.parquet"
+    pq.write_table(pa.table({"day": [-1], "more": [1]}), source / "wider.parquet")
+    for _ in range(2):
+        publish_tree(spark, str(root / "local"), str(root / "remote"), output=out)
+        assert contents(copy) == contents(source)
+    assert [entry.name for entry in copy.parent.iterdir()] == ["sales.parquet"]
+    files = [pq.ParquetFile(file).read()["day"].to_pylist() for file in sorted(files_in(copy))]
+    assert len(files) >= 5
+    assert sum(files, []) == list(range(49, -1, -1))
+
+
+def test_a_damaged_copy_is_caught_and_the_old_one_stays(spark, store, root, out):
+    def damaging(path, chunks):
+        """Made-up faults in transit, chosen by the tenant's name."""
+        content = b"".join(chunks)
+        yield content[:-1]
+        if "/BROKEN/" in path:
+            raise ConnectionError("the line went dead")
+        yield b"" if "/SHORT/" in path else b"?" if "/ALTERED/" in path else content[-1:]
+
+    for tenant in ("SOUND", "SHORT", "ALTERED", "BROKEN"):
+        store(f"local/{tenant}/sales.parquet", [1, 2])
+        store(f"remote/ai/{tenant}/data/sales.parquet", [9])
+    report = publish_tree(spark, f"{root}/local", f"{root}/remote", output=out, channel=damaging)
+    assert values(report, "tenant", "finding") == bag(
+        ("SOUND", "verified"),
+        ("SHORT", "size_mismatch"),
+        ("ALTERED", "content_mismatch"),
+        ("BROKEN", "failed"),
+    )
+    published = spark.read.parquet(f"{root}/remote/ai/*/data/sales.parquet")
+    assert values(published) == bag(1, 2, 9, 9, 9)
+    assert not list(root.rglob("_incoming-*"))
+    uploads = open_tables(spark, out)["run_log"].where("source_bytes > 0")
+    assert values(uploads.selectExpr("status", "source_bytes - copied_bytes AS lost")) == bag(
+        ("success", 0), ("failed", 1), ("failed", 0), ("failed", None)
+    )
+
+
+def test_tables_of_all_tenants_are_never_published(spark, store, root):
+    local = str(root / "local")
+    store("local/sales/tenant=A", [1])
+    store("local/some_errors", [2])
+    store("local/reports/totals.parquet", [3])
+    write_manifest(spark, local, local)
+    report = publish_tree(spark, local, str(root / "remote"), output=local)
+    assert values(report, "remote_path") == bag("ai/A/data/sales.parquet")
 
 
 def test_a_snapshot_is_never_copied_over_itself(spark, store, root):
@@ -134,6 +188,21 @@ def test_download_reports_every_unreadable_match(spark, store, root, out):
     assert values(spark.read.parquet(str(root / "got/A/sales_2.parquet"))) == bag(5)
 
 
+def test_a_download_keeps_all_columns_and_fails_alone(spark, store, root, out):
+    objects = {"wider": "1 AS amount, 2 AS more", "other": "1 AS price", "retyped": "'x' AS amount"}
+    for name, columns in objects.items():
+        spark.sql(f"SELECT {columns}").write.parquet(str(root / "a" / name))
+    buckets = {"A": str(root / "a"), "GONE": str(root / "gone")}
+    report = download_matching(spark, buckets, "*", AMOUNTS, str(root / "got"), output=out)
+    assert values(report, "tenant", "object_name", "status") == bag(
+        ("A", "wider", "loaded"),
+        ("A", "other", "failed"),
+        ("A", "retyped", "failed"),
+        ("GONE", "*", "failed"),
+    )
+    assert contents(root / "got/A/wider") == contents(root / "a/wider")
+
+
 def test_verification_sees_moved_nulls_and_changed_repeats(spark, root, out):
     cases = {
         "reordered": ([("a", "b"), ("c", "d")], [("c", "d"), ("a", "b")], "match"),
@@ -149,7 +218,7 @@ def test_verification_sees_moved_nulls_and_changed_repeats(spark, root, out):
         rows = [(name, *row) for name, case in cases.items() for row in case[side]]
         write_snapshots(spark.createDataFrame(rows, schema), folder)
     verify_publication(spark, *folders, schema, out)
-    report = spark.read.parquet(f"{out}/verification")
+    report = spark.read.parquet(f"{out}/reports/verification")
     assert values(report, "tenant", "status") == bag(*((name, cases[name][2]) for name in cases))
 
 
@@ -161,7 +230,7 @@ def test_manifest_lists_data_files_only(spark, store, root, out):
     assert values(totals, "tenant", "dataset", "row_count") == bag(
         ("a b+%/", "sales", 2), ("007", "sales", 0)
     )
-    sizes = values(spark.read.parquet(f"{out}/manifest"), "size")
+    sizes = values(spark.read.parquet(f"{out}/reports/manifest"), "size")
     assert sizes == bag(*(file.stat().st_size for file in files_in(root)))
 
 

@@ -1,5 +1,6 @@
 """Whole runs: their ledger, their failures, their deliveries, and going on after a stop."""
 
+import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -7,18 +8,24 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
-from retailmart.datasets.parties import STORES
+from retailmart.datasets.inventory import INVENTORY
+from retailmart.datasets.parties import STORES, customers_dataset
+from retailmart.datasets.sales import SALES
 from retailmart.datasets.targets import STORE_TARGETS
 from retailmart.monitoring.runs import run_history, run_status, run_summary, transfer_summary
 from retailmart.plans import delivery
-from retailmart.plans.queries import operation_totals, run_query_set, run_sql
-from retailmart.plans.runs import resume_run, run_all_tenants
+from retailmart.plans.backfill import backfill, periods_between, read_backfill
+from retailmart.plans.queries import operation_totals, query_dataset, run_query_set, run_sql
+from retailmart.plans.resume import resume_run
+from retailmart.plans.runs import run_all_tenants
+from retailmart.plans.sending import extract_and_send, send_again
+from retailmart.sinks import snapshots
 from retailmart.sinks.ledger import UnknownRunError
 from retailmart.sinks.snapshots import read_snapshots, write_snapshots
 from retailmart.sources.tables import open_tables
 from retailmart.sources.tenants import TenantError
 from retailmart.storage import work_folder
-from tests.building import bag, files_in, values
+from tests.building import bag, files_in, make_rows, values
 
 DATASETS = [STORES, STORE_TARGETS]
 
@@ -91,6 +98,86 @@ def test_stopped_run_is_finished_without_redoing_anything(spark, source, out):
         resume_run(spark, source, out, "no-such-run")
 
 
+def test_a_resumed_run_keeps_its_scope_and_counts_all_attempts(spark, tables, source, out):
+    def results():
+        status = run_status(spark, out, run_id)
+        return status.status, status.error_text, status.extracts_ok, status.failed_steps
+
+    dated = query_dataset("dated", "SELECT :day AS day", {"day": date(2020, 2, 29)})
+    run_all_tenants(spark, source, out, [*DATASETS, dated], ["B"])
+    run_id = run_history(spark, out).first().run_id
+    resume_run(spark, source, out, run_id)
+    assert results() == ("completed", "1 of 3 steps failed", 2, ["extract:B/store_targets"])
+    mended = resume_run(spark, tables(quotas=[{"tenant": "B", "cotas": 1}]), out, run_id)
+    assert values(mended, "tenant", "attempt") == bag(("B", 1), ("B", 1), ("B", 3))
+    assert results() == ("completed", None, 3, [])
+    summary = spark.read.json(f"{out}/run_summaries/{run_id}")
+    assert values(summary, "verdict", "steps") == bag(("success", 3))
+
+
+def test_a_stopped_publication_is_finished_from_stored_state(spark, tables, out, remote):
+    def stop(scope):
+        raise KeyboardInterrupt
+
+    source = tables(parties=[{"iclis": "C1", "nascs": "2000-01-01"}], companies=[{"cemps": "S1"}])
+    customers = customers_dataset(date(2040, 1, 1))
+    dated = query_dataset("dated", "SELECT :day AS day", {"day": date(2020, 2, 29)})
+    datasets = [STORES, replace(customers, build=stop), replace(dated, build=stop)]
+    with pytest.raises(KeyboardInterrupt):
+        delivery.extract_and_publish(spark, source, out, remote, "daily", datasets, ["A"])
+    resume_run(spark, source, out, run_history(spark, out).first().run_id)
+    published = {
+        folder.name: values(spark.read.parquet(str(folder)))
+        for folder in Path(remote).glob("ai/*/daily/*")
+    }
+    assert published == {
+        "stores.parquet": bag(("S1", None, None)),
+        "customers.parquet": values(customers.build(source).drop("tenant")),
+        "dated.parquet": bag(date(2020, 2, 29)),
+    }
+
+
+def test_an_overflow_costs_one_more_plan_not_one_per_tenant(spark, tables, out):
+    plans = []
+    counting = replace(INVENTORY, build=lambda scope: plans.append(scope) or INVENTORY.build(scope))
+    source = tables(stock_balances=[{}, *[{"tenant": "B", "sqtds": 9_999_999}] * 215])
+    result = run_all_tenants(spark, source, out, [counting])
+    assert values(result, "tenant", "row_count") == bag(("A", 1), ("B", None), ("007", 0))
+    assert len(plans) == 2
+
+
+def test_tables_are_sent_under_their_names_and_every_send_is_recorded(
+    spark, source, out, tmp_path, monkeypatch
+):
+    def receive(tenant, content, fields):
+        name = f"{tenant} {fields['filename']} {fields['piece']}.json"
+        (tmp_path / name).write_text(json.dumps({**fields, "received": len(content)}))
+
+    def receive_all_but_one(tenant, content, fields):
+        if tenant == "007":
+            raise ConnectionError("the receiver is down")
+        receive(tenant, content, fields)
+
+    monkeypatch.setattr(snapshots, "MAX_ROWS_PER_FILE", 1)
+    extras, names = {"origin": "erp", "rows_count": "0"}, {"stores": "shops"}
+    first = extract_and_send(spark, source, receive_all_but_one, out, DATASETS, None, extras, names)
+    pieces = [json.loads(file.read_text()) for file in tmp_path.glob("A shops.parquet *")]
+    size = str(sum(piece["received"] for piece in pieces))
+    described = ("rows_count", "columns_count", "file_size", "file_type", "origin")
+    assert [[piece[name] for name in described] for piece in pieces] == [
+        ["2", "3", size, "parquet", "erp"]
+    ] * 2
+    sends = send_again(spark, out, first.first().run_id, receive)
+    assert values(sends, "tenant", "attempt", "status", "rows_count") == bag(
+        *[("007", 1, "failed", 0), ("007", 2, "sent", 0)] * 2,
+        ("A", 1, "sent", 2),
+        ("A", 1, "sent", 1),
+        ("B", 1, "sent", 1),
+        ("B", 1, "not_built", None),
+    )
+    assert run_status(spark, out, first.first().run_id).transfers_ok == 5
+
+
 def test_only_what_the_run_extracted_is_published(spark, tables, source, out, remote):
     run_all_tenants(spark, tables(quotas=[{"tenant": "B", "cotas": 1}]), out, [STORE_TARGETS])
     result = delivery.extract_and_publish(spark, source, out, remote, "daily", DATASETS)
@@ -100,7 +187,9 @@ def test_only_what_the_run_extracted_is_published(spark, tables, source, out, re
     assert not Path(remote, "ai/B/daily/store_targets.parquet").exists()
     assert spark.read.parquet(f"{remote}/ai/007/daily/stores.parquet").columns[0] == "Empresa"
     uploads = transfer_summary(spark, out).where("is_total")
-    assert values(uploads, "ok_files", "failed_files", "size_mismatches") == bag((5, 0, 0))
+    size = sum(file.stat().st_size for file in files_in(remote))
+    assert values(uploads, "ok_files", "failed_files", "bytes_copied") == bag((5, 0, size))
+    assert open_tables(spark, out)["run_log"].agg({"source_bytes": "sum"}).first()[0] == size
     summary = spark.read.json(f"{out}/run_summaries/{uploads.first().run_id}")
     assert values(summary, "kind", "steps", "rows") == bag(("extract", 6, 4), ("upload", 5, 4))
 
@@ -150,6 +239,50 @@ def test_staging_is_kept_only_after_a_failed_upload(spark, source, out, remote):
     assert len(staging_folders(spark) - before) == 1
 
 
+def test_another_tenants_bucket_is_refused(spark, source, out, remote):
+    with pytest.raises(TenantError, match="would share bucket b"):
+        delivery.extract_tenant_to_bucket(spark, source, "A", remote, "b", out, DATASETS)
+    assert not Path(remote).exists()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_movements_are_read_once_for_a_query_set_and_probed_once(spark, tables, out, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    line = make_rows(spark, "movements", [{}])
+    source = tables().replacing(movements=line.mapInArrow(counting, line.schema))
+    for name in ("one", "other"):
+        Path(tmp_path, f"{name}.sql").write_text("SELECT emps FROM movements")
+    result = run_query_set(spark, source, str(tmp_path), out)
+    assert values(result, "row_count") == bag(*[1, 0, 0] * 2)
+    assert reads.value == 1
+    SALES.build(source.without([*SALES.guard.failures(source), "B"]))
+    assert reads.value == 2
+
+
+def test_a_period_is_redone_without_touching_the_others(spark, tables, out, tmp_path):
+    in_period = "CAST(datas AS DATE) BETWEEN :first_day AND :last_day"
+    query = f"SELECT totas FROM movements WHERE {in_period} AND totas > :least"
+    Path(tmp_path, "net.sql").write_text(query)
+    Path(tmp_path, "short.sql").write_text("SELECT :store AS store")
+    source = tables(movements=[{"datas": "2024-02-29 23:59", "totas": 1}, {"datas": "2024-03-01"}])
+    periods = periods_between(date(2024, 1, 1), date(2024, 3, 15), months=2)
+    assert periods == [(date(2024, 1, 1), date(2024, 2, 29)), (date(2024, 3, 1), date(2024, 3, 15))]
+
+    report = backfill(spark, source, str(tmp_path), periods, out, {"least": 0}, ["A", "007"])
+    assert values(report, "row_count") == bag(1, 1, 0, 0, *[None] * 4)
+    assert "store" in report.where("dataset = 'short'").first().error_text
+    earlier = files_in(f"{out}/net/period=2024-01-01")
+    backfill(spark, source, str(tmp_path), periods[1:], out, {"least": 99})
+    assert earlier and files_in(f"{out}/net/period=2024-01-01") == earlier
+    assert values(read_backfill(spark, out, "net")) == bag(("A", 1, date(2024, 1, 1)))
+
+
 def test_each_query_file_sees_one_tenant_and_fails_alone(spark, source, out, tmp_path):
     queries = {
         "codes.sql": "\ufeffWITH c AS (SELECT * FROM Companies)\n"

@@ -1,5 +1,6 @@
 """Tenant folders, drifted snapshots, databases and the tenant list."""
 
+from contextlib import closing
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -19,6 +20,8 @@ from retailmart.sources.tables import open_tables
 from retailmart.sources.tenants import TenantError, read_roster
 from tests.building import bag, make_rows, values
 
+FINDING = ("snapshot", "column", "issue")
+
 
 @pytest.fixture
 def database(spark, tmp_path):
@@ -28,7 +31,16 @@ def database(spark, tmp_path):
 
     def fill(tenant, name, rows):
         shouted = rows.toDF(*map(str.upper, rows.columns)).coalesce(1)
-        shouted.write.jdbc(url.format(tenant=tenant) + ";create=true", name)
+        address = url.format(tenant=tenant)
+        shouted.write.jdbc(f"{address};create=true", f"{name}_stored")
+        # Spark stores texts as large objects, which Derby cannot compare.
+        columns = ", ".join(
+            f"CAST({column} AS VARCHAR(200)) AS {column}" if kind == "string" else column
+            for column, kind in shouted.dtypes
+        )
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(address)) as session:
+            view = f"CREATE VIEW {name} AS SELECT {columns} FROM {name}_stored"
+            session.createStatement().execute(view)
 
     return Connection(url, connections_per_table=3), fill
 
@@ -73,7 +85,7 @@ def test_drifted_snapshots_are_aligned_and_reported(spark, tmp_path, out):
     assert values(loaded) == bag(
         ("old", Decimal("1234567.891"), None), ("new", Decimal("0.5"), "p1 ")
     )
-    assert values(spark.read.parquet(f"{out}/schema_drift"), "snapshot", "column", "issue") == bag(
+    assert values(spark.read.parquet(f"{out}/reports/schema_drift"), *FINDING) == bag(
         ("old", "qty", "retyped"), ("old", "code", "missing"), ("new", "SPARE", "extra")
     )
 
@@ -86,19 +98,30 @@ def test_a_source_with_other_columns_is_refused(spark, out):
         require_declared_schema(spark, out, "companies")
 
 
-@pytest.mark.parametrize("hashing", [None, "LENGTH({key})"])
-def test_a_divided_read_loses_and_repeats_nothing(spark, database, hashing):
+@pytest.mark.parametrize("connections", [3, 20])
+def test_a_divided_read_loses_and_repeats_nothing(spark, database, connections):
     connection, fill = database
     amounts = [None, "-7.5", 0, 0, "0.001", 3, 8, "9999999.999"]
-    balances = [{"sqtds": amount, "cpros": "P" * n or None} for n, amount in enumerate(amounts)]
+    codes = [None, "", " ", "A", "A ", "B", "C", "O'B", "P\\", "p", "Ç"]
+    balances = [{"sqtds": amount, "cpros": code} for amount in amounts for code in codes]
     stored = make_rows(spark, "stock_balances", balances)
     fill("A", ORIGINS["stock_balances"][0].name, stored.drop("tenant"))
-    divided = Connection(connection.url, hash_expression=hashing, connections_per_table=3)
+    divided = Connection(connection.url, connections_per_table=connections)
     read = read_table(spark, divided, "A", "stock_balances")
     assert values(read) == values(stored)
     assert len(values(read.select(F.spark_partition_id().alias("task")))) > 1
 
 
+def test_connections_share_a_real_table_evenly(spark, database, large_sample):
+    connection, fill = database
+    stored = open_tables(spark, large_sample).only(["T01_AMBAR"]).stored("stock_balances")
+    fill("A", ORIGINS["stock_balances"][0].name, stored.drop("tenant"))
+    read = read_table(spark, Connection(connection.url), "A", "stock_balances")
+    shares = values(read.select(F.spark_partition_id().alias("task")))
+    assert (len(shares), shares.total()) == (8, stored.count())
+    assert max(shares.values()) < 1.2 * shares.total() / 8
+
+
 def test_tables_of_several_kinds_are_stacked(spark, database):
     connection, fill = database
     seller, store = ORIGINS["quotas"]
@@ -151,8 +174,7 @@ def test_the_oldest_copies_of_a_row_keep_their_arrival(spark, monkeypatch):
     assert values(arrivals.keep_arrival_times(fresh, earlier)) == values(expected)
 
 
-def test_a_connection_picks_its_hash_and_hides_its_password():
+def test_a_connection_hides_its_password():
     # The host and the password are made up.
     connection = Connection("jdbc:sqlserver://db.example", options={"password": "made-up"})
-    assert connection.split_expression(ORIGINS["parties"][0]) == "CHECKSUM(iclis)"
     assert "made-up" not in repr(connection)
