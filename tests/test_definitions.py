@@ -6,9 +6,11 @@ import pytest
 
 from retailmart.catalog import REPORTS
 from retailmart.datasets import inventory, parties, products, sales, targets
+from retailmart.datasets.standard import standard_datasets
 from retailmart.definitions import plain_sql
 from retailmart.plans.delivery import extract_and_publish
 from retailmart.plans.runs import run_all_tenants
+from retailmart.sources.tables import open_tables
 from tests.comparing import assert_matches_sql
 
 SAME_NAME = """
@@ -22,6 +24,7 @@ SAME_NAME = """
     target_period_faults run_summary transfer_summary run_history snapshot_freshness
     dataset_metrics row_count_drops overlapping_runs missing_operations double_postings
     barcode_conflicts suspect_quotes contact_coverage like_for_like_sales sales_bridge size_curves
+    run_results
 """.split()
 
 JOBS = {
@@ -52,6 +55,18 @@ def test_job_matches_its_definition(spark, rough_sample, definition, capsys):
     assert_matches_sql(result, rough_sample, plain_sql(definition))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("dataset", standard_datasets(), ids=lambda dataset: dataset.name)
+def test_a_build_plan_scans_each_large_table_once(spark, small_sample, dataset, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    dataset.build(open_tables(spark, small_sample)).explain()
+    plan = capsys.readouterr().out
+    assert f"/{dataset.base_table}.parquet" in plan
+    assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition|Broadcast", plan)
+    for table in ("movements", "operation_headers", "stock_balances"):
+        assert plan.count(f"/{table}.parquet") <= 1
+
+
 def test_full_run_reports_what_the_definitions_give(spark, small_sample, out):
     result = run_all_tenants(spark, small_sample, out)
     assert_matches_sql(result, small_sample, plain_sql("extraction_outcomes"))
