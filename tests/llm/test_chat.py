@@ -20,7 +20,8 @@ from tests.llm.corpora import cluttered
 
 TURNS = "conv_id long, turn long, role string, text string"
 PARTS = """conv_id long, turn long, role string, parts array<struct<
-    kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"""
+    kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int
+>>"""
 
 
 def plain_audit(conv_id, turns):

@@ -19,7 +19,8 @@ def brute_force(rows):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(ids), dtype=bool)
     least = least_reachable(ids, ((ids[a], ids[b]) for a, b in zip(*np.nonzero(linked))))
-    return bag(*((one, n, least[one], least[one] == one) for one, n in zip(ids, linked.sum(axis=1))))
+    counts = linked.sum(axis=1)
+    return bag(*((one, n, least[one], least[one] == one) for one, n in zip(ids, counts)))
 
 
 def test_sample_matches_brute_force(spark, large_sample):
@@ -46,7 +47,8 @@ def test_a_dense_cluster_counts_each_link_once(spark):
     cluster = chance.normal(size=16) + chance.normal(size=(150, 16)) * chance.random((150, 1)) * 0.3
     matrix = np.vstack([cluster, cluster[:20], chance.normal(size=(150, 16))])
     rows = list(enumerate(chance.permutation(matrix).tolist()))
-    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), miss_rate=1e-6, leaf_rows=30)
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = near_duplicate_vectors(vectors, miss_rate=1e-6, leaf_rows=30)
     assert values(found) == brute_force(rows)
 
 

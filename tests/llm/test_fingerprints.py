@@ -18,7 +18,7 @@ def test_hashes_agree_exactly_where_the_terms_in_the_band_do(spark):
     chance = random.Random(1)
     originals = [words(chance, 40) for _ in range(150)]
     texts = [" ".join(["the", *own]) for own in originals]
-    texts += [", ".join(own[::-1] * 2).upper() + f" typo{n}" for n, own in enumerate(originals[:30])]
+    texts += [", ".join(originals[n][::-1] * 2).upper() + f" typo{n}" for n in range(30)]
     texts += [" ".join(own[1:]) for own in originals[:60]]
     docs = documents(spark, enumerate(texts))
     prints = dict(fingerprint_documents(docs, build_lexicon(docs)).collect())

@@ -52,10 +52,8 @@ def test_character_shingles_count_code_points(texts):
 def test_signatures_collide_like_independent_coordinates(dtype):
     chance = random.Random(1)
     shared = [prose(chance, 84) for _ in range(1500)]
-    one, other = (
-        minhashes(word_shingles(pa.array([f"{s} {prose(chance, 10)}" for s in shared]), 5), 64, dtype)
-        for _ in range(2)
-    )
+    sides = [pa.array([f"{start} {prose(chance, 10)}" for start in shared]) for _ in range(2)]
+    one, other = (minhashes(word_shingles(side, 5), 64, dtype) for side in sides)
     matches = (one == other).sum(axis=1)
     assert matches.mean() == pytest.approx(64 * 0.8, abs=0.4)
     assert matches.var() == pytest.approx(64 * 0.8 * 0.2, rel=0.15)
@@ -67,14 +65,14 @@ def test_signatures_collide_like_independent_coordinates(dtype):
 def test_minimiser_runs_hold_every_window_once_and_equal_ones_alike(texts, window):
     runs = minimiser_runs(bytes_of(pa.array(texts * 2, pa.string())), window)
     found = [(row, start + n, key) for key, row, start, count in zip(*runs) for n in range(count)]
-    every = [(row, at) for row, text in enumerate(texts * 2) for at in range(len(text) - window + 1)]
+    every = [(n, at) for n, text in enumerate(texts * 2) for at in range(len(text) - window + 1)]
     assert [place[:2] for place in found] == every
     keyed = {((texts * 2)[row][at : at + window], key) for row, at, key in found}
     assert len(keyed) == len(dict(keyed))
 
 
 @examples
-@given(st.lists(st.tuples(st.sampled_from([0, 1, 200]), st.integers(-2, 3)), min_size=6, max_size=60))
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 200]), st.integers(-2, 3)), min_size=6))
 def test_longest_previous_factors(pairs):
     content, ages = bytes(byte for byte, _ in pairs), [age for _, age in pairs][:-5]
     expected = [

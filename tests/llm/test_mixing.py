@@ -45,7 +45,8 @@ def test_sample_meets_its_targets(spark, sample):
 
 def test_odd_rows(spark):
     rows = [(n, "w " * 10, "big") for n in range(100)] + [(200, "w " * 50_000, "é")]
-    rows += [(201, None, "Blank"), (202, "", "Blank"), (None, "a b", ""), *[(203, "a\xa0b", None)] * 2]
+    rows += [(201, None, "Blank"), (202, "", "Blank"), (None, "a b", "")]
+    rows += [(203, "a\xa0b", None)] * 2
     docs = cluttered(documents(spark, rows))
     mixture = standard_mixture(docs, word_count())
     found = dict(mixture.annotate(docs).select("source", "target").collect())

@@ -78,7 +78,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, name, monkeypatch):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_tied_and_unfit_lengths(spark):
     lengths = [None, None, 0, -4, 1001, 1000, 999, 1, *[333] * 300]
-    packed = pack_pieces(cluttered(spark.createDataFrame(zip(lengths), "length int")), 1000, sizes=334)
+    pieces = cluttered(spark.createDataFrame(zip(lengths), "length int"))
+    packed = pack_pieces(pieces, 1000, sizes=334)
     assert values(packed.where("sequence_id IS NULL"), "length", "offset") == bag(
         *((length, None) for length in lengths[:5])
     )

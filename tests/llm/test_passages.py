@@ -25,7 +25,8 @@ def brute_force(rows, window=50):
         for at in range(len(content) - window + 1 if doc_id is not None else 0):
             if first_ids[content[at : at + window]] < doc_id:
                 removed[at : at + window] = b"\1" * window
-        runs = [list(run) for gone, run in groupby(range(len(content)), removed.__getitem__) if gone]
+        stretches = groupby(range(len(content)), removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
         yield doc_id, content, tuple((run[0], run[-1] + 1) for run in runs), kept
 

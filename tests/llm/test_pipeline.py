@@ -10,7 +10,8 @@ from tests.llm.corpora import cluttered, documents, prose
 
 
 def write_labels(spark, folder, marks):
-    spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_each_stage_acts_on_planted_and_odd_rows(spark, out):
@@ -39,7 +40,8 @@ def test_each_stage_acts_on_planted_and_odd_rows(spark, out):
     assert ids[0] - ids[1] == bag(*range(30, 40))
     assert ids[1] - ids[2] == bag(40)
     rest = planted[41].split("\n")[1]
-    assert values(trimmed.exceptAll(judged), "doc_id", "text", "n_chars") == bag((41, rest, len(rest)))
+    rewritten = trimmed.exceptAll(judged)
+    assert values(rewritten, "doc_id", "text", "n_chars") == bag((41, rest, len(rest)))
     assert ids[2] - ids[3] == bag(42)
     assert set(values(mixed)) <= set(values(distinct))
     assert ids[4][1] == 3
