@@ -184,21 +184,29 @@ def link_buckets(
     return links.unionByName(links_in(_outsider_tiles(labelled, block_rows)))
 
 
-def paired_blocks(rows: DataFrame, partners: Column) -> DataFrame:
-    """Each row once per tile of its ``block`` with one of the first ``partners`` blocks."""
-    paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return paired.withColumns(ends).drop("partner")
+def tiles_around_core(rows: DataFrame, in_core: Column, key: str) -> DataFrame:
+    """Each row of a group once per tile, so that all pairs meet but those within the group's core.
+
+    A group's core has ``inner`` blocks and its other rows have ``outer`` ones. A tile holds the
+    blocks ``low`` and ``high``, and is responsible for the pairs that differ in ``side``.
+    """
+    inner, outer, chance = F.col("inner"), F.col("outer"), F.xxhash64(key)
+    block = F.when(in_core, outer + F.pmod(chance, inner)).otherwise(F.pmod(chance, outer))
+    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    side = F.when(F.col("block") == F.col("partner"), F.col(key)).otherwise(F.col("block"))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return (
+        rows.where(outer > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"low": low, "high": high, "side": side})
+    )
 
 
 def _in_tiles(rows: DataFrame) -> DataFrame:
     return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "id"), blocks)
-
-
 def _placed(members: DataFrame, block_rows: int) -> DataFrame:
     """The postings of buckets with several members, each with its bucket's number of ``blocks``.
 
@@ -223,7 +231,8 @@ def _placed(members: DataFrame, block_rows: int) -> DataFrame:
 
 def _chained_tiles(placed: DataFrame) -> DataFrame:
     """Each block with the next one. A bucket of up to two blocks is a single tile."""
-    block, last = _block(F.col("blocks")), F.greatest(F.col("blocks") - 2, F.lit(0))
+    block = F.pmod(F.xxhash64("bucket", "id"), F.col("blocks"))
+    last = F.greatest(F.col("blocks") - 2, F.lit(0))
     tiles = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last))
     return placed.withColumn("low", F.explode(tiles)).withColumns(
         {"high": F.col("low") + 1, "side": F.col("id"), "component": F.col("id")}
@@ -242,11 +251,6 @@ def _outsider_tiles(labelled: DataFrame, block_rows: int) -> DataFrame:
             F.ceil(F.max(weight) / block_rows).alias("inner"),
             F.ceil((F.sum(weight) - F.max(weight)) / block_rows).alias("outer"),
         )
-        .where(F.col("outer") > 0)
     )
-    inside, inner, outer = F.col("component") == F.col("core"), F.col("inner"), F.col("outer")
-    block = F.when(inside, outer + _block(inner)).otherwise(_block(outer))
-    dealt = lookup(labelled, cores, ["bucket"], "inner").withColumn("block", block)
-    side = F.when(F.col("low") == F.col("high"), F.col("id")).otherwise(F.col("block"))
-    partners = F.when(inside, outer).otherwise(outer + inner)
-    return paired_blocks(dealt, partners).withColumn("side", side)
+    sized = lookup(labelled, cores, ["bucket"], "inner")
+    return tiles_around_core(sized, F.col("component") == F.col("core"), "id")

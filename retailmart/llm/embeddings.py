@@ -3,16 +3,17 @@
 Each node of a tree splits its vectors by a random hyperplane, and a vector close to the plane goes
 down both sides. Vectors are compared exactly within each leaf. A pair counts only in the first leaf
 that it shares, so a task returns each vector's number of links and one link towards its component,
-and pairs are never listed. A leaf that a dense cluster overfills is compared in tiles.
+and pairs are never listed.
+
+No plane splits a large group of near copies, so it overfills its leaves. Vectors within half the
+linking angle of one pivot are all linked, by the triangle inequality. Such a core is counted
+without being compared, and only the rest of its leaf is compared with everything, in tiles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import partial
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,67 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.llm.arrays import Batches
-from retailmart.llm.buckets import paired_blocks
+from retailmart.llm.buckets import tiles_around_core
 from retailmart.llm.corpus import second_hash
-from retailmart.llm.hashing import mix
+from retailmart.llm.forest import Forest
 from retailmart.llm.union_find import least_connected, unite, with_component
 from retailmart.llm.workspace import Workspace, stored
 from retailmart.operators.frames import stacked
 from retailmart.operators.joins import broadcast_if_small, lookup
 
 _DIGEST = ["digest", "second_digest"]
-_PLANES_PER_LEVEL = 16
-_PATH_BITS = 48
+_LEAF = ["leaf", "length"]
 _ROWS_AT_ONCE = 1024
 # Only so many trees are shuffled at a time, which bounds the disk that a forest takes.
 _TREES_PER_PASS = 2
 
 
-@dataclass(frozen=True)
-class Forest:
-    """Trees whose planes follow from ``seed``, so that any task can place a vector in any of them.
-
-    A vector spills if it lies within ``spill`` standard deviations of a plane.
-    """
-
-    trees: int
-    depth: int
-    spill: float
-    seed: int
-
-    @classmethod
-    def sized(
-        cls, leaves: float, threshold: float, miss_rate: float, spill: float, seed: int
-    ) -> Forest:
-        """A forest that splits its vectors into ``leaves`` and still keeps linked ones together."""
-        normal, slack = NormalDist(), math.sqrt(max(1 - threshold**2, 1e-12))
-        depth = max(math.ceil(math.log(max(leaves, 1)) / -math.log(normal.cdf(spill))), 1)
-        # A plane parts a pair if one lies beyond the spill on each side.
-        heights = np.arange(spill, 6, 0.001)
-        parted = 0.002 * sum(
-            normal.pdf(height) * normal.cdf((-spill - threshold * height) / slack)
-            for height in heights
-        )
-        missed_by_tree = max(1 - (1 - parted) ** depth, miss_rate)
-        return cls(math.ceil(math.log(miss_rate) / math.log(missed_by_tree)), depth, spill, seed)
-
-    def leaves(self, units: np.ndarray, trees: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row of ``units`` and a leaf that it reaches. Leaves are numbered by tree."""
-        rows, leaves = zip(*(self._descend(units, tree) for tree in trees))
-        return np.concatenate(rows), np.concatenate(leaves)
-
-    def _descend(self, units: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        random = np.random.default_rng([self.seed, tree])
-        rows, nodes = np.arange(len(units)), np.ones(len(units), np.int64)
-        for _ in range(self.depth):
-            planes = random.standard_normal((_PLANES_PER_LEVEL, units.shape[1]))
-            height = (units[rows] * planes[mix(nodes) % _PLANES_PER_LEVEL]).sum(axis=1)
-            below, above = height <= self.spill, height > -self.spill
-            rows = np.append(rows[below], rows[above])
-            nodes = np.append(2 * nodes[below], 2 * nodes[above] + 1)
-        return rows, nodes + (tree << _PATH_BITS)
-
-
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
@@ -94,8 +49,7 @@ def near_duplicate_vectors(
     Rows are linked if the cosine of their ``embedding``, in double precision, reaches
     ``threshold``. The forest grows with the data, so that a link at just that cosine is overlooked
     with a chance of at most ``miss_rate``. The component is the least id that links lead to, and
-    that one is kept. Exact copies are compared once; other vectors in one dense cluster take time
-    that grows with the square of their number, spread over many tasks.
+    that one is kept. Exact copies are compared once.
 
     A vector that is null, empty or zero, holds a null or non-finite number or has a null id links
     with nothing, and nor do vectors of different lengths. Repeated rows link with each other, and
@@ -116,19 +70,20 @@ def near_duplicate_vectors(
             .withColumn("point", F.monotonically_increasing_id())
         )
         forest = Forest.sized(points.count() / leaf_rows, threshold, miss_rate, spill, seed)
+        points, crowded = _with_cores(work, points, forest, threshold, leaf_rows)
         trees = range(forest.trees)
         passes = (trees[start : start + _TREES_PER_PASS] for start in trees[::_TREES_PER_PASS])
-        found = stacked(_search(work, points, forest, few, threshold, leaf_rows) for few in passes)
-        totals = found.groupBy("point").agg(F.sum("links").alias("links"))
-        counted = points.drop("vector").join(totals, "point", "left")
-        n_links = F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0))
+        found = stacked(
+            work.store(_compared(_placed(points, forest, few), crowded, forest, threshold))
+            for few in passes
+        )
         each = work.store(
-            lookup(hashed.drop("vector"), counted, _DIGEST).select(
-                F.col("vec_id").alias("id"), "first", n_links.alias("n_links")
-            )
+            lookup(hashed.drop("vector"), _counted(points, found), _DIGEST)
+            .select(F.col("vec_id").alias("id"), "first", "n_links")
+            .fillna(0, "n_links")
         )
-        copies = each.where("id <> first").selectExpr("id AS one", "first AS other")
-        components = unite(work, copies.unionByName(found.select("one", "other")))
+        in_cores = each.where("id <> first").selectExpr("id AS one", "first AS other")
+        components = unite(work, in_cores.unionByName(found.select("one", "other")))
         return stored(
             with_component(each, components).select(
                 F.col("id").alias("vec_id"),
@@ -144,31 +99,76 @@ def _has_direction() -> Column:
     return finite & F.exists("embedding", lambda x: x != 0)
 
 
-def _search(
-    work: Workspace,
-    points: DataFrame,
-    forest: Forest,
-    trees: range,
-    threshold: float,
-    leaf_rows: int,
-) -> DataFrame:
-    """The links that are met first in these trees, summed up per ``point`` and tile."""
-    carried = points.select("point", "first", "copies", "vector", F.size("vector").alias("length"))
-    placed = carried.mapInArrow(
-        partial(_place, forest, trees), carried.withColumn("leaf", F.lit(0).cast("long")).schema
+def _placed(points: DataFrame, forest: Forest, trees: range) -> DataFrame:
+    """Each point once per ``leaf`` that it reaches in ``trees``, with its vector's ``length``."""
+    carried = points.withColumn("length", F.size("vector"))
+    schema = carried.withColumn("leaf", F.lit(0).cast("long")).schema
+    return carried.mapInArrow(partial(_place, forest, trees), schema)
+
+
+def _with_cores(
+    work: Workspace, points: DataFrame, forest: Forest, threshold: float, leaf_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """``points`` with their ``core``, and the overfull leaves with their numbers of blocks.
+
+    A leaf's pivot is its point with the least digest, so a group has the same one in all the trees.
+    A point that is near no pivot is a core by itself.
+    """
+    trees, in_core = range(forest.trees), F.col("core") == F.col("pivot")
+    pivots = work.store(
+        _placed(points, forest, trees)
+        .groupBy(*_LEAF)
+        .agg(F.count("*").alias("size"), F.min_by("point", "digest").alias("pivot"))
+        .where(F.col("size") > 2 * leaf_rows)
+        .join(points.selectExpr("point AS pivot", "digest AS turn", "vector AS centre"), "pivot")
+    )
+    if pivots.isEmpty():
+        no_leaves = pivots.selectExpr(*_LEAF, "pivot", "size AS inner", "size AS outer")
+        return points.withColumn("core", F.col("point")), no_leaves
+
+    def in_crowded_leaves(rows: DataFrame) -> DataFrame:
+        return lookup(_placed(rows, forest, trees), broadcast_if_small(pivots), _LEAF, "inner")
+
+    near = in_crowded_leaves(points).mapInArrow(
+        partial(_near_centre, threshold), "point long, pivot long, turn long"
+    )
+    cores = near.groupBy("point").agg(F.min_by("pivot", "turn").alias("core"))
+    points = work.store(
+        points.join(cores, "point", "left").withColumn("core", F.coalesce("core", "point"))
     )
-    sizes = placed.groupBy("leaf", "length").count()
-    crowded = work.store(sizes.where(F.col("count") > 2 * leaf_rows))
-    blocks = F.coalesce(F.ceil(F.col("count") / leaf_rows), F.lit(1))
-    dealt = lookup(placed, broadcast_if_small(crowded), ["leaf", "length"]).withColumn(
-        "block", F.pmod(F.xxhash64("point"), blocks)
+    crowded = (
+        in_crowded_leaves(points)
+        .groupBy(*_LEAF, "pivot")
+        .agg(
+            F.ceil(F.count_if(in_core) / leaf_rows).alias("inner"),
+            F.ceil(F.count_if(~in_core) / leaf_rows).alias("outer"),
+        )
     )
+    return points, work.store(crowded)
+
+
+def _compared(placed: DataFrame, crowded: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """The links between cores that are met first in these leaves, summed per point and tile."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return _links(tile, forest, threshold)
 
-    tiles = paired_blocks(dealt, blocks).groupBy("leaf", "length", "low", "high")
-    return work.store(tiles.applyInArrow(compare, "point long, links long, one long, other long"))
+    sized = lookup(placed, broadcast_if_small(crowded), _LEAF).fillna({"inner": 0, "outer": 1})
+    return (
+        tiles_around_core(sized, F.col("core").eqNullSafe(F.col("pivot")), "point")
+        .select(*_LEAF, "low", "high", "side", "core", "point", "first", "copies", "vector")
+        .groupBy(*_LEAF, "low", "high")
+        .applyInArrow(compare, "point long, links long, one long, other long")
+    )
+
+
+def _counted(points: DataFrame, found: DataFrame) -> DataFrame:
+    """Each point's ``n_links``, within its core and beyond, and its core's ``first`` id."""
+    beyond = found.groupBy("point").agg(F.sum("links").alias("links"))
+    cores = points.groupBy("core").agg(F.min("first").alias("first"), F.sum("copies").alias("rows"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("rows") - 1
+    own = points.select(*_DIGEST, "point", "core").join(beyond, "point", "left")
+    return lookup(own, cores, ["core"]).select(*_DIGEST, "first", n_links.alias("n_links"))
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -178,39 +178,40 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _place(forest: Forest, trees: range, batches: Batches) -> Batches:
+def _of_one_length(batches: Batches) -> Batches:
     for batch in batches:
         lengths = batch["length"].to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
             for start in range(0, len(alike), _ROWS_AT_ONCE):
-                points = alike.slice(start, _ROWS_AT_ONCE)
-                rows, leaves = forest.leaves(_units(points["vector"]), trees)
-                yield points.take(rows).append_column("leaf", pa.array(leaves))
+                yield alike.slice(start, _ROWS_AT_ONCE)
+
+
+def _place(forest: Forest, trees: range, batches: Batches) -> Batches:
+    for points in _of_one_length(batches):
+        rows, leaves = forest.leaves(_units(points["vector"]), trees)
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            yield points.take(rows[some]).append_column("leaf", pa.array(leaves[some]))
+
+
+def _near_centre(threshold: float, batches: Batches) -> Batches:
+    # The cosine of half the linking angle, with a margin for rounding.
+    least = math.sqrt((1 + threshold) / 2) + 1e-9
+    for points in _of_one_length(batches):
+        cosines = (_units(points["vector"]) * _units(points["centre"])).sum(axis=1)
+        yield points.filter(cosines >= least).select(["point", "pivot", "turn"])
 
 
 def _links(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
-    units, block = _units(tile["vector"].combine_chunks()), tile["block"].to_numpy()
+    units = _units(tile["vector"].combine_chunks())
     linked = np.triu(units @ units.T >= threshold, 1)
-    if tile["low"][0] != tile["high"][0]:
-        linked &= block[:, None] != block
+    for distinction in (tile["side"].to_numpy(), tile["core"].to_numpy()):
+        linked &= distinction[:, None] != distinction
     linked |= linked.T
     rows = np.flatnonzero(linked.any(axis=1))
-    linked = linked[np.ix_(rows, rows)] & ~_met_before(units[rows], forest, tile["leaf"][0].as_py())
+    linked = linked[np.ix_(rows, rows)] & ~forest.met_before(units[rows], tile["leaf"][0].as_py())
     ids, links = tile["first"].to_numpy()[rows], linked @ tile["copies"].to_numpy()[rows]
     roots = least_connected(*np.nonzero(np.triu(linked)), len(rows))
     summary = {"point": tile["point"].take(rows), "links": links, "one": ids, "other": ids[roots]}
     return pa.table(summary).filter(pa.array(links > 0))
-
-
-def _met_before(units: np.ndarray, forest: Forest, leaf: int) -> np.ndarray:
-    """Which pairs of vectors share a leaf with a smaller number."""
-    rows, leaves = forest.leaves(units, range((leaf >> _PATH_BITS) + 1))
-    earlier, columns = np.unique(leaves[leaves < leaf], return_inverse=True)
-    rows, met = rows[leaves < leaf], np.zeros((len(units), len(units)), bool)
-    for start in range(0, len(earlier), _ROWS_AT_ONCE):
-        reached = np.zeros((len(units), min(len(earlier) - start, _ROWS_AT_ONCE)), np.float32)
-        some = (columns >= start) & (columns < start + _ROWS_AT_ONCE)
-        reached[rows[some], columns[some] - start] = 1
-        met |= reached @ reached.T > 0
-    return met

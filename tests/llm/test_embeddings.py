@@ -3,10 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from retailmart.llm.arrays import rows_of
 from retailmart.llm.corpus import read_table
-from retailmart.llm.embeddings import Forest, near_duplicate_vectors
+from retailmart.llm.embeddings import near_duplicate_vectors
+from retailmart.llm.forest import Forest
 from retailmart.llm.jobs import vector_classes
 from tests.building import bag, values
 from tests.llm.corpora import cluttered, least_reachable
@@ -52,6 +55,16 @@ def test_a_dense_cluster_counts_each_link_once(spark):
     assert values(found) == brute_force(rows)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_it(spark):
+    chance = np.random.default_rng(3)
+    matrix = np.vstack([1 + chance.normal(0, 0.01, (40_000, 32)), chance.normal(size=(300, 32))])
+    table = pa.table({"vec_id": range(len(matrix)), "embedding": rows_of(matrix).as_lists()})
+    found = near_duplicate_vectors(spark.createDataFrame(table))
+    assert values(found.groupBy("n_links", "kept").count()) == bag(
+        (39_999, True, 1), (39_999, False, 39_999), (0, True, 300)
+    )
+
+
 def test_a_deep_forest_keeps_its_recall_at_the_threshold():
     chance = np.random.default_rng(2)
     one, aside = np.linalg.qr(chance.normal(size=(400, 32, 2)))[0].transpose(2, 0, 1)

@@ -28,8 +28,8 @@ def test_held_out_documents_are_judged_well(spark, large_sample):
         quality: np.mean([row.predicted for row in rows if row.held_out and row.quality == quality])
         for quality in (0, 1)
     }
-    assert accepted[1] > 0.98
-    assert accepted[0] < 0.25
+    assert accepted[1] > 0.99
+    assert accepted[0] < 0.05
 
 
 def test_held_out_labels_and_other_columns_do_not_matter(spark, small_sample):
