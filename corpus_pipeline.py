@@ -9,6 +9,8 @@ Nulls are allowed in every column, further columns are dropped, and no rows give
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from retailmart.llm.corpus import read_table, word_count
 from retailmart.llm.jobs import MIN_QUALITY, standard_classifier, standard_mixture, standard_packing
 from retailmart.llm.lines import remove_repeated_lines
 from retailmart.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
-from retailmart.operators.frames import Iteration
+from retailmart.operators.frames import Iteration, discard_intermediates
+from retailmart.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -82,3 +85,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a source folder, and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output")
+    given = parser.parse_args()
+    try:
+        run(build_session(), given.source).write.parquet(given.output)
+    finally:
+        discard_intermediates()
+
+
+if __name__ == "__main__":
+    main()
