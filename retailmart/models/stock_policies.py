@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from statistics import NormalDist
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +13,9 @@ from retailmart.datasets.rules import sale_lines, stock_on_hand, stock_threshold
 from retailmart.functions.amounts import QUANTITY, or_zero
 from retailmart.functions.dates import dated_between, day_of
 from retailmart.functions.text import filled
+from retailmart.operators.frames import from_records
 from retailmart.settings import BUSINESS_DATE
-from retailmart.sources.schemas import PRODUCT
+from retailmart.sources.schemas import PRODUCT, schema_of
 from retailmart.sources.tables import Source, Tables, open_tables
 
 _HISTORY_WEEKS = 52
@@ -25,27 +27,32 @@ def tune_stock_policies(
     spark: SparkSession,
     source: Source,
     today: date = BUSINESS_DATE,
-    lead_weeks: int = 4,
+    default_lead_days: int = 28,
     cycle_weeks: int = 8,
     service_level: float = 0.95,
 ) -> DataFrame:
     """New thresholds for each active product, beside its current ones and what they mean today.
 
     The ``minimum`` covers the demand while an order is under way, with the chance
-    ``service_level``. The ``ideal`` also covers the ``cycle_weeks`` until the next order.
+    ``service_level``. The ``ideal`` also covers the ``cycle_weeks`` until the next order. An order
+    takes the mean of the ``lead_days`` that the product's suppliers quote, each its longest, or
+    ``default_lead_days`` if none quotes a positive time.
     """
     tables = open_tables(spark, source)
     safety = NormalDist().inv_cdf(service_level)
 
-    def cover(weeks: int) -> Column:
+    def cover(weeks: Column) -> Column:
         needed = weeks * F.col("weekly_demand") + safety * weeks**0.5 * F.col("weekly_spread")
         return F.round(needed).cast(QUANTITY)
 
     current = stock_thresholds(tables).toDF(*PRODUCT, "current_minimum", "current_ideal")
     stock = stock_on_hand(tables).groupBy(*PRODUCT).agg(F.sum("sqtds").alias("on_hand"))
     shortfall = F.when(F.col("on_hand") < F.col("minimum"), F.col("ideal") - F.col("on_hand"))
+    lead_weeks = F.col("lead_days") / 7
     return (
         _weekly_demand(tables, today)
+        .join(_lead_times(tables), PRODUCT, "left")
+        .fillna(default_lead_days, "lead_days")
         .withColumns({"minimum": cover(lead_weeks), "ideal": cover(lead_weeks + cycle_weeks)})
         .join(current, PRODUCT, "left")
         .join(stock, PRODUCT, "left")
@@ -54,6 +61,23 @@ def tune_stock_policies(
     )
 
 
+def _lead_times(tables: Tables) -> DataFrame:
+    """The buyers keep the suppliers' terms themselves, so a source folder may lack them."""
+    try:
+        terms = tables["supply_terms"]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        terms = from_records(tables.spark, [], schema_of("supply_terms"))
+    return (
+        terms.where(F.col("lead_days") > 0)
+        .groupBy(*PRODUCT, "supplier_id")
+        .agg(F.max("lead_days").alias("lead_days"))
+        .groupBy(*PRODUCT)
+        .agg(F.avg("lead_days").alias("lead_days"))
+    )
+
+
 def _weekly_demand(tables: Tables, today: date) -> DataFrame:
     """The mean and standard deviation of each active product's weekly sales, empty weeks too."""
 

@@ -155,6 +155,12 @@ COLUMNS: dict[str, dict[str, DataType | str]] = {
         "qmins": _QUANTITY,  # minimum
         "qideal": _QUANTITY,  # ideal
     },
+    "supply_terms": {  # kept by the buyers, not in the source databases
+        "tenant": _STRING,
+        "cpros": CODE,  # product
+        "supplier_id": _LONG,
+        "lead_days": _INT,  # calendar days from order to delivery
+    },
     "fx_rates": {
         "tenant": _STRING,
         "cmoes": CODE,  # currency or metal
@@ -186,7 +192,7 @@ COLUMNS: dict[str, dict[str, DataType | str]] = {
         "row_count": _LONG,
         "col_count": _INT,
         "elapsed": DoubleType(),  # seconds
-        "destination": _STRING,  # tree or bucket
+        "destination": _STRING,  # tree, bucket or receiver
         "source_bytes": _LONG,
         "copied_bytes": _LONG,
         "error_text": _STRING,

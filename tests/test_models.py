@@ -197,3 +197,15 @@ def test_tuned_minimums_cover_the_demand_that_follows(spark, tables):
     assert set(policies.index) == {*rates, "IDLE"}
     assert (policies.minimum <= policies.ideal).all()
     assert policies.ideal["IDLE"] == policies.to_order["IDLE"] == 0
+
+
+def test_slower_suppliers_mean_higher_minimums(spark, tables):
+    quotes = [("SLOW", 1, 70), ("SLOW", 1, 10), ("SLOW", 2, 42), ("FAST", 1, 7), ("OTHER", 1, -3)]
+    codes, days = ("SLOW", "FAST", "OTHER"), pd.date_range("2024-01-03", "2024-12-31").date
+    source = tables(
+        movements=[{"cpros": code, "datas": day} for code in codes for day in days],
+        product_master=[{"cpros": code, "situas": 1} for code in codes],
+        supply_terms=[dict(zip(("cpros", "supplier_id", "lead_days"), one)) for one in quotes],
+    )
+    policies = tune_stock_policies(spark, source, service_level=0.5)
+    assert values(policies, "cpros", "minimum") == bag(("SLOW", 56), ("FAST", 7), ("OTHER", 28))
