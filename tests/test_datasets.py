@@ -88,13 +88,13 @@ def test_oversized_sale_fails_its_tenant_and_keeps_the_old_snapshot(spark, table
     assert values(failures, "tenant", "dataset") == bag(("A", "sales"))
 
 
-def test_unforeseen_error_fails_only_the_tenant_that_causes_it(spark, tables, out):
+def test_an_overflow_fails_only_the_tenant_that_causes_it(spark, tables, out):
     beyond_32_bits = [{"sqtds": 9_999_999}] * 300
     source = tables(stock_balances=[*beyond_32_bits, {"tenant": "B"}])
     assert values(extract_inventory(spark, source, out), "tenant", "Qtd") == bag(("B", 1))
     failure = open_tables(spark, out)["run_log"].where("status = 'failed'").first()
     assert failure.tenant == "A"
-    assert "CAST_OVERFLOW" in failure.error_text
+    assert failure.error_text == "Qtd does not fit its column"
 
 
 def test_failure_of_every_tenant_is_not_an_empty_dataset(spark, tables, out):
