@@ -7,38 +7,80 @@ shuffles them here in packets of raw numbers, which costs a fraction of a row fo
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from retailmart.llm.arrays import Batches, Ragged, changes
+from retailmart.llm.arrays import Batches, Ragged, changes, slices
 from retailmart.llm.hashing import mix
 
 # Turns a task's rows into portions of 64-bit keys, and the owner of each.
 Poster = Callable[[Batches], Iterable[tuple[np.ndarray, np.ndarray]]]
 
+_PACKET = "bin long, settled boolean, records binary"
+_POSTING_BYTES = 16
 _BUFFERED_POSTINGS = 500_000
 _POSTINGS_PER_BIN = 250_000
 _MIN_BINS = 256
+# Dealing a buffer into more packets than this would leave too few postings in each.
+_FAN_OUT = 16_384
 
 
-def shared_keys(rows: DataFrame, post: Poster, postings: int) -> DataFrame:
-    """``key`` and ``owner`` of every posting whose key has another owner too. Rows may repeat.
+@dataclass(frozen=True)
+class _Router:
+    """Deals postings into one packet for every ``width`` neighbouring ``bins``."""
 
-    ``postings`` is about how many there are in all, and sizes the bins. A hot key cannot crowd its
-    bin: postings that are seen to collide before the shuffle send only one of them there.
-    """
-    bins = max(postings // _POSTINGS_PER_BIN, _MIN_BINS)
+    bins: int
+    width: int
 
-    def pack(batches: Batches) -> Batches:
+    def pack(self, post: Poster, batches: Batches) -> Batches:
+        """Postings that collide in a buffer are settled; only one goes on to their key's bin."""
         for buffer in _buffered(post(batches)):
             records, first, shared = _by_key(buffer)
-            delegates, settled = records[first], records[shared]
-            yield _packets(delegates, mix(delegates[:, 0]) % bins, settled=False)
-            yield _packets(settled, mix(settled[:, 0] + settled[:, 1]) % bins, settled=True)
+            yield self._packets(records[first], settled=False)
+            yield self._packets(records[shared], settled=True)
+
+    def repack(self, batches: Batches) -> Batches:
+        for packets in slices(batches, "records", _BUFFERED_POSTINGS * _POSTING_BYTES):
+            for settled in (False, True):
+                yield self._packets(_records(packets, settled), settled)
+
+    def _packets(self, records: np.ndarray, settled: bool) -> pa.RecordBatch:
+        addresses = records.sum(axis=1) if settled else records[:, 0]
+        bins = mix(addresses) % self.bins // self.width
+        order = np.argsort(bins)
+        starts = np.flatnonzero(changes(bins[order]))
+        content = Ragged(records.take(order, axis=0).ravel(), 2 * np.append(starts, len(order)))
+        return pa.record_batch(
+            {
+                "bin": bins[order[starts]].astype(np.int64),
+                "settled": np.full(len(starts), settled),
+                "records": content.as_binary(),
+            }
+        )
+
+
+def shared_keys(rows: DataFrame, post: Poster, postings: int, fan_out: int = _FAN_OUT) -> DataFrame:
+    """``key`` and ``owner`` of every posting whose key has another owner too. Rows may repeat.
 
-    packets = rows.mapInArrow(pack, "bin long, settled boolean, records binary")
+    ``postings`` is about how many there are in all, and sizes the bins. With more than ``fan_out``
+    bins they are dealt in several steps. A hot key cannot crowd its bin, as its postings are seen
+    to collide before the shuffle.
+    """
+    bins, widths = max(postings // _POSTINGS_PER_BIN, _MIN_BINS), [1]
+    while bins > widths[0] * fan_out:
+        widths.insert(0, widths[0] * fan_out)
+    first, *finer = (_Router(bins, width) for width in widths)
+    # Where a posting goes depends on its buffer, so a retried task must fill the buffers alike.
+    in_order = rows.sortWithinPartitions(*rows.columns)
+    packets = in_order.mapInArrow(partial(first.pack, post), _PACKET)
+    for router in finer:
+        gathered = packets.hint("rebalance", "bin").sortWithinPartitions("bin")
+        packets = gathered.mapInArrow(router.repack, _PACKET)
     return packets.groupBy("bin").applyInArrow(_unpack, "key long, owner long")
 
 
@@ -64,26 +106,12 @@ def _by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return records, first, shared
 
 
-def _packets(records: np.ndarray, bins: np.ndarray, settled: bool) -> pa.RecordBatch:
-    order = np.argsort(bins)
-    starts = np.flatnonzero(changes(bins[order]))
-    content = Ragged(records.take(order, axis=0).ravel(), 2 * np.append(starts, len(order)))
-    return pa.record_batch(
-        {
-            "bin": bins[order[starts]].astype(np.int64),
-            "settled": np.full(len(starts), settled),
-            "records": content.as_binary(),
-        }
-    )
+def _records(packets: pa.Table | pa.RecordBatch, settled: bool) -> np.ndarray:
+    chosen = packets["records"].filter(pc.equal(packets["settled"], settled))
+    return np.frombuffer(b"".join(chosen.to_pylist()), np.int64).reshape(-1, 2)
 
 
 def _unpack(packets: pa.Table) -> pa.Table:
-    content: dict[bool, list[bytes]] = {False: [], True: []}
-    for is_settled, packet in zip(packets["settled"].to_pylist(), packets["records"].to_pylist()):
-        content[is_settled].append(packet)
-    delegates, settled = (
-        np.frombuffer(b"".join(parts), np.int64).reshape(-1, 2) for parts in content.values()
-    )
-    records, _, shared = _by_key(delegates)
-    keys, owners = np.concatenate([records[shared], settled]).T
+    records, _, shared = _by_key(_records(packets, settled=False))
+    keys, owners = np.concatenate([records[shared], _records(packets, settled=True)]).T
     return pa.table({"key": keys, "owner": owners})

@@ -79,12 +79,13 @@ def test_union_find_joins_the_forests_of_many_tasks(spark):
         assert dict(united.collect()) == least_reachable(sum(links, ()), links)
 
 
-def test_shared_keys_need_two_different_owners(spark):
+@pytest.mark.parametrize("fan_out", [7, 1000])
+def test_shared_keys_need_two_different_owners(spark, fan_out):
     postings = [(1, 1), (1, 1), (2, 1), (2, 2), (-3, 5), *((7, owner) for owner in range(300))]
 
     def post(batches):
         return ((np.array(batch["key"]), np.array(batch["owner"])) for batch in batches)
 
     rows = spark.createDataFrame(postings, "key long, owner long").repartition(5)
-    found = {tuple(row) for row in shared_keys(rows, post, len(postings)).collect()}
+    found = {tuple(row) for row in shared_keys(rows, post, len(postings), fan_out).collect()}
     assert found == {posting for posting in postings if posting[0] in (2, 7)}
