@@ -46,8 +46,9 @@ def fingerprint_documents(
     with the chance ``kept_share``. Where fewer than ``min_terms`` are left, the text itself is
     hashed, so that short texts and empty ones match only their copies.
 
-    Equal texts have equal fingerprints, and a null text is empty. Rows that repeat both id and text
-    give one row; a null id stays null. Other columns are ignored; no rows give no rows.
+    Equal texts have equal fingerprints, a null text is empty, and all terms of a long one count.
+    Rows that repeat both id and text give one row; a null id stays null. Other columns are ignored,
+    whatever their names; no rows give no rows.
     """
     hashed = docs.select(
         "doc_id",

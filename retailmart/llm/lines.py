@@ -48,8 +48,9 @@ def remove_repeated_lines(
     of the document with the least id.
 
     Blank lines always stay, a null text stays null, and a text that loses all its lines is empty.
-    Rows that repeat both id and text are one document and come out alike. Rows with a null id take
-    no part and stay as they are. Other columns pass through; no rows give no rows.
+    Long lines are compared whole. Rows that repeat both id and text are one document and come out
+    alike; different texts with one id go by their hashes. Rows with a null id take no part and stay
+    as they are. Other columns pass through, but for ``removed_lines``; no rows give no rows.
     """
     similarity = Similarity(
         shingles=partial(character_shingles, size=shingle_chars),

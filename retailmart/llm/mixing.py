@@ -98,11 +98,11 @@ def plan_mixture(
 
     A budget is a multiple of all tokens. The sources share it by weight, but none supplies more
     than ``max_epochs`` times its size; the excess goes to the others by weight. What a source
-    supplies differs from its target by at most half a document.
+    supplies differs from its target by at most half a document, as even a long one is never cut.
 
     The null source is a source like any other, and a null size is 0. A source without tokens or
     without a positive weight supplies nothing. Rows with the same id, or with none, all count and
-    are taken equally often. No rows give an empty mix.
+    are taken equally often. Other columns play no part, and no rows give an empty mix.
     """
     shares = tuple(sorted({float(budget) for budget in budgets}))
     if not shares or shares[0] < 0 or max_epochs < 1:

@@ -51,9 +51,10 @@ def near_duplicate_classes(
     their sets reaches ``threshold``. A link at just that similarity is overlooked with a chance of
     at most ``miss_rate``. The component is the least id that links lead to, and that one is kept.
 
-    A null or blank text has no shingles and no links. Rows with one id are one document with the
-    links of all its texts. A row with a null id is kept, with a null component and no links. Other
-    columns are ignored; no rows give no rows.
+    A null or blank text has no shingles and no links; a long one is compared whole. Rows with one
+    id each get a row, as one document with the links of all its texts. A row with a null id is
+    kept, with a null component and no links. Other columns are ignored, whatever their names; no
+    rows give no rows.
     """
     similarity = Similarity(
         shingles=partial(word_shingles, size=shingle_words),

@@ -62,9 +62,9 @@ def remove_repeated_passages(
     are maximal and end before ``stop``. They may cut a character, so what is kept is binary. No
     task sorts a bucket of more than ``bucket_suffixes``, which does not affect the result.
 
-    A null text is empty, and one shorter than the window stays whole. Rows with one id remove
-    nothing from each other. Rows with a null id take no part and keep all their bytes. Other
-    columns pass through; no rows give no rows.
+    A null text is empty, one shorter than the window stays, and a long one is searched whole. Rows
+    with one id remove nothing from each other. Rows with a null id take no part and keep all their
+    bytes. Other columns pass through, unless named like the two added; no rows give no rows.
     """
     if window < 8:
         raise ValueError("The window must be at least 8 bytes")

@@ -64,8 +64,8 @@ class QualityClassifier:
     def score(self) -> Column:
         """How likely a document is to be good, from 0 to 1.
 
-        A null text scores as an empty one, and null metadata is a value like any other. No other
-        column is read, so rows that agree in these score alike.
+        A null text scores as an empty one, a long one is scored whole, and null metadata is a value
+        like any other. No other column is read, so rows that agree in these score alike.
         """
         machine = self.machine
 
@@ -80,7 +80,10 @@ class QualityClassifier:
         return quality(text_or_empty(), _hashed(self.metadata))
 
     def accepted(self, docs: DataFrame, min_score: float) -> DataFrame:
-        """The rows of ``docs``, unchanged, that score at least ``min_score``."""
+        """The rows of ``docs`` that score ``min_score`` or more, with all their columns unchanged.
+
+        Repeated rows stay or go together; no rows give no rows.
+        """
         name = spare_name(docs)
         return docs.withColumn(name, self.score()).where(F.col(name) >= min_score).drop(name)
 

@@ -20,9 +20,10 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """``docs``, which need a ``source``, with a ``shard`` and a gapless ``slot`` in it, from 0.
 
     The shards' row counts are at most one apart, so with fewer rows than shards some stay empty.
-    The null source is a source like any other, and no other value matters, null or not. Repeated
-    rows get a slot each. The result depends on the rows and the seed, not on their order or
-    partitioning. Input columns named ``shard`` or ``slot`` are replaced; no rows give no rows.
+    The null source is a source like any other, and a row counts the same with a null, empty or long
+    text. Repeated rows get a slot each. The result depends on the rows and the seed, not on their
+    order or partitioning. Input columns named ``shard`` or ``slot`` are replaced, and the others
+    pass through; no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

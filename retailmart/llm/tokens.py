@@ -86,8 +86,9 @@ def token_pieces(
     piece has ``doc_id``, ``start``, ``length``, ``ids_crc32`` of its ids as little-endian 32-bit
     numbers, its document's ``doc_tokens`` and, ``with_ids``, the ``ids`` themselves.
 
-    A null or empty text is the end id alone. Every row is tokenised, also a repeated one or one
-    with a null id. Other columns are ignored; no rows give no pieces.
+    A null or empty text is the end id alone, and a long one is never truncated. Every row is
+    tokenised, also a repeated one or one with a null id. Other columns are ignored, whatever their
+    names; no rows give no pieces.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_file(spark, tokenizer_file).decode())
