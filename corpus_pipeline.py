@@ -4,7 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns of ``documents``. ``run`` stores each stage's result as
 Parquet in the shared folder, so that no lost executor makes an earlier stage run again.
 
-Nulls are allowed in every column, further columns are dropped, and no rows give no rows.
+In every stage any column may be null, texts of any length are taken whole, further columns are
+dropped whatever their names, and no rows give no rows.
 """
 
 from __future__ import annotations
