@@ -214,19 +214,20 @@ def _placed(members: DataFrame, block_rows: int) -> DataFrame:
     """
     rows = F.least(F.floor(F.col("size") / _ROW_BYTES), F.lit(block_rows // 4))
     weight = F.greatest(rows, F.lit(1)).alias("weight")
-    postings = members.select("id", weight, F.explode("buckets").alias("bucket"))
+    mark = F.xxhash64("id", "sketch").alias("mark")
+    postings = members.select("id", weight, mark, F.explode("buckets").alias("bucket"))
     buckets = (
         postings.groupBy("bucket")
         .agg(
             F.count("*").alias("members"),
-            F.bit_xor(F.xxhash64("id")).alias("roster"),
+            F.bit_xor("mark").alias("roster"),
             F.ceil(F.sum("weight") / block_rows).alias("blocks"),
         )
         .where(F.col("members") > 1)
         .groupBy("roster", "members", "blocks")
         .agg(F.min_by("bucket", F.pmod("bucket", F.lit(MAX_BANDS))).alias("bucket"))
     )
-    return lookup(postings, buckets.select("bucket", "blocks"), ["bucket"], "inner")
+    return lookup(postings.drop("mark"), buckets.select("bucket", "blocks"), ["bucket"], "inner")
 
 
 def _chained_tiles(placed: DataFrame) -> DataFrame:

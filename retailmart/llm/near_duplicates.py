@@ -71,9 +71,13 @@ def near_duplicate_classes(
         copies = work.store(_later_copies(comparable.select("id", *_DIGEST)))
         sets = comparable.join(broadcast_if_small(copies), ["id", *_DIGEST], "left_anti")
 
-        shared = shared_keys(sets.select("id", "lists"), _postings, signed.count() * coordinates)
-        prefixes = _prefixes(work, shared, similarity.min_matches)
-        members = work.store(sets.select("id", "size", "sketch").join(prefixes, "id").distinct())
+        postings = signed.count() * coordinates
+        shared = shared_keys(comparable.select("digest", "lists"), _postings, postings)
+        members = work.store(
+            sets.join(_prefixes(work, shared, similarity.min_matches), "digest")
+            .select("id", "size", "sketch", "buckets")
+            .distinct()
+        )
         links = link_buckets(work, members, texts, similarity, block_rows)
 
         all_links = links.unionByName(copies.select(F.col("id").alias("one"), "other"))
@@ -122,20 +126,20 @@ def _later_copies(sets: DataFrame) -> DataFrame:
 def _postings(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for rows in slices(batches, "lists"):
         keys = np.frombuffer(b"".join(rows["lists"].to_pylist()), np.int64)
-        yield keys, np.repeat(rows["id"].to_numpy(), len(keys) // len(rows))
+        yield keys, np.repeat(rows["digest"].to_numpy(), len(keys) // len(rows))
 
 
 def _prefixes(work: Workspace, shared: DataFrame, min_matches: int) -> DataFrame:
-    """For each ``id`` that could still collide often enough, its shortest lists as ``buckets``."""
+    """For each set that could still collide often enough, its shortest lists as ``buckets``."""
     enough = F.size("lists") >= min_matches
-    own = shared.groupBy(F.col("owner").alias("id")).agg(F.collect_set("key").alias("lists"))
-    postings = work.store(own.where(enough)).select("id", F.explode("lists").alias("key"))
+    own = shared.groupBy(F.col("owner").alias("digest")).agg(F.collect_set("key").alias("lists"))
+    postings = work.store(own.where(enough)).select("digest", F.explode("lists").alias("key"))
     lengths = postings.groupBy("key").count().where(F.col("count") > 1)
     prefix = F.slice(F.col("lists.key"), 1, F.size("lists") - min_matches + 1)
     return (
         lookup(postings, lengths, ["key"], "inner")
-        .groupBy("id")
+        .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("lists"))
         .where(enough)
-        .select("id", prefix.alias("buckets"))
+        .select("digest", prefix.alias("buckets"))
     )

@@ -43,6 +43,10 @@ def test_odd_rows(spark):
     texts += [" ".join(exact[:count]) for count in (24, 21, 18)]
     texts += [long, edited(chance, long, 500), long[:300_000] + prose(chance, 100_000), "x " * 900]
     rows = [*enumerate(texts, -3), (7, texts[10]), (None, texts[10]), (0, other), (2**62, other)]
+    # One id with many texts, each of which has a near copy of its own.
+    for doc_id in range(100, 130):
+        text = prose(chance, 150)
+        rows += [(99, text), (doc_id, edited(chance, text, 1))]
     docs = cluttered(documents(spark, rows))
     classes = near_duplicate_classes(docs, 0.85)
     expected = brute_force(rows, 0.85)
