@@ -3,7 +3,8 @@
 Two parties are one person if the traits that they agree on weigh enough together. Instead of
 scoring pairs, each party gets one key per sufficient combination of traits, and parties with
 a common key are linked. That finds exactly the pairs that would score enough. Linked parties
-whose tax ids or birth dates conflict are then set apart again, whatever else they share.
+whose tax ids or birth dates conflict are then set apart again. Nothing outweighs two birth dates,
+and only one e-mail address together with nearly the same name outweighs two tax ids.
 """
 
 from __future__ import annotations
@@ -50,6 +51,8 @@ _OFTEN_FAKED = ("tax_id", "email", "mobile", "landline", "home")
 # Such a value is a placeholder if more different people hold it than a household has. Holders are
 # different if they differ in name and do not share a birth date; their number does not matter.
 _HOUSEHOLD = 6
+# A misspelling changes a name by at most so many letters.
+_MISSPELLING = 2
 _CLUSTER = ["tenant", "cluster_code"]
 _ADDRESS = ("endes", "nums", "compls", "bairs", "cidas", "estas", "ceps")
 
@@ -144,17 +147,32 @@ def _people(traits: DataFrame) -> DataFrame:
     alone = F.col("members") == 1
     compared = (
         lookup(traits, linked.where(~alone), PARTY, "inner")
+        .withColumn("name", blank_as_null(F.concat_ws(" ", "given_name", "surnames")))
         .groupBy(*_CLUSTER, "iclis")
-        .agg(_newest("tax_id"), _newest("birth_date"))
+        .agg(*map(_newest, ("tax_id", "birth_date", "email", "name")))
     )
     singles = linked.where(alone).withColumnRenamed("cluster_code", "person_code")
-    return singles.unionByName(_set_apart(materialize(compared)))
+    return singles.unionByName(_set_apart(_without_slips(materialize(compared))))
 
 
 def _newest(name: str) -> Column:
     return F.max(F.when(F.col(name).isNotNull(), F.struct("dtalts", name)))[name].alias(name)
 
 
+def _without_slips(codes: DataFrame) -> DataFrame:
+    """Take tax ids as one where their holders share an e-mail address and nearly their name."""
+    holders, mailbox = codes.dropna(subset=["tax_id", "email", "name"]), [*_CLUSTER, "email"]
+    firsts = holders.groupBy(*mailbox).agg(F.min(F.struct("tax_id", "name")).alias("first"))
+    corrections = (
+        lookup(holders, firsts, mailbox)
+        .where(F.levenshtein("name", "first.name", _MISSPELLING) >= 0)
+        .groupBy(*_CLUSTER, "tax_id")
+        .agg(F.min("first.tax_id").alias("meant"))
+    )
+    corrected = lookup(codes, corrections, [*_CLUSTER, "tax_id"])
+    return materialize(corrected.withColumn("tax_id", F.coalesce("meant", "tax_id")))
+
+
 def _set_apart(codes: DataFrame) -> DataFrame:
     """Divide each cluster into the people that its tax ids and birth dates show.
 

@@ -86,10 +86,15 @@ def test_hand_labelled_people(spark, tables):
             ("Ruy Reis", None, "1970-02-02", None, "RUI@mail.example", "40"),
             ("Rui Ries", "903.3", None, "5553", None, "50"),
         ],
+        "mistyped": [
+            ("Caio Melo", "906.6", "1961-07-07", None, "caio@mail.example", "80"),
+            ("Ciao Melo", "960.6", "1961-07-07", None, "caio@mail.example", "90"),
+            ("Caio Melo", "9606", None, None, None, None),
+        ],
         "namesake": [("Rui Reis", None, None, None, None, "60")],
-        "twin": [("Eva Dias", "904.4", "2000-03-03", "555-4", None, "70")],
-        "other twin": [("Lia Dias", "905.5", "2000-03-03", "555-4", None, "70")],
-        "on her tax id": [("Leo Dias", "904.4", "1998-04-04", None, None, "70")],
+        "twin": [("Eva Dias", "904.4", "2000-03-03", "555-4", "dias@mail.example", "70")],
+        "other twin": [("Luiza Dias", "905.5", "2000-03-03", "555-4", "dias@mail.example", "70")],
+        "on a twin's tax id": [("Leo Dias", "904.4", "1998-04-04", None, None, "70")],
     }
     codes = {who: [f"{who} {n}".upper() for n in range(len(rows))] for who, rows in people.items()}
     parties = [
