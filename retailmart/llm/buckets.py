@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm.arrays import (
@@ -41,6 +41,7 @@ BLOCK_ROWS = 512
 
 # A longer text counts as several rows, which bounds the bytes of a block as well.
 _ROW_BYTES = 1024
+_CHAINED_BUCKETS = 4
 _PAIRS_AT_ONCE = 50_000
 _COORDINATES_AT_ONCE = 32
 _TILE = ["bucket", "low", "high"]
@@ -167,7 +168,7 @@ def link_buckets(
     sketches = members.select("id", "sketch", posted.alias("posted"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        signed = lookup(tiles.select(*_TILE, "id", "side", "component"), sketches, ["id"], "inner")
+        signed = tiles.select(*_TILE, "side", "component", *sketches.columns)
         with Workspace() as step:
             screened = step.store(_in_tiles(signed).mapInArrow(similarity.screen, signed.schema))
             wanted = broadcast_if_small(step.store(screened.select("id").distinct()))
@@ -176,12 +177,14 @@ def link_buckets(
             return work.store(links)
 
     placed = work.store(_placed(members, block_rows))
-    links = links_in(_chained_tiles(placed))
+    links = links_in(_chained_tiles(_worth_chaining(placed).join(sketches, "id")))
     crowded = placed.where(F.col("blocks") > 2)
     if crowded.isEmpty():
         return links
     labelled = work.store(with_component(crowded, unite(work, links)))
-    return links.unionByName(links_in(_outsider_tiles(labelled, block_rows)))
+    mixed = _with_cores(labelled, block_rows).join(sketches, "id")
+    in_core = F.col("component") == F.col("core")
+    return links.unionByName(links_in(tiles_around_core(mixed, in_core, "id")))
 
 
 def tiles_around_core(rows: DataFrame, in_core: Column, key: str) -> DataFrame:
@@ -230,6 +233,18 @@ def _placed(members: DataFrame, block_rows: int) -> DataFrame:
     return lookup(postings.drop("mark"), buckets.select("bucket", "blocks"), ["bucket"], "inner")
 
 
+def _worth_chaining(placed: DataFrame) -> DataFrame:
+    """All postings but those beyond a member's first few crowded buckets.
+
+    A group of near copies crowds a bucket in every band, and a few of them connect it. The pairs of
+    the others are not lost, since every crowded bucket is searched again around its core.
+    """
+    crowded = F.col("blocks") > 2
+    by_band = Window.partitionBy("id").orderBy(F.pmod("bucket", F.lit(MAX_BANDS)))
+    counted = placed.withColumn("so_far", F.count_if(crowded).over(by_band))
+    return counted.where(~crowded | (F.col("so_far") <= _CHAINED_BUCKETS))
+
+
 def _chained_tiles(placed: DataFrame) -> DataFrame:
     """Each block with the next one. A bucket of up to two blocks is a single tile."""
     block = F.pmod(F.xxhash64("bucket", "id"), F.col("blocks"))
@@ -240,8 +255,8 @@ def _chained_tiles(placed: DataFrame) -> DataFrame:
     )
 
 
-def _outsider_tiles(labelled: DataFrame, block_rows: int) -> DataFrame:
-    """The members outside each bucket's largest component, with each other and with those in it."""
+def _with_cores(labelled: DataFrame, block_rows: int) -> DataFrame:
+    """Postings with their bucket's ``core``, its largest component, and the numbers of blocks."""
     weight = F.col("weight")
     cores = (
         labelled.groupBy("bucket", "component")
@@ -253,5 +268,4 @@ def _outsider_tiles(labelled: DataFrame, block_rows: int) -> DataFrame:
             F.ceil((F.sum(weight) - F.max(weight)) / block_rows).alias("outer"),
         )
     )
-    sized = lookup(labelled, cores, ["bucket"], "inner")
-    return tiles_around_core(sized, F.col("component") == F.col("core"), "id")
+    return lookup(labelled, cores, ["bucket"], "inner")
