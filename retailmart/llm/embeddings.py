@@ -1,9 +1,11 @@
 """Near-duplicate vectors, by a forest of random-projection trees with spill.
 
 Each node of a tree splits its vectors by a random hyperplane, and a vector close to the plane goes
-down both sides. Vectors are compared exactly within each leaf. A pair counts only in the first leaf
-that it shares, so a task returns each vector's number of links and one link towards its component,
-and pairs are never listed.
+down both sides. A pair counts only in the first leaf that it shares, so a task returns each
+vector's number of links and one link towards its component, and pairs are never listed.
+
+Vectors go down the trees as codes of a byte per component. A leaf compares its codes with a margin
+that covers their rounding, and only vectors left with a candidate are fetched and verified exactly.
 
 No plane splits a large group of near copies, so it overfills its leaves. Vectors within half the
 linking angle of one pivot are all linked, by the triangle inequality. Such a core is counted
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from retailmart.llm.arrays import Batches
 from retailmart.llm.buckets import tiles_around_core
 from retailmart.llm.corpus import second_hash
+from retailmart.llm.directions import coded_units, encode, exact_units, rounding_angle
 from retailmart.llm.forest import Forest
 from retailmart.llm.union_find import least_connected, unite, with_component
 from retailmart.llm.workspace import Workspace, stored
@@ -31,9 +34,11 @@ from retailmart.operators.joins import broadcast_if_small, lookup
 
 _DIGEST = ["digest", "second_digest"]
 _LEAF = ["leaf", "length"]
+_TILE = [*_LEAF, "low", "high"]
+_LINKS = "point long, links long, one long, other long"
 _ROWS_AT_ONCE = 1024
 # Only so many trees are shuffled at a time, which bounds the disk that a forest takes.
-_TREES_PER_PASS = 2
+_TREES_PER_PASS = 4
 
 
 def near_duplicate_vectors(
@@ -47,9 +52,9 @@ def near_duplicate_vectors(
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows are linked if the cosine of their ``embedding``, in double precision, reaches
-    ``threshold``. The forest grows with the data, so that a link at just that cosine is overlooked
-    with a chance of at most ``miss_rate``. The component is the least id that links lead to, and
-    that one is kept. Exact copies are compared once.
+    ``threshold``. The forest grows with the data, so that two codes at just that cosine share no
+    leaf with a chance of at most ``miss_rate``. The component is the least id that links lead to,
+    and that one is kept. Exact copies are compared once.
 
     A vector that is null, empty or zero, holds a null or non-finite number or has a null id links
     with nothing, and nor do vectors of different lengths. Repeated rows link with each other, and
@@ -63,19 +68,20 @@ def near_duplicate_vectors(
         {"digest": F.xxhash64("vector"), "second_digest": second_hash(F.col("vector"))}
     )
     with Workspace() as work:
-        points = work.store(
-            hashed.where(F.col("vector").isNotNull())
-            .groupBy(*_DIGEST, "vector")
-            .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-            .withColumn("point", F.monotonically_increasing_id())
-        )
-        forest = Forest.sized(points.count() / leaf_rows, threshold, miss_rate, spill, seed)
-        points, crowded = _with_cores(work, points, forest, threshold, leaf_rows)
-        trees = range(forest.trees)
+        exact = work.store(_distinct_points(hashed))
+        forest = Forest.sized(exact.count() / leaf_rows, threshold, miss_rate, spill, seed)
+        points, crowded = _with_cores(work, exact, forest, threshold, leaf_rows)
+        trees, codes = range(forest.trees), points.select("point", "core", "length", "code")
         passes = (trees[start : start + _TREES_PER_PASS] for start in trees[::_TREES_PER_PASS])
-        found = stacked(
-            work.store(_compared(_placed(points, forest, few), crowded, forest, threshold))
+        candidates = [
+            work.store(_screened(_placed(codes, forest, few), crowded, forest, threshold))
             for few in passes
+        ]
+        wanted = broadcast_if_small(stacked(candidates).select("point"))
+        fetched = work.store(exact.drop(*_DIGEST, "length").join(wanted, "point", "left_semi"))
+        found = stacked(
+            work.store(_verified(tiles.join(fetched, "point"), forest, threshold))
+            for tiles in candidates
         )
         each = work.store(
             lookup(hashed.drop("vector"), _counted(points, found), _DIGEST)
@@ -99,24 +105,34 @@ def _has_direction() -> Column:
     return finite & F.exists("embedding", lambda x: x != 0)
 
 
+def _distinct_points(hashed: DataFrame) -> DataFrame:
+    """Each usable vector once, as a ``point`` with its ``first`` id, ``copies`` and ``code``."""
+    points = (
+        hashed.where(F.col("vector").isNotNull())
+        .groupBy(*_DIGEST, "vector")
+        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        .withColumns({"point": F.monotonically_increasing_id(), "length": F.size("vector")})
+    )
+    return points.mapInArrow(_encoded, points.withColumn("code", F.lit(b"")).schema)
+
+
 def _placed(points: DataFrame, forest: Forest, trees: range) -> DataFrame:
-    """Each point once per ``leaf`` that it reaches in ``trees``, with its vector's ``length``."""
-    carried = points.withColumn("length", F.size("vector"))
-    schema = carried.withColumn("leaf", F.lit(0).cast("long")).schema
-    return carried.mapInArrow(partial(_place, forest, trees), schema)
+    """Each point once per ``leaf`` that its ``code`` reaches in ``trees``."""
+    schema = points.withColumn("leaf", F.lit(0).cast("long")).schema
+    return points.mapInArrow(partial(_place, forest, trees), schema)
 
 
 def _with_cores(
     work: Workspace, points: DataFrame, forest: Forest, threshold: float, leaf_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """``points`` with their ``core``, and the overfull leaves with their numbers of blocks.
+    """``points`` with a ``core`` in place of the vector, and the overfull leaves' block counts.
 
     A leaf's pivot is its point with the least digest, so a group has the same one in all the trees.
     A point that is near no pivot is a core by itself.
     """
     trees, in_core = range(forest.trees), F.col("core") == F.col("pivot")
     pivots = work.store(
-        _placed(points, forest, trees)
+        _placed(points.select("point", "digest", "length", "code"), forest, trees)
         .groupBy(*_LEAF)
         .agg(F.count("*").alias("size"), F.min_by("point", "digest").alias("pivot"))
         .where(F.col("size") > 2 * leaf_rows)
@@ -124,7 +140,7 @@ def _with_cores(
     )
     if pivots.isEmpty():
         no_leaves = pivots.selectExpr(*_LEAF, "pivot", "size AS inner", "size AS outer")
-        return points.withColumn("core", F.col("point")), no_leaves
+        return points.drop("vector").withColumn("core", F.col("point")), no_leaves
 
     def in_crowded_leaves(rows: DataFrame) -> DataFrame:
         return lookup(_placed(rows, forest, trees), broadcast_if_small(pivots), _LEAF, "inner")
@@ -133,9 +149,8 @@ def _with_cores(
         partial(_near_centre, threshold), "point long, pivot long, turn long"
     )
     cores = near.groupBy("point").agg(F.min_by("pivot", "turn").alias("core"))
-    points = work.store(
-        points.join(cores, "point", "left").withColumn("core", F.coalesce("core", "point"))
-    )
+    labelled = points.drop("vector").join(cores, "point", "left")
+    points = work.store(labelled.withColumn("core", F.coalesce("core", "point")))
     crowded = (
         in_crowded_leaves(points)
         .groupBy(*_LEAF, "pivot")
@@ -147,19 +162,28 @@ def _with_cores(
     return points, work.store(crowded)
 
 
-def _compared(placed: DataFrame, crowded: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """The links between cores that are met first in these leaves, summed per point and tile."""
+def _screened(placed: DataFrame, crowded: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """The points of each tile that may have a link which is met first there, without codes."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links(tile, forest, threshold)
+    def screen(tile: pa.Table) -> pa.Table:
+        codes = tile["code"].combine_chunks()
+        widest = min(math.acos(threshold) + 2 * rounding_angle(codes), math.pi)
+        rows, _ = _new_pairs(tile, coded_units(codes), math.cos(widest), forest)
+        return tile.drop_columns("code").take(rows)
 
     sized = lookup(placed, broadcast_if_small(crowded), _LEAF).fillna({"inner": 0, "outer": 1})
-    return (
-        tiles_around_core(sized, F.col("core").eqNullSafe(F.col("pivot")), "point")
-        .select(*_LEAF, "low", "high", "side", "core", "point", "first", "copies", "vector")
-        .groupBy(*_LEAF, "low", "high")
-        .applyInArrow(compare, "point long, links long, one long, other long")
-    )
+    tiles = tiles_around_core(sized, F.col("core").eqNullSafe(F.col("pivot")), "point")
+    coded = tiles.select(*_TILE, "side", "core", "point", "code")
+    return coded.groupBy(*_TILE).applyInArrow(screen, coded.drop("code").schema)
+
+
+def _verified(tiles: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """The links between cores that are met first in these tiles, summed per point and tile."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _links(tile, forest, threshold)
+
+    return tiles.groupBy(*_TILE).applyInArrow(verify, _LINKS)
 
 
 def _counted(points: DataFrame, found: DataFrame) -> DataFrame:
@@ -171,13 +195,6 @@ def _counted(points: DataFrame, found: DataFrame) -> DataFrame:
     return lookup(own, cores, ["core"]).select(*_DIGEST, "first", n_links.alias("n_links"))
 
 
-def _units(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length, scaled to a norm of 1."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _of_one_length(batches: Batches) -> Batches:
     for batch in batches:
         lengths = batch["length"].to_numpy()
@@ -187,9 +204,14 @@ def _of_one_length(batches: Batches) -> Batches:
                 yield alike.slice(start, _ROWS_AT_ONCE)
 
 
+def _encoded(batches: Batches) -> Batches:
+    for points in _of_one_length(batches):
+        yield points.append_column("code", encode(points["vector"]))
+
+
 def _place(forest: Forest, trees: range, batches: Batches) -> Batches:
     for points in _of_one_length(batches):
-        rows, leaves = forest.leaves(_units(points["vector"]), trees)
+        rows, leaves = forest.leaves(coded_units(points["code"]), trees)
         for start in range(0, len(rows), _ROWS_AT_ONCE):
             some = slice(start, start + _ROWS_AT_ONCE)
             yield points.take(rows[some]).append_column("leaf", pa.array(leaves[some]))
@@ -199,19 +221,29 @@ def _near_centre(threshold: float, batches: Batches) -> Batches:
     # The cosine of half the linking angle, with a margin for rounding.
     least = math.sqrt((1 + threshold) / 2) + 1e-9
     for points in _of_one_length(batches):
-        cosines = (_units(points["vector"]) * _units(points["centre"])).sum(axis=1)
+        cosines = (exact_units(points["vector"]) * exact_units(points["centre"])).sum(axis=1)
         yield points.filter(cosines >= least).select(["point", "pivot", "turn"])
 
 
-def _links(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
-    units = _units(tile["vector"].combine_chunks())
-    linked = np.triu(units @ units.T >= threshold, 1)
+def _new_pairs(
+    tile: pa.Table, units: np.ndarray, least: float, forest: Forest
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of pairs that reach the ``least`` cosine and meet here first, and their matrix."""
+    close = np.triu(units @ units.T >= least, 1)
     for distinction in (tile["side"].to_numpy(), tile["core"].to_numpy()):
-        linked &= distinction[:, None] != distinction
-    linked |= linked.T
-    rows = np.flatnonzero(linked.any(axis=1))
-    linked = linked[np.ix_(rows, rows)] & ~forest.met_before(units[rows], tile["leaf"][0].as_py())
+        close &= distinction[:, None] != distinction
+    close |= close.T
+    rows = np.flatnonzero(close.any(axis=1))
+    coded = coded_units(tile["code"].combine_chunks())[rows]
+    close = close[np.ix_(rows, rows)] & ~forest.met_before(coded, tile["leaf"][0].as_py())
+    paired = close.any(axis=1)
+    return rows[paired], close[np.ix_(paired, paired)]
+
+
+def _links(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
+    units = exact_units(tile["vector"].combine_chunks())
+    rows, linked = _new_pairs(tile, units, threshold, forest)
     ids, links = tile["first"].to_numpy()[rows], linked @ tile["copies"].to_numpy()[rows]
     roots = least_connected(*np.nonzero(np.triu(linked)), len(rows))
     summary = {"point": tile["point"].take(rows), "links": links, "one": ids, "other": ids[roots]}
-    return pa.table(summary).filter(pa.array(links > 0))
+    return pa.table(summary)

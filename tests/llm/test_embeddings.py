@@ -8,6 +8,7 @@ import pytest
 
 from retailmart.llm.arrays import rows_of
 from retailmart.llm.corpus import read_table
+from retailmart.llm.directions import coded_units, encode, exact_units, rounding_angle
 from retailmart.llm.embeddings import near_duplicate_vectors
 from retailmart.llm.forest import Forest
 from retailmart.llm.jobs import vector_classes
@@ -74,5 +75,25 @@ def test_a_deep_forest_keeps_its_recall_at_the_threshold():
     assert len({row for row, _ in reached[0] & reached[1]}) >= 0.95 * 400
 
 
+def test_pairs_at_the_threshold_are_decided_on_their_exact_vectors(spark):
+    chance = np.random.default_rng(4)
+    one, aside = np.linalg.qr(chance.normal(size=(200, 32, 2)))[0].transpose(2, 0, 1)
+    cosines = 0.95 + np.resize([1e-9, -1e-9], (200, 1))
+    other = cosines * one + np.sqrt(1 - cosines**2) * aside
+    rows = list(enumerate(np.vstack([one, other]).tolist()))
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), leaf_rows=64)
+    assert values(found) == brute_force(rows)
+    assert found.where("NOT kept").count() == 100
+
+
+@pytest.mark.parametrize("length", [1, 2, 64, 4096, 100_000])
+def test_a_code_stays_within_its_rounding_angle(length):
+    for vector in np.random.default_rng(length).standard_cauchy((20, 1, length)):
+        vectors = rows_of(vector).as_lists()
+        codes = encode(vectors)
+        cosine = (exact_units(vectors) * coded_units(codes)).sum()
+        assert cosine >= math.cos(rounding_angle(codes))
+
+
 def test_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
