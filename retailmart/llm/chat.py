@@ -15,7 +15,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any
 from urllib.parse import quote, unquote
@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from retailmart.llm.arrays import Batches
+from retailmart.llm.workspace import stored
 
 Record = dict[str, Any]
 
@@ -40,7 +41,9 @@ _FORMATTED = """
     conv_id long, section long, piece int, n_turns long, formatted string,
     loss_spans array<struct<start: long, stop: long>>,
     attachments array<struct<kind: string, uri: string, offset: long, tokens: long>>,
-    attachment_tokens long"""
+    attachment_tokens long, ordinary boolean"""
+_UNREAD = """
+    section long, piece int, formatted string, loss_spans array<struct<start: long, stop: long>>"""
 _DIGESTS = """
     conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
@@ -146,9 +149,10 @@ def format_conversations(
     structs with a ``kind`` and any of ``text``, ``uri``, ``width``, ``height``, ``seconds`` and
     ``pages``. Spans and offsets count code points of ``formatted``; a span ends before ``stop``.
 
-    An ordinary conversation gives one row. A huge one goes on in further rows, to be read by
-    ``section`` and ``piece``: every ``section_turns`` turn numbers are formatted by a task of their
-    own, and a piece ends with the turn that takes it to ``piece_chars``. No text is ever cut.
+    A huge conversation takes several rows, to be read by ``section`` and ``piece``: every
+    ``section_turns`` turn numbers are formatted by a task of their own, and a piece ends with the
+    turn that takes it to ``piece_chars``. No text is ever cut. A conversation that stays below both
+    bounds is marked ``ordinary``, and has a single row.
 
     Turns go by number, those without one last, and ties by role and content. Repeated rows are
     repeated turns. A null role or text is empty, a null part is skipped, a null kind is text, an
@@ -156,22 +160,31 @@ def format_conversations(
     conversation. Other columns are ignored; no rows give no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    sectioned = turns.select(
+        F.col("conv_id").cast("long"),
+        F.call_function("div", number, F.lit(section_turns)).alias("section"),
+        number.alias("turn"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        _parts(turns).alias("parts"),
+    )
+    # A row without a turn sorts first, and tells section 0 that its conversation has others.
+    notices = sectioned.where("section <> 0").selectExpr("conv_id", "0L AS section").distinct()
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.call_function("div", number, F.lit(section_turns)).alias("section"),
-            number.alias("turn"),
-            F.coalesce("role", F.lit("")).alias("role"),
-            _parts(turns).alias("parts"),
-        )
+        sectioned.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "turn", "role", "parts")
+        .sortWithinPartitions("conv_id", "section", "turn", "role", "parts")
     )
 
     def flatten(rows: Iterator[Record]) -> Iterator[Record]:
-        for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
+        for (conv_id, section), rest in groupby(rows, itemgetter("conv_id", "section")):
+            first = next(rest)
+            has_notice = first["turn"] is None
+            own = rest if has_notice else chain([first], rest)
+            ordinary = section == 0 and not has_notice
             for piece, result in enumerate(_pieces(own, template, piece_chars)):
-                yield {"conv_id": conv_id, "section": section, "piece": piece, **result}
+                ordinary = ordinary and len(result["formatted"]) < piece_chars
+                place = {"conv_id": conv_id, "section": section, "piece": piece}
+                yield {**place, **result, "ordinary": ordinary}
 
     return _map_records(ordered, flatten, _FORMATTED)
 
@@ -180,20 +193,26 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, into one row of counts and SHA-256 digests for each.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. A digest cannot be split, so a
-    conversation's pieces stream through one task, which holds only a few at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask. Ordinary conversations are read
+    where they lie. A digest cannot be split, so the pieces of any other stream through one task,
+    which holds only a few at a time.
     """
-    ordered = (
-        formatted.select("conv_id", "section", "piece", "formatted", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "piece")
-    )
 
-    def audit(rows: Iterator[Record]) -> Iterator[Record]:
+    def read_ordinary(rows: Iterator[Record]) -> Iterator[Record]:
+        for row in rows:
+            yield {"conv_id": row["conv_id"], **_digests([row])} if row["ordinary"] else row
+
+    def read_pieces(rows: Iterator[Record]) -> Iterator[Record]:
         for conv_id, pieces in groupby(rows, itemgetter("conv_id")):
             yield {"conv_id": conv_id, **_digests(pieces)}
 
-    return _map_records(ordered, audit, _DIGESTS)
+    place, content = ["conv_id", "section", "piece"], ["formatted", "loss_spans"]
+    given = formatted.select(*place, *content, "ordinary")
+    partly_read = stored(_map_records(given, read_ordinary, f"{_DIGESTS}, {_UNREAD}"))
+    unread = F.col("formatted").isNotNull()
+    left = partly_read.where(unread).select(*place, *content).repartition("conv_id")
+    others = _map_records(left.sortWithinPartitions(*place), read_pieces, _DIGESTS)
+    return partly_read.where(~unread).select(*others.columns).unionByName(others)
 
 
 def _parts(turns: DataFrame) -> Column:

@@ -66,6 +66,17 @@ def test_odd_rows_and_a_conversation_in_many_pieces(spark):
     )
 
 
+def test_only_a_conversation_within_both_bounds_is_ordinary(spark):
+    numbers = {1: [0, 1], 2: [0, 3], 3: [-3, 0], 4: [0, None], 5: [7], 6: [0, 1, 2, 2]}
+    rows = [(conv_id, n, "assistant", "ok") for conv_id in numbers for n in numbers[conv_id]]
+    turns = spark.createDataFrame(rows, TURNS)
+    formatted = format_conversations(turns, section_turns=3, piece_chars=100)
+    assert values(formatted.where("ordinary").select("conv_id", "n_turns")) == bag((1, 2))
+    assert values(audit_conversations(formatted).drop("formatted_chars")) == bag(
+        *(plain_audit(one, [("assistant", "ok")] * len(own)) for one, own in numbers.items())
+    )
+
+
 def test_attachments_become_placeholders_in_order(spark):
     asked = [
         {"kind": "text", "text": "see <"},
