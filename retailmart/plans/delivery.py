@@ -20,7 +20,7 @@ from retailmart.publishing.buckets import copy_to_buckets
 from retailmart.publishing.objects import SUFFIX
 from retailmart.publishing.tree import DATA_KIND, copy_to_tree, remote_path
 from retailmart.sinks.ledger import Ledger, Step, verdict
-from retailmart.sources.tables import Source, open_tables
+from retailmart.sources.tables import Source, Tables, open_tables
 from retailmart.sources.tenants import TenantError, read_roster
 from retailmart.storage import Scratch, work_folder
 
@@ -138,14 +138,10 @@ def extract_tenant_to_bucket(
     """
     tables = open_tables(spark, source)
     bucket = read_roster(tables).own_bucket(tenant, bucket)
-    work = dict.fromkeys(datasets or standard_datasets(), [tenant])
-    staging = Scratch(spark, "staging")
-    with Ledger(spark, output or work_folder(spark, "output")).job(tenant, "bucket") as ledger:
-        extract_datasets(tables, staging.path, work, ledger)
-        snapshots = undelivered(ledger, staging.path)
-        uploads = ledger.record(copy_to_buckets(spark, snapshots, buckets, {tenant: bucket}))
-        if verdict(uploads) == "success":
-            staging.discard()
+    datasets, target = datasets or standard_datasets(), {"buckets": buckets, "bucket": bucket}
+    ledger = Ledger(spark, output or work_folder(spark, "output"))
+    with ledger.job(tenant, "bucket", scope_of(datasets, [tenant], bucket=target)):
+        deliver_to_bucket(tables, ledger, datasets, tenant, **target)
     records = [
         {**step.as_record(), "bucket": bucket}
         | ({"status": "uploaded", "object_name": step.dataset + SUFFIX} if step.succeeded else {})
@@ -154,6 +150,28 @@ def extract_tenant_to_bucket(
     return from_records(spark, records, _BUCKET_REPORT)
 
 
+def deliver_to_bucket(
+    tables: Tables,
+    ledger: Ledger,
+    datasets: Iterable[Dataset],
+    tenant: str,
+    buckets: str,
+    bucket: str,
+) -> None:
+    """Build and upload the datasets that the run has not uploaded yet.
+
+    Each attempt stages them anew, as the work folder of an earlier one may be gone.
+    """
+    uploaded = {step.dataset for step in ledger.steps if step.kind == "upload" and step.succeeded}
+    work = {dataset: [tenant] for dataset in datasets if dataset.label not in uploaded}
+    staging = Scratch(tables.spark, "staging")
+    extract_datasets(tables, staging.path, work, ledger)
+    snapshots = undelivered(ledger, staging.path)
+    uploads = ledger.record(copy_to_buckets(tables.spark, snapshots, buckets, {tenant: bucket}))
+    if verdict(uploads) == "success":
+        staging.discard()
+
+
 def serve_bucket_requests(
     spark: SparkSession,
     source: Source,

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from retailmart.datasets.dataset import Dataset
 from retailmart.datasets.standard import standard_datasets
 from retailmart.operators.latest import greatest_per_key
+from retailmart.plans.delivery import deliver_to_bucket
 from retailmart.plans.queries import query_dataset
 from retailmart.plans.runs import extract_datasets, undelivered
 from retailmart.publishing.tree import copy_to_tree
 from retailmart.sinks.ledger import Ledger, ScopeError
 from retailmart.sources.tables import Source, open_tables
+from retailmart.sources.tenants import read_roster
 
 
 def resume_run(
@@ -25,8 +27,9 @@ def resume_run(
 
     The tenants, datasets, date, query texts and destination are those that the run started with.
     Only ``datasets`` that were defined in the caller's own Python code must be given again. Files
-    that were written but never recorded are replaced. Returns the final record of each tenant and
-    dataset, with the attempt that made it.
+    that were written but never recorded are replaced. A bucket run builds all that it has not
+    uploaded, and is refused if its bucket has become another tenant's. Returns the final record of
+    each tenant and dataset, with the attempt that made it.
     """
     ledger = Ledger(spark, output, run_id)
     scope = ledger.scope()
@@ -38,8 +41,14 @@ def resume_run(
         ]
         for name, recipe in scope["datasets"].items()
     }
+    tables = open_tables(spark, source)
+    if target := scope.get("bucket"):
+        read_roster(tables).own_bucket(scope["tenant"], target["bucket"])
     with ledger.job(scope["tenant"], scope["destination"]):
-        extract_datasets(open_tables(spark, source), output, work, ledger)
+        if target:
+            deliver_to_bucket(tables, ledger, work, scope["tenant"], **target)
+        else:
+            extract_datasets(tables, output, work, ledger)
         if "tree" in scope:
             ledger.record(copy_to_tree(spark, undelivered(ledger, output), **scope["tree"]))
     steps = ledger.entries().where(F.col("kind") != "job")

@@ -239,6 +239,27 @@ def test_staging_is_kept_only_after_a_failed_upload(spark, source, out, remote):
     assert len(staging_folders(spark) - before) == 1
 
 
+def test_a_bucket_run_is_finished_without_uploading_anything_twice(
+    spark, tables, source, out, remote
+):
+    delivery.extract_tenant_to_bucket(spark, source, "B", remote, "own", out, DATASETS)
+    run_id = run_history(spark, out).first().run_id
+    uploaded_files = files_in(f"{remote}/own/stores.parquet")
+
+    roster = [{"tenant": "A", "bucket_name": "own"}, {"tenant": "B"}]
+    reassigned = tables(tenants=[{**one, "enabled": True} for one in roster])
+    with pytest.raises(TenantError, match="would share bucket own"):
+        resume_run(spark, reassigned, out, run_id)
+
+    mended = resume_run(spark, tables(quotas=[{"tenant": "B", "cotas": 1}]), out, run_id)
+    assert values(mended, "dataset", "attempt", "status") == bag(
+        ("stores", 1, "success"), ("store_targets", 2, "success")
+    )
+    assert files_in(f"{remote}/own/stores.parquet") == uploaded_files
+    assert values(spark.read.parquet(f"{remote}/own/store_targets.parquet"), "MetasEmp") == bag(1)
+    assert run_status(spark, out, run_id).failed_steps == []
+
+
 def test_another_tenants_bucket_is_refused(spark, source, out, remote):
     with pytest.raises(TenantError, match="would share bucket b"):
         delivery.extract_tenant_to_bucket(spark, source, "A", remote, "b", out, DATASETS)
