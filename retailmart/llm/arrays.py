@@ -127,6 +127,8 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[
     for batch in batches:
         for start, stop in chunks(byte_sizes(batch[column]), limit):
             yield batch[start:stop]
+    # The worker outlives its task, and would keep its peak of memory through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def group_bounds(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from retailmart.operators.frames import materialize, transient
 from retailmart.session import defaults
 
 # Once a step's result is in the shared folder, nothing will read its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held several times over, all outside the executor's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
+
+
+@contextmanager
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    """Save disk and memory for a while, where the session has no settings of its own for that."""
+    with defaults(spark, _RELEASE_SHUFFLES), defaults(spark, _SMALL_BATCHES):
+        yield
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table that stays until ``discard_intermediates`` is called."""
-    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with _frugally(rows.sparkSession):
         return materialize(rows)
 
 
@@ -24,5 +34,5 @@ class Workspace(ExitStack):
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a table in the shared folder, and return that table."""
-        with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        with _frugally(rows.sparkSession):
             return self.enter_context(transient(rows, rows.sparkSession))
