@@ -58,7 +58,8 @@ def remove_repeated_lines(
         bands=bands,
         rows=rows,
         min_matches=required_matches(bands * rows, threshold, _SCREEN_MISS_RATE),
-        sketch_type=np.uint8,
+        # Sketches also tell if two lines met in an earlier band; narrower ones agree by chance.
+        sketch_type=np.uint32,
     )
     lines = _lines(docs)
     with Workspace() as work:

@@ -3,9 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from retailmart.llm.corpus import read_table
+from retailmart.llm.hashing import character_shingles, minhashes
 from retailmart.llm.jobs import line_removals
 from retailmart.llm.lines import remove_repeated_lines
 from tests.building import bag, values
@@ -89,5 +92,25 @@ def test_crowded_buckets_lose_no_link(spark):
     assert values(cut, "doc_id", "text") == brute_force(rows)
 
 
+def test_isolated_pairs_that_share_a_band_are_all_linked(spark):
+    # Made-up lines, each with one near copy, so that no third line can make up for a lost link.
+    chance, pairs = random.Random(3), []
+    while len(pairs) < 5000:
+        line = prose(chance, 14)
+        pair = (line, edited(chance, line, 1))
+        sets = [{text[at : at + 5] for at in range(len(text) - 4)} for text in pair]
+        if 0.8 <= jaccard(*sets) < 0.85:
+            pairs.append(pair)
+    lines = [line for pair in pairs for line in pair]
+    bands = minhashes(character_shingles(pa.array(lines), 5), 120, np.uint32).reshape(-1, 20, 6)
+    share_a_band = (bands[::2] == bands[1::2]).all(axis=2).any(axis=1)
+    assert share_a_band.mean() >= 0.998
+
+    cut = remove_repeated_lines(documents(spark, enumerate(lines)))
+    removed = sorted(row.doc_id for row in cut.where("text = ''").collect())
+    assert len(removed) == share_a_band.sum()
+    assert removed == (2 * np.flatnonzero(share_a_band) + 1).tolist()
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
