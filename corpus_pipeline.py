@@ -66,9 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, each repeat too, and give each piece its place in a sequence.
 
-    A null or empty text is the end-of-document id alone.
+    Pieces keep their token ``ids``, since the texts that they were cut from are not kept. A null or
+    empty text is the end-of-document id alone.
     """
-    return standard_packing(docs)
+    return standard_packing(docs, with_ids=True)
 
 
 STAGES = [

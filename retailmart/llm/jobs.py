@@ -61,10 +61,15 @@ def quality_scores(spark: SparkSession, source: str, min_score: float = MIN_QUAL
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
-def standard_packing(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies. The tokenizer defaults to one in ``$TOKENIZER_DIR``."""
+def standard_packing(
+    docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """Where each piece of ``docs`` lies and, ``with_ids``, its token ``ids``.
+
+    The tokenizer defaults to one in ``$TOKENIZER_DIR``.
+    """
     file = tokenizer_file or f"file://{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).resolve()}"
-    pieces = token_pieces(docs, file, END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids=False)
+    pieces = token_pieces(docs, file, END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

@@ -1,9 +1,15 @@
 """The pipeline's stages, each on what the one before it kept."""
 
+import os
 import random
 from collections import Counter
+from pathlib import Path
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from retailmart.llm.jobs import END_OF_DOCUMENT, TOKENIZER_FILE
+from retailmart.llm.packing import build_sequences
 from retailmart.operators.frames import materialize
 from tests.building import bag, values
 from tests.llm.corpora import cluttered, documents, prose
@@ -55,6 +61,23 @@ def test_whole_run_on_the_sample(spark, small_sample):
     assert packed.groupby("sequence_id").length.sum().max() <= 2048
 
 
+def test_sequences_of_shortened_texts_are_built_from_the_result_alone(spark, out):
+    # Made-up texts with one footer, which only the first of them keeps.
+    chance = random.Random(2)
+    footer, *bodies = (prose(chance, 40) for _ in range(5))
+    texts = [f"{body}\n{footer}" for body in bodies]
+    documents(spark, enumerate(texts)).write.parquet(f"{out}/documents.parquet")
+    write_labels(spark, out, [])
+
+    pieces = []
+    for row in build_sequences(corpus_pipeline.run(spark, out), 2048).collect():
+        ids = iter(row.ids)
+        pieces += [[next(ids) for _ in range(length)] for length in row.piece_lengths]
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    kept = tokenizer.encode_batch([texts[0], *bodies[1:]], add_special_tokens=False)
+    assert sorted(pieces) == sorted([*text.ids, END_OF_DOCUMENT] for text in kept)
+
+
 def test_no_rows(spark, out):
     documents(spark, []).write.parquet(f"{out}/documents.parquet")
     write_labels(spark, out, [])
