@@ -32,6 +32,8 @@ HOLD_OUT_START = months_before(BUSINESS_DATE, 6)
 _PRIOR_PURCHASES = 0.3
 # Every taste also holds this much of the products' plain popularity.
 _PRIOR_POPULARITY = 0.1
+# A search that is not yet sure of its list goes on to this many times its depth.
+_DEEPENING = 3
 
 
 def product_recommendations(
@@ -44,30 +46,50 @@ def product_recommendations(
 ) -> DataFrame:
     """Each customer's ``count`` best-scoring products among those not bought before ``start``.
 
-    The products scored are the leading ones overall and in the customer's two strongest tastes,
-    as far down each ranking as it takes to be sure of ``count`` that are new to them.
+    The lists are those that scoring every product would give, with equal scores in order of code.
     """
     purchases = _fit(_purchases(open_tables(spark, source), start), tastes, passes)
+    return _best_unbought(purchases, tastes, count).select(*PARTY, "place", "cpros")
+
+
+def _best_unbought(purchases: DataFrame, tastes: int, count: int) -> DataFrame:
+    """Go down the rankings of all tastes until no product further down can enter a list.
+
+    A product not met yet has, in each taste, at most the chance at the next rank. A customer is
+    done once their last place beats the score of those chances, or the rankings end.
+    """
     rankings = materialize(_rankings(purchases, tastes))
+    # A product is met once, at its best rank in any taste.
+    products = materialize(rankings.groupBy(*PRODUCT, "chances").agg(F.min("rank").alias("rank")))
+    bounds = materialize(_bounds(rankings, tastes))
     leanings = [F.col(f"own{taste}") + _PRIOR_PURCHASES for taste in range(tastes)]
-    by_strength = F.sort_array(
-        F.array(*(F.struct(w.alias("w"), F.lit(n).alias("taste")) for n, w in enumerate(leanings))),
-        asc=False,
-    )
-    consulted = F.array_append(F.slice(by_strength["taste"], 1, 2), tastes)
-    score = sum(leaning * F.col("chances")[taste] for taste, leaning in enumerate(leanings))
-    return (
-        _totals(purchases, PARTY, "own", tastes)
-        .withColumn("ranking", F.explode(consulted))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("own") + count)))
-        .transform(lookup, rankings, ["tenant", "ranking", "rank"], "inner")
-        # Dropping the last digits keeps the order of additions from deciding between equal scores.
-        .select(*PARTY, "cpros", score.cast("float").alias("score"))
-        .join(purchases, [*PARTY, "cpros"], "left_anti")
-        .dropDuplicates([*PARTY, "cpros"])
-        .transform(top_per_key, PARTY, [F.desc("score"), "cpros"], count)
-        .select(*PARTY, "place", "cpros")
+    # Dropping the last digits keeps the order of additions from deciding between equal scores.
+    score = sum(w * F.col("chances")[taste] for taste, w in enumerate(leanings)).cast("float")
+    can_enter = F.col("to_beat").isNull() | (score >= F.col("to_beat"))
+
+    searching = _totals(purchases, PARTY, "own", tastes).withColumns(
+        {"reached": F.lit(0), "depth": F.col("own") + count, "to_beat": F.lit(None).cast("float")}
     )
+    searches, lists, best = Iteration(), Iteration(), None
+    while best is None or not searching.isEmpty():
+        offers = (
+            searching.withColumn("rank", F.explode(F.sequence(F.col("reached") + 1, "depth")))
+            .transform(lookup, products, ["tenant", "rank"], "inner")
+            .where(can_enter)
+            .select(*PARTY, "cpros", score.alias("score"))
+            .join(purchases, [*PARTY, "cpros"], "left_anti")
+        )
+        so_far = offers if best is None else offers.unionByName(best.drop("place"))
+        best = lists.advance(top_per_key(so_far, PARTY, [F.desc("score"), "cpros"], count))
+        last = best.where(F.col("place") == count).select(*PARTY, F.col("score").alias("to_beat"))
+        searching = searches.advance(
+            lookup(searching.drop("to_beat"), bounds, ["tenant", "depth"], "inner")
+            .join(last, list(PARTY), "left")
+            .where(can_enter)
+            .withColumns({"reached": F.col("depth"), "depth": F.col("depth") * _DEEPENING})
+            .drop("chances")
+        )
+    return best
 
 
 def _purchases(tables: Tables, start: date) -> DataFrame:
@@ -121,9 +143,8 @@ def _chance(taste: int, tastes: int, without: Column | int = 0) -> Column:
 
 
 def _rankings(purchases: DataFrame, tastes: int) -> DataFrame:
-    """Each product's ``rank`` in the ``ranking`` of each taste, and last in that of popularity."""
-    popularity = F.col("buyers") / F.col("everyone")
-    chances = F.array(*(_chance(taste, tastes) for taste in range(tastes)), popularity)
+    """Each product's ``rank`` in the ``ranking`` of each taste."""
+    chances = F.array(*(_chance(taste, tastes) for taste in range(tastes)))
     entries = (
         _product_totals(purchases, tastes)
         .select(*PRODUCT, chances.cast("array<float>").alias("chances"))
@@ -131,3 +152,10 @@ def _rankings(purchases: DataFrame, tastes: int) -> DataFrame:
     )
     order = [-F.col("chance"), "cpros"]
     return scan(entries, ["tenant", "ranking"], order, rank=RunningSum(F.lit(1)))
+
+
+def _bounds(rankings: DataFrame, tastes: int) -> DataFrame:
+    """Per tenant and ``depth``, each taste's greatest chance further down, as ``chances``."""
+    chances = (F.max(F.when(F.col("ranking") == taste, F.col("chance"))) for taste in range(tastes))
+    depth = (F.col("rank") - 1).alias("depth")
+    return rankings.groupBy("tenant", depth).agg(F.array(*chances).alias("chances"))

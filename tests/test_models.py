@@ -129,6 +129,25 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
     assert hits(listed) >= 1.05 * hits(best_sellers.head(10))
 
 
+def test_recommendations_equal_those_of_scoring_every_product(spark, sample, monkeypatch):
+    bought = recommendations._purchases(open_tables(spark, sample), recommendations.HOLD_OUT_START)
+    fitted = recommendations._fit(bought, tastes=8, passes=16)
+    monkeypatch.setattr(recommendations, "_fit", lambda *_: fitted)
+    listed = recommendations.product_recommendations(spark, sample).toPandas()
+    lists = listed.sort_values("place").groupby(["tenant", "iclis"]).cpros.agg(list)
+
+    shares, right = [f"share{taste}" for taste in range(8)], []
+    for tenant, purchases in fitted.toPandas().groupby("tenant"):
+        buyers = purchases.groupby("cpros")[shares].sum()
+        smoothed = buyers.add(0.1 / 8 * buyers.sum(axis=1), axis=0)
+        chances = smoothed / smoothed.sum()
+        for customer, own in purchases.groupby("iclis"):
+            scores = (chances @ (own[shares].sum() + 0.3)).drop(own.cpros)
+            given = scores[lists.get((tenant, customer), [])]
+            right.append(list(given) == pytest.approx(list(scores.nlargest(10)), rel=1e-6))
+    assert sum(right) == len(right) > 0
+
+
 def test_recommendations_reach_as_deep_as_a_customer_has_bought(spark, tables, as_on_a_cluster):
     owned = {"MOST": range(38), "ALL": range(40), "CONSUMIDOR": range(45)}
     lines = [{"iclis": name, "cpros": f"P{n:02}"} for name in owned for n in owned[name]]
