@@ -1,39 +1,49 @@
 """Product recommendations from the tastes that a tenant's customers share.
 
-Every purchase is divided among a few tastes. Each pass divides it anew, by how much the customer's
-other purchases and the product's other buyers lean to each taste: a topic model fitted by collapsed
-variational inference (Asuncion et al., 2009). A pass costs work in proportion to the purchases, and
-all of them count. A product's score for a customer is its chance under their mix of tastes.
+Every purchase is divided among a few tastes, and all purchases count. A product's score for a
+customer is its chance under their mix of tastes. Tiles of customers meet the products from the most
+promising down, and only the places on their lists leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.datasets.rules import sale_lines
 from retailmart.functions.dates import moment, months_before
 from retailmart.functions.text import filled
-from retailmart.operators.frames import Iteration, materialize
-from retailmart.operators.joins import broadcast_if_small, lookup
+from retailmart.models.tastes import PRIOR_POPULARITY, PRIOR_PURCHASES, fit_tastes
+from retailmart.operators.frames import materialize, stacked
+from retailmart.operators.grouping import aggregate_texts
+from retailmart.operators.joins import broadcast_if_small
 from retailmart.operators.latest import top_per_key
 from retailmart.operators.ordered import RunningSum, scan
 from retailmart.settings import BUSINESS_DATE, WALK_IN_CUSTOMER
 from retailmart.sources.schemas import PARTY, PRODUCT
 from retailmart.sources.tables import Source, Tables, open_tables
 
+# The code that runs inside tasks travels with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Purchases count up to this date unless told otherwise, which leaves half a year to check on.
 HOLD_OUT_START = months_before(BUSINESS_DATE, 6)
 
-# A customer starts with this part of a purchase in every taste, so that one purchase proves little.
-_PRIOR_PURCHASES = 0.3
-# Every taste also holds this much of the products' plain popularity.
-_PRIOR_POPULARITY = 0.1
 # A search that is not yet sure of its list goes on to this many times its depth.
 _DEEPENING = 3
+# These divide the work and never change a list: the products that a tile is first sent and the most
+# it is sent at once, a tile's purchases, and the customers and products that are scored together.
+_FIRST_DEPTH, _MAX_SHELF = 4096, 200_000
+_TILE_PURCHASES = 100_000
+_SCORED_TOGETHER = 256
 
 
 def product_recommendations(
@@ -53,43 +63,101 @@ def product_recommendations(
 
 
 def _best_unbought(purchases: DataFrame, tastes: int, count: int) -> DataFrame:
-    """Go down the rankings of all tastes until no product further down can enter a list.
+    """Go down the ranking of the products until none further down can enter a list.
 
-    A product not met yet has, in each taste, at most the chance at the next rank. A customer is
-    done once their last place beats the score of those chances, or the rankings end.
+    A product not met yet has, in each taste, at most the peak chance at the next rank. A customer
+    is done once their last place beats the score of such chances, or the ranking ends.
     """
-    rankings = materialize(_rankings(purchases, tastes))
-    # A product is met once, at its best rank in any taste.
-    products = materialize(rankings.groupBy(*PRODUCT, "chances").agg(F.min("rank").alias("rank")))
-    bounds = materialize(_bounds(rankings, tastes))
-    leanings = [F.col(f"own{taste}") + _PRIOR_PURCHASES for taste in range(tastes)]
-    # Dropping the last digits keeps the order of additions from deciding between equal scores.
-    score = sum(w * F.col("chances")[taste] for taste, w in enumerate(leanings)).cast("float")
-    can_enter = F.col("to_beat").isNull() | (score >= F.col("to_beat"))
-
-    searching = _totals(purchases, PARTY, "own", tastes).withColumns(
-        {"reached": F.lit(0), "depth": F.col("own") + count, "to_beat": F.lit(None).cast("float")}
-    )
-    searches, lists, best = Iteration(), Iteration(), None
-    while best is None or not searching.isEmpty():
-        offers = (
-            searching.withColumn("rank", F.explode(F.sequence(F.col("reached") + 1, "depth")))
-            .transform(lookup, products, ["tenant", "rank"], "inner")
-            .where(can_enter)
-            .select(*PARTY, "cpros", score.alias("score"))
-            .join(purchases, [*PARTY, "cpros"], "left_anti")
-        )
-        so_far = offers if best is None else offers.unionByName(best.drop("place"))
-        best = lists.advance(top_per_key(so_far, PARTY, [F.desc("score"), "cpros"], count))
+    products = materialize(_ranking(purchases, tastes))
+    searching = materialize(_customers(purchases, tastes))
+    ceiling = (F.col("weight") * F.col("peak")).cast("float")
+    reached, depth, lists, unsure = 0, _FIRST_DEPTH, [], None
+    while True:
+        best = _offers(searching, products.where(F.col("rank").between(reached + 1, depth)), count)
+        if unsure is not None:
+            best = top_per_key(best.unionByName(unsure), PARTY, [F.desc("score"), "cpros"], count)
+        best = materialize(best)
         last = best.where(F.col("place") == count).select(*PARTY, F.col("score").alias("to_beat"))
-        searching = searches.advance(
-            lookup(searching.drop("to_beat"), bounds, ["tenant", "depth"], "inner")
+        further = products.where(F.col("rank") == depth + 1).select("tenant", "peak")
+        searching = materialize(
+            searching.drop("to_beat")
+            .join(broadcast_if_small(materialize(further)), "tenant")
             .join(last, list(PARTY), "left")
-            .where(can_enter)
-            .withColumns({"reached": F.col("depth"), "depth": F.col("depth") * _DEEPENING})
-            .drop("chances")
+            .where(F.col("to_beat").isNull() | (ceiling >= F.col("to_beat")))
+            .drop("peak")
         )
-    return best
+        if searching.isEmpty():
+            return stacked([*lists, best])
+        going_on = broadcast_if_small(searching.select(*PARTY))
+        lists.append(best.join(going_on, list(PARTY), "left_anti"))
+        unsure = best.join(going_on, list(PARTY), "left_semi")
+        reached, depth = depth, min(depth * _DEEPENING, depth + _MAX_SHELF)
+
+
+def _offers(customers: DataFrame, shelf: DataFrame, count: int) -> DataFrame:
+    """Each customer's best products on ``shelf``, of which every tile of customers gets a copy."""
+    needed = F.ceil(F.sum(F.size("bought")) / _TILE_PURCHASES).alias("tiles")
+    tiles = materialize(customers.groupBy("tenant").agg(needed))
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, tiles.agg(F.sum(F.col("tiles") - 1)).first()[0] or 0)
+
+    def dealt(rows: DataFrame, tile: Column) -> GroupedData:
+        tiled = rows.join(broadcast_if_small(tiles), "tenant").withColumn("tile", tile)
+        return tiled.drop("tiles").repartition(tasks, "tile", "tenant").groupBy("tile", "tenant")
+
+    one = F.pmod(F.xxhash64("iclis"), F.col("tiles"))
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    columns = "tenant string, iclis string, place int, cpros string, score float"
+    return dealt(customers, one).cogroup(dealt(shelf, every)).applyInArrow(_search(count), columns)
+
+
+def _search(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search(customers: pa.Table, shelf: pa.Table) -> pa.Table:
+        # An entry is a score's bits, then the product's row: the greater entry is the better one.
+        shelf = shelf.sort_by([("cpros", "descending")])
+        entries = np.zeros((len(customers), count), np.int64)
+        if entries.size and len(shelf):
+            _fill_lists(entries, customers, shelf)
+        entries = np.sort(entries)[:, ::-1]
+        customer, place = np.nonzero(entries)
+        found = entries[customer, place]
+        columns = {name: customers[name].take(customer) for name in PARTY}
+        columns["place"] = (place + 1).astype(np.int32)
+        columns["cpros"] = shelf["cpros"].take(found & 0xFFFFFFFF)
+        columns["score"] = (found >> 32).astype(np.int32).view(np.float32)
+        return pa.table(columns)
+
+    return search
+
+
+def _fill_lists(entries: np.ndarray, customers: pa.Table, shelf: pa.Table) -> None:
+    """Enter the shelf's products in order of rank, for the customers whose lists they can enter."""
+    leanings, chances = (
+        pc.list_flatten(lists).to_numpy().astype(float).reshape(len(lists), -1)
+        for lists in (customers["leanings"], shelf["chances"])
+    )
+    ranking = np.argsort(shelf["rank"].to_numpy())
+    codes = shelf["cpros"].take(ranking).combine_chunks()
+    bought = pc.index_in(pc.list_flatten(customers["bought"]), codes).fill_null(-1).to_numpy()
+    buyer = pc.list_parent_indices(customers["bought"].combine_chunks()).to_numpy()
+    weight = customers["weight"].to_numpy()
+    to_beat = customers["to_beat"].fill_null(0).to_numpy()
+    for start in range(0, len(ranking), _SCORED_TOGETHER):
+        rows = ranking[start : start + _SCORED_TOGETHER]
+        last = (entries.min(axis=1) >> 32).astype(np.int32).view(np.float32)
+        ceiling = (weight * chances[rows[0]].max()).astype(np.float32)
+        unsure = np.flatnonzero(ceiling >= np.maximum(last, to_beat))
+        if not len(unsure):
+            return
+        owned = np.zeros((len(entries), len(rows)), bool)
+        here = (bought >= start) & (bought < start + len(rows))
+        owned[buyer[here], bought[here] - start] = True
+        for some in np.split(unsure, range(_SCORED_TOGETHER, len(unsure), _SCORED_TOGETHER)):
+            # Dropping the last digits keeps the order of additions from deciding between equals.
+            scores = (leanings[some] @ chances[rows].T).astype(np.float32)
+            offers = np.where(owned[some], 0, scores.view(np.int32).astype(np.int64) << 32 | rows)
+            together = np.hstack([offers, entries[some]])
+            entries[some] = np.partition(together, len(rows))[:, len(rows) :]
 
 
 def _purchases(tables: Tables, start: date) -> DataFrame:
@@ -104,58 +172,38 @@ def _purchases(tables: Tables, start: date) -> DataFrame:
 
 def _fit(purchases: DataFrame, tastes: int, passes: int) -> DataFrame:
     """``purchases`` with their ``share`` in each taste. Customers start in tastes by chance."""
-    state, first = Iteration(), F.pmod(F.xxhash64(*PARTY), F.lit(tastes))
-    shares = {f"share{taste}": (first == taste).cast("double") for taste in range(tastes)}
-    purchases = state.advance(purchases.withColumns(shares))
-    odds = {
-        name: (F.col(f"own{taste}") - F.col(name) + _PRIOR_PURCHASES)
-        * _chance(taste, tastes, without=F.col(name))
-        for taste, name in enumerate(shares)
-    }
-    together = sum(map(F.col, shares))
-    divided = [(F.col(name) / together).alias(name) for name in shares]
-    for _ in range(passes):
-        purchases = state.advance(
-            lookup(purchases, _totals(purchases, PARTY, "own", tastes), PARTY)
-            .transform(lookup, _product_totals(purchases, tastes), PRODUCT)
-            .withColumns(odds)
-            .select(*PARTY, "cpros", *divided)
-        )
-    return purchases
-
-
-def _totals(purchases: DataFrame, keys: Sequence[str], name: str, tastes: int) -> DataFrame:
-    """Per key, its purchases as ``name``, and those in each taste as ``name0`` and so on."""
-    sums = (F.expr(f"sum(share{taste}) AS {name}{taste}") for taste in range(tastes))
-    return purchases.groupBy(*keys).agg(F.count("*").alias(name), *sums)
-
-
-def _product_totals(purchases: DataFrame, tastes: int) -> DataFrame:
-    of_tenant = broadcast_if_small(_totals(purchases, ["tenant"], "everyone", tastes))
-    return _totals(purchases, PRODUCT, "buyers", tastes).join(of_tenant, "tenant")
-
-
-def _chance(taste: int, tastes: int, without: Column | int = 0) -> Column:
-    """How likely a purchase in one taste is of the product, leaving out ``without`` of its own."""
-    prior = _PRIOR_POPULARITY / tastes
-    buyers = F.col(f"buyers{taste}") - without + prior * F.col("buyers")
-    return buyers / (F.col(f"everyone{taste}") + prior * F.col("everyone"))
-
-
-def _rankings(purchases: DataFrame, tastes: int) -> DataFrame:
-    """Each product's ``rank`` in the ``ranking`` of each taste."""
+    first = F.pmod(F.xxhash64(*PARTY), F.lit(tastes)).cast("int")
+    return fit_tastes(purchases.withColumn("first_taste", first), tastes, passes)
+
+
+def _customers(purchases: DataFrame, tastes: int) -> DataFrame:
+    """What each customer has ``bought``, their ``leanings``, and the ``weight`` of them all."""
+    leanings = F.array(*(F.sum(f"share{taste}") + PRIOR_PURCHASES for taste in range(tastes)))
+    # The weight bounds scores, so it is raised by more than rounding can add to one.
+    weight = (F.count("*") + tastes * PRIOR_PURCHASES) * (1 + 1e-9)
+    bought = F.collect_list("cpros").alias("bought")
+    return aggregate_texts(
+        purchases, PARTY, leanings.alias("leanings"), weight.alias("weight"), bought
+    ).withColumn("to_beat", F.lit(None).cast("float"))
+
+
+def _ranking(purchases: DataFrame, tastes: int) -> DataFrame:
+    """Each product's ``chances`` in the tastes, and its ``rank`` by the greatest, its ``peak``."""
+    sums = [F.sum(f"share{taste}").alias(f"buyers{taste}") for taste in range(tastes)]
+    products = materialize(purchases.groupBy(*PRODUCT).agg(F.count("*").alias("buyers"), *sums))
+    totals = (F.sum(f"buyers{taste}").alias(f"everyone{taste}") for taste in ("", *range(tastes)))
+    of_tenant = broadcast_if_small(materialize(products.groupBy("tenant").agg(*totals)))
     chances = F.array(*(_chance(taste, tastes) for taste in range(tastes)))
     entries = (
-        _product_totals(purchases, tastes)
+        products.join(of_tenant, "tenant")
         .select(*PRODUCT, chances.cast("array<float>").alias("chances"))
-        .select("*", F.posexplode("chances").alias("ranking", "chance"))
+        .withColumn("peak", F.array_max("chances"))
     )
-    order = [-F.col("chance"), "cpros"]
-    return scan(entries, ["tenant", "ranking"], order, rank=RunningSum(F.lit(1)))
+    return scan(entries, ["tenant"], [-F.col("peak"), "cpros"], rank=RunningSum(F.lit(1)))
 
 
-def _bounds(rankings: DataFrame, tastes: int) -> DataFrame:
-    """Per tenant and ``depth``, each taste's greatest chance further down, as ``chances``."""
-    chances = (F.max(F.when(F.col("ranking") == taste, F.col("chance"))) for taste in range(tastes))
-    depth = (F.col("rank") - 1).alias("depth")
-    return rankings.groupBy("tenant", depth).agg(F.array(*chances).alias("chances"))
+def _chance(taste: int, tastes: int) -> Column:
+    """How likely a purchase in one taste is of the product."""
+    prior = PRIOR_POPULARITY / tastes
+    buyers = F.col(f"buyers{taste}") + prior * F.col("buyers")
+    return buyers / (F.col(f"everyone{taste}") + prior * F.col("everyone"))

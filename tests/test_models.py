@@ -14,6 +14,7 @@ from retailmart.models.anomalies import unusual_operations
 from retailmart.models.product_groups import predict_product_group
 from retailmart.models.segments import MEASURES, customer_segments
 from retailmart.models.stock_policies import tune_stock_policies
+from retailmart.operators.frames import Iteration
 from retailmart.sources.tables import open_tables
 from tests.building import bag, values
 from tests.comparing import query_frame
@@ -156,6 +157,66 @@ def test_recommendations_reach_as_deep_as_a_customer_has_bought(spark, tables, a
     assert values(listed, "iclis", "place", "cpros") == bag(("MOST", 1, "P38"), ("MOST", 2, "P39"))
 
 
+def scattered_purchases(spark):
+    """Made-up purchases of two tenants that use the same codes."""
+    chance = random.Random(8)
+    rows = [
+        (tenant, f"C{customer}", f"P{product:02}")
+        for tenant, customers in (("A", 50), ("B", 8))
+        for customer in range(customers)
+        for product in chance.sample(range(40), chance.choice([1, 1, 2, 5, 9, 35]))
+    ]
+    return spark.createDataFrame(pd.DataFrame(rows, columns=["tenant", "iclis", "cpros"]))
+
+
+def test_more_passes_over_the_purchases_store_no_more_rows(spark, monkeypatch):
+    def recording(state, rows):
+        result = advance(state, rows)
+        stored[-1] += result.count()
+        return result
+
+    stored, advance = [], Iteration.advance
+    monkeypatch.setattr(Iteration, "advance", recording)
+    for passes in (1, 3):
+        stored.append(0)
+        recommendations._fit(scattered_purchases(spark), 4, passes)
+    assert stored[0] == stored[1]
+
+
+def test_tastes_fitted_in_blocks_equal_those_of_whole_tenants(spark, monkeypatch):
+    monkeypatch.setattr("retailmart.models.tastes._MAX_BLOCK", 100)
+    first = F.pmod(F.xxhash64("tenant", "iclis"), F.lit(4))
+    fitted = recommendations._fit(scattered_purchases(spark), 4, 3).withColumn("start", first)
+    for _, rows in fitted.toPandas().groupby("tenant"):
+        shares = pd.DataFrame(np.eye(4)[rows.start], rows.index)
+        for _ in range(3):
+            own, buyers = (shares.groupby(rows[key]).transform("sum") for key in ("iclis", "cpros"))
+            others = (buyers - shares).add(0.1 / 4 * buyers.sum(axis=1), axis=0)
+            odds = (own - shares + 0.3) * others / (shares.sum() + 0.1 / 4 * len(rows))
+            shares = odds.div(odds.sum(axis=1), axis=0)
+        assert np.allclose(rows.filter(like="share"), shares, rtol=1e-9, atol=0)
+
+
+def test_lists_do_not_depend_on_tiles_and_shelves(spark, monkeypatch, as_on_a_cluster):
+    # With equal shares a list goes by the number of buyers, in which many products tie.
+    fitted = scattered_purchases(spark).withColumns({"share0": F.lit(0.5), "share1": F.lit(0.5)})
+    for name, size in {"_FIRST_DEPTH": 14, "_TILE_PURCHASES": 100, "_SCORED_TOGETHER": 3}.items():
+        monkeypatch.setattr(recommendations, name, size)
+    expected = []
+    for tenant, rows in fitted.toPandas().groupby("tenant"):
+        ranking = (-rows.groupby("cpros").size()).sort_values(kind="stable").index
+        for customer, own in rows.groupby("iclis"):
+            places = enumerate(ranking.drop(own.cpros)[:10], 1)
+            expected += [(tenant, customer, *place) for place in places]
+    listed = recommendations._best_unbought(fitted, 2, 10)
+    assert values(listed, "tenant", "iclis", "place", "cpros") == bag(*expected)
+
+
+def test_no_recommendations_without_purchases(spark, tables):
+    source = tables(movements=[{"iclis": "CONSUMIDOR"}])
+    assert recommendations.product_recommendations(spark, source, passes=1).collect() == []
+
+
 def test_product_groups_are_mostly_right(spark, rough_sample):
     checked = predict_product_group(spark, rough_sample).toPandas().dropna(subset="known_group")
     assert (checked.known_group == checked.predicted_group).mean() >= 0.85
