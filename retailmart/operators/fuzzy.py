@@ -4,22 +4,28 @@ Cut a text into four segments. Two edits damage at most two of them, so the othe
 any text that is that close, shifted by at most two places. Texts meet in buckets keyed by such a
 pair of segments. Those in a crowded bucket differ only in the rest of their characters, which is
 again within two edits, so the same cut is applied to that rest until the buckets are small.
+
+A text lands in some thirty buckets. So texts are sent to their tasks before they are cut, and meet
+there without another shuffle. Only a group too large for one task is cut first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.operators.frames import materialize, stacked
-from retailmart.operators.joins import lookup
+from retailmart.operators.grouping import window_per
+from retailmart.operators.joins import broadcast_if_small, lookup
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 2
 _SEGMENT_PAIRS = list(combinations(range(_SEGMENTS), 2))
+# The uncut rows that a task gets on average, and the most that one group may bring to it.
+_TASK_ROWS, _GROUP_ROWS = 50_000, 200_000
 
 
 def similar_texts(
@@ -31,25 +37,52 @@ def similar_texts(
     work is divided, never which pairs are found.
     """
     texts = materialize(rows.select(*by, F.col(text).alias("text")).dropna().distinct())
-    # An anchor is the shorter text of a pair. A probe looks for anchors ``excess`` shorter than it.
-    whole = texts.select("*", F.xxhash64(*by).alias("bucket"), F.col("text").alias("rest"))
+    # An anchor is the shorter text of a pair. Every row looks for anchors ``excess`` shorter.
     excesses = F.sequence(F.lit(0), F.least(F.lit(MAX_EDITS), F.length("text")))
-    anchors = whole.withColumn("excess", F.lit(0))
-    probes = whole.withColumn("excess", F.explode(excesses))
+    probes = texts.withColumn("excess", F.explode(excesses)).withColumns(
+        {
+            "bucket": F.xxhash64(*by, F.length("text") - F.col("excess")),
+            "rest": F.col("text"),
+            "anchor": F.col("excess") == 0,
+        }
+    )
     unshifted = _as_array([(*pair, 0, 0) for pair in _SEGMENT_PAIRS])
     shifted = F.array(*(_as_array(_layouts(excess)) for excess in range(MAX_EDITS + 1)))
+    layouts = shifted[F.col("excess")]
 
     found = []
     while True:
-        anchors, probes = _cut(anchors, unshifted), _cut(probes, shifted[F.col("excess")])
-        sizes = anchors.where("divisible").groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > bucket_size).select("bucket"))
-        if crowded.isEmpty():
-            return stacked([*found, _compare(anchors, probes, by)]).distinct()
-        roomy = [lookup(side, crowded, ["bucket"], "left_anti") for side in (anchors, probes)]
-        found.append(_compare(*roomy, by))
-        anchors = materialize(lookup(anchors, crowded, ["bucket"], "left_semi"))
-        probes = materialize(lookup(probes, crowded, ["bucket"], "left_semi"))
+        anchors = _cut(probes.where("anchor"), unshifted).where("divisible")
+        crowded = _larger_than(anchors, bucket_size)
+        finished = crowded.isEmpty()
+        for part, meet in _dealt(probes):
+            cuts = _cut(part, layouts)
+            roomy = cuts if finished else lookup(cuts, crowded, ["bucket"], "left_anti")
+            found.append(_compare(meet(roomy, by), by))
+        if finished:
+            return stacked(found).distinct()
+        probes = materialize(lookup(_cut(probes, layouts), crowded, ["bucket"], "left_semi"))
+
+
+def _larger_than(rows: DataFrame, size: int) -> DataFrame:
+    """The buckets that hold more than ``size`` of ``rows``."""
+    large = rows.groupBy("bucket").count().where(F.col("count") > size)
+    return broadcast_if_small(materialize(large.select("bucket")))
+
+
+def _dealt(probes: DataFrame) -> list[tuple[DataFrame, Callable[..., DataFrame]]]:
+    """The parts of ``probes``, each with the way in which its cuts meet their anchors.
+
+    A bucket that fits a task is sent there whole, as a ``group``. Tasks grow in number with the
+    rows, so that each can sort its cuts in memory.
+    """
+    rows = probes.count()
+    tasks = max(probes.sparkSession.sparkContext.defaultParallelism, rows // _TASK_ROWS)
+    grouped = probes.withColumn("group", F.col("bucket"))
+    if rows <= _GROUP_ROWS or (huge := _larger_than(probes, _GROUP_ROWS)).isEmpty():
+        return [(grouped.repartition(tasks, "group"), _meet_in_place)]
+    fitting, others = (lookup(grouped, huge, ["bucket"], how) for how in ("left_anti", "left_semi"))
+    return [(fitting.repartition(tasks, "group"), _meet_in_place), (others, _meet_by_join)]
 
 
 def _layouts(excess: int) -> list[tuple[int, int, int, int]]:
@@ -91,16 +124,28 @@ def _cut(rows: DataFrame, layouts: Column) -> DataFrame:
         .withColumn("bucket", F.xxhash64("bucket", size, "first", "second", *segments))
         .withColumn("rest", F.concat(*around))
         .withColumn("divisible", size >= _SEGMENTS)
+        .withColumn("anchor", F.expr("anchor AND shift_1 = 0 AND shift_2 = 0"))
         .drop("first", "second", "shift_1", "shift_2")
     )
 
 
-def _compare(anchors: DataFrame, probes: DataFrame, by: Sequence[str]) -> DataFrame:
+def _meet_in_place(cuts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each row with every anchor of its bucket as ``text_a``, in the task that holds its group."""
+    anchors = F.collect_list(F.when(F.col("anchor"), F.col("text")))
+    listed = cuts.withColumn("anchors", anchors.over(window_per(*by, "group", "bucket")))
+    return listed.withColumn("text_a", F.explode("anchors"))
+
+
+def _meet_by_join(cuts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each row with every anchor of its bucket as ``text_a``, spread over all tasks."""
+    anchors = cuts.where("anchor").select(*by, "bucket", F.col("text").alias("text_a"))
+    return lookup(cuts, anchors, [*by, "bucket"], "inner")
+
+
+def _compare(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
     """The close pairs among the texts that share a bucket."""
-    shorter = anchors.select(*by, "bucket", F.col("text").alias("text_a"))
-    longer = probes.select(*by, "bucket", "excess", F.col("text").alias("text_b"))
     return (
-        lookup(longer, shorter, [*by, "bucket"], "inner")
+        candidates.withColumnRenamed("text", "text_b")
         .where((F.col("excess") > 0) | (F.col("text_a") < F.col("text_b")))
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where(F.col("distance") > 0)

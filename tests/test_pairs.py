@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from retailmart.operators import cooccurrence
+from retailmart.operators import cooccurrence, fuzzy
 from retailmart.operators.fuzzy import similar_texts
 from tests.building import bag, values
 
@@ -47,6 +47,39 @@ def test_similar_texts(spark, bucket_size):
     )
 
 
+def shuffled_rows(plan):
+    """The rows that all shuffles of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    below = sum(shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+    if kind == "ShuffleExchangeExec":
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+def test_texts_are_not_shuffled_once_per_bucket(spark, as_on_a_cluster):
+    chance = random.Random(7)
+    texts = ["".join(chance.choices("ABCDEFGHIJ", k=24)) for _ in range(500)]
+    rows = [("x", text) for text in [*texts, texts[0] + "K"]]
+    found = similar_texts(spark.createDataFrame(rows, ["block", "name"]), ["block"], "name")
+    assert found.collect() == [("x", texts[0], texts[0] + "K", 1)]
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 4 * len(rows)
+
+
+def test_similar_texts_in_groups_too_large_for_a_task(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(fuzzy, "_GROUP_ROWS", 15)
+    texts = misspellings()
+    frame = spark.createDataFrame([("x", text) for text in texts], "block string, name string")
+    found = similar_texts(frame, ["block"], "name").collect()
+    distances = {pair: edit_distance(*pair) for pair in combinations(texts, 2)}
+    assert bag(*((*sorted([row.text_a, row.text_b]), row.distance) for row in found)) == bag(
+        *((*pair, distance) for pair, distance in distances.items() if distance <= 2)
+    )
+
+
 def contents_of(spark, baskets):
     rows = [("shop", number, item) for number, items in enumerate(baskets) for item in items]
     return spark.createDataFrame(rows, "tenant string, basket int, item int")
